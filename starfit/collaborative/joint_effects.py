@@ -10,7 +10,7 @@ from starfit.errors import ConvergenceError
 from starfit.functions.sql_text import double
 from starfit.operators.joins import Lookup
 from starfit.operators.rating_models import DEFAULT_PENALTY
-from starfit.runtime import materialize
+from starfit.runtime import materialize, materialize_with_totals
 
 
 def fit_joint_effects(
@@ -69,9 +69,10 @@ def _conjugate_gradients(
         users = matrix.per_user(directions, F.expr(f"sum(n * direction) / (sum(n) + {lam}) AS shift"))
         absorbed = matrix.per_movie(users, F.expr("sum(n * shift) AS absorbed"))
         response = f"(n_ratings + {lam}) * direction - absorbed AS response"
-        state = materialize(state.join(absorbed.hint("merge"), "movie_id").selectExpr("* EXCEPT (absorbed)", response))
+        state = state.join(absorbed.hint("merge"), "movie_id").selectExpr("* EXCEPT (absorbed)", response)
+        state, (curvature,) = materialize_with_totals(state, ["sum(direction * response)"])
 
-        step = double(progress / state.selectExpr("sum(direction * response)").first()[0])
+        step = double(progress / curvature)
         moved = {"effect": F.expr(f"effect + {step} * direction"), "residual": F.expr(f"residual - {step} * response")}
         state, previous = state.withColumns(moved).drop("response"), progress
     raise ConvergenceError(f"Joint effects are not within {tolerance} after {max_iterations} steps.")

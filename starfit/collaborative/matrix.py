@@ -11,7 +11,7 @@ from starfit.operators.effects import EffectsModel
 from starfit.operators.joins import Lookup
 from starfit.operators.ranking import number_rows
 from starfit.operators.rating_models import predict_known
-from starfit.operators.skew import Skew, group_for_wide_totals, shuffle_join
+from starfit.operators.skew import Skew, gather_for_wide_totals, shuffle_join
 from starfit.runtime import materialize, shuffle_partitions
 
 PAIR = ["user_id", "movie_id"]
@@ -55,7 +55,7 @@ class RatingMatrix:
     def per_user(self, movies: Lookup | None, *totals: Column) -> DataFrame:
         """Aggregate each user's cells, which see their movie's columns of ``movies``, if given."""
         rows = movies.attach(self._laid_out, "inner", self._skew) if movies else self._laid_out
-        return group_for_wide_totals(rows, "user_id", self._hot_users).agg(*totals)
+        return gather_for_wide_totals(rows, "user_id", self._hot_users).groupBy("user_id").agg(*totals)
 
     def per_movie(self, users: DataFrame, *totals: Column) -> DataFrame:
         """Aggregate each movie's cells, which see their user's columns of ``users``."""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starfit.collaborative.matrix import RatingMatrix, gram
 from starfit.errors import ConvergenceError
 from starfit.functions.seeded import seeded_vector
-from starfit.functions.sql_text import array_of, double
+from starfit.functions.sql_text import array_of, double, weighted_sum
 from starfit.operators.joins import Lookup
 from starfit.operators.skew import NO_SKEW
 from starfit.runtime import inline_table, materialize
@@ -88,7 +88,7 @@ def _whitening(products: np.ndarray) -> np.ndarray:
 
 def _times(matrix: np.ndarray) -> str:
     """SQL for the leading entries of the column ``vector`` times a small matrix."""
-    return array_of(" + ".join(f"get(vector, {i}) * {double(x)}" for i, x in enumerate(column)) for column in matrix.T)
+    return array_of(weighted_sum("vector", column) for column in matrix.T)
 
 
 def _components(vectors: DataFrame, singular_values: np.ndarray, rotation: np.ndarray) -> DataFrame:

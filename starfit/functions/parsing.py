@@ -1,10 +1,15 @@
-"""Strict conversion of delimited text to typed values. Bad text gives null, never an error."""
+"""Strict conversion of delimited text to typed values. Bad text gives null, never an error.
+
+Each function takes the name of a column.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from starfit.functions.sql_text import quoted
+
 FIELD_SEPARATOR = "::"
 
 # Spark's casts alone are too lenient: they take "NaN", "4d" and hexadecimal floats as numbers.
@@ -12,27 +17,46 @@ WHOLE_NUMBER = r"[+-]?[0-9]++"
 DECIMAL_NUMBER = r"[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 PADDING = r"\p{IsWhite_Space}*+"
 
+COMMON_DECIMALS = tuple(f"{units}{fraction}" for units in range(6) for fraction in ("", ".0", ".5"))
+
+
+def first_field(column: str) -> Column:
+    """The text before the first separator, or all of it if there is none."""
+    return F.expr(f"substring_index({quoted(column)}, '{FIELD_SEPARATOR}', 1)")
+
+
+def after_first_field(column: str) -> Column:
+    """The text after the first separator, or null if there is none.
 
-def split_fields(line: Column | str, n_fields: int) -> Column:
-    """Cut a line into an array of its first ``n_fields`` fields, followed by any remainder."""
-    return F.split(line, FIELD_SEPARATOR, n_fields + 1)
+    Peeling fields off this way is faster than ``split``, which compiles its pattern for every row.
+    """
+    position = f"instr({quoted(column)}, '{FIELD_SEPARATOR}')"
+    return F.expr(f"IF({position} > 0, substr({quoted(column)}, {position} + {len(FIELD_SEPARATOR)}), NULL)")
 
 
-def whole_number(text: Column | str) -> Column:
+def whole_number(column: str) -> Column:
     """An optional sign and ASCII digits as a 64-bit integer; white space around it is ignored."""
-    return _matching(text, WHOLE_NUMBER).try_cast("bigint")
+    text = quoted(column)
+    quick = f"try_cast({text} AS BIGINT)"
+    # Text that its number prints back to exactly is spared the slow pattern.
+    return F.expr(f"IF(string({quick}) = {text}, {quick}, try_cast({_unpadded(text, WHOLE_NUMBER)} AS BIGINT))")
 
 
-def finite_number(text: Column | str) -> Column:
+def finite_number(column: str) -> Column:
     """A decimal number in ASCII digits as a finite double; white space around it is ignored."""
-    number = _matching(text, DECIMAL_NUMBER).try_cast("double")
-    return F.when(F.abs(number) < float("inf"), number)
+    text = quoted(column)
+    strict = f"try_cast({_unpadded(text, DECIMAL_NUMBER)} AS DOUBLE)"
+    return F.expr(
+        f"""CASE WHEN {text} IN {COMMON_DECIMALS} THEN try_cast({text} AS DOUBLE)
+                 WHEN abs({strict}) < double('Infinity') THEN {strict} END"""
+    )
 
 
-def plain_number(number: Column | str) -> Column:
+def plain_number(column: str) -> Column:
     """A number as text without trailing zeros or a trailing point: ``4``, ``0.25``."""
-    return F.regexp_replace(F.concat(F.lit(""), number), r"\.0$", "")
+    return F.expr(rf"regexp_replace(string({quoted(column)}), r'\.0$', '')")
 
 
-def _matching(text: Column | str, pattern: str) -> Column:
-    return F.regexp_extract(text, rf"\A{PADDING}({pattern}){PADDING}\z", 1)
+def _unpadded(text: str, pattern: str) -> str:
+    """SQL for the text without its padding if it matches ``pattern``, and empty text otherwise."""
+    return rf"regexp_extract({text}, r'\A{PADDING}({pattern}){PADDING}\z', 1)"

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 LOWEST_RATING = 0.5
 HIGHEST_RATING = 5.0
+RATING_STEP = 0.5
 
 RATING_COLUMNS = ("user_id", "movie_id", "rating", "rated_epoch")
 

@@ -23,3 +23,8 @@ def array_of(expressions: Iterable[str]) -> str:
 def dot_product(left: str, right: str, length: int) -> str:
     """The dot product of two arrays of known length, unrolled so that it is code-generated."""
     return "(" + " + ".join(f"get({left}, {i}) * get({right}, {i})" for i in range(length)) + ")"
+
+
+def weighted_sum(vector: str, weights: Iterable[float]) -> str:
+    """The dot product of an array's leading entries with constant weights."""
+    return "(" + " + ".join(f"get({vector}, {i}) * {double(weight)}" for i, weight in enumerate(weights)) + ")"

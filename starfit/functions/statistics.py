@@ -28,8 +28,15 @@ def shrunk_mean(value: Column | str, penalty: float) -> Column:
 
 
 def reported(value: Column | str) -> Column:
-    """A value cut to the places that reports show."""
-    return F.round(value, REPORTED_PLACES)
+    """A value cut to the places that reports show; halves go away from zero.
+
+    ``round`` goes through decimal text, which costs more per row than the join that made the value.
+    It is only needed where scaling would lose digits.
+    """
+    scale = float(10**REPORTED_PLACES)
+    size = F.abs(value)
+    quick = F.signum(value) * F.floor(size * scale + 0.5) / scale + 0.0
+    return F.when(size < 1000, quick).otherwise(F.round(value, REPORTED_PLACES))
 
 
 def is_finite(value: Column) -> Column:

@@ -11,7 +11,7 @@ from starfit.functions.sql_text import double
 from starfit.functions.statistics import NEGLIGIBLE, reported, standard_error
 from starfit.functions.times import nearest_month
 from starfit.operators.ranking import number_rows
-from starfit.runtime import materialize
+from starfit.runtime import materialize_with_totals
 
 HISTOGRAM_BINS = 30
 
@@ -34,8 +34,8 @@ def histogram(rows: DataFrame, n_bins: int = HISTOGRAM_BINS) -> DataFrame:
     """
     if n_bins < 2:
         raise ValueError(f"A histogram needs at least two bins, not {n_bins}.")
-    values = materialize(rows.select("residual").where("residual IS NOT NULL"))
-    ((low, high),) = values.selectExpr("min(residual)", "max(residual)").collect()
+    values = rows.select("residual").where("residual IS NOT NULL")
+    values, (low, high) = materialize_with_totals(values, ["min(residual)", "max(residual)"])
     if low is None or high - low <= NEGLIGIBLE:
         n_bins, width = int(low is not None), 1.0
     else:

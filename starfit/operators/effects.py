@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starfit.functions.sql_text import array_of, double, quoted
-from starfit.operators.joins import Lookup
+from starfit.operators.joins import ARRAY_HEADER_WORDS, Lookup
 from starfit.operators.skew import Skew
 from starfit.runtime import inline_table, materialize, union_all
 
@@ -46,65 +46,53 @@ class EffectsModel:
     n_rows: int
     tables: Mapping[str, Lookup]
 
-    def predict(
-        self,
-        rows: DataFrame,
-        variants: Sequence[str] | None = None,
-        unseen_effect: float | None = None,
-        skew: Skew | None = None,
-    ) -> DataFrame:
+    def predict(self, rows: DataFrame, unseen_effect: float | None = None, skew: Skew | None = None) -> DataFrame:
         """Add one unclipped prediction per variant, and ``n_<factor>``, the support of each level.
 
         A level that the fit never saw has null support and takes ``unseen_effect``; by default that
         makes the prediction null. ``rows`` may be a stream.
         """
-        names = list(variants or self.variants)
-        positions = [list(self.variants).index(name) for name in names]
-        terms = {name: [double(self.mean)] for name in names}
         skew = skew or Skew(rows)
+        terms = {variant: [double(self.mean)] for variant in self.variants}
         helpers = []
-        for step, factor in enumerate(list(self.factors)[: max(len(self.variants[name]) for name in names)]):
-            table = self.tables[factor]
-            attributes = _attributes(table)
-            effects = []
-            for name, position in zip(names, positions):
-                if step < len(self.variants[name]):
+        for step, (factor, table) in enumerate(self.tables.items()):
+            columns = [*map(quoted, _attributes(table)), f"{SUPPORT} AS {quoted(f'n_{factor}')}"]
+            for position, (variant, penalties) in enumerate(self.variants.items()):
+                if step < len(penalties):
                     helpers.append(f"_effect_{step}_{position}")
-                    effects.append(f"get({EFFECTS}, {position}) AS {helpers[-1]}")
-                    terms[name].append(f"coalesce({helpers[-1]}, {double(unseen_effect)})")
-            wanted = table.select(*map(quoted, attributes), f"{SUPPORT} AS {quoted(f'n_{factor}')}", *effects)
-            rows = wanted.attach(rows.drop(f"n_{factor}", *attributes), skew=skew)
-        return rows.withColumns({name: F.expr(" + ".join(terms[name])) for name in names}).drop(*helpers)
+                    columns.append(f"{self._effect(variant)} AS {helpers[-1]}")
+                    terms[variant].append(f"coalesce({helpers[-1]}, {double(unseen_effect)})")
+            rows = table.select(*columns).attach(rows.drop(f"n_{factor}", *_attributes(table)), skew=skew)
+        return rows.withColumns({variant: F.expr(" + ".join(terms[variant])) for variant in terms}).drop(*helpers)
 
-    def penalty(self, factor: str, variant: str | None = None) -> float:
-        """A factor's penalty in one variant, by default the first."""
-        return self.variants[variant or next(iter(self.variants))][list(self.factors).index(factor)]
+    def with_effects(self, rows: DataFrame, factors: Sequence[str] | None = None) -> DataFrame:
+        """Add ``<factor>_effect`` of the first variant for some or all factors; null for an unseen level.
+
+        Factors that are attributes need the first factor, which supplies them.
+        """
+        skew = Skew(rows)
+        for factor in factors or self.factors:
+            attributes = _attributes(self.tables[factor])
+            effect = f"{self._effect()} AS {quoted(f'{factor}_effect')}"
+            rows = self.tables[factor].select(*map(quoted, attributes), effect).attach(rows.drop(*attributes), skew=skew)
+        return rows
+
+    def penalty(self, factor: str) -> float:
+        """A factor's penalty in the first variant."""
+        return next(iter(self.variants.values()))[list(self.factors).index(factor)]
 
     def lookup(self, factor: str, variant: str | None = None) -> Lookup:
-        """A factor's levels with their ``n_rows`` and ``effect`` in one variant, by default the first."""
-        position = list(self.variants).index(variant) if variant else 0
-        table = self.tables[factor].where(f"{SUPPORT} IS NOT NULL")
-        return table.select(f"{SUPPORT} AS n_rows", f"get({EFFECTS}, {position}) AS effect")
+        """A factor's fitted levels with their ``n_rows`` and ``effect`` in one variant, by default the first."""
+        return self._fitted(factor).select(f"{SUPPORT} AS n_rows", f"{self._effect(variant)} AS effect")
 
     def effects(self, factor: str, variant: str | None = None) -> DataFrame:
         """The rows of :meth:`lookup`."""
         return self.lookup(factor, variant).rows
 
     def side_by_side(self, factor: str) -> DataFrame:
-        """A factor's levels with their ``n_rows`` and one effect column per variant, named after it."""
-        effects = (f"get({EFFECTS}, {position}) AS {quoted(name)}" for position, name in enumerate(self.variants))
-        return self.tables[factor].where(f"{SUPPORT} IS NOT NULL").select(f"{SUPPORT} AS n_rows", *effects).rows
-
-    def first_factor_totals(self, variant: str | None = None) -> DataFrame:
-        """Each fitted level of the first factor, whose ``effect`` here includes those of its attributes."""
-        position = list(self.variants).index(variant) if variant else 0
-        first = next(iter(self.tables.values()))
-        levels = first.rows.where(f"{SUPPORT} IS NOT NULL").selectExpr("*", f"get({EFFECTS}, {position}) AS _total")
-        for factor, column in self.factors.items():
-            if column in _attributes(first):
-                levels = self.lookup(factor, variant).select("effect").attach(levels)
-                levels = levels.withColumn("_total", F.expr("_total + coalesce(effect, 0)")).drop("effect")
-        return levels.selectExpr(quoted(first.keys[0]), "_total AS effect")
+        """A factor's fitted levels with their ``n_rows`` and one effect column per variant, named after it."""
+        effects = (f"{self._effect(variant)} AS {quoted(variant)}" for variant in self.variants)
+        return self._fitted(factor).select(f"{SUPPORT} AS n_rows", *effects).rows
 
     def describe(self, variant: str | None = None) -> DataFrame:
         """The whole of one variant as ``factor, level, n_rows, effect``; the mean is factor 'mu'."""
@@ -113,10 +101,18 @@ class EffectsModel:
         schema = "factor string, level string, n_rows bigint, effect double"
         parts = [inline_table(spark, [("mu", None, self.n_rows, self.mean)], schema)]
         for factor, column in list(self.factors.items())[: len(self.variants[variant])]:
-            level = F.col(quoted(column)).cast("string").alias("level")
-            parts.append(self.effects(factor, variant).select(F.lit(factor).alias("factor"), level, "n_rows", "effect"))
+            levels = self._fitted(factor).rows.selectExpr(
+                f"string({quoted(column)}) AS level", f"{SUPPORT} AS n_rows", f"{self._effect(variant)} AS effect"
+            )
+            parts.append(levels.withColumn("factor", F.lit(factor)))
         return union_all(parts)
 
+    def _fitted(self, factor: str) -> Lookup:
+        return self.tables[factor].where(f"{SUPPORT} IS NOT NULL")
+
+    def _effect(self, variant: str | None = None) -> str:
+        return f"get({EFFECTS}, {list(self.variants).index(variant) if variant else 0})"
+
 
 def fit_effects(
     rows: DataFrame,
@@ -166,14 +162,14 @@ def _fit_first_factor(
     totals = rows.groupBy(quoted(column)).agg(F.count("*").alias(SUPPORT), F.sum(value).alias("_total"))
     if attributes is not None:
         totals = totals.join(attributes.where(f"{quoted(column)} IS NOT NULL"), column, "full")
-    totals = materialize(totals)
-    ((n_rows, total),) = totals.selectExpr(f"coalesce(sum({SUPPORT}), 0)", "sum(_total)").collect()
+    table, (n_rows, total) = Lookup.build_with_totals(totals, [column], [f"coalesce(sum({SUPPORT}), 0)", "sum(_total)"])
     if n_rows and not math.isfinite(total):
         raise ValueError(f"Cannot fit {label}: it holds null, NaN or infinite values. Filter them out first.")
     mean = total / n_rows if n_rows else None
     shrunk = (f"(_total - {SUPPORT} * {double(mean)}) / ({SUPPORT} + {penalty})" for penalty in penalties)
-    levels = totals.selectExpr("*", f"{array_of(shrunk)} AS {EFFECTS}").drop("_total")
-    return Lookup.measure(levels, column), mean, n_rows
+    kept = [quoted(name) for name in table.rows.columns if name not in (column, "_total")]
+    levels = table.select(*kept, f"{array_of(shrunk)} AS {EFFECTS}", extra_words=ARRAY_HEADER_WORDS + len(penalties))
+    return levels, mean, n_rows
 
 
 def _attributes(table: Lookup) -> list[str]:

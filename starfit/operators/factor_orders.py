@@ -40,7 +40,7 @@ def compare_factor_orders(
     moments = data.moments(
         Lookup.build(offsets, "movie_id"),
         [f"offset_{i}" for i in range(len(openings))],
-        [penalty] * len(openings),
+        [double(penalty)] * len(openings),
         ["movie_id", "genres", "year"],
     )
     opening_of_order = array_of(str(openings.index(steps)) for steps in before)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +11,10 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, Stri
 
 from starfit.functions.sql_text import quoted
 from starfit.operators.skew import Skew, join_on, shuffle_join
-from starfit.runtime import BROADCAST_BYTES, materialize, setting, shuffle_partitions
+from starfit.runtime import BROADCAST_BYTES, materialize, materialize_with_totals, setting, shuffle_partitions
 
 WORD_BYTES = 8
+ARRAY_HEADER_WORDS = 3
 
 
 @dataclass(frozen=True)
@@ -33,21 +35,23 @@ class Lookup:
     @classmethod
     def build(cls, rows: DataFrame, *keys: str) -> Lookup:
         """Compute a table once, keep it in the shared folder and measure it."""
-        return cls.measure(materialize(rows), *keys)
+        return cls.build_with_totals(rows, keys, [])[0]
+
+    @classmethod
+    def build_with_totals(cls, rows: DataFrame, keys: Sequence[str], totals: Sequence[str]) -> tuple[Lookup, list]:
+        """:meth:`build`, and the values of numeric SQL aggregates over the table from the same pass."""
+        stored, (n_rows, n_bytes, has_null_key, *values) = materialize_with_totals(rows, [*_size(rows, keys), *totals])
+        return cls(stored, tuple(keys), n_rows, n_bytes, has_null_key), values
 
     @classmethod
     def measure(cls, rows: DataFrame, *keys: str) -> Lookup:
         """Measure a table that is already stored, and therefore cheap to read again."""
-        row_bytes = " + ".join(_bytes_of(quoted(field.name), field.dataType) for field in rows.schema)
-        any_null = " OR ".join(f"{quoted(key)} IS NULL" for key in keys)
-        ((n_rows, n_bytes, n_null),) = rows.selectExpr(
-            "count(*)", f"coalesce(sum({WORD_BYTES} + {row_bytes}), 0)", f"count_if({any_null})"
-        ).collect()
-        return cls(rows, keys, n_rows, n_bytes, n_null > 0)
+        return cls(rows, keys, *rows.selectExpr(*_size(rows, keys)).collect()[0])
 
-    def select(self, *expressions: str) -> Lookup:
-        """The keys and some SQL expressions that together are no wider than the table."""
-        return replace(self, rows=self.rows.selectExpr(*map(quoted, self.keys), *expressions))
+    def select(self, *expressions: str, extra_words: int = 0) -> Lookup:
+        """The keys and SQL expressions that together make a row at most ``extra_words`` wider."""
+        rows = self.rows.selectExpr(*map(quoted, self.keys), *expressions)
+        return replace(self, rows=rows, n_bytes=self.n_bytes + self.n_rows * extra_words * WORD_BYTES)
 
     def where(self, condition: str) -> Lookup:
         """Some of the rows. The measured size still bounds theirs."""
@@ -92,6 +96,13 @@ def _broadcast_limit(spark: SparkSession) -> int:
     return -1 if disabled else setting(spark, BROADCAST_BYTES)
 
 
+def _size(rows: DataFrame, keys: Sequence[str]) -> list[str]:
+    """SQL aggregates for the number of rows, their bytes, and whether a key is null."""
+    row_bytes = " + ".join(_bytes_of(quoted(field.name), field.dataType) for field in rows.schema)
+    any_null = " OR ".join(f"{quoted(key)} IS NULL" for key in keys)
+    return ["count(1)", f"coalesce(sum({WORD_BYTES} + {row_bytes}), 0)", f"count_if({any_null}) > 0"]
+
+
 def _bytes_of(value: str, data_type: DataType) -> str:
     """SQL for the number of bytes that a value takes in one of Spark's rows."""
     if isinstance(data_type, (StringType, BinaryType)):
@@ -103,5 +114,5 @@ def _bytes_of(value: str, data_type: DataType) -> str:
         item = _bytes_of("item", data_type.elementType)
         is_fixed = isinstance(data_type.elementType, NumericType)
         items = f"{item} * array_size({value})" if is_fixed else f"aggregate({value}, 0L, (n, item) -> n + {item})"
-        return f"{3 * WORD_BYTES}L + coalesce({items}, 0)"
+        return f"{ARRAY_HEADER_WORDS * WORD_BYTES}L + coalesce({items}, 0)"
     return f"{WORD_BYTES}L"

@@ -2,8 +2,9 @@
 
 Genres and year belong to the movie, so the user effect is the only one that needs the individual
 ratings. Once it is taken out, training and held-out rows alike are reduced to *moments* per movie
-or group of movies: their count ``n``, and the ``total`` and the ``squares`` of their residuals. Any
-further effect is constant within such a group and can be fitted and scored on the moments alone.
+or group of movies: their count ``n``, the ``total`` of their residuals and, if held out, the
+``squares``. Any further effect is constant within such a group, so it can be fitted and scored on the
+moments alone.
 """
 
 from __future__ import annotations
@@ -17,12 +18,9 @@ from starfit.functions.sql_text import array_of, double
 from starfit.operators.evaluation import train_and_holdout
 from starfit.operators.joins import Lookup
 from starfit.operators.rating_models import movie_attributes
-from starfit.operators.skew import Skew, group_for_wide_totals, shuffle_join
+from starfit.operators.skew import Skew, gather_for_wide_totals, shuffle_join
 from starfit.runtime import concurrently
 
-# Each candidate takes two aggregates, and whole-stage code generation stops at 100 fields.
-MAX_CANDIDATES_PER_PASS = 44
-
 
 class TrainAndHoldout:
     """Training and held-out ratings, prepared for trying many models on them.
@@ -32,42 +30,50 @@ class TrainAndHoldout:
     """
 
     def __init__(self, train: DataFrame, holdout: DataFrame, catalogue: DataFrame):
-        self.spark = train.sparkSession
         columns = ("user_id", "movie_id", "rating")
         rows = train_and_holdout(train.select(*columns), holdout.select(*columns))
         totals = train.groupBy("movie_id").agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
         totals = totals.join(movie_attributes(catalogue), "movie_id", "left")
         self._skew = Skew(rows)
-        movies, self._hot_users = concurrently(
-            self.spark, [lambda: Lookup.build(totals, "movie_id"), lambda: self._skew.hot("user_id")]
+        (movies, (mean,)), self._hot_users = concurrently(
+            train.sparkSession,
+            [
+                lambda: Lookup.build_with_totals(totals, ["movie_id"], ["coalesce(sum(total) / sum(n), 0)"]),
+                lambda: self._skew.hot("user_id"),
+            ],
         )
-        ((mean,),) = movies.rows.selectExpr("coalesce(sum(total) / sum(n), 0)").collect()
         self.movies = movies.select("genres", "year", "n", f"total - n * {double(mean)} AS total")
         self._rows = rows.selectExpr("user_id", "movie_id", "is_held", f"rating - {double(mean)} AS centred")
 
     def moments(
-        self, movies: Lookup, offsets: Sequence[str], user_penalties: Sequence[float], group: Sequence[str]
+        self, movies: Lookup, offsets: Sequence[str], user_penalties: Sequence[str], group: Sequence[str], n_batches: int = 1
     ) -> DataFrame:
         """Fit the user effect of several candidates and return what each leaves, per ``group``.
 
-        A candidate is an SQL expression over ``movies`` for its effects ahead of the user's, and a
-        user penalty. The result has ``group``, ``is_held``, ``n`` and the arrays ``totals`` and
+        A candidate is two SQL expressions: its effects ahead of the user's, over ``movies``, and its
+        user penalty. Both may depend on ``batch``, which takes ``n_batches`` values from 0; rows are
+        repeated per batch only after their shuffle.
+
+        The result has ``group``, ``batch``, ``is_held``, ``n`` and the arrays ``totals`` and
         ``squares``. Held-out rows of a user or movie that training lacks are not in it.
         """
         rows = movies.attach(self._rows, "inner", self._skew)
         residuals = [f"centred - {offset}" for offset in offsets]
-        effects = (f"sum({left}) / (count(*) + {double(lam)})" for left, lam in zip(residuals, user_penalties))
-        by_user = group_for_wide_totals(rows.where("NOT is_held"), "user_id", self._hot_users)
-        users = by_user.agg(F.expr(array_of(effects)).alias("user_effects"))
-
+        effects = (f"sum({left}) / (count(*) + {penalty})" for left, penalty in zip(residuals, user_penalties))
+        users = (
+            gather_for_wide_totals(rows.where("NOT is_held"), "user_id", self._hot_users)
+            .selectExpr("*", f"explode(sequence(0, {n_batches - 1})) AS batch")
+            .groupBy("user_id", "batch")
+            .agg(F.expr(array_of(effects)).alias("user_effects"))
+        )
         residuals = [f"{left} - get(user_effects, {position})" for position, left in enumerate(residuals)]
         return (
             shuffle_join(rows, users, ["user_id"], self._hot_users)
-            .groupBy(*group, "is_held")
+            .groupBy(*group, "batch", "is_held")
             .agg(
                 F.count("*").alias("n"),
                 F.expr(array_of(f"sum({left})" for left in residuals)).alias("totals"),
-                F.expr(array_of(f"sum(pow({left}, 2))" for left in residuals)).alias("squares"),
+                F.expr(array_of(f"sum(pow({left}, 2)) FILTER (WHERE is_held)" for left in residuals)).alias("squares"),
             )
         )
 

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starfit.functions.ratings import RATING_COLUMNS, is_on_scale
+from starfit.functions.ratings import HIGHEST_RATING, LOWEST_RATING, RATING_COLUMNS, RATING_STEP, is_on_scale
+from starfit.functions.statistics import standard_error
 from starfit.functions.times import plausible_epoch, utc_year
+from starfit.operators.joins import Lookup
 from starfit.operators.ranking import number_rows
+from starfit.operators.rating_models import movie_attributes
 
 # A sketch of 2**15 registers counts distinct values with a standard error of about 0.6%.
 SKETCH_PRECISION = 15
@@ -78,6 +81,45 @@ def density_by_year(ratings: DataFrame) -> DataFrame:
     ).selectExpr("*", "100D * n_ratings / (double(n_users) * n_movies) AS density_pct")
 
 
+def summary(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """One row: the size of the joined table, its distinct levels (null counting as one) and its ratings."""
+    joined = Lookup.measure(movie_attributes(movies), "movie_id").attach(ratings)
+    levels = {"n_users": "user_id", "n_movies": "movie_id", "n_genres": "genres", "n_years": "year"}
+    return joined.selectExpr(
+        "count(*) AS n_rows",
+        f"{len({*ratings.columns, *movies.columns})} AS n_columns",
+        *(f"count(DISTINCT {column}) + int(count({column}) < count(*)) AS {name}" for name, column in levels.items()),
+        "avg(rating) AS avg_rating",
+        "min(rating) AS min_rating",
+        "max(rating) AS max_rating",
+    )
+
+
+def rating_distribution(ratings: DataFrame) -> DataFrame:
+    """``stars, n_ratings, n_between``: the ratings nearest to each step of the scale, and those not on it."""
+    stars = f"floor(rating / {RATING_STEP}D + 0.5D) * {RATING_STEP}D"
+    given = ratings.selectExpr(f"{stars} AS stars", "1L AS n", f"bigint(rating != {stars}) AS is_between")
+    steps = ratings.sparkSession.range(round(LOWEST_RATING / RATING_STEP), round(HIGHEST_RATING / RATING_STEP) + 1, 1, 1)
+    everything = given.union(steps.selectExpr(f"id * {RATING_STEP}D", "0L", "0L"))
+    return everything.groupBy("stars").agg(F.sum("n").alias("n_ratings"), F.sum("is_between").alias("n_between"))
+
+
+def rating_statistics(ratings: DataFrame, key: Column | str) -> DataFrame:
+    """Per ``key``: the number of ratings, their mean, spread and standard error, and the first of them.
+
+    The first is the earliest with a plausible time; of several in that second, the lowest.
+    """
+    timed = ratings.withColumn("rated_at", F.timestamp_seconds(plausible_epoch(F.col("rated_epoch"))))
+    return timed.groupBy(key).agg(
+        F.count("*").alias("n_ratings"),
+        F.avg("rating").alias("avg_rating"),
+        F.stddev_samp("rating").alias("sd_rating"),
+        standard_error("rating").alias("se_rating"),
+        F.min("rated_at").alias("first_rated_at"),
+        F.expr("min_by(rating, IF(rated_at IS NULL, NULL, struct(rated_at, rating))) AS first_rating"),
+    )
+
+
 def singleton_share(ratings: DataFrame) -> DataFrame:
     """One row: ``n_movies``, ``n_single`` (those with exactly one rating) and ``single_pct``."""
     support = ratings.groupBy("movie_id").agg(F.count("*").alias("n"))
@@ -85,6 +127,12 @@ def singleton_share(ratings: DataFrame) -> DataFrame:
     return counts.selectExpr("*", "try_divide(100D * n_single, n_movies) AS single_pct")
 
 
+def rated_once(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """``movie_id, user_id, rating, title`` of the movies that have exactly one rating."""
+    only = ratings.groupBy("movie_id").agg(F.count("*").alias("n"), *(F.min(c).alias(c) for c in ("user_id", "rating")))
+    return only.where("n = 1").drop("n").join(movies.select("movie_id", "title"), "movie_id", "left")
+
+
 def number_genres_by_appearance(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """``genres_id, genres, first_line_no, n_ratings``, numbered from 1 by the ratings' ``line_no``.
 

@@ -18,6 +18,9 @@ PENALTY_GRID = tuple(quarter / 4 for quarter in range(41))
 DEFAULT_PENALTY = 5.0
 TARGET_RMSE = 0.86490
 
+# Models are compared, and the best is chosen, on RMSEs of this many places.
+RMSE_PLACES = 5
+
 # Holds for a predicted row whose user and movie both occur in the fit.
 IS_KNOWN = "(n_movie IS NOT NULL AND n_user IS NOT NULL)"
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -59,13 +59,13 @@ class Skew:
 NO_SKEW = Skew(None)
 
 
-def group_for_wide_totals(rows: DataFrame, key: str, hot: Sequence) -> GroupedData:
-    """Group by a key with few rows per value, for aggregates much wider than the rows.
+def gather_for_wide_totals(rows: DataFrame, key: str, hot: Sequence) -> DataFrame:
+    """Prepare to group by a key with few rows per value, into aggregates much wider than the rows.
 
     Shuffling the narrow rows first is far cheaper than shuffling one wide partial total for almost
     every row. With a hot key, partial totals come first after all, so that its rows never meet.
     """
-    return (rows if hot else rows.repartition(key)).groupBy(key)
+    return rows if hot else rows.repartition(key)
 
 
 def shuffle_join(

@@ -43,25 +43,32 @@ def stratified_holdout(rows: DataFrame, label: str, share: float, seed: int) ->
     return _draw(materialize(number_copies(rows)), label, share, seed).drop(COPY)
 
 
+def flag_new_keys(rows: DataFrame, drawn: str, keys: Sequence[str]) -> DataFrame:
+    """The rows for which the column ``drawn`` is true, with ``new_<key>``: no undrawn row has that value.
+
+    The rows are joined to the values that only drawn rows have, which are far fewer than the others.
+    """
+
+    def only_drawn(key: str) -> Lookup:
+        values = rows.groupBy(quoted(key)).agg(F.bool_and(drawn).alias(f"new_{key}"))
+        return Lookup.build(values.where(quoted(f"new_{key}")), key)
+
+    flagged = rows.where(drawn)
+    skew = Skew(flagged)
+    for table in concurrently(rows.sparkSession, [partial(only_drawn, key) for key in keys]):
+        flagged = table.attach(flagged, skew=skew)
+    return flagged.fillna(False, [quoted(f"new_{key}") for key in keys])
+
+
 def repair_coverage(rows: DataFrame, drawn: str, keys: Sequence[str]) -> DataFrame:
     """Add ``is_held_out``: the row is drawn, and each of its ``keys`` occurs in some undrawn row.
 
-    Other drawn rows belong back in training. All rows are judged against the undrawn rows as they
-    are, and the holdout is not topped up. Only the drawn rows pass through a join.
+    Other drawn rows belong back in training. All are checked against the undrawn rows as they are,
+    before any moves back, and the holdout is not topped up. Undrawn rows pass through no join.
     """
-
-    def uncovered(position: int) -> Lookup:
-        flag = f"_uncovered_{position}"
-        levels = rows.groupBy(quoted(keys[position])).agg(F.bool_and(drawn).alias(flag))
-        return Lookup.build(levels.where(flag), keys[position])
-
-    candidates = rows.where(drawn)
-    skew = Skew(candidates)
-    for table in concurrently(rows.sparkSession, [partial(uncovered, position) for position in range(len(keys))]):
-        candidates = table.attach(candidates, skew=skew)
-    covered = " AND ".join(["true", *(f"_uncovered_{position} IS NULL" for position in range(len(keys)))])
-    judged = candidates.selectExpr(*map(quoted, rows.columns), f"{covered} AS is_held_out")
-    return rows.where(f"NOT {drawn}").selectExpr("*", "false AS is_held_out").unionByName(judged)
+    is_new = " OR ".join(["false", *(quoted(f"new_{key}") for key in keys)])
+    checked = flag_new_keys(rows, drawn, keys).selectExpr(*map(quoted, rows.columns), f"NOT ({is_new}) AS is_held_out")
+    return rows.where(f"NOT {drawn}").selectExpr("*", "false AS is_held_out").unionByName(checked)
 
 
 def three_way_split(

@@ -11,13 +11,7 @@ from pyspark.sql import functions as F
 
 from starfit.functions.parsing import plain_number
 from starfit.functions.sql_text import array_of, double
-from starfit.operators.moments import (
-    MAX_CANDIDATES_PER_PASS,
-    TrainAndHoldout,
-    holdout_rmse,
-    shrunk_effect,
-    subtract_effect,
-)
+from starfit.operators.moments import TrainAndHoldout, holdout_rmse, shrunk_effect, subtract_effect
 from starfit.operators.ranking import first_per_group
 from starfit.operators.rating_models import ALL_SHRUNK, FACTORS, PENALTY_GRID, TUNED_MODELS, StudyModel
 from starfit.runtime import concurrently, inline_table, materialize, union_all
@@ -25,6 +19,10 @@ from starfit.runtime import concurrently, inline_table, materialize, union_all
 # The penalties of movie, user, genres and year.
 Penalties = tuple[float, ...]
 
+# Penalty pairs are evaluated this many to a row. Wider rows take Spark much longer to plan and
+# compile; narrower ones mean more rows to join and to hash.
+BATCH_WIDTH = 21
+
 # RMSEs that agree to this many places differ only by the order of summation, and count as tied.
 TIE_PLACES = 13
 
@@ -38,24 +36,15 @@ class PenaltyScorer:
 
     def __init__(self, train: DataFrame, holdout: DataFrame, movies: DataFrame):
         self._data = TrainAndHoldout(train, holdout, movies)
-        self._passes: list[DataFrame] = []
-        self._places: dict[Penalties, tuple[int, int]] = {}
+        self._passes: list[tuple[list[Penalties], DataFrame]] = []
 
     def score(self, trials: Sequence[Penalties]) -> DataFrame:
         """``trial, n_scored, rmse``, where ``trial`` is the position in ``trials``."""
-        self._reduce_ratings([trial[:2] for trial in trials])
-        wanted = defaultdict(list)
-        for number, trial in enumerate(trials):
-            index, position = self._places[trial[:2]]
-            wanted[index].append(
-                f"struct({number} AS trial, {position} AS position,"
-                f" {double(trial[2])} AS lam_genres, {double(trial[3])} AS lam_year)"
-            )
-        cells = union_all(
-            self._passes[index].selectExpr("*", f"inline({array_of(settings)})") for index, settings in wanted.items()
-        ).selectExpr(
-            "* EXCEPT (totals, squares)", "get(totals, position) AS total", "get(squares, position) AS squares"
-        )
+        known = {pair for pairs, _ in self._passes for pair in pairs}
+        if new := sorted({trial[:2] for trial in trials} - known):
+            self._passes.append((new, self._reduce_ratings(new)))
+        parts = (_moments_per_trial(moments, pairs, trials) for pairs, moments in self._passes)
+        cells = union_all(part for part in parts if part is not None)
 
         # These windows are small: a genre combination has at most two rows per four-digit year.
         by_genres = shrunk_effect("lam_genres", "OVER (PARTITION BY genres, trial)")
@@ -66,20 +55,29 @@ class PenaltyScorer:
         by_year = shrunk_effect("lam_year", "OVER (PARTITION BY year, trial)")
         return holdout_rmse(subtract_effect(years.selectExpr("*", f"{by_year} AS effect")), len(trials))
 
-    def _reduce_ratings(self, pairs: Sequence[Penalties]) -> None:
-        """Make sure that the moments per genres and year are stored for each movie and user penalty."""
-
-        def reduce(batch: Sequence[Penalties]) -> DataFrame:
-            offsets = [f"total / (n + {double(lam_movie)})" for lam_movie, _ in batch]
-            user_penalties = [lam_user for _, lam_user in batch]
-            return materialize(self._data.moments(self._data.movies, offsets, user_penalties, ["genres", "year"]))
-
-        new = [pair for pair in dict.fromkeys(pairs) if pair not in self._places]
-        step = MAX_CANDIDATES_PER_PASS
-        batches = [new[start : start + step] for start in range(0, len(new), step)]
-        for batch, cells in zip(batches, concurrently(self._data.spark, [partial(reduce, batch) for batch in batches])):
-            self._places.update({pair: (len(self._passes), position) for position, pair in enumerate(batch)})
-            self._passes.append(cells)
+    def _reduce_ratings(self, pairs: Sequence[Penalties]) -> DataFrame:
+        """The moments per genres and year that each pair of movie and user penalties leaves."""
+        slots = [pairs[slot::BATCH_WIDTH] for slot in range(min(BATCH_WIDTH, len(pairs)))]
+        lam_movie, lam_user = (
+            [f"get({array_of(double(pair[side]) for pair in slot)}, batch)" for slot in slots] for side in (0, 1)
+        )
+        offsets = [f"total / (n + {lam})" for lam in lam_movie]
+        return materialize(self._data.moments(self._data.movies, offsets, lam_user, ["genres", "year"], len(slots[0])))
+
+
+def _moments_per_trial(moments: DataFrame, pairs: list[Penalties], trials: Sequence[Penalties]) -> DataFrame | None:
+    """Repeat one pass's moments for each trial that builds on it, with that trial's later penalties."""
+    settings = defaultdict(list)
+    for number, (*pair, lam_genres, lam_year) in enumerate(trials):
+        if tuple(pair) in pairs:
+            batch, slot = divmod(pairs.index(tuple(pair)), BATCH_WIDTH)
+            later = f"{double(lam_genres)} AS lam_genres, {double(lam_year)} AS lam_year"
+            settings[batch].append(f"struct({number} AS trial, {slot} AS slot, {later})")
+    if not settings:
+        return None
+    by_batch = " ".join(f"WHEN {batch} THEN {array_of(structs)}" for batch, structs in settings.items())
+    repeated = moments.repartition("genres").selectExpr("*", f"inline(CASE batch {by_batch} END)")
+    return repeated.selectExpr("* EXCEPT (totals, squares)", "totals[slot] AS total", "squares[slot] AS squares")
 
 
 def tuning_curves(

@@ -20,6 +20,7 @@ from starfit.operators.rating_models import (
     FACTORS,
     FOUR_EFFECTS,
     IS_KNOWN,
+    RMSE_PLACES,
     STUDY_MODELS,
     TARGET_RMSE,
     fit_four_effects,
@@ -28,6 +29,7 @@ from starfit.operators.rating_models import (
     predict_known,
     study_variants,
 )
+from starfit.plans.fitting import holdout_predictions
 from starfit.sources.tables import Tables
 
 LARGEST_ERRORS = 100
@@ -35,6 +37,13 @@ RANKING_DEPTH = 10
 BOOTSTRAP_SEED = 1
 
 
+def holdout_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The holdout RMSE of the four models before tuning, with what it covers and a line for the run log."""
+    predictions = {model.label: model.prediction for model in STUDY_MODELS}
+    scores = evaluation.rmse_by_model(holdout_predictions(spark, data_dir), predictions)
+    return scores.selectExpr("*", f"concat(model, ' RMSE is ', CAST(rmse AS DECIMAL(9, {RMSE_PLACES}))) AS message")
+
+
 def holdout_error_by_support(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where shrinkage helps: the RMSE with and without it, by the movie's or user's number of ratings."""
     tables = Tables(spark, data_dir)
@@ -73,10 +82,8 @@ def holdout_ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_gain_significance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each model's small gain over the baseline is more than chance."""
-    tables = Tables(spark, data_dir)
-    scored = predict_known(fit_variants(tables.history, tables.movies, study_variants()), tables.holdout)
     challengers = {model.label: model.prediction for model in STUDY_MODELS if model is not BASELINE}
-    return evaluation.gain_significance(scored, BASELINE.prediction, challengers)
+    return evaluation.gain_significance(holdout_predictions(spark, data_dir), BASELINE.prediction, challengers)
 
 
 def rmse_bootstrap_interval(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,17 @@ from starfit.plans.study_sql import HISTORY_AND_HOLDOUT
 
 _SCORED = f"(FROM {predicted(HOLDOUT)} WHERE pred IS NOT NULL)"
 
+MODEL_SCORES = f"""
+WITH predictions AS (
+    SELECT ['Baseline', 'Model 1', 'Model 2', 'Model 3'][range] AS model, rating,
+        [pred_baseline, pred_model_1, pred_model_2, pred_model_3][range] AS pred
+    FROM range(1, 5) LEFT JOIN ({HOLDOUT_PREDICTIONS}) ON true
+)
+SELECT model, count(pred) AS n_scored, count(rating) - count(pred) AS n_unscored, {rmse()} AS rmse,
+    printf('%s RMSE is %.5f', model, rmse) AS message
+FROM predictions GROUP BY model
+"""
+
 ERROR_BY_SUPPORT = f"""
 WITH scored AS MATERIALIZED (
     FROM {predicted(HOLDOUT, "VALUES ('plain', 0, 0, 0, 0), ('shrunk', 5, 5, 5, 5)")} WHERE pred IS NOT NULL

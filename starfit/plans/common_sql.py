@@ -1,6 +1,7 @@
 """Pieces of DuckDB SQL that the plain definitions of the jobs share."""
 
-USABLE = "user_id IS NOT NULL AND movie_id IS NOT NULL AND rating BETWEEN 0.5 AND 5"
+# NaN needs its own test: DuckDB skips a range check that Parquet statistics, which omit NaN, seem to settle.
+USABLE = "user_id IS NOT NULL AND movie_id IS NOT NULL AND rating BETWEEN 0.5 AND 5 AND NOT isnan(rating)"
 RELEASE_YEAR = r"TRY_CAST(regexp_extract(title, '\(([0-9]{4})\)', 1) AS INTEGER)"
 PLAUSIBLE_TIME = "rated_epoch BETWEEN 0 AND 4102444799"
 RATED_AT = f"make_timestamp(CASE WHEN {PLAUSIBLE_TIME} THEN rated_epoch END * 1000000)"

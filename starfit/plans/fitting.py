@@ -72,6 +72,15 @@ def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.predict(tables.holdout).select(*RATING_COLUMNS, *model.variants)
 
 
+def explained_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why the shrunk model predicts what it does: each held-out rating with the mean and its four effects."""
+    tables = Tables(spark, data_dir)
+    model = fit_four_effects(tables.history, tables.movies)
+    terms = ["mu", *(f"{factor}_effect" for factor in model.factors)]
+    explained = model.with_effects(tables.holdout).withColumn("mu", F.lit(model.mean).cast("double"))
+    return explained.selectExpr(*RATING_COLUMNS, "genres", "year", *terms, f"{' + '.join(terms)} AS pred")
+
+
 def train_and_save_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit the four shrunk effects, store them as ``model``, and list them as read back from there."""
     return _reported(train_into(Store(spark, output_dir), Tables(spark, data_dir)).describe())

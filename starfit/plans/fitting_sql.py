@@ -46,6 +46,12 @@ WITH pairs AS (
 SELECT * EXCLUDE (genres, year) FROM {HOLDOUT} JOIN pairs USING (user_id, movie_id)
 """
 
+EXPLAINED_PREDICTIONS = f"""
+SELECT user_id, movie_id, rating, rated_epoch, genres, year,
+    mu, movie_effect, user_effect, genres_effect, year_effect, pred
+FROM {predicted(HOLDOUT)}
+"""
+
 SHRUNK_MODEL = f"""
 WITH fit AS MATERIALIZED {predicted(HISTORY)},
 levels(factor, level, n_ratings, effect) AS (

@@ -15,12 +15,6 @@ from starfit.sources.text_files import catalogue_from_lines, parse_rating_lines,
 PREVIEW_ROWS = 3
 
 
-def export_paths(spark: SparkSession, data_dir: str) -> tuple[str, str]:
-    """Where a folder of tables keeps the lines of the ratings export and of the movies export."""
-    tables = Tables(spark, data_dir)
-    return tables.path("rating_lines"), tables.path("movie_lines")
-
-
 def import_ratings(spark: SparkSession, path: str, output_dir: str | None = None) -> DataFrame:
     """Store a ratings export as the typed table ``ratings``: one row per line, bad fields as nulls."""
     ratings = parse_rating_lines(read_lines(spark, path, numbered=False))
@@ -42,17 +36,17 @@ def quarantine_lines(
 
 def load_rating_file(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The folder's ratings export as a typed table, with bad fields turned into nulls."""
-    return import_ratings(spark, export_paths(spark, data_dir)[0], output_dir)
+    return import_ratings(spark, Tables(spark, data_dir).path("rating_lines"), output_dir)
 
 
 def load_movie_file(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The folder's movies export as a catalogue with one row per movie."""
-    return import_movies(spark, export_paths(spark, data_dir)[1], output_dir)
+    return import_movies(spark, Tables(spark, data_dir).path("movie_lines"), output_dir)
 
 
 def rejected_file_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The lines of the folder's exports that cannot be used, so that their sender can fix them."""
-    return quarantine_lines(spark, *export_paths(spark, data_dir), output_dir)
+    return quarantine_lines(spark, *Tables(spark, data_dir).export_paths, output_dir)
 
 
 def first_rows_preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,5 +73,5 @@ def movie_release_years(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _parsed_exports(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    rating_lines, movie_lines = (read_lines(spark, path) for path in export_paths(spark, data_dir))
+    rating_lines, movie_lines = (read_lines(spark, path) for path in Tables(spark, data_dir).export_paths)
     return parse_rating_lines(rating_lines).where(is_usable()), catalogue_from_lines(movie_lines)

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starfit.functions.times import nearest_month
 from starfit.operators import profiling
 from starfit.sources.tables import Tables
 
@@ -27,3 +29,31 @@ def approx_matrix_density(spark: SparkSession, data_dir: str) -> DataFrame:
 def singleton_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many movies have a single rating, which an unshrunk effect would simply memorise."""
     return profiling.singleton_share(Tables(spark, data_dir).history)
+
+
+def movies_rated_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which movies those are, with their one rating."""
+    tables = Tables(spark, data_dir)
+    return profiling.rated_once(tables.history, tables.movies)
+
+
+def development_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """History and holdout together, as the final models see them: their size, levels and mean rating."""
+    tables = Tables(spark, data_dir)
+    return profiling.summary(tables.history.unionByName(tables.holdout), tables.movies)
+
+
+def rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each step of the star scale is given, unused steps included."""
+    return profiling.rating_distribution(Tables(spark, data_dir).history)
+
+
+def movie_rating_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each movie is rated, how far its mean can be trusted, and when and how it was first rated."""
+    return profiling.rating_statistics(Tables(spark, data_dir).history, "movie_id")
+
+
+def monthly_rating_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same for each nearest month, to show how use and generosity changed over time."""
+    month = nearest_month(F.col("rated_epoch")).alias("month")
+    return profiling.rating_statistics(Tables(spark, data_dir).history, month)

@@ -1,6 +1,6 @@
 """The results of :mod:`starfit.plans.profile` in plain DuckDB SQL."""
 
-from starfit.plans.common_sql import PLAUSIBLE_TIME, USABLE
+from starfit.plans.common_sql import HISTORY, HOLDOUT, NEAREST_MONTH, PLAUSIBLE_TIME, USABLE
 
 INPUT_CHECKS = f"""
 WITH faults(check_name, n_failed) AS (
@@ -29,3 +29,35 @@ SINGLETON_MOVIES = f"""
 SELECT count(*) AS n_movies, count(*) FILTER (n = 1) AS n_single, 100 * n_single / nullif(n_movies, 0) AS single_pct
 FROM (SELECT count(*) AS n FROM ratings WHERE {USABLE} GROUP BY movie_id)
 """
+
+MOVIES_RATED_ONCE = f"""
+SELECT movie_id, user_id, rating, title FROM ratings LEFT JOIN movies USING (movie_id)
+WHERE {USABLE} QUALIFY count(*) OVER (PARTITION BY movie_id) = 1
+"""
+
+DEVELOPMENT_SUMMARY = f"""
+SELECT count(*) AS n_rows, 6 AS n_columns, count(DISTINCT user_id) AS n_users, count(DISTINCT movie_id) AS n_movies,
+    count(DISTINCT [genres]) AS n_genres, count(DISTINCT [year]) AS n_years,
+    avg(rating) AS avg_rating, min(rating) AS min_rating, max(rating) AS max_rating
+FROM (FROM {HISTORY} UNION ALL FROM {HOLDOUT})
+"""
+
+RATING_DISTRIBUTION = f"""
+SELECT range / 2 AS stars, count(rating) AS n_ratings, count(*) FILTER (rating != range / 2) AS n_between
+FROM range(1, 11) LEFT JOIN {HISTORY} ON round(2 * rating) = range GROUP BY range
+"""
+
+
+def _statistics(key: str) -> str:
+    return f"""
+    SELECT {key}, count(*) AS n_ratings, avg(rating) AS avg_rating, stddev_samp(rating) AS sd_rating,
+        sd_rating / sqrt(n_ratings) AS se_rating,
+        to_timestamp(min(rated_epoch) FILTER ({PLAUSIBLE_TIME})) AS first_rated_at,
+        first(rating ORDER BY rated_epoch, rating) FILTER ({PLAUSIBLE_TIME}) AS first_rating
+    FROM ratings WHERE {USABLE} GROUP BY 1
+    """
+
+
+MOVIE_STATISTICS = _statistics("movie_id")
+
+MONTHLY_STATISTICS = _statistics(f"{NEAREST_MONTH} AS month")

@@ -27,6 +27,26 @@ def coverage_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def split_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable rating assigned to 'train', 'test' or 'validation' (about 72, 18 and 10%)."""
+    return splits.three_way_split(Tables(spark, data_dir).history, "rating", ["movie_id", "user_id"])
+
+
+def scorable_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The held-out ratings that a model can score: their user and their movie both occur in the history."""
+    return _holdout_coverage(Tables(spark, data_dir)).where("NOT (new_movie_id OR new_user_id)").select(*RATING_COLUMNS)
+
+
+def unscorable_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The other held-out ratings, each with whether it is the movie or the user that the history lacks."""
+    unscorable = _holdout_coverage(Tables(spark, data_dir)).where("new_movie_id OR new_user_id")
+    return unscorable.selectExpr(*RATING_COLUMNS, "new_movie_id AS is_new_movie", "new_user_id AS is_new_user")
+
+
 def kfold_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable rating with one of five repeatable folds, for cross-validation."""
     return splits.assign_folds(Tables(spark, data_dir).history, N_FOLDS, FOLD_SEED)
+
+
+def _holdout_coverage(tables: Tables) -> DataFrame:
+    return splits.flag_new_keys(train_and_holdout(tables.history, tables.holdout), "is_held", ["movie_id", "user_id"])

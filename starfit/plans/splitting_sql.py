@@ -12,3 +12,15 @@ SELECT *, 'train' AS split, false AS was_moved FROM train
 UNION ALL
 SELECT * EXCLUDE (is_known), IF(is_known, 'holdout', 'train'), NOT is_known FROM drawn
 """
+
+SCORABLE_HOLDOUT = f"""
+WITH train AS (FROM ratings WHERE {USABLE})
+FROM holdout_ratings SEMI JOIN train a USING (movie_id) SEMI JOIN train b USING (user_id) WHERE {USABLE}
+"""
+
+UNSCORABLE_HOLDOUT = f"""
+WITH train AS (FROM ratings WHERE {USABLE})
+SELECT *, movie_id NOT IN (SELECT movie_id FROM train) AS is_new_movie,
+    user_id NOT IN (SELECT user_id FROM train) AS is_new_user
+FROM (FROM holdout_ratings WHERE {USABLE} EXCEPT ALL ({SCORABLE_HOLDOUT}))
+"""

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from starfit.operators.effects import EffectsModel
 from starfit.operators.rating_models import fit_movie_and_user
 from starfit.plans.fitting import MODEL, train_into
-from starfit.plans.loading import export_paths
 from starfit.sources.model_store import load_model, save_model
 from starfit.sources.store import Store
 from starfit.sources.tables import SCHEMAS, Tables
@@ -38,7 +37,7 @@ def follow_rating_files(
 
 def stream_rating_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The ratings export read as a stream, with a running count and mean rating per release year."""
-    return follow_rating_files(spark, *export_paths(spark, data_dir), output_dir)
+    return follow_rating_files(spark, *Tables(spark, data_dir).export_paths, output_dir)
 
 
 def stream_rating_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

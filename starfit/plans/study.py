@@ -21,6 +21,7 @@ from starfit.operators.rating_models import (
     FACTORS,
     IS_KNOWN,
     PLAIN_MODELS,
+    RMSE_PLACES,
     STUDY_MODELS,
     TARGET_RMSE,
     fit_variants,
@@ -29,7 +30,6 @@ from starfit.operators.rating_models import (
 )
 from starfit.operators.splits import three_way_split
 from starfit.operators.tuning import best_penalties, tuning_curves
-from starfit.plans.loading import export_paths
 from starfit.runtime import concurrently, materialize
 from starfit.sources.files import fingerprint
 from starfit.sources.model_store import model_stage
@@ -39,9 +39,6 @@ from starfit.sources.text_files import catalogue_from_lines, parse_rating_lines,
 
 SPLITS = ("train", "test", "validation")
 
-# Models are compared, and the best is chosen, on RMSEs of this many places.
-RMSE_PLACES = 5
-
 
 def run_study(spark: SparkSession, ratings_path: str, movies_path: str, output_dir: str | None = None) -> DataFrame:
     """The whole study, from two text exports to the validation RMSE of the four models.
@@ -121,12 +118,12 @@ def compare_models(store: Store, train: DataFrame, test: DataFrame, final: DataF
 
 def rating_study_end_to_end(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The whole study on the folder's two exports: four models and their validation RMSE."""
-    return run_study(spark, *export_paths(spark, data_dir), output_dir)
+    return run_study(spark, *Tables(spark, data_dir).export_paths, output_dir)
 
 
 def prepare_rating_splits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The folder's exports as joined train, test and validation sets with no unknown user or movie."""
-    return prepare_splits(spark, *export_paths(spark, data_dir), output_dir)
+    return prepare_splits(spark, *Tables(spark, data_dir).export_paths, output_dir)
 
 
 def fit_score_diagnose(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

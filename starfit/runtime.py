@@ -12,6 +12,7 @@ from typing import Any
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -26,7 +27,7 @@ BLOCK_CELLS = "spark.starfit.blockCells"
 DEFAULTS = {
     BROADCAST_BYTES: 64 * 2**20,
     HOT_KEY_ROWS: 100_000,
-    BLOCK_CELLS: 1_000_000,
+    BLOCK_CELLS: 2_000_000,
 }
 
 
@@ -65,6 +66,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_with_totals(rows: DataFrame, totals: Sequence[str]) -> tuple[DataFrame, list]:
+    """:func:`materialize`, and the values of numeric SQL aggregates over the rows, at no further scan."""
+    observed = rows.observe("totals", *(F.expr(total).alias(f"total_{i}") for i, total in enumerate(totals)))
+    stored = materialize(observed)
+    # An Observation would wait for a listener event, which a busy cluster is free to drop.
+    values = observed._jdf.queryExecution().observedMetrics().apply("totals")
+    return stored, [values.get(i) for i in range(len(totals))]
+
+
 def concurrently(spark: SparkSession, tasks: Iterable[Callable[[], Any]]) -> list:
     """Run independent Spark actions side by side and return their results in order.
 

@@ -47,6 +47,11 @@ class Tables:
         reader = self.spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else self.spark.read
         return reader.parquet(require_input(self.spark, self.path(name)))
 
+    @property
+    def export_paths(self) -> tuple[str, str]:
+        """Where the lines of the ratings export and of the movies export lie."""
+        return self.path("rating_lines"), self.path("movie_lines")
+
     @property
     def history(self) -> DataFrame:
         """The usable ratings on which models are fitted."""

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starfit.functions.catalogue import release_year
-from starfit.functions.parsing import FIELD_SEPARATOR, finite_number, split_fields, whole_number
+from starfit.functions.parsing import FIELD_SEPARATOR, after_first_field, finite_number, first_field, whole_number
 from starfit.functions.ratings import rejection_reason
 from starfit.operators.joins import Lookup
 from starfit.operators.ranking import first_per_group, running_total
@@ -64,7 +64,7 @@ def parse_rating_lines(lines: DataFrame) -> DataFrame:
 
 def parse_movie_lines(lines: DataFrame) -> DataFrame:
     """Add ``movie_id``, ``title`` and ``genres`` to every line. Text is kept exactly as it is."""
-    return _with_parsed(lines, movie_id=whole_number(_field(0)), title=_field(1), genres=_field(2))
+    return _with_parsed(lines, movie_id=whole_number(_field(0)), title=F.col(_field(1)), genres=F.col(_field(2)))
 
 
 def catalogue_from_lines(lines: DataFrame) -> DataFrame:
@@ -92,15 +92,17 @@ def _winning_movie_lines(parsed: DataFrame) -> DataFrame:
     return first_per_group(parsed.where("movie_id IS NOT NULL"), ["movie_id"], ["line", "line_no"])
 
 
-def _field(position: int) -> Column:
-    return F.get("_fields", position)
+def _field(position: int) -> str:
+    return f"_field_{position}"
 
 
 def _with_parsed(lines: DataFrame, **columns: Column) -> DataFrame:
+    fields = lines.selectExpr("*", "line AS _rest")
+    for position in range(len(columns)):
+        fields = fields.withColumns({_field(position): first_field("_rest"), "_rest": after_first_field("_rest")})
     # Catalyst would copy plain projections into every later filter and so parse each line several
     # times. It does not look through a generator.
     record = F.struct(*[column.alias(name) for name, column in columns.items()])
-    fields = lines.withColumn("_fields", split_fields("line", len(columns)))
     return fields.select(*lines.columns, F.inline(F.array(record)))
 
 

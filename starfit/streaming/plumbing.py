@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_STARTING = Lock()
+
 
 @dataclass(frozen=True)
 class Landing:
@@ -141,11 +144,12 @@ class UpdateSink:
 def _start(store: Store, name: str, writer: DataStreamWriter, trigger: Mapping) -> StreamingQuery:
     """A query copies the session's settings when it starts, so the defaults need only hold until then."""
     conf = store.spark.conf
-    unset = [key for key in STATE_SETTINGS if conf.get(key, None) is None]
-    try:
-        for key in unset:
-            conf.set(key, STATE_SETTINGS[key])
-        return writer.option("checkpointLocation", store.path(f"checkpoints/{name}")).trigger(**trigger).start()
-    finally:
-        for key in unset:
-            conf.unset(key)
+    with _STARTING:
+        unset = [key for key in STATE_SETTINGS if conf.get(key, None) is None]
+        try:
+            for key in unset:
+                conf.set(key, STATE_SETTINGS[key])
+            return writer.option("checkpointLocation", store.path(f"checkpoints/{name}")).trigger(**trigger).start()
+        finally:
+            for key in unset:
+                conf.unset(key)

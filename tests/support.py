@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -11,8 +12,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from starfit.runtime import BLOCK_CELLS, HOT_KEY_ROWS
 from starfit.sources.tables import SCHEMAS
 
 ARROW_TYPES = {
@@ -24,6 +26,10 @@ ARROW_TYPES = {
     "timestamp": pa.timestamp("us", "UTC"),
 }
 
+ORDER_LINE_SCHEMA = "l_partkey bigint, l_suppkey bigint, l_returnflag string, l_quantity double"
+
+LARGE_DATA_SETTINGS = {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_ROWS: "25", BLOCK_CELLS: "150"}
+
 # Two values that are cut to nine places can land one step apart.
 TOLERANCE = 1.5e-9
 
@@ -33,6 +39,22 @@ def sample_tables(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a ``with`` block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def run_sql(data_dir: str | Path, sql: str, **extra_tables: pa.Table) -> pa.Table:
     """The result of DuckDB SQL over a folder's tables, and over any that are passed in."""
     with duckdb.connect() as connection:
