@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starfit import plans
 from starfit.errors import ConfigurationError, IncompleteOutputError, MissingInputError
 from starfit.plans.study import run_study
+from starfit.runtime import SESSION_DEFAULTS
 from starfit.sources.store import Store
 
 
@@ -37,7 +38,7 @@ def main(argv: Sequence[str] | None = None) -> int:
             print(f"{name:30} {inspect.getdoc(job).splitlines()[0]}")
         return 0
 
-    spark = SparkSession.builder.appName("starfit").getOrCreate()
+    spark = SparkSession.builder.appName("starfit").config(map=SESSION_DEFAULTS).getOrCreate()
     try:
         if options.command == "study":
             result = run_study(spark, options.ratings, options.movies, options.output_dir)

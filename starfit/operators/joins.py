@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
@@ -71,12 +71,12 @@ class Lookup:
         ``skew`` describes rows that are distributed like ``facts`` and cheaper to read, such as the
         scan below a chain of joins or the files behind a stream.
         """
-        spark = facts.sparkSession
-        if self.n_bytes <= _broadcast_limit(spark):
+        limit = setting(facts.sparkSession, BROADCAST_BYTES)
+        if self.n_bytes <= limit:
             return join_on(facts, F.broadcast(self.rows), self.keys, how, self.has_null_key)
         if skew is None or not skew.covers(self.keys[0]):
             skew = Skew(facts)
-        fits_per_task = self.n_bytes <= setting(spark, BROADCAST_BYTES) * shuffle_partitions(spark)
+        fits_per_task = self.n_bytes <= limit * shuffle_partitions(facts.sparkSession)
         strategy = "shuffle_hash" if fits_per_task else "merge"
         return shuffle_join(facts, self.rows, self.keys, skew.hot(self.keys[0]), how, self.has_null_key, strategy)
 
@@ -91,11 +91,6 @@ def enrich_few(few: DataFrame, table: DataFrame, key: str) -> DataFrame:
     return join_on(few, F.broadcast(wanted), [key], "left", null_safe=False)
 
 
-def _broadcast_limit(spark: SparkSession) -> int:
-    disabled = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    return -1 if disabled else setting(spark, BROADCAST_BYTES)
-
-
 def _size(rows: DataFrame, keys: Sequence[str]) -> list[str]:
     """SQL aggregates for the number of rows, their bytes, and whether a key is null."""
     row_bytes = " + ".join(_bytes_of(quoted(field.name), field.dataType) for field in rows.schema)

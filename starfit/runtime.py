@@ -30,6 +30,13 @@ DEFAULTS = {
     BLOCK_CELLS: 2_000_000,
 }
 
+# Spark settings that suit these jobs, which run many short queries, and that only a new session can take.
+SESSION_DEFAULTS = {
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
 
 def setting(spark: SparkSession, name: str) -> int:
     """The value of one of this library's session settings."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import SparkSession
 
+from starfit.runtime import SESSION_DEFAULTS
 from tests.awkward import write_awkward_tables
 from tests.support import LARGE_DATA_SETTINGS, settings
 
@@ -18,9 +19,8 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.sql.ui.retainedExecutions", "20")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config(map=SESSION_DEFAULTS)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

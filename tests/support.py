@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from starfit.runtime import BLOCK_CELLS, HOT_KEY_ROWS
+from starfit.runtime import BLOCK_CELLS, BROADCAST_BYTES, HOT_KEY_ROWS
 from starfit.sources.tables import SCHEMAS
 
 ARROW_TYPES = {
@@ -28,7 +28,12 @@ ARROW_TYPES = {
 
 ORDER_LINE_SCHEMA = "l_partkey bigint, l_suppkey bigint, l_returnflag string, l_quantity double"
 
-LARGE_DATA_SETTINGS = {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_ROWS: "25", BLOCK_CELLS: "150"}
+LARGE_DATA_SETTINGS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    BROADCAST_BYTES: "0",
+    HOT_KEY_ROWS: "25",
+    BLOCK_CELLS: "150",
+}
 
 # Two values that are cut to nine places can land one step apart.
 TOLERANCE = 1.5e-9
