@@ -15,12 +15,12 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starfit.functions.seeded import seeded_bucket
-from starfit.functions.sql_text import double, quoted
+from starfit.functions.seeded import seeded_bucket, seeded_hash
+from starfit.functions.sql_text import array_of, double, quoted
 from starfit.operators.joins import Lookup
 from starfit.operators.quantiles import exact_quantiles
 from starfit.operators.skew import Skew
-from starfit.runtime import concurrently, materialize, shuffle_partitions
+from starfit.runtime import concurrently, materialize_columns, shuffle_partitions
 
 # The study's two draws: validation from all rows, then test from the rest.
 VALIDATION_SHARE, VALIDATION_SEED = 0.1, 1
@@ -29,8 +29,10 @@ TEST_SHARE, TEST_SEED = 0.2, 89
 # Strata lie between these quantiles of the label.
 STRATUM_QUANTILES = (0, 0.25, 0.5, 0.75, 1)
 
-DRAW_BUCKETS = 4096
-MAX_DRAW_PASSES = 12
+# Each row draws a random ticket of this many bits, and each pass over the rows settles some of them.
+TICKET_BITS, BUCKET_BITS = 60, 12
+MAX_DRAW_ATTEMPTS = 5
+
 COPIES_PER_CHUNK = 4096
 COPY = "_copy"
 
@@ -40,7 +42,8 @@ def stratified_holdout(rows: DataFrame, label: str, share: float, seed: int) ->
 
     Strata are the intervals between the distinct quartiles of ``label``, closed at the upper end.
     """
-    return _draw(materialize(number_copies(rows)), label, share, seed).drop(COPY)
+    numbered = materialize_columns(number_copies(rows))
+    return _draw(numbered, numbered.columns, label, share, seed).drop(COPY)
 
 
 def flag_new_keys(rows: DataFrame, drawn: str, keys: Sequence[str]) -> DataFrame:
@@ -68,7 +71,7 @@ def repair_coverage(rows: DataFrame, drawn: str, keys: Sequence[str]) -> DataFra
     """
     is_new = " OR ".join(["false", *(quoted(f"new_{key}") for key in keys)])
     checked = flag_new_keys(rows, drawn, keys).selectExpr(*map(quoted, rows.columns), f"NOT ({is_new}) AS is_held_out")
-    return rows.where(f"NOT {drawn}").selectExpr("*", "false AS is_held_out").unionByName(checked)
+    return rows.where(f"NOT {drawn}").selectExpr("*", "false AS is_held_out").unionByName(materialize_columns(checked))
 
 
 def three_way_split(
@@ -83,12 +86,12 @@ def three_way_split(
     Validation is a stratified holdout of all rows, and test one of the rest. Each is repaired, so
     that a model fitted on what remains knows every held-out key.
     """
-    numbered = materialize(number_copies(rows))
-    identity = [quoted(name) for name in numbered.columns]
-    first = repair_coverage(_draw(numbered, label, shares[0], seeds[0]), "is_drawn", keys)
-    first = materialize(first.selectExpr(*identity, "is_drawn AS drawn_first", "is_held_out"))
+    numbered = materialize_columns(number_copies(rows))
+    identity = numbered.columns
+    first = repair_coverage(_draw(numbered, identity, label, shares[0], seeds[0]), "is_drawn", keys)
+    first = first.selectExpr(*map(quoted, identity), "is_drawn AS drawn_first", "is_held_out")
     development = first.where("NOT is_held_out").drop("is_held_out")
-    second = repair_coverage(_draw(development, label, shares[1], seeds[1]), "is_drawn", keys)
+    second = repair_coverage(_draw(development, identity, label, shares[1], seeds[1]), "is_drawn", keys)
 
     kept = [*map(quoted, rows.columns), "drawn_first"]
     validation = first.where("is_held_out").selectExpr(*kept, "false AS drawn_second", "'validation' AS split")
@@ -122,45 +125,52 @@ def number_copies(rows: DataFrame, chunk: int = COPIES_PER_CHUNK) -> DataFrame:
     return first_chunk.unionByName(later_chunks)
 
 
-def _draw(distinct_rows: DataFrame, label: str, share: float, seed: int) -> DataFrame:
+def _draw(rows: DataFrame, identity: Sequence[str], label: str, share: float, seed: int) -> DataFrame:
+    """Add ``stratum`` and ``is_drawn`` to rows that all differ in their ``identity`` columns."""
     if not 0 <= share <= 1:
         raise ValueError(f"The share to hold out must lie between 0 and 1, not {share}.")
-    cuts = sorted(set(exact_quantiles(distinct_rows, label, STRATUM_QUANTILES)))
+    cuts = sorted(set(exact_quantiles(rows, label, STRATUM_QUANTILES)))
     if not all(map(math.isfinite, cuts)):
         raise ValueError(f"Cannot stratify on {label}: it holds NaN or infinite values.")
     passed = [f"IF({quoted(label)} > {double(cut)}, 1, 0)" for cut in cuts[1:-1]]
-    stratum = " + ".join([f"IF({quoted(label)} IS NULL, NULL, 1)", *passed])
-    strata = distinct_rows.selectExpr("*", f"{stratum} AS stratum")
-    return strata.withColumn("is_drawn", _exact_draw(strata, distinct_rows.columns, Fraction(str(share)), seed))
+    stratum = F.expr(" + ".join([f"IF({quoted(label)} IS NULL, NULL, 1)", *passed]))
+
+    # Should two rows get the same ticket just where a quota ends, all draw new tickets.
+    for attempt in range(MAX_DRAW_ATTEMPTS):
+        ticket = F.shiftrightunsigned(seeded_hash(identity, seed, attempt), 64 - TICKET_BITS)
+        tickets = rows.withColumns({"stratum": stratum, "_ticket": ticket})
+        if (limits := _ticket_limits(tickets, Fraction(str(share)))) is not None:
+            return tickets.withColumn("is_drawn", F.expr(f"_ticket < {_by_stratum(limits)}")).drop("_ticket")
+    raise ValueError(f"Cannot draw an exact share: different rows of {list(identity)} hash alike.")
 
 
-def _exact_draw(strata: DataFrame, identity: Sequence[str], share: Fraction, seed: int) -> Column:
-    """A condition that holds for an exact quota of random rows in each stratum, found without a sort.
+def _ticket_limits(tickets: DataFrame, share: Fraction) -> dict[int, int] | None:
+    """For each stratum, a number below which exactly its quota of tickets lies, found without a sort.
 
-    Rows are scattered over random buckets, of which only the sizes are collected. Buckets are taken
-    whole while they fit the quota; the rows of the one that does not are scattered again. Each pass
-    narrows the candidates by the number of buckets, so even trillions of rows need only a few.
+    A range of tickets is cut into buckets, of which only the sizes are collected. Buckets are taken
+    whole while they fit the quota, and the one that does not is cut again. Even trillions of rows
+    need only a few such passes.
     """
-    drawn, candidate, quotas = F.lit(False), F.lit(True), {}
-    for depth in range(MAX_DRAW_PASSES):
-        bucket = seeded_bucket(identity, DRAW_BUCKETS, seed, depth)
-        sizes = defaultdict(lambda: [0] * DRAW_BUCKETS)
-        for stratum, index, size in strata.where(candidate).groupBy("stratum", bucket).count().collect():
+    prefixes, quotas = {}, {}
+    for shift in range(TICKET_BITS - BUCKET_BITS, -1, -BUCKET_BITS):
+        open_rows = tickets.where(f"shiftright(_ticket, {shift + BUCKET_BITS}) = {_by_stratum(prefixes)}")
+        bucket = F.expr(f"shiftright(_ticket, {shift}) % {2**BUCKET_BITS}")
+        sizes = defaultdict(lambda: [0] * 2**BUCKET_BITS)
+        for stratum, index, size in (open_rows if prefixes else tickets).groupBy("stratum", bucket).count().collect():
             sizes[stratum][index] = size
         if None in sizes:
             raise ValueError("Cannot stratify on a label that holds nulls.")
-
-        edges = {}
-        for stratum, buckets in sizes.items():
-            quota = quotas[stratum] if depth else math.ceil(share * sum(buckets))
-            edges[stratum], quotas[stratum] = _take_whole_buckets(buckets, quota)
-        cases = " ".join(f"WHEN {stratum} THEN {index}" for stratum, index in edges.items())
-        edge = F.expr(f"CASE stratum {cases} ELSE -1 END" if cases else "-1")
-        drawn = drawn | (candidate & (bucket < edge))
-        candidate = candidate & (bucket == edge)
+        quotas = quotas or {stratum: math.ceil(share * sum(buckets)) for stratum, buckets in sizes.items()}
+        for stratum, quota in quotas.items():
+            edge, quotas[stratum] = _take_whole_buckets(sizes[stratum], quota)
+            prefixes[stratum] = (prefixes.get(stratum, 0) << BUCKET_BITS) + edge
         if not any(quotas.values()):
-            return drawn
-    raise ValueError(f"Cannot draw an exact share: different rows of {list(identity)} hash alike.")
+            return {stratum: prefix << shift for stratum, prefix in prefixes.items()}
+    return None
+
+
+def _by_stratum(values: dict[int, int]) -> str:
+    return f"get({array_of(f'{values.get(stratum, 0)}L' for stratum in range(len(STRATUM_QUANTILES)))}, stratum)"
 
 
 def _take_whole_buckets(sizes: Sequence[int], quota: int) -> tuple[int, int]:

@@ -14,7 +14,7 @@ from starfit.functions.sql_text import array_of, double
 from starfit.operators.moments import TrainAndHoldout, holdout_rmse, shrunk_effect, subtract_effect
 from starfit.operators.ranking import first_per_group
 from starfit.operators.rating_models import ALL_SHRUNK, FACTORS, PENALTY_GRID, TUNED_MODELS, StudyModel
-from starfit.runtime import concurrently, inline_table, materialize, union_all
+from starfit.runtime import concurrently, inline_table, materialize, materialize_columns, union_all
 
 # The penalties of movie, user, genres and year.
 Penalties = tuple[float, ...]
@@ -116,7 +116,7 @@ def cross_validate(
 
     Folds in which no row can be scored are ignored.
     """
-    folded = materialize(folded.select("user_id", "movie_id", "rating", "fold"))
+    folded = materialize_columns(folded.select("user_id", "movie_id", "rating", "fold"))
 
     def curve(fold: int) -> DataFrame:
         return tuning_curves(folded.where(f"fold != {fold}"), folded.where(f"fold = {fold}"), movies, [model], grid)

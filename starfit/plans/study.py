@@ -30,7 +30,7 @@ from starfit.operators.rating_models import (
 )
 from starfit.operators.splits import three_way_split
 from starfit.operators.tuning import best_penalties, tuning_curves
-from starfit.runtime import concurrently, materialize
+from starfit.runtime import concurrently, materialize_columns
 from starfit.sources.files import fingerprint
 from starfit.sources.model_store import model_stage
 from starfit.sources.store import Store
@@ -80,7 +80,7 @@ def diagnose_models(store: Store, train: DataFrame, test: DataFrame, movies: Dat
 
     def diagnose() -> DataFrame:
         model = model_stage(store, "plain_models", lambda: fit_variants(train, movies, study_variants(PLAIN_MODELS)))
-        predicted = materialize(model.predict(train_and_holdout(train, test)).drop("n_genres", "n_year"))
+        predicted = materialize_columns(model.predict(train_and_holdout(train, test)).drop("n_genres", "n_year"))
         baseline, four_effects = (
             predicted.where("NOT is_held").withColumn("residual", error(plain.prediction)) for plain in PLAIN_MODELS
         )

@@ -64,7 +64,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -73,6 +73,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_columns(rows: DataFrame) -> DataFrame:
+    """:func:`materialize` as Parquet: dearer to write, but far cheaper if many passes each need a few columns."""
+    path = scratch_folder(rows.sparkSession)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize_with_totals(rows: DataFrame, totals: Sequence[str]) -> tuple[DataFrame, list]:
     """:func:`materialize`, and the values of numeric SQL aggregates over the rows, at no further scan."""
     observed = rows.observe("totals", *(F.expr(total).alias(f"total_{i}") for i, total in enumerate(totals)))

@@ -64,8 +64,10 @@ def test_the_quota_is_computed_without_floating_point(spark):
     assert splits.stratified_holdout(rows, "rating", 0.07, seed=1).where("is_drawn").count() == 7
 
 
-def test_a_draw_that_takes_many_passes_is_still_exact(spark, monkeypatch):
-    monkeypatch.setattr(splits, "DRAW_BUCKETS", 8)
+@pytest.mark.parametrize("ticket_bits", [60, 15], ids=["many passes", "equal tickets"])
+def test_a_draw_is_exact_even_with_few_buckets_and_short_tickets(spark, monkeypatch, ticket_bits):
+    monkeypatch.setattr(splits, "TICKET_BITS", ticket_bits)
+    monkeypatch.setattr(splits, "BUCKET_BITS", 3)
     rows = spark.range(20_000).selectExpr("double(id % 7) AS rating")
     result = splits.stratified_holdout(rows, "rating", 0.1, seed=1).toPandas()
     assert_exact_draw(result.rating, result.is_drawn, "0.1")

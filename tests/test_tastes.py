@@ -107,7 +107,7 @@ def test_each_user_taste_solves_its_ridge_problem(awkward_dir, small_model):
     users, movies = sides(small_model.describe().toPandas())
     for user, cells in brute_force.residual_matrix(brute_force.usable(awkward_dir, "ratings")).iterrows():
         vectors = np.stack(movies.taste)[cells.notna()]
-        exact = np.linalg.solve(vectors.T @ vectors + np.eye(3), vectors.T @ cells.dropna())
+        exact = np.linalg.solve(vectors.T @ vectors + (1 + 0.05 * len(vectors)) * np.eye(3), vectors.T @ cells.dropna())
         np.testing.assert_allclose(users.taste[user], exact, atol=1e-10)
 
 
