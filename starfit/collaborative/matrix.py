@@ -12,7 +12,7 @@ from starfit.operators.joins import Lookup
 from starfit.operators.ranking import number_rows
 from starfit.operators.rating_models import predict_known
 from starfit.operators.skew import Skew, gather_for_wide_totals, shuffle_join
-from starfit.runtime import materialize, shuffle_partitions
+from starfit.runtime import materialize, materialize_with_totals, task_count
 
 PAIR = ["user_id", "movie_id"]
 
@@ -37,13 +37,14 @@ class RatingMatrix:
     """
 
     def __init__(self, cells: DataFrame):
-        self.cells = materialize(cells)
+        counts = ["count(1)", "approx_count_distinct(movie_id)"]
+        self.cells, (n_cells, n_movies) = materialize_with_totals(cells, counts)
         self._skew = Skew(self.cells)
         self._hot_users = self._skew.hot("user_id")
-        self._laid_out = self.cells
-        if not self._hot_users:
-            by_user = self.cells.repartition(shuffle_partitions(cells.sparkSession), "user_id")
-            self._laid_out = by_user.sortWithinPartitions("user_id")
+        n_tasks = task_count(cells.sparkSession, n_cells)
+        self._movies_repeat_in_tasks = n_movies <= n_cells / n_tasks
+        by_user = self.cells.repartition(n_tasks, "user_id").sortWithinPartitions("user_id")
+        self._laid_out = self.cells if self._hot_users else by_user
 
     def __enter__(self) -> RatingMatrix:
         self._laid_out.persist().count()
@@ -55,11 +56,16 @@ class RatingMatrix:
     def per_user(self, movies: Lookup | None, *totals: Column) -> DataFrame:
         """Aggregate each user's cells, which see their movie's columns of ``movies``, if given."""
         rows = movies.attach(self._laid_out, "inner", self._skew) if movies else self._laid_out
-        return gather_for_wide_totals(rows, "user_id", self._hot_users).groupBy("user_id").agg(*totals)
+        if movies and not movies.is_broadcast:
+            rows = gather_for_wide_totals(rows, "user_id", self._hot_users)
+        return rows.groupBy("user_id").agg(*totals)
 
     def per_movie(self, users: DataFrame, *totals: Column) -> DataFrame:
         """Aggregate each movie's cells, which see their user's columns of ``users``."""
-        return shuffle_join(self._laid_out, users, ["user_id"], self._hot_users).groupBy("movie_id").agg(*totals)
+        rows = shuffle_join(self._laid_out, users, ["user_id"], self._hot_users)
+        if not self._movies_repeat_in_tasks:
+            rows = gather_for_wide_totals(rows, "movie_id", self._skew.hot("movie_id"))
+        return rows.groupBy("movie_id").agg(*totals)
 
 
 def gram(rows: DataFrame, vector: str, length: int) -> np.ndarray:

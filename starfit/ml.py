@@ -31,7 +31,7 @@ _TABLES = "effects"
 
 class _EffectsParams(HasInputCols, HasLabelCol, HasPredictionCol):
     penalties = Param(
-        Params._dummy(), "penalties", "one shrinkage penalty per input column; all 0 if empty", TypeConverters.toListFloat
+        Params._dummy(), "penalties", "one penalty per input column; all 0 if empty", TypeConverters.toListFloat
     )
     coldStartStrategy = Param(
         Params._dummy(),
@@ -85,7 +85,8 @@ class AdditiveEffectsModel(Model, _EffectsParams, MLReadable, MLWritable):
         predicted = self.effects.predict(dataset, unseen_effect=0.0 if strategy == "zero" else None)
         if strategy == "drop":
             predicted = predicted.where(f"{_PREDICTION} IS NOT NULL")
-        return predicted.selectExpr(*map(quoted, dataset.columns), f"{_PREDICTION} AS {quoted(self.getPredictionCol())}")
+        prediction = f"{_PREDICTION} AS {quoted(self.getPredictionCol())}"
+        return predicted.selectExpr(*map(quoted, dataset.columns), prediction)
 
     def write(self) -> _ModelWriter:
         """A writer that saves the parameters and the effect tables."""

@@ -32,13 +32,11 @@ def backtest_by_year(ratings: DataFrame, penalty: float = DEFAULT_PENALTY) -> Da
     users, movie_years = concurrently(
         spark, [lambda: Lookup.build(active_years, "user_id"), lambda: materialize(movie_years)]
     )
-    years = sorted(movie_years.groupBy("year").agg(F.sum("n").alias("n"), F.sum("total").alias("total")).collect())
-    if len(years) < 2:
+    n_fit, means = _totals_before_each_year(movie_years)
+    if not means:
         return inline_table(spark, [], RESULT_SCHEMA)
-    n_fit = {row.year: sum(earlier.n for earlier in years[:i]) for i, row in enumerate(years) if i}
-    means = {row.year: sum(earlier.total for earlier in years[:i]) / n_fit[row.year] for i, row in enumerate(years) if i}
-    mean = _by_year({year: double(value) for year, value in means.items()})
 
+    mean = _by_year({year: double(value) for year, value in means.items()})
     movie_effects = (
         movie_years.selectExpr("*", f"explode({array_of(map(str, means))}) AS rating_year")
         .where("rating_year > year")
@@ -46,26 +44,39 @@ def backtest_by_year(ratings: DataFrame, penalty: float = DEFAULT_PENALTY) -> Da
         .agg(F.expr(f"sum(total - n * {mean}) / (sum(n) + {double(penalty)}) AS movie_effect"))
     )
     skew = Skew(rows)
-    repeated = users.attach(rows, skew=skew).selectExpr("* EXCEPT (active_years)", "explode(active_years) AS rating_year")
-    repeated = repeated.where(f"rating_year >= year AND rating_year > {years[0].year}")
-    residuals = Lookup.build(movie_effects, "movie_id", "rating_year").attach(repeated, skew=skew).selectExpr(
-        "user_id",
-        "rating_year",
-        "rating_year = year AS is_held",
-        "movie_effect IS NULL AS is_new_movie",
-        "1L AS n",
-        f"rating - {mean} - coalesce(movie_effect, 0) AS total",
+    repeated = (
+        users.attach(rows, skew=skew)
+        .selectExpr("* EXCEPT (active_years)", "explode(active_years) AS rating_year")
+        .where(f"rating_year >= greatest(year, {min(means)})")
     )
-    per_user = residuals.groupBy("user_id", "rating_year").agg(
+    joined = Lookup.build(movie_effects, "movie_id", "rating_year").attach(repeated, skew=skew)
+    errors = _score_years(joined.selectExpr("*", f"rating - {mean} - coalesce(movie_effect, 0) AS total"), penalty)
+    fitted = _by_year({year: f"{n}L" for year, n in n_fit.items()})
+    return errors.selectExpr("rating_year", f"{fitted} AS n_fit", "n_scored", "n_cold", "rmse")
+
+
+def _totals_before_each_year(movie_years: DataFrame) -> tuple[dict[int, int], dict[int, float]]:
+    """For each year but the first: the number and the mean of all earlier ratings."""
+    counts, means, n_earlier, total_earlier = {}, {}, 0, 0.0
+    for year, n, total in sorted(movie_years.groupBy("year").sum("n", "total").collect()):
+        if n_earlier:
+            counts[year], means[year] = n_earlier, total_earlier / n_earlier
+        n_earlier, total_earlier = n_earlier + n, total_earlier + total
+    return counts, means
+
+
+def _score_years(residuals: DataFrame, penalty: float) -> DataFrame:
+    """Fit each user's effect for a ``rating_year`` on their earlier rows, and score that year's own."""
+    rows = residuals.selectExpr("*", "rating_year = year AS is_held", "1L AS n")
+    per_user = rows.groupBy("user_id", "rating_year").agg(
         F.expr(f"{shrunk_effect(double(penalty))} AS user_effect"),
         F.expr("count_if(is_held) AS n"),
-        F.expr("count_if(is_held AND is_new_movie) AS n_new_movie"),
+        F.expr("count_if(is_held AND movie_effect IS NULL) AS n_new_movie"),
         F.expr("sum(IF(is_held, total, 0)) AS total"),
         F.expr("sum(IF(is_held, total * total, 0)) AS squares"),
     )
     errors = subtract_effect(per_user.selectExpr("*", "coalesce(user_effect, 0) AS effect"))
     return errors.groupBy("rating_year").agg(
-        F.expr(_by_year({year: f"{n}L" for year, n in n_fit.items()})).alias("n_fit"),
         F.expr("sum(n) AS n_scored"),
         F.expr("sum(IF(user_effect IS NULL, n, n_new_movie)) AS n_cold"),
         F.expr("sqrt(greatest(sum(squares), 0) / sum(n)) AS rmse"),

@@ -74,7 +74,8 @@ class EffectsModel:
         for factor in factors or self.factors:
             attributes = _attributes(self.tables[factor])
             effect = f"{self._effect()} AS {quoted(f'{factor}_effect')}"
-            rows = self.tables[factor].select(*map(quoted, attributes), effect).attach(rows.drop(*attributes), skew=skew)
+            wanted = self.tables[factor].select(*map(quoted, attributes), effect)
+            rows = wanted.attach(rows.drop(*attributes), skew=skew)
         return rows
 
     def penalty(self, factor: str) -> float:

@@ -63,9 +63,9 @@ def rmse_by_model(
 
 def error_by_support(scored: DataFrame, factors: Sequence[str], predictions: Mapping[str, str]) -> DataFrame:
     """``factor, band, n_scored`` and the named RMSEs; ``band`` is ``n_<factor>`` cut down to a power of two."""
-    bands = array_of(f"struct('{name}' AS factor, shiftleft(1L, length(bin(n_{name})) - 1) AS band)" for name in factors)
+    bands = (f"struct('{name}' AS factor, shiftleft(1L, length(bin(n_{name})) - 1) AS band)" for name in factors)
     errors = (rmse(error(prediction)).alias(name) for name, prediction in predictions.items())
-    banded = scored.selectExpr("*", f"inline({bands})")
+    banded = scored.selectExpr("*", f"inline({array_of(bands)})")
     return banded.groupBy("factor", "band").agg(F.count("*").alias("n_scored"), *errors)
 
 
@@ -119,7 +119,8 @@ def bootstrap_rmse(scored: DataFrame, seed: int, n_resamples: int = BOOTSTRAP_RE
     buckets = Lookup.build(totals, "bucket")
 
     draws = scored.sparkSession.range(n_resamples * BOOTSTRAP_BUCKETS).select(
-        F.expr(f"id DIV {BOOTSTRAP_BUCKETS} AS resample"), seeded_bucket(["id"], BOOTSTRAP_BUCKETS, seed).alias("bucket")
+        F.expr(f"id DIV {BOOTSTRAP_BUCKETS} AS resample"),
+        seeded_bucket(["id"], BOOTSTRAP_BUCKETS, seed).alias("bucket"),
     )
     # The buckets themselves, under a null resample number, give the exact figures.
     resamples = (
@@ -146,7 +147,8 @@ def ranking_quality(scored: DataFrame, k: int) -> DataFrame:
         top = top_per_group(items, ["user_id"], [F.desc(order), "movie_id"], k)
         return top.selectExpr("user_id", f"gain / log2(place + 1) AS {name}")
 
-    terms = union_all([items.selectExpr("user_id", "1L AS n_movies"), discounted("pred", "dcg"), discounted("gain", "ideal")])
+    counts = items.selectExpr("user_id", "1L AS n_movies")
+    terms = union_all([counts, discounted("pred", "dcg"), discounted("gain", "ideal")])
     users = terms.groupBy("user_id").agg(*(F.sum(name).alias(name) for name in ("n_movies", "dcg", "ideal")))
     return users.where("n_movies >= 2").selectExpr("user_id", "n_movies", "dcg", "least(dcg / ideal, 1D) AS ndcg")
 

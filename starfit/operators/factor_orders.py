@@ -31,9 +31,8 @@ def compare_factor_orders(
     openings = list(dict.fromkeys(before))
     data = TrainAndHoldout(train, holdout, movies)
 
-    start = data.movies.rows.selectExpr(
-        "*", "total AS start", "0D AS squares", "false AS is_held", f"explode(sequence(0, {len(openings) - 1})) AS trial"
-    )
+    each_opening = f"explode(sequence(0, {len(openings) - 1})) AS trial"
+    start = data.movies.rows.selectExpr("*", "total AS start", "0D AS squares", "false AS is_held", each_opening)
     explained = (f"sum(IF(trial = {i}, (start - total) / n, NULL)) AS offset_{i}" for i in range(len(openings)))
     offsets = _fit_steps(start, openings, penalty).groupBy("movie_id", "genres", "year").agg(*map(F.expr, explained))
 

@@ -48,6 +48,11 @@ class Lookup:
         """Measure a table that is already stored, and therefore cheap to read again."""
         return cls(rows, keys, *rows.selectExpr(*_size(rows, keys)).collect()[0])
 
+    @property
+    def is_broadcast(self) -> bool:
+        """Whether the table is small enough to be sent to every executor."""
+        return self.n_bytes <= setting(self.rows.sparkSession, BROADCAST_BYTES)
+
     def select(self, *expressions: str, extra_words: int = 0) -> Lookup:
         """The keys and SQL expressions that together make a row at most ``extra_words`` wider."""
         rows = self.rows.selectExpr(*map(quoted, self.keys), *expressions)
@@ -71,12 +76,12 @@ class Lookup:
         ``skew`` describes rows that are distributed like ``facts`` and cheaper to read, such as the
         scan below a chain of joins or the files behind a stream.
         """
-        limit = setting(facts.sparkSession, BROADCAST_BYTES)
-        if self.n_bytes <= limit:
+        if self.is_broadcast:
             return join_on(facts, F.broadcast(self.rows), self.keys, how, self.has_null_key)
         if skew is None or not skew.covers(self.keys[0]):
             skew = Skew(facts)
-        fits_per_task = self.n_bytes <= limit * shuffle_partitions(facts.sparkSession)
+        spark = self.rows.sparkSession
+        fits_per_task = self.n_bytes / shuffle_partitions(spark) <= setting(spark, BROADCAST_BYTES)
         strategy = "shuffle_hash" if fits_per_task else "merge"
         return shuffle_join(facts, self.rows, self.keys, skew.hot(self.keys[0]), how, self.has_null_key, strategy)
 

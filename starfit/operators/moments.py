@@ -46,7 +46,12 @@ class TrainAndHoldout:
         self._rows = rows.selectExpr("user_id", "movie_id", "is_held", f"rating - {double(mean)} AS centred")
 
     def moments(
-        self, movies: Lookup, offsets: Sequence[str], user_penalties: Sequence[str], group: Sequence[str], n_batches: int = 1
+        self,
+        movies: Lookup,
+        offsets: Sequence[str],
+        user_penalties: Sequence[str],
+        group: Sequence[str],
+        n_batches: int = 1,
     ) -> DataFrame:
         """Fit the user effect of several candidates and return what each leaves, per ``group``.
 

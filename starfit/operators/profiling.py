@@ -99,7 +99,8 @@ def rating_distribution(ratings: DataFrame) -> DataFrame:
     """``stars, n_ratings, n_between``: the ratings nearest to each step of the scale, and those not on it."""
     stars = f"floor(rating / {RATING_STEP}D + 0.5D) * {RATING_STEP}D"
     given = ratings.selectExpr(f"{stars} AS stars", "1L AS n", f"bigint(rating != {stars}) AS is_between")
-    steps = ratings.sparkSession.range(round(LOWEST_RATING / RATING_STEP), round(HIGHEST_RATING / RATING_STEP) + 1, 1, 1)
+    first, last = (int(rating / RATING_STEP) for rating in (LOWEST_RATING, HIGHEST_RATING))
+    steps = ratings.sparkSession.range(first, last + 1, numPartitions=1)
     everything = given.union(steps.selectExpr(f"id * {RATING_STEP}D", "0L", "0L"))
     return everything.groupBy("stars").agg(F.sum("n").alias("n_ratings"), F.sum("is_between").alias("n_between"))
 

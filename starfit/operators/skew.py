@@ -17,6 +17,8 @@ PIECES_PER_TASK = 4
 # A key just large enough to be hot appears about this often in the sample that finds it.
 SIGHTINGS = 200
 
+SALT = "_salt"
+
 
 class Skew:
     """The hot keys of a table, found on first need and remembered.
@@ -39,10 +41,9 @@ class Skew:
         return self._found[key]
 
     def _find(self, key: str) -> list:
-        spark = self._rows.sparkSession
-        min_rows = setting(spark, HOT_KEY_ROWS)
+        min_rows = setting(self._rows.sparkSession, HOT_KEY_ROWS)
         fraction = min(1.0, SIGHTINGS / min_rows)
-        n_pieces = PIECES_PER_TASK * shuffle_partitions(spark)
+        n_pieces = _n_pieces(self._rows)
         counts = (
             self._rows.selectExpr(f"{quoted(key)} AS value")
             .sample(fraction=fraction, seed=0)
@@ -63,9 +64,9 @@ def gather_for_wide_totals(rows: DataFrame, key: str, hot: Sequence) -> DataFram
     """Prepare to group by a key with few rows per value, into aggregates much wider than the rows.
 
     Shuffling the narrow rows first is far cheaper than shuffling one wide partial total for almost
-    every row. With a hot key, partial totals come first after all, so that its rows never meet.
+    every row. A hot key's rows are dealt over many tasks, and only their partial totals meet.
     """
-    return rows if hot else rows.repartition(key)
+    return _salted(rows, key, hot).repartition(key, SALT).drop(SALT) if hot else rows.repartition(key)
 
 
 def shuffle_join(
@@ -83,15 +84,9 @@ def shuffle_join(
     """
     if not hot:
         return join_on(facts, table.hint(strategy), keys, how, null_safe)
-    n_pieces = PIECES_PER_TASK * shuffle_partitions(facts.sparkSession)
-    is_hot = _is_among(keys[0], hot)
-    # The source partition separates exact copies of a row. Doubles stay out of the salt because a
-    # retried task may compute their last bits differently.
-    whole = [quoted(field.name) for field in facts.schema if isinstance(field.dataType, IntegralType)]
-    piece = F.pmod(F.hash(F.spark_partition_id(), *whole), F.lit(n_pieces))
-    salted = facts.withColumn("_salt", F.when(is_hot, piece).otherwise(0))
-    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, n_pieces - 1).otherwise(0))))
-    return join_on(salted, copied.hint(strategy), [*keys, "_salt"], how, null_safe).drop("_salt")
+    last_salt = F.when(_is_among(keys[0], hot), _n_pieces(facts) - 1).otherwise(0)
+    copied = table.withColumn(SALT, F.explode(F.sequence(F.lit(0), last_salt)))
+    return join_on(_salted(facts, keys[0], hot), copied.hint(strategy), [*keys, SALT], how, null_safe).drop(SALT)
 
 
 def join_on(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str, null_safe: bool) -> DataFrame:
@@ -102,6 +97,18 @@ def join_on(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str, n
     return facts.join(table.withColumnsRenamed(aliases), F.expr(condition), how).drop(*aliases.values())
 
 
+def _salted(rows: DataFrame, key: str, hot: Sequence) -> DataFrame:
+    # The source partition separates exact copies of a row. Doubles stay out of the salt because a
+    # retried task may compute their last bits differently.
+    integers = [quoted(field.name) for field in rows.schema if isinstance(field.dataType, IntegralType)]
+    piece = F.pmod(F.hash(F.spark_partition_id(), *integers), F.lit(_n_pieces(rows)))
+    return rows.withColumn(SALT, F.when(_is_among(key, hot), piece).otherwise(0))
+
+
+def _n_pieces(rows: DataFrame) -> int:
+    return PIECES_PER_TASK * shuffle_partitions(rows.sparkSession)
+
+
 def _is_among(key: str, values: Sequence) -> Column:
     column = F.col(quoted(key))
     listed = column.isin([value for value in values if value is not None])

@@ -162,6 +162,6 @@ def search_penalties(
         joint_move = tuple(best_of(line)[i] for i, line in enumerate(lines))
         current = best_of([single_move, joint_move])
 
-    schema = "".join(f"lam_{factor} double, " for factor in FACTORS) + "n_scored bigint, rmse double, shared_rmse double"
+    lams = ", ".join(f"lam_{factor} double" for factor in FACTORS)
     row = (*current, scores[current].n_scored, scores[current].rmse, scores[shared].rmse)
-    return inline_table(train.sparkSession, [row], schema)
+    return inline_table(train.sparkSession, [row], f"{lams}, n_scored bigint, rmse double, shared_rmse double")

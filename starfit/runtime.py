@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 from starfit.errors import ConfigurationError
 
 MAX_CONCURRENT_JOBS = 6
+ROWS_PER_TASK = 1_000_000
 
 # Session settings of this library, with their defaults.
 BROADCAST_BYTES = "spark.starfit.broadcastBytes"
@@ -48,6 +49,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def task_count(spark: SparkSession, n_rows: int) -> int:
+    """Tasks for a known number of rows: enough to keep every core busy, and no more than a shuffle has."""
+    return min(shuffle_partitions(spark), max(spark.sparkContext.defaultParallelism, n_rows // ROWS_PER_TASK))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 

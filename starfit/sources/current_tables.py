@@ -21,7 +21,7 @@ class CurrentRatings:
 
     def __init__(self, store: Store):
         precedence = ["rated_epoch", "event_id", "rating"]
-        self.table = UpsertTable(store, "current_ratings", ["user_id", "movie_id"], precedence)
+        self.table = UpsertTable(store, "current_ratings", ["user_id", "movie_id"], precedence, sticky=["was_loaded"])
 
     def load(self, history: DataFrame) -> None:
         """Start the table from the rating history."""
@@ -29,9 +29,9 @@ class CurrentRatings:
         self.table.upsert(rows.selectExpr(*RATING_COLUMNS, "bigint(NULL) AS event_id", "true AS was_loaded"))
 
     def merge(self, feed: DataFrame) -> None:
-        """Upsert the usable events of a feed."""
+        """Upsert the usable events of a feed. This does not read the stored rows."""
         events = feed.where(is_usable()).withColumn("rated_epoch", plausible_epoch(F.unix_seconds("rated_at")))
-        _merge(self.table, events.select(*RATING_COLUMNS, "event_id"))
+        self.table.upsert(events.selectExpr(*RATING_COLUMNS, "event_id", "false AS was_loaded"))
 
     def read(self) -> DataFrame:
         """The current ratings, each 'kept' from the history, or 'updated' or 'inserted' by the feed."""
@@ -45,7 +45,8 @@ class CurrentCatalogue:
     """
 
     def __init__(self, store: Store):
-        self.table = UpsertTable(store, "current_catalogue", ["movie_id"], ["changed_at", "update_id"])
+        precedence = ["changed_at", "update_id"]
+        self.table = UpsertTable(store, "current_catalogue", ["movie_id"], precedence, sticky=["was_loaded"])
 
     def load(self, movies: DataFrame) -> None:
         """Start the table from a catalogue."""
@@ -55,7 +56,7 @@ class CurrentCatalogue:
 
     def merge(self, updates: DataFrame) -> None:
         """Upsert additions, corrections and removals. Each replaces the movie's whole row."""
-        _merge(self.table, updates.withColumn("year", release_year("title")))
+        self.table.upsert(updates.withColumns({"year": release_year("title"), "was_loaded": F.lit(False)}))
 
     def read(self) -> DataFrame:
         """The listed movies, each 'kept' as loaded, 'updated' or 'inserted'."""
@@ -63,12 +64,5 @@ class CurrentCatalogue:
         return listed.selectExpr("movie_id", "title", "genres", "year", _outcome("update_id"))
 
 
-def _merge(table: UpsertTable, changes: DataFrame) -> None:
-    """Upsert each key's winning change, noting whether the table started out with that key."""
-    loaded = table.read().where("was_loaded").select(*table.keys, "was_loaded")
-    marked = table.winners(changes).join(loaded.hint("merge"), list(table.keys), "left")
-    table.upsert(marked.fillna(False, ["was_loaded"]))
-
-
 def _outcome(change_id: str) -> str:
     return f"CASE WHEN {change_id} IS NULL THEN 'kept' WHEN was_loaded THEN 'updated' ELSE 'inserted' END AS outcome"

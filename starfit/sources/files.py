@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import hashlib
 import json
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from starfit.errors import MissingInputError
 
@@ -35,11 +35,6 @@ class Files:
         """The number of bytes in a file, or in all files below a folder."""
         return self._system.getContentSummary(self._path(path)).getLength()
 
-    def listing(self, pattern: str) -> list[tuple[str, int, int]]:
-        """The path, size and time of change of all that matches a pattern or lies in a matching folder."""
-        statuses = [*self._statuses(pattern), *self._statuses(f"{pattern}/*")]
-        return sorted((item.getPath().toString(), item.getLen(), item.getModificationTime()) for item in statuses)
-
     def read_json(self, path: str) -> dict:
         """The content of a small JSON file."""
         stream = self._system.open(self._path(path))
@@ -65,9 +60,11 @@ class Files:
 
 
 def fingerprint(spark: SparkSession, *paths: str) -> str:
-    """A digest that changes when any of these required inputs does."""
-    listings = [Files(spark, path).listing(require_input(spark, path)) for path in paths]
-    return hashlib.sha256(json.dumps(listings).encode()).hexdigest()
+    """A digest of the names, sizes and times of change of the files of some required inputs."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    files = reader.load([require_input(spark, path) for path in paths])
+    digest = files.agg(F.hex(F.bit_xor(F.xxhash64(F.lit(list(paths)), "path", "length", "modificationTime"))))
+    return digest.first()[0] or "empty"
 
 
 def require_input(spark: SparkSession, path: str) -> str:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starfit.operators.ranking import first_per_group
@@ -15,17 +15,20 @@ from starfit.sources.store import Store, Version
 
 @dataclass(frozen=True)
 class UpsertTable:
-    """One row per key: of all rows ever written for it, the highest by ``precedence``.
+    """One row per key: of all rows ever written for it, the highest by ``precedence``, null being lowest.
 
     An upsert writes only the changes, as a version of its own, and readers merge them with the last
     snapshot. The winner does not depend on when a row was written, so changes may come late, out of
     order or twice. After ``max_pending`` upserts the next one writes a new snapshot.
+
+    A boolean column named in ``sticky`` stays true for a key once any upsert has made it so.
     """
 
     store: Store
     name: str
     keys: Sequence[str]
     precedence: Sequence[str]
+    sticky: Sequence[str] = ()
     max_pending: int = 16
 
     def exists(self) -> bool:
@@ -36,16 +39,21 @@ class UpsertTable:
         """Apply ``changes``, which may repeat keys. If this fails, the table stays as it was."""
         live = self._live_versions()
         is_snapshot = not live or len(live) > self.max_pending
-        parts = [changes, *map(self.store.read_version, live)] if is_snapshot else [changes]
-        self.store.write(self.name, self.winners(union_all(parts)), notes={"is_snapshot": is_snapshot})
+        earlier = map(self.store.read_version, live if is_snapshot else [])
+        self.store.write(self.name, self._merged(self._winners(changes), *earlier), notes={"is_snapshot": is_snapshot})
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        parts = [self.store.read_version(version) for version in self._live_versions()]
-        return self.winners(union_all(parts)) if len(parts) > 1 else self.store.read(self.name)
+        return self._merged(*map(self.store.read_version, self._live_versions() or [self.store.newest(self.name)]))
+
+    def _merged(self, *parts: DataFrame) -> DataFrame:
+        """Merge parts that each hold a key at most once, so that no key has many rows."""
+        if len(parts) == 1:
+            return parts[0]
+        ever = {name: F.max(name).over(Window.partitionBy(*self.keys)) for name in self.sticky}
+        return self._winners(union_all(parts).withColumns(ever))
 
-    def winners(self, rows: DataFrame) -> DataFrame:
-        """The row of highest precedence for each key; null is lowest."""
+    def _winners(self, rows: DataFrame) -> DataFrame:
         return first_per_group(rows, self.keys, [F.desc_nulls_last(name) for name in self.precedence])
 
     def _live_versions(self) -> list[Version]:

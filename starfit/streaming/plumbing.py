@@ -30,6 +30,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",  # saves a read per write
 }
 
+MIN_STATE_PARTITIONS = 8
+
 _STARTING = Lock()
 
 
@@ -145,11 +147,14 @@ class UpdateSink:
 def _start(store: Store, name: str, writer: DataStreamWriter, trigger: Mapping) -> StreamingQuery:
     """A query copies the session's settings when it starts, so the defaults need only hold until then."""
     conf = store.spark.conf
+    # Each partition of state is a store of its own, and their number is fixed by the first start.
+    cores = max(MIN_STATE_PARTITIONS, store.spark.sparkContext.defaultParallelism)
+    defaults = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(cores)}
     with _STARTING:
-        unset = [key for key in STATE_SETTINGS if conf.get(key, None) is None]
+        unset = [key for key in defaults if conf.get(key, None) is None]
         try:
             for key in unset:
-                conf.set(key, STATE_SETTINGS[key])
+                conf.set(key, defaults[key])
             return writer.option("checkpointLocation", store.path(f"checkpoints/{name}")).trigger(**trigger).start()
         finally:
             for key in unset:

@@ -18,6 +18,7 @@ HOT_USER, HOT_MOVIE = 7, 5
 # A Saturday, the day before clocks in North America change.
 START = datetime(2024, 3, 9, tzinfo=timezone.utc)
 TICK = timedelta(microseconds=1)
+ODD_TIMES = [None, -1, 0, 979_646_399, 979_646_400, 4_102_444_799, 4_102_444_800, 1_600_000_000_000, LARGEST, SMALLEST]
 
 USERS = [0, -3, LARGEST, SMALLEST, *range(1, 40)]
 ODD_MOVIES = [
@@ -134,8 +135,7 @@ def _stars(rng: random.Random) -> float:
 
 
 def _ratings(rng: random.Random, n: int, users: list, movies: list) -> list[tuple]:
-    odd_times = [None, -1, 0, 979_646_399, 979_646_400, 4_102_444_799, 4_102_444_800, 1_600_000_000_000, LARGEST, SMALLEST]
-    times = [*odd_times, *(rng.randint(1_250_000_000, 1_450_000_000) for _ in range(n))]
+    times = [*ODD_TIMES, *(rng.randint(1_250_000_000, 1_450_000_000) for _ in range(n))]
     rows = [(rng.choice(users), rng.choice(movies), _stars(rng), time) for time in times]
     unusable = [(1, 1, rating, 1) for rating in (None, NAN, INFINITY, -1.0, 0.0, 0.49, 5.01)]
     return [*rows, *rows[:5], *unusable * 2, (None, 1, 3.0, 1), (1, None, 3.0, 1), *[(None, None, None, None)] * 2]

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from fractions import Fraction
 
 import numpy as np
 import pandas as pd
@@ -45,3 +47,29 @@ def residual_matrix(train: pd.DataFrame) -> pd.DataFrame:
 def rmse(errors: pd.Series) -> float:
     """The root mean square of errors, none of which may be missing."""
     return float(np.sqrt(np.mean(np.square(errors.to_numpy()))))
+
+
+def strata_of(labels: pd.Series) -> pd.Series:
+    """Each label's interval between the distinct quartiles, numbered from 1."""
+    cuts = np.unique(np.quantile(labels, [0, 0.25, 0.5, 0.75, 1]))
+    return pd.Series(np.maximum(np.searchsorted(cuts, labels), 1), labels.index)
+
+
+def assert_exact_draw(labels: pd.Series, drawn: pd.Series, share: str) -> None:
+    """Each stratum gives its share, rounded up."""
+    for _, flags in drawn.groupby(strata_of(labels)):
+        assert flags.sum() == math.ceil(Fraction(share) * len(flags))
+
+
+def assert_valid_three_way_split(rows: pd.DataFrame) -> None:
+    """Both draws are exact, and a drawn row stays held out just if the undrawn rows know its keys."""
+    development = rows[rows.split != "validation"]
+    assert not rows[rows.split == "validation"].drawn_second.any()
+    for pool, drawn, share, name in (
+        (rows, rows.drawn_first, "0.1", "validation"),
+        (development, development.drawn_second, "0.2", "test"),
+    ):
+        assert_exact_draw(pool.rating, drawn, share)
+        covered = pool.user_id.isin(pool.user_id[~drawn]) & pool.movie_id.isin(pool.movie_id[~drawn])
+        assert ((pool.split == name) == (drawn & covered)).all()
+    assert set(rows.split) == {"train", "test", "validation"}

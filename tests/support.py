@@ -72,8 +72,8 @@ def run_sql(data_dir: str | Path, sql: str, **extra_tables: pa.Table) -> pa.Tabl
         return pa.table(connection.sql(sql))
 
 
-def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = TOLERANCE) -> None:
-    """Check for the same columns, types and rows in any order; doubles may differ by ``tolerance``."""
+def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
+    """Check for the same columns, types and rows in any order; doubles may differ by ``TOLERANCE``."""
     actual, expected = (_sorted(_arrow(table)) for table in (actual, expected))
     assert actual.column_names == expected.column_names
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
@@ -85,7 +85,7 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             left, right = pc.list_flatten(left), pc.list_flatten(right)
         assert left.type.id == right.type.id, f"{name} is {left.type} instead of {right.type}"
         if pa.types.is_floating(left.type):
-            np.testing.assert_allclose(left.to_numpy(), right.to_numpy(), tolerance, tolerance, err_msg=name)
+            np.testing.assert_allclose(left.to_numpy(), right.to_numpy(), TOLERANCE, TOLERANCE, err_msg=name)
         else:
             assert left.equals(right.cast(left.type)), f"{name} differs"
 

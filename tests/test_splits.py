@@ -4,9 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from fractions import Fraction
 
-import numpy as np
 import pandas as pd
 import pytest
 from hypothesis import given
@@ -18,33 +16,10 @@ from starfit.operators import splits
 from starfit.plans import splitting
 from starfit.runtime import inline_table
 from starfit.sources.tables import Tables
+from tests.brute_force import assert_exact_draw, assert_valid_three_way_split, strata_of
 from tests.support import physical_plan, rows_of, sample_tables
 
 
-def strata_of(labels: pd.Series) -> pd.Series:
-    cuts = np.unique(np.quantile(labels, [0, 0.25, 0.5, 0.75, 1]))
-    return pd.Series(np.maximum(np.searchsorted(cuts, labels), 1), labels.index)
-
-
-def assert_exact_draw(labels: pd.Series, drawn: pd.Series, share: str) -> None:
-    for _, flags in drawn.groupby(strata_of(labels)):
-        assert flags.sum() == math.ceil(Fraction(share) * len(flags))
-
-
-def assert_valid_three_way_split(rows: pd.DataFrame) -> None:
-    """Both draws are exact, and a drawn row stays held out just if the undrawn rows know its keys."""
-    development = rows[rows.split != "validation"]
-    assert not rows[rows.split == "validation"].drawn_second.any()
-    for pool, drawn, share, name in (
-        (rows, rows.drawn_first, "0.1", "validation"),
-        (development, development.drawn_second, "0.2", "test"),
-    ):
-        assert_exact_draw(pool.rating, drawn, share)
-        covered = pool.user_id.isin(pool.user_id[~drawn]) & pool.movie_id.isin(pool.movie_id[~drawn])
-        assert ((pool.split == name) == (drawn & covered)).all()
-    assert set(rows.split) == {"train", "test", "validation"}
-
-
 @examples(max_examples=8, deadline=None, derandomize=True)
 @given(
     st.lists(st.sampled_from([0.5, 1.0, 3.0, 3.7, 5.0]), min_size=1, max_size=200),

@@ -11,8 +11,8 @@ from starfit.functions.ratings import RATING_COLUMNS
 from starfit.plans import loading_sql, residuals_sql, study, study_sql
 from starfit.runtime import inline_table
 from starfit.sources.store import Store
+from tests.brute_force import assert_valid_three_way_split
 from tests.support import assert_same_rows, physical_plan, rows_of, run_sql
-from tests.test_splits import assert_valid_three_way_split
 
 
 def export_text(data_dir: str, folder: Path) -> list[str]:

@@ -161,8 +161,9 @@ def test_taste_groups_beat_a_single_group(sample):
         wanted = pd.MultiIndex.from_arrays([sample.holdout.movie_id, sample.holdout.user_id.map(group_of)])
         return rmse(sample.base_errors - (cells.sum() / (cells.count() + 5)).reindex(wanted, fill_value=0).to_numpy())
 
-    assert rmse_with(groups.taste_group) < 0.97 * rmse_with(groups.taste_group * 0)
-    assert sample.stored_rmses(tastes.user_taste_groups, "group_rmse")[1] == pytest.approx(rmse_with(groups.taste_group))
+    grouped = rmse_with(groups.taste_group)
+    assert grouped < 0.97 * rmse_with(groups.taste_group * 0)
+    assert sample.stored_rmses(tastes.user_taste_groups, "group_rmse")[1] == pytest.approx(grouped)
 
 
 def test_genres_and_year_beat_the_overall_mean_for_movies(sample):

@@ -28,7 +28,8 @@ def test_any_mix_of_new_and_remembered_penalties_scores_like_a_full_fit(spark, a
     first = [(lam, 30 - lam, lam % 3, 100.0) for lam in range(30)]
     second = [(29, 1, 7, 0), (0.1, 0.2, 0.3, 0.4), (29, 1, 0, 7), (29, 1, 0, 7)]
     for trials in (first, second):
-        assert [row[-1] for row in rows_of(scorer.score(trials))] == pytest.approx(list(map(expected, trials)), abs=1e-12)
+        rmses = [row[-1] for row in rows_of(scorer.score(trials))]
+        assert rmses == pytest.approx(list(map(expected, trials)), abs=1e-12)
 
 
 def test_the_best_penalty_skips_nulls_and_prefers_the_smaller_of_a_tie(spark):
