@@ -17,9 +17,14 @@ from starfit.runtime import materialize, materialize_with_totals, task_count
 PAIR = ["user_id", "movie_id"]
 
 
+def residual_rows(model: EffectsModel, ratings: DataFrame) -> DataFrame:
+    """``user_id, movie_id, value``: each rating's residual under ``model``. A repeated pair has several."""
+    return model.predict(ratings).selectExpr(*PAIR, "rating - pred AS value")
+
+
 def residual_cells(model: EffectsModel, ratings: DataFrame) -> DataFrame:
     """``user_id, movie_id, value``: each rated pair's mean residual under ``model``."""
-    return model.predict(ratings).groupBy(*PAIR).agg(F.expr("avg(rating - pred) AS value"))
+    return residual_rows(model, ratings).groupBy(*PAIR).agg(F.avg("value").alias("value"))
 
 
 def known_pairs(model: EffectsModel, rows: DataFrame) -> DataFrame:

@@ -43,6 +43,7 @@ class StudyModel:
         return tuple(penalty if is_shrunk else 0.0 for is_shrunk in self.shrinks)
 
 
+# The four models in order of simplicity, with the labels under which every report shows them.
 BASELINE = StudyModel("Baseline", "Movie + user effects", (False, False))
 FOUR_EFFECTS = StudyModel("Model 1", "Movie + user + genre + year effects", (False, False, False, False))
 MOVIE_SHRUNK = StudyModel("Model 2", "Movie effect regularization", (True, False, False, False))

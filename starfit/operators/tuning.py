@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Sequence
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -141,7 +142,7 @@ def search_penalties(
     """One penalty per factor, such that changing any single one gains no more than ``tolerance``.
 
     The search starts at the best shared penalty. Each step scores every single change at once and
-    then moves all factors together if that beats the best single move.
+    then moves all factors together, or to the best setting so far if that would go in a circle.
     Returns one row: ``lam_<factor>``, ``n_scored``, ``rmse`` and ``shared_rmse``.
     """
     scorer = PenaltyScorer(train, holdout, movies)
@@ -154,13 +155,15 @@ def search_penalties(
         return min(trials, key=lambda trial: (round(scores[trial].rmse or 0, TIE_PLACES), trial))
 
     shared = current = best_of([ALL_SHRUNK.penalties(lam) for lam in grid])
-    while scores[current].n_scored:
+    visited = set()
+    while scores[shared].n_scored:
+        visited.add(current)
         lines = [[(*current[:i], lam, *current[i + 1 :]) for lam in grid] for i in range(len(FACTORS))]
-        single_move = best_of([trial for line in lines for trial in line])
-        if scores[current].rmse - scores[single_move].rmse <= tolerance:
+        best = best_of([*scores, *chain(*lines)])
+        if scores[current].rmse - scores[best].rmse <= tolerance and best_of([current, shared]) == current:
             break
         joint_move = tuple(best_of(line)[i] for i, line in enumerate(lines))
-        current = best_of([single_move, joint_move])
+        current = best if joint_move in visited else joint_move
 
     lams = ", ".join(f"lam_{factor} double" for factor in FACTORS)
     row = (*current, scores[current].n_scored, scores[current].rmse, scores[shared].rmse)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from threading import Lock
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -90,6 +92,8 @@ class Feed:
         return self._once(self.landing.stream().where(is_usable()))
 
     def _once(self, events: DataFrame) -> DataFrame:
+        if self.landing.skew.hot("event_id"):
+            events = events.mapInArrow(_without_nearby_copies, events.schema)
         if self.max_disorder is None:
             return events.dropDuplicates(["event_id"])
         return events.withWatermark("arrived_at", self.max_disorder).dropDuplicates(["event_id", "arrived_at"])
@@ -144,6 +148,12 @@ class UpdateSink:
         return self._table.read().drop("batch_id")
 
 
+def _without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Thin out a storm of redeliveries, which a stream's ``dropDuplicates`` would send whole to one task."""
+    for batch in batches:
+        yield batch.take(np.unique(batch["event_id"].to_numpy(), return_index=True)[1])
+
+
 def _start(store: Store, name: str, writer: DataStreamWriter, trigger: Mapping) -> StreamingQuery:
     """A query copies the session's settings when it starts, so the defaults need only hold until then."""
     conf = store.spark.conf

@@ -105,9 +105,10 @@ def test_taste_vectors_beat_the_effects_on_held_out_ratings(sample):
 
 def test_each_user_taste_solves_its_ridge_problem(awkward_dir, small_model):
     users, movies = sides(small_model.describe().toPandas())
-    for user, cells in brute_force.residual_matrix(brute_force.usable(awkward_dir, "ratings")).iterrows():
-        vectors = np.stack(movies.taste)[cells.notna()]
-        exact = np.linalg.solve(vectors.T @ vectors + (1 + 0.05 * len(vectors)) * np.eye(3), vectors.T @ cells.dropna())
+    train = brute_force.usable(awkward_dir, "ratings")
+    for user, rows in train.assign(residual=train.rating - brute_force.predict(train, train)).groupby("user_id"):
+        vectors = np.stack(movies.taste[rows.movie_id])
+        exact = np.linalg.solve(vectors.T @ vectors + (1 + 0.05 * len(vectors)) * np.eye(3), vectors.T @ rows.residual)
         np.testing.assert_allclose(users.taste[user], exact, atol=1e-10)
 
 
@@ -135,18 +136,34 @@ def test_similar_users_improve_held_out_predictions(spark, sample):
     assert rmse(scored.rating - scored.pred) < 0.95 * rmse(sample.base_errors)
 
 
+def test_learned_models_still_help_when_a_third_of_all_rows_are_one_rating(spark, sample):
+    def flooded(rows: pd.DataFrame) -> pd.DataFrame:
+        copies = pd.DataFrame({"user_id": -1, "movie_id": rows.movie_id.mode()[0], "rating": [4.0] * (len(rows) // 2)})
+        return pd.concat([rows[copies.columns], copies])
+
+    train, holdout = (spark.createDataFrame(flooded(rows)) for rows in (sample.train, sample.holdout))
+    base = fit_movie_and_user(train)
+    model = fit_taste_model(train, base=base)
+    by_users = correct_by_similar_users(known_pairs(base, holdout), residual_cells(base, train), model)
+    for predicted in (model.predict(holdout), holdout.join(by_users, PAIR)):
+        scored = predicted.toPandas()
+        assert rmse(scored.rating - scored.pred) < 0.95 * rmse(scored.rating - scored.base_pred)
+
+
 def test_the_summary_per_movie_equals_comparing_every_other_rater(spark, awkward_dir, small_model):
     tables = Tables(spark, awkward_dir)
     base = fit_movie_and_user(tables.history)
     pairs = known_pairs(base, tables.holdout.union(tables.history))
     result = correct_by_similar_users(pairs, residual_cells(base, tables.history), small_model).collect()
     cells = brute_force.residual_matrix(brute_force.usable(awkward_dir, "ratings"))
-    direction = sides(small_model.describe().toPandas())[0].taste.map(lambda taste: taste / np.linalg.norm(taste))
+    taste = sides(small_model.describe().toPandas())[0].taste.map(np.array)
+    norm = taste.map(np.linalg.norm)
+    direction, trust = taste / norm, norm / np.hypot(norm, 0.25)
     assert any(row.n_neighbours == 0 for row in result)
     for row in result:
         others = cells[row.movie_id].dropna().drop(row.user_id, errors="ignore")
         cosines = np.array([direction[other] @ direction[row.user_id] for other in others.index])
-        correction = cosines @ others / (np.sqrt(len(others) * cosines @ cosines) + 5)
+        correction = trust[row.user_id] * cosines @ others / (np.sqrt(len(others) * cosines @ cosines) + 5)
         assert (row.n_neighbours, row.pred - row.base_pred) == (len(others), pytest.approx(correction, abs=1e-8))
 
 
