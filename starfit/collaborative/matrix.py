@@ -39,6 +39,8 @@ class RatingMatrix:
     The cells are cached by user, so going to the users and back needs no shuffle of them while the
     movie table can be broadcast. With a hot user they stay spread out and are joined with salt. A
     lost executor rebuilds its part of the cache from a copy in the shared folder.
+
+    A pair may have several rows; each then counts as a cell of its own.
     """
 
     def __init__(self, cells: DataFrame):

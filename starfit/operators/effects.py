@@ -154,6 +154,12 @@ def fit_effects(
     return EffectsModel(dict(factors), penalties, mean, n_rows, dict(zip(factors, tables)))
 
 
+def check_penalties(penalties: Sequence[float]) -> None:
+    """Refuse penalties that would inflate an effect or make it undefined."""
+    if not all(0 <= penalty < math.inf for penalty in penalties):
+        raise ValueError(f"Penalties must be finite and not negative: {penalties}")
+
+
 def _fit_first_factor(
     rows: DataFrame, label: str, column: str, penalties: Sequence[str], attributes: DataFrame | None
 ) -> tuple[Lookup, float | None, int]:
@@ -190,5 +196,4 @@ def _check(factors: Mapping[str, str], variants: Variants) -> None:
     for name, penalties in variants.items():
         if len(penalties) > len(factors):
             raise ValueError(f"Variant {name} has {len(penalties)} penalties for {len(factors)} factors.")
-        if not all(0 <= penalty < math.inf for penalty in penalties):
-            raise ValueError(f"Penalties must be finite and not negative; variant {name} has {penalties}.")
+        check_penalties(penalties)

@@ -20,7 +20,7 @@ Steps = tuple[str, ...]
 def compare_factor_orders(
     train: DataFrame, holdout: DataFrame, movies: DataFrame, penalty: float = DEFAULT_PENALTY
 ) -> DataFrame:
-    """``factor_order, n_scored, rmse`` for all 24 orders, from one shared pass over the ratings.
+    """``factor_order, n_scored, rmse`` for all 24 orders, from shared passes over the ratings.
 
     The factors before the user and those after it all belong to the movie, so they are fitted on
     one row of moments per movie and order.

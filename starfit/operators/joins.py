@@ -23,7 +23,8 @@ class Lookup:
 
     Movie and user tables grow with the data, so none is assumed to be small. A table is broadcast
     only if it was measured to fit ``spark.starfit.broadcastBytes``; beyond that it is joined by a
-    shuffle with hot keys salted. A null key is a key like any other.
+    shuffle with hot keys salted. A null key is a key like any other. After :meth:`where` or
+    :meth:`select`, the sizes are upper bounds.
     """
 
     rows: DataFrame

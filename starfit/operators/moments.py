@@ -1,4 +1,4 @@
-"""Held-out errors of many candidate models from a single pass over the ratings.
+"""Held-out errors of many candidate models from shared passes over the ratings.
 
 Genres and year belong to the movie, so the user effect is the only one that needs the individual
 ratings. Once it is taken out, training and held-out rows alike are reduced to *moments* per movie

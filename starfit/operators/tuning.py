@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from starfit.functions.parsing import plain_number
 from starfit.functions.sql_text import array_of, double
+from starfit.operators.effects import check_penalties
 from starfit.operators.moments import TrainAndHoldout, holdout_rmse, shrunk_effect, subtract_effect
 from starfit.operators.ranking import first_per_group
 from starfit.operators.rating_models import ALL_SHRUNK, FACTORS, PENALTY_GRID, TUNED_MODELS, StudyModel
@@ -31,8 +32,8 @@ TIE_PLACES = 13
 class PenaltyScorer:
     """The held-out RMSE of the four-effect model under any number of penalty settings.
 
-    A whole grid costs one pass over the ratings instead of one fit per value. What a pair of movie
-    and user penalties leaves is kept, so trying other genres or year penalties on it costs no pass.
+    A whole grid shares its scans and shuffles instead of needing a fit per value. What a pair of movie
+    and user penalties leaves is kept, so trying other genres or year penalties on it reads no rating.
     """
 
     def __init__(self, train: DataFrame, holdout: DataFrame, movies: DataFrame):
@@ -41,6 +42,8 @@ class PenaltyScorer:
 
     def score(self, trials: Sequence[Penalties]) -> DataFrame:
         """``trial, n_scored, rmse``, where ``trial`` is the position in ``trials``."""
+        for trial in trials:
+            check_penalties(trial)
         known = {pair for pairs, _ in self._passes for pair in pairs}
         if new := sorted({trial[:2] for trial in trials} - known):
             self._passes.append((new, self._reduce_ratings(new)))
@@ -57,7 +60,10 @@ class PenaltyScorer:
         return holdout_rmse(subtract_effect(years.selectExpr("*", f"{by_year} AS effect")), len(trials))
 
     def _reduce_ratings(self, pairs: Sequence[Penalties]) -> DataFrame:
-        """The moments per genres and year that each pair of movie and user penalties leaves."""
+        """The moments per genres and year that each pair of movie and user penalties leaves.
+
+        Pair ``i`` ends up in the rows of batch ``i // BATCH_WIDTH``, at slot ``i % BATCH_WIDTH`` of their arrays.
+        """
         slots = [pairs[slot::BATCH_WIDTH] for slot in range(min(BATCH_WIDTH, len(pairs)))]
         lam_movie, lam_user = (
             [f"get({array_of(double(pair[side]) for pair in slot)}, batch)" for slot in slots] for side in (0, 1)

@@ -3,6 +3,6 @@
 Every job takes ``(spark, data_dir)`` and returns a DataFrame. Those that store something also take
 ``output_dir``; without it they write to a fresh folder under ``spark.checkpoint.dir``.
 
-Beside each module, ``<module>_sql.py`` states the same results in plain DuckDB SQL, written the slow
-and obvious way. The tests compare the jobs with it.
+Where SQL can state a result, ``<module>_sql.py`` does so in plain DuckDB SQL, written the slow and
+obvious way. The tests compare the jobs with it.
 """

@@ -30,6 +30,8 @@ def test_any_mix_of_new_and_remembered_penalties_scores_like_a_full_fit(spark, a
     for trials in (first, second):
         rmses = [row[-1] for row in rows_of(scorer.score(trials))]
         assert rmses == pytest.approx(list(map(expected, trials)), abs=1e-12)
+    with pytest.raises(ValueError, match="not negative"):
+        scorer.score([(1, 1, 1, -1)])
 
 
 def test_the_best_penalty_skips_nulls_and_prefers_the_smaller_of_a_tie(spark):
