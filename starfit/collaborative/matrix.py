@@ -17,14 +17,9 @@ from starfit.runtime import materialize, materialize_with_totals, task_count
 PAIR = ["user_id", "movie_id"]
 
 
-def residual_rows(model: EffectsModel, ratings: DataFrame) -> DataFrame:
-    """``user_id, movie_id, value``: each rating's residual under ``model``. A repeated pair has several."""
-    return model.predict(ratings).selectExpr(*PAIR, "rating - pred AS value")
-
-
 def residual_cells(model: EffectsModel, ratings: DataFrame) -> DataFrame:
-    """``user_id, movie_id, value``: each rated pair's mean residual under ``model``."""
-    return residual_rows(model, ratings).groupBy(*PAIR).agg(F.avg("value").alias("value"))
+    """``user_id, movie_id, n, value``: each rated pair's number of ratings and mean residual under ``model``."""
+    return model.predict(ratings).groupBy(*PAIR).agg(F.count("*").alias("n"), F.expr("avg(rating - pred) AS value"))
 
 
 def known_pairs(model: EffectsModel, rows: DataFrame) -> DataFrame:
@@ -39,8 +34,6 @@ class RatingMatrix:
     The cells are cached by user, so going to the users and back needs no shuffle of them while the
     movie table can be broadcast. With a hot user they stay spread out and are joined with salt. A
     lost executor rebuilds its part of the cache from a copy in the shared folder.
-
-    A pair may have several rows; each then counts as a cell of its own.
     """
 
     def __init__(self, cells: DataFrame):

@@ -98,8 +98,8 @@ def join_on(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str, n
 
 
 def _salted(rows: DataFrame, key: str, hot: Sequence) -> DataFrame:
-    # The source partition separates exact copies of a row. Doubles stay out of the salt because a
-    # retried task may compute their last bits differently.
+    # Exact copies of a row are told apart only by their source partition. A row's position and its
+    # doubles stay out of the salt, because a retried task may change the order and the last bits.
     integers = [quoted(field.name) for field in rows.schema if isinstance(field.dataType, IntegralType)]
     piece = F.pmod(F.hash(F.spark_partition_id(), *integers), F.lit(_n_pieces(rows)))
     return rows.withColumn(SALT, F.when(_is_among(key, hot), piece).otherwise(0))
