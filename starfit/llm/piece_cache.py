@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -12,18 +11,16 @@ import pyarrow.compute as pc
 from starfit.llm.arrays import unpack_bytes
 
 ID_TYPE = np.dtype("<u4")
-
-MAX_ENTRIES = 600_000
-MAX_PIECE_BYTES = 64
+MAX_BYTES = 40 * 2**20
 
 
 class PieceCache:
     """A bounded memory in front of ``encode``, which turns pieces into binaries of ``ID_TYPE`` ids."""
 
-    def __init__(self, encode: Callable[[pa.BinaryArray], pa.BinaryArray], max_entries: int = MAX_ENTRIES):
+    def __init__(self, encode: Callable[[pa.BinaryArray], pa.BinaryArray], max_bytes: int = MAX_BYTES):
         self._encode = encode
-        self._max_entries = max_entries
-        self._known: dict[bytes, bytes] = {}
+        self._max_bytes = max_bytes
+        self._pieces = self._ids = pa.array([], pa.binary())
 
     def encode(self, pieces: pa.BinaryArray, text_offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all pieces end to end, and ``text_offsets`` counted in ids instead of pieces."""
@@ -32,12 +29,13 @@ class PieceCache:
         return ids.view(ID_TYPE), offsets[text_offsets] // ID_TYPE.itemsize
 
     def _look_up(self, distinct: pa.BinaryArray) -> pa.BinaryArray:
-        found = pa.array(list(map(self._known.get, distinct.to_numpy(zero_copy_only=False))), pa.binary())
-        new = distinct.filter(found.is_null())
-        encoded = self._encode(new)
-        if len(self._known) + len(new) > self._max_entries:
-            # Frequent pieces turn up early, so the older half is the one worth keeping.
-            self._known = dict(islice(self._known.items(), self._max_entries // 2))
-        is_short = pc.less_equal(pc.binary_length(new), MAX_PIECE_BYTES)
-        self._known.update(zip(*(side.filter(is_short).to_numpy(zero_copy_only=False) for side in (new, encoded))))
-        return pc.replace_with_mask(found, found.is_null(), encoded)
+        # Frequent pieces turn up early, so the older half is the one worth keeping.
+        while self._pieces.nbytes + self._ids.nbytes > self._max_bytes:
+            self._pieces, self._ids = (side[: len(side) // 2] for side in (self._pieces, self._ids))
+        wanted, slots = pc.index_in(self._pieces, distinct), np.full(len(distinct), -1)
+        slots[wanted.drop_null().to_numpy()] = pc.indices_nonzero(wanted.is_valid()).to_numpy()
+        new = distinct.filter(slots < 0)
+        slots[slots < 0] = len(self._pieces) + np.arange(len(new))
+        self._ids = pa.concat_arrays([self._ids, self._encode(new)])
+        self._pieces = pa.concat_arrays([self._pieces, new])
+        return self._ids.take(slots)

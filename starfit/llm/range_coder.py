@@ -11,9 +11,9 @@ import numpy as np
 
 from starfit.llm.arrays import offsets_of
 
-# Lanes hold about this many ids at least, since each costs ten bytes; more lanes than this gain no speed.
+# Lanes hold about this many ids at least, since each costs twelve bytes; more lanes than this gain no speed.
 LANE_IDS = 512
-MAX_LANES = 4096
+MAX_LANES = 8192
 
 # An id's probability is a multiple of 2 ** -(FREQUENCY_BITS + WEIGHT_BITS).
 FREQUENCY_BITS = 20
@@ -118,8 +118,7 @@ def encode(ids: np.ndarray, vocabulary_size: int) -> bytes:
     if not 0 <= ids.min(initial=0) <= ids.max(initial=0) < vocabulary_size <= MAX_VOCABULARY:
         raise ValueError(f"Ids must lie below the vocabulary's size, which can be {MAX_VOCABULARY} at most.")
     n_lanes, n_steps = _shape(len(ids))
-    lanes = np.zeros((n_lanes, n_steps), np.int32)
-    lanes.reshape(-1)[: len(ids)] = ids
+    steps = np.pad(ids, (0, n_lanes * n_steps - len(ids))).reshape(n_lanes, n_steps).T.astype(np.int32, order="C")
     model = ContextMixer(vocabulary_size, n_lanes)
     low, span = np.zeros(n_lanes, np.uint64), np.full(n_lanes, 2**64 - 1, np.uint64)
     words = np.zeros(n_lanes * (n_steps + 2), WORD_TYPE)
@@ -131,7 +130,7 @@ def encode(ids: np.ndarray, vocabulary_size: int) -> bytes:
         words[places], cursors[full], low[full] = values >> WORD_BITS, places + 1, values << WORD_BITS
         span[full] <<= WORD_BITS
 
-    for column in np.ascontiguousarray(lanes.T):
+    for column in steps:
         model.predict()
         start, width = model.interval(column)
         model.learn(column)

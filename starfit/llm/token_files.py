@@ -8,7 +8,8 @@ A token folder holds two Parquet tables, so that Spark commits it safely on any
     ``code`` (see :mod:`range_coder`), ``block_crc32`` over all of these, and ``ids_crc32`` over the
     decoded ids.
 ``parts``
-    ``part, part_start, n_tokens``: the ids before each part and in it. It is written last, so it marks a finished folder.
+    ``part, part_start, n_tokens``: the ids before each part and in it. It is written last, so it marks
+    a finished folder.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from starfit.errors import IncompleteOutputError
 from starfit.llm import range_coder
-from starfit.llm.arrays import offsets_of, pack_bytes, small_batches, use_small_batches
+from starfit.llm.arrays import offsets_of, pack_bytes, release_memory, small_batches, use_small_batches
 from starfit.llm.corpus import Corpus, valid_text
 from starfit.llm.piece_cache import ID_TYPE
 from starfit.llm.tokenizing import LibraryTokenizer
@@ -39,8 +40,8 @@ from starfit.operators.skew import NO_SKEW
 from starfit.sources.files import require_input
 
 BLOCK_TOKENS = 2**22
-PART_BYTES = 2**27
-TOKENIZED_BYTES = 2**23
+PART_BYTES = 2**28
+TOKENIZED_BYTES = 5 * 2**20
 
 BLOCK_SCHEMA = pa.schema(
     {
@@ -114,6 +115,7 @@ def _encode_part(
     tokenizer, offset = LibraryTokenizer(definition), 0
     vocabulary_size = max(tokenizer.vocabulary_size, end_id + 1)
     for doc_ids, lengths, ids in _cut_into_blocks(tokenizer, end_id, block_tokens, batches):
+        release_memory()
         block = {
             "part": TaskContext.get().partitionId(),
             "offset": offset,
@@ -125,6 +127,7 @@ def _encode_part(
         }
         yield pa.RecordBatch.from_pylist([block | {"block_crc32": _block_checksum(block)}], BLOCK_SCHEMA)
         offset += len(ids)
+        release_memory()
 
 
 def _cut_into_blocks(
@@ -148,6 +151,7 @@ def _cut_into_blocks(
 def _decode_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in batch.to_pylist():
+            release_memory()
             where = f"The block at offset {block['offset']} of part {block['part']}"
             if _block_checksum(block) != block["block_crc32"]:
                 raise ValueError(f"{where} is damaged.")
