@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import heapq
 from collections.abc import Iterator, Mapping
+from hashlib import sha256
 from pathlib import Path
 
 import numpy as np
@@ -14,15 +15,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starfit.llm.arrays import (
-    offsets_of,
-    pack_bytes,
-    pack_lists,
-    text_slices,
-    unpack_bytes,
-    use_small_batches,
-)
-from starfit.llm.corpus import unused_name, valid_text
+from starfit.llm.arrays import offsets_of, pack_bytes, pack_lists, text_slices, unpack_bytes, use_small_batches
+from starfit.llm.corpus import valid_text
 from starfit.llm.piece_cache import ID_TYPE, PieceCache
 from starfit.llm.pretokenizer import Pretokenizer
 
@@ -33,55 +27,63 @@ LOCKSTEP_BYTES = 64
 
 
 def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add ``token_ids`` for the column ``text``, and ``token_offsets``: the byte at which each token starts.
+    """Add ``token_ids`` for the column ``text``.
 
     The ids are those of tiktoken's ordinary encoding with the pattern of :mod:`pretokenizer`; of
     equal ranks the leftmost pair merges first. A null or empty text has no tokens, and bytes that
     are not UTF-8 count as U+FFFD. Every row is encoded whole and on its own, repeated rows too.
-    Other columns pass through, except any that have the names of the two new ones.
+    Other columns pass through, except one of that name, and no rows give no rows.
     """
     use_small_batches(docs.sparkSession)
-    pretokenizer = Pretokenizer()
+    return docs.withColumn("token_ids", encoded(vocabulary, valid_text(), with_offsets=False)["ids"])
 
-    @F.arrow_udf("struct<ids: array<int>, offsets: array<int>>")
+
+def encoded(vocabulary: Vocabulary, text: Column, with_offsets: bool = True) -> Column:
+    """The tokens of valid UTF-8 text: a struct of ``ids`` and, if wanted, the ``offsets`` of their first bytes."""
+    pretokenizer, names = Pretokenizer(), ["ids", "offsets"] if with_offsets else ["ids"]
+
+    def tokens(ids: np.ndarray, bounds: np.ndarray) -> pa.StructArray:
+        columns = [ids, _within_texts(vocabulary.spell(ids)[1], bounds)] if with_offsets else [ids]
+        return pa.StructArray.from_arrays([pack_lists(flat.astype(np.int32), bounds) for flat in columns], names)
+
+    @F.arrow_udf(", ".join(f"{name} array<int>" for name in names))
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         cache = PieceCache(vocabulary.merge)
         for texts in batches:
             parts = (cache.encode(*pretokenizer.split(texts[rows])) for rows in text_slices(texts))
-            yield pa.concat_arrays([_tokens(vocabulary, ids, offsets) for ids, offsets in parts])
+            yield pa.concat_arrays([tokens(*part) for part in parts])
 
-    tokens = unused_name(docs, "tokens")
-    fields = {"token_ids": F.col(f"{tokens}.ids"), "token_offsets": F.col(f"{tokens}.offsets")}
-    return docs.withColumn(tokens, encode(valid_text())).withColumns(fields).drop(tokens)
+    return encode(text)
 
 
-def decoded_bytes(vocabulary: Vocabulary, ids: Column | str, offsets: Column | str | None = None) -> Column:
-    """The bytes that an array of token ids stands for; null ids give no bytes.
-
-    An unknown id is an error. So is, if the encoder's ``offsets`` are given, a token that does not
-    land on its offset, which exposes a wrong vocabulary.
-    """
+def decoded(vocabulary: Vocabulary, ids: Column | str, offsets: Column | str | None = None) -> Column:
+    """:meth:`Vocabulary.decode` for columns."""
 
     @F.arrow_udf("binary")
     def decode(*columns: pa.Array) -> pa.Array:
-        flat, bounds = _flattened(columns[0])
-        data, positions = vocabulary.spell(flat)
-        if len(columns) > 1 and not np.array_equal(_flattened(columns[1])[0], _within_texts(positions, bounds)):
-            raise ValueError("These tokens do not lie at their offsets; were they made with another vocabulary?")
-        return pack_bytes(data, positions[bounds])
+        return vocabulary.decode(*columns)
 
     return decode(ids) if offsets is None else decode(ids, offsets)
 
 
-def packed_ids(ids: Column | str) -> Column:
-    """An array of token ids as one binary of little-endian unsigned 32-bit integers."""
+def round_trip_digests(vocabulary: Vocabulary, text: Column) -> Column:
+    """Encode and decode a text, for an audit: a struct of ``n_tokens, ids_sha256, decoded_sha256``.
 
-    @F.arrow_udf("binary")
-    def pack(lists: pa.Array) -> pa.Array:
-        flat, bounds = _flattened(lists)
-        return pack_bytes(flat.astype(ID_TYPE), bounds)
+    Spark runs both steps in one worker, so the ids never travel to the JVM and back.
+    """
 
-    return pack(ids)
+    def digests(values: pa.BinaryArray) -> pa.Array:
+        return pa.array([sha256(value).hexdigest() for value in values.to_pylist()], pa.string())
+
+    @F.arrow_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def audit(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for tokens in batches:
+            ids, bounds = _flattened(tokens.field("ids"))
+            packed, texts = pack_bytes(ids.astype(ID_TYPE), bounds), vocabulary.decode(*tokens.flatten())
+            columns = {"n_tokens": np.diff(bounds), "ids_sha256": digests(packed), "decoded_sha256": digests(texts)}
+            yield pa.record_batch(columns).to_struct_array()
+
+    return audit(encoded(vocabulary, text))
 
 
 class Vocabulary:
@@ -116,6 +118,18 @@ class Vocabulary:
             raise IndexError("A token id is not in the vocabulary.")
         return unpack_bytes(tokens)
 
+    def decode(self, ids: pa.ListArray, offsets: pa.ListArray | None = None) -> pa.BinaryArray:
+        """The bytes that each list of token ids stands for; a null list gives none.
+
+        An unknown id is an error. So is, if the encoder's ``offsets`` are given, a token that does not
+        land on its offset, which exposes a wrong vocabulary.
+        """
+        flat, bounds = _flattened(ids)
+        data, positions = self.spell(flat)
+        if offsets is not None and not np.array_equal(_flattened(offsets)[0], _within_texts(positions, bounds)):
+            raise ValueError("These tokens do not lie at their offsets; were they made with another vocabulary?")
+        return pack_bytes(data, positions[bounds])
+
     def merge(self, pieces: pa.BinaryArray) -> pa.BinaryArray:
         """The ids of each piece, as a binary of ``ID_TYPE``. A piece that is a token is never merged."""
         whole = pc.index_in(pieces, self._tokens)
@@ -170,11 +184,6 @@ class Vocabulary:
         return np.array([self._ranks[piece[start:end]] for start, end in enumerate(ends) if end], ID_TYPE).tobytes()
 
 
-def _tokens(vocabulary: Vocabulary, ids: np.ndarray, bounds: np.ndarray) -> pa.StructArray:
-    columns = ids, _within_texts(vocabulary.spell(ids)[1], bounds)
-    return pa.StructArray.from_arrays([pack_lists(flat.astype(np.int32), bounds) for flat in columns], ["ids", "offsets"])
-
-
 def _within_texts(positions: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return positions[:-1] - np.repeat(positions[bounds[:-1]], np.diff(bounds))
 
