@@ -59,10 +59,10 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each row's whole text by ``token_ids``, which decode to it, and ``n_tokens``.
 
     Every row stays, repeated ones too, and null and empty texts have no tokens. Other columns are
-    unchanged unless they have one of those names or ``token_offsets``. No rows give no rows.
+    unchanged unless they have one of those names. No rows give no rows.
     """
     tokens = encode_texts(docs, Vocabulary.from_file(tokenizer_path(RANKS_FILE)))
-    return tokens.withColumn("n_tokens", F.size("token_ids").cast("long")).drop("text", "token_offsets")
+    return tokens.withColumn("n_tokens", F.size("token_ids").cast("long")).drop("text")
 
 
 STAGES = [
