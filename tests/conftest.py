@@ -1,15 +1,23 @@
-"""One Spark session for all tests, and the folders of tables that they share."""
+"""One Spark session for all tests, whose every plan is audited, and the folders of tables that they share."""
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import SparkSession
 
 from starfit.runtime import SESSION_DEFAULTS
 from tests.awkward import write_awkward_tables
+from tests.plan_audit import auditing
 from tests.support import LARGE_DATA_SETTINGS, settings
 
 
+def pytest_configure() -> None:
+    if not os.environ.get("TEST_DATA_DIR"):
+        raise pytest.UsageError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = (
@@ -24,7 +32,8 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    yield session
+    with auditing():
+        yield session
     session.stop()
 
 
