@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starfit.collaborative.matrix import PAIR, RatingMatrix
-from starfit.errors import ConvergenceError
 from starfit.functions.sql_text import double
 from starfit.operators.joins import Lookup
+from starfit.operators.linear_systems import conjugate_gradients
 from starfit.operators.rating_models import DEFAULT_PENALTY
-from starfit.runtime import materialize, materialize_with_totals
+from starfit.runtime import materialize
 
 
 def fit_joint_effects(
@@ -36,11 +36,17 @@ def fit_joint_effects(
         state = matrix.per_movie(
             users,
             F.expr("sum(n) AS n_ratings"),
+            F.expr(f"sum(n) + {lam} AS own"),
             F.expr(f"sum({excess} - n * user_excess / size) AS residual"),
             F.expr(f"{lam} + sum(n - n * (n / size)) AS diagonal"),
             F.expr(f"{lam} + sum(n * {lam} / size) AS margin"),
         )
-        solved = _conjugate_gradients(matrix, materialize(state), lam, tolerance, max_iterations)
+
+        def absorbed_by_users(directions: Lookup) -> DataFrame:
+            shifts = matrix.per_user(directions, F.expr(f"sum(n * direction) / (sum(n) + {lam}) AS shift"))
+            return matrix.per_movie(shifts, F.expr("-sum(n * shift) AS product"))
+
+        solved = conjugate_gradients(state, "movie_id", absorbed_by_users, tolerance, max_iterations)
         users = matrix.per_user(
             Lookup.measure(solved.select("movie_id", "effect"), "movie_id"),
             F.expr("sum(n) AS n_ratings"),
@@ -49,30 +55,3 @@ def fit_joint_effects(
         columns = ("n_ratings", f"{double(mean)} + effect AS adjusted_rating")
         movies = solved.selectExpr("'movie' AS factor", "movie_id AS level_id", *columns)
         return materialize(movies.union(users.selectExpr("'user'", "user_id", *columns)))
-
-
-def _conjugate_gradients(
-    matrix: RatingMatrix, state: DataFrame, lam: str, tolerance: float, max_iterations: int
-) -> DataFrame:
-    """Add the solved ``effect`` to each movie. Only a few sums per step leave the cluster."""
-    state = state.selectExpr("*", "0D AS effect", "0D AS direction")
-    sized = Lookup.measure(state.select("movie_id", "direction"), "movie_id")
-    previous = None
-    for _ in range(max_iterations):
-        progress, error = state.selectExpr("sum(residual * residual / diagonal)", "max(abs(residual) / margin)").first()
-        if error is None or error <= tolerance:
-            return state
-        keep = progress / previous if previous else 0.0
-        state = state.withColumn("direction", F.expr(f"residual / diagonal + {double(keep)} * direction"))
-
-        directions = sized.with_rows(state.select("movie_id", "direction"))
-        users = matrix.per_user(directions, F.expr(f"sum(n * direction) / (sum(n) + {lam}) AS shift"))
-        absorbed = matrix.per_movie(users, F.expr("sum(n * shift) AS absorbed"))
-        response = f"(n_ratings + {lam}) * direction - absorbed AS response"
-        state = state.join(absorbed.hint("merge"), "movie_id").selectExpr("* EXCEPT (absorbed)", response)
-        state, (curvature,) = materialize_with_totals(state, ["sum(direction * response)"])
-
-        step = double(progress / curvature)
-        moved = {"effect": F.expr(f"effect + {step} * direction"), "residual": F.expr(f"residual - {step} * response")}
-        state, previous = state.withColumns(moved).drop("response"), progress
-    raise ConvergenceError(f"Joint effects are not within {tolerance} after {max_iterations} steps.")

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starfit.functions.catalogue import genre_names
 from starfit.functions.ratings import HIGHEST_RATING, LOWEST_RATING, clipped
+from starfit.functions.sql_text import double
+from starfit.operators.joins import Lookup
+from starfit.operators.linear_systems import conjugate_gradients
 from starfit.operators.rating_models import movie_attributes
-from starfit.runtime import materialize
+from starfit.operators.skew import Skew
+from starfit.runtime import materialize, materialize_with_totals
 
 # A movie with this many ratings weighs half as much as one whose mean is known exactly.
 HALF_WEIGHT_RATINGS = 3
@@ -22,14 +23,16 @@ RIDGE_MOVIES = 5
 # A year belongs to one period of each length, so that neighbouring years share what is learned.
 PERIOD_YEARS = (40, 20, 10)
 
-# The most frequent traits get a coefficient; MLlib solves up to this many in a single pass.
-MAX_TRAITS = 4096
+# The fit ends when refitting any one trait would move its coefficient by less than this many stars.
+TOLERANCE = 1e-3
+MAX_ITERATIONS = 500
 
 
 def predict_mean_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """``movie_id, n_ratings, pred`` for every listed movie, by ridge regression on its traits.
 
-    ``pred`` depends only on genres and year, lies on the rating scale and is never null.
+    Every genre name and period of a rated movie gets a coefficient, however many there are. ``pred``
+    depends only on genres and year, lies on the rating scale and is never null.
     """
     rated = ratings.groupBy("movie_id").agg(F.count("*").alias("n"), F.avg("rating").alias("label"))
     described = materialize(
@@ -38,18 +41,35 @@ def predict_mean_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
         .selectExpr("*", "coalesce(n, 0) AS n_ratings", f"n / (n + {HALF_WEIGHT_RATINGS}) AS weight")
         .select("movie_id", "n_ratings", "label", "weight", _traits().alias("traits"))
     )
-    examples = described.where("n_ratings > 0")
-    weight, lowest, highest = examples.selectExpr("sum(weight)", "min(label)", "max(label)").first()
-    if lowest == highest:
-        constant = (LOWEST_RATING + HIGHEST_RATING) / 2 if lowest is None else lowest
-        return described.select("movie_id", "n_ratings", F.lit(constant).alias("pred"))
-
-    stages = [
-        CountVectorizer(inputCol="traits", outputCol="features", vocabSize=MAX_TRAITS),
-        LinearRegression(weightCol="weight", regParam=RIDGE_MOVIES / weight, standardization=False, solver="normal"),
-    ]
-    predicted = Pipeline(stages=stages).fit(examples).transform(described)
-    return predicted.select("movie_id", "n_ratings", clipped(F.col("prediction")).alias("pred"))
+    kinds = described.where("n_ratings > 0").groupBy("traits")
+    kinds, (mean,) = materialize_with_totals(
+        kinds.agg(F.sum("weight").alias("weight"), F.expr("sum(weight * label) AS total")),
+        [f"coalesce(sum(total) / sum(weight), {double((LOWEST_RATING + HIGHEST_RATING) / 2)})"],
+    )
+    effects = _trait_effects(kinds, mean)
+    all_kinds = described.select("traits").distinct().selectExpr("traits", "explode(traits) AS trait")
+    estimate = clipped(mean + F.coalesce(F.sum("effect"), F.lit(0.0))).alias("pred")
+    kind = F.array_join("traits", "|").alias("kind")
+    estimates = Lookup.build(effects.attach(all_kinds).groupBy(kind).agg(estimate), "kind")
+    return estimates.attach(described.select("movie_id", "n_ratings", kind), "inner").drop("kind")
+
+
+def _trait_effects(kinds: DataFrame, mean: float) -> Lookup:
+    """Solve the ridge regression over the ``kinds`` of movie, each with its ``traits``, ``weight`` and ``total``."""
+    entries = kinds.selectExpr("*", "explode(traits) AS trait")
+    skew = Skew(entries)
+
+    def multiply(directions: Lookup) -> DataFrame:
+        moves = directions.attach(entries, "inner", skew).groupBy("traits")
+        moves = moves.agg(F.expr("sum(weight * direction) AS move"))
+        return moves.selectExpr("explode(traits) AS trait", "move").groupBy("trait").agg(F.sum("move").alias("product"))
+
+    traits = entries.groupBy("trait").agg(
+        F.expr(f"sum(total - weight * {double(mean)}) AS residual"), F.expr(f"sum(weight) + {RIDGE_MOVIES} AS diagonal")
+    )
+    traits = traits.selectExpr("*", f"{RIDGE_MOVIES} AS own", "diagonal AS margin")
+    solved = conjugate_gradients(traits, "trait", multiply, TOLERANCE, MAX_ITERATIONS)
+    return Lookup.measure(solved.select("trait", "effect"), "trait")
 
 
 def _traits() -> Column:
