@@ -15,3 +15,7 @@ class ConfigurationError(RuntimeError):
 
 class ConvergenceError(RuntimeError):
     """An iterative fit did not reach the accuracy that was asked for."""
+
+
+class ConvergenceWarning(RuntimeWarning):
+    """An iterative fit used up its steps while it was still improving. Its result is usable."""
