@@ -33,18 +33,21 @@ class RatingFileIngest:
     """
 
     def __init__(self, store: Store):
-        schema = f"{RATING_SCHEMA}, title string, genres string, year int, line string, reason string, status string"
+        described = f"{RATING_SCHEMA}, title string, genres string, year int"
+        schema = f"{described}, file string, {LINE_SCHEMA}, reason string, status string"
         self._lines = AppendSink(store, "file_ratings", schema, partition_by=["status"])
         self._totals = UpdateSink(store, "year_totals", "year int, n_ratings bigint, avg_rating double", ["year"])
 
     def start(self, files: Landing, catalogue: DataFrame, trigger: Mapping = AVAILABLE_NOW) -> StreamingQuery:
         """Start appending the lines of new files."""
+        lines = files.stream()
+        number = "line_no" if "line_no" in lines.columns else "bigint(NULL) AS line_no"
+        lines = lines.selectExpr("_metadata.file_path AS file", number, "line")
         ratings = Lookup.build(catalogue, "movie_id").attach(
-            parse_rating_lines(files.stream()), skew=Skew(parse_rating_lines(files.landed()))
-        )
-        rows = _with_status(ratings).selectExpr(
-            *RATING_COLUMNS, "title", "genres", "year", "IF(reason IS NULL, NULL, line) AS line", "reason", "status"
+            parse_rating_lines(lines), skew=Skew(parse_rating_lines(files.landed()))
         )
+        origin = (f"IF(reason IS NULL, NULL, {name}) AS {name}" for name in lines.columns)
+        rows = _with_status(ratings).selectExpr(*RATING_COLUMNS, "title", "genres", "year", *origin, "reason", "status")
         return self._lines.start(rows, trigger)
 
     def start_totals(self, trigger: Mapping = AVAILABLE_NOW) -> StreamingQuery:
@@ -59,11 +62,11 @@ class RatingFileIngest:
 
     def ratings(self) -> DataFrame:
         """The accepted ratings with their movies' title, genres and year."""
-        return self._lines.read().where("status = 'accepted'").drop("line", "reason", "status")
+        return self._lines.read().where("status = 'accepted'").drop("file", "line_no", "line", "reason", "status")
 
     def quarantine(self) -> DataFrame:
-        """The unusable lines, each with its reason."""
-        return self._lines.read().where("status = 'quarantined'").select("line", "reason")
+        """The unusable lines, each with its file and reason, and with its number if it came from a line table."""
+        return self._lines.read().where("status = 'quarantined'").select("file", "line_no", "line", "reason")
 
 
 class EventIngest:

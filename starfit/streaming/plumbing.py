@@ -75,13 +75,10 @@ class Landing:
 class Feed:
     """Rating events, delivered at least once. A redelivery repeats the whole event.
 
-    By default every event id is remembered, so the order of delivery cannot matter. If events are
-    known to land within ``max_disorder`` (such as "2 days") of their ``arrived_at``, ids are
-    forgotten after that long and state stays bounded: a later redelivery is then recognised by its age.
+    Every event id is remembered, so no delivery is too late to count and their order cannot matter.
     """
 
     landing: Landing
-    max_disorder: str | None = None
 
     def events(self) -> DataFrame:
         """Each event once."""
@@ -94,9 +91,7 @@ class Feed:
     def _once(self, events: DataFrame) -> DataFrame:
         if self.landing.skew.hot("event_id"):
             events = events.mapInArrow(_without_nearby_copies, events.schema)
-        if self.max_disorder is None:
-            return events.dropDuplicates(["event_id"])
-        return events.withWatermark("arrived_at", self.max_disorder).dropDuplicates(["event_id", "arrived_at"])
+        return events.dropDuplicates(["event_id"])
 
 
 class AppendSink:

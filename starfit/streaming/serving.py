@@ -2,21 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starfit.functions.times import seconds_between
 from starfit.operators.effects import EffectsModel
 from starfit.operators.rating_models import IS_KNOWN
+from starfit.operators.skew import Skew
+from starfit.runtime import inline_table
 from starfit.sources.store import Store
 from starfit.streaming.plumbing import AVAILABLE_NOW, AppendSink, Feed, Landing
 
 # A rating counts as the outcome of a request if it is made within this time after it.
 OUTCOME_WINDOW = timedelta(days=7)
 
+PAIR = ["user_id", "movie_id"]
+
+# The rows of a hot user and movie pair are spread over this many keys of the join's state.
+N_SALTS = 64
+HOT_PAIRS = "request_outcomes_hot_pairs"
+
 
 class RequestScoring:
     """Answers each request exactly once. Levels that the model does not know have effect 0."""
@@ -37,28 +46,57 @@ class RequestScoring:
 
 
 class RequestOutcomes:
-    """Matches requests with the ratings that follow them, whichever of the two lands first."""
+    """Matches requests with the ratings that follow them, whichever of the two lands first.
+
+    Time is cut into periods as long as ``OUTCOME_WINDOW``. A request waits in its own period and the
+    next, so a row is never compared with its pair's whole history. Pairs that are hot at the first
+    start are also salted; they are stored, because the state depends on them.
+    """
 
     def __init__(self, store: Store):
         schema = (
             "request_id bigint, event_id bigint, user_id bigint, movie_id bigint, "
             "rating double, pred double, residual double"
         )
-        self._sink = AppendSink(store, "request_outcomes", schema)
+        self._store, self._sink = store, AppendSink(store, "request_outcomes", schema)
 
     def start(
         self, requests: Landing, feed: Feed, model: EffectsModel, trigger: Mapping = AVAILABLE_NOW
     ) -> StreamingQuery:
         """Start appending matches. Only they are predicted, and neither side's state holds a prediction."""
-        pair = ["user_id", "movie_id"]
-        events = feed.usable_events().where("rated_at IS NOT NULL").select("event_id", *pair, "rating", "rated_at")
+        often_asked, often_rated = self._hot_pairs(requests, feed.landing)
+        asked = salted(requests.stream(), "request_id", often_asked, often_rated)
+        asked = asked.withColumn("period", F.explode(F.array(_period("requested_at"), _period("requested_at") + 1)))
+        events = feed.usable_events().where("rated_at IS NOT NULL").drop("arrived_at")
+        events = salted(events, "event_id", often_rated, often_asked).withColumn("period", _period("rated_at"))
         delay = seconds_between("requested_at", "rated_at")
-        matches = requests.stream().join(events, pair).where(delay.between(0, OUTCOME_WINDOW.total_seconds()))
+        matches = asked.join(events, [*PAIR, "period", "salt"]).where(delay.between(0, OUTCOME_WINDOW.total_seconds()))
         outcomes = model.predict(matches, skew=requests.skew).selectExpr(
-            "request_id", "event_id", *pair, "rating", "pred", "rating - pred AS residual"
+            "request_id", "event_id", *PAIR, "rating", "pred", "rating - pred AS residual"
         )
         return self._sink.start(outcomes, trigger)
 
     def read(self) -> DataFrame:
         """The matches so far; ``pred`` and ``residual`` are null for a new user or movie."""
         return self._sink.read()
+
+    def _hot_pairs(self, requests: Landing, events: Landing) -> tuple[list[int], list[int]]:
+        """The hashes of the pairs that are hot among the requests, and of any others that are among the events."""
+        if not self._store.has(HOT_PAIRS):
+            pairs = (side.landed().select(F.xxhash64(*PAIR).alias("pair")) for side in (requests, events))
+            asked, rated = (Skew(rows).hot("pair") for rows in pairs)
+            found = [(asked, [pair for pair in rated if pair not in asked])]
+            self._store.write(HOT_PAIRS, inline_table(self._store.spark, found, "asked array<long>, rated array<long>"))
+        return tuple(self._store.read(HOT_PAIRS).first())
+
+
+def _period(time: str) -> Column:
+    return F.expr(f"unix_micros({time}) DIV {OUTCOME_WINDOW // timedelta(microseconds=1)}")
+
+
+def salted(rows: DataFrame, id_column: str, spread: Sequence[int], copied: Sequence[int]) -> DataFrame:
+    """Add ``salt``: rows of a ``spread`` pair take one by their id, and those of a ``copied`` pair take all."""
+    pair = F.xxhash64(*PAIR)
+    own = F.when(pair.isin(list(spread)), F.pmod(F.hash(id_column), F.lit(N_SALTS))).otherwise(0)
+    last = F.when(pair.isin(list(copied)), N_SALTS - 1).otherwise(own)
+    return rows.withColumn("salt", F.explode(F.sequence(own, last)))
