@@ -12,7 +12,6 @@ from starfit.functions.sql_text import array_of, double
 from starfit.operators.joins import Lookup
 from starfit.operators.moments import TrainAndHoldout, holdout_rmse, shrunk_effect, subtract_effect
 from starfit.operators.rating_models import DEFAULT_PENALTY, FACTORS
-from starfit.runtime import materialize
 
 Steps = tuple[str, ...]
 
@@ -44,8 +43,7 @@ def compare_factor_orders(
     )
     opening_of_order = array_of(str(openings.index(steps)) for steps in before)
     per_order = (
-        materialize(moments)
-        .selectExpr("*", f"posexplode({opening_of_order}) AS (trial, opening)")
+        moments.selectExpr("*", f"posexplode({opening_of_order}) AS (trial, opening)")
         .selectExpr("* EXCEPT (totals, squares)", "get(totals, opening) AS total", "get(squares, opening) AS squares")
     )
     names = array_of(f"'{','.join(order)}'" for order in orders)

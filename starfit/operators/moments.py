@@ -18,8 +18,8 @@ from starfit.functions.sql_text import array_of, double
 from starfit.operators.evaluation import train_and_holdout
 from starfit.operators.joins import Lookup
 from starfit.operators.rating_models import movie_attributes
-from starfit.operators.skew import Skew, gather_for_wide_totals, shuffle_join
-from starfit.runtime import concurrently
+from starfit.operators.skew import Skew, gathered, shuffle_join
+from starfit.runtime import concurrently, materialize
 
 
 class TrainAndHoldout:
@@ -57,30 +57,24 @@ class TrainAndHoldout:
 
         A candidate is two SQL expressions: its effects ahead of the user's, over ``movies``, and its
         user penalty. Both may depend on ``batch``, which takes ``n_batches`` values from 0; rows are
-        repeated per batch only after their shuffle.
+        repeated per batch only after their one shuffle by user.
 
-        The result has ``group``, ``batch``, ``is_held``, ``n`` and the arrays ``totals`` and
+        The materialised result has ``group``, ``batch``, ``is_held``, ``n`` and the arrays ``totals`` and
         ``squares``. Held-out rows of a user or movie that training lacks are not in it.
         """
-        rows = movies.attach(self._rows, "inner", self._skew)
-        residuals = [f"centred - {offset}" for offset in offsets]
-        effects = (f"sum({left}) / (count(*) + {penalty})" for left, penalty in zip(residuals, user_penalties))
-        users = (
-            gather_for_wide_totals(rows.where("NOT is_held"), "user_id", self._hot_users)
-            .selectExpr("*", f"explode(sequence(0, {n_batches - 1})) AS batch")
-            .groupBy("user_id", "batch")
-            .agg(F.expr(array_of(effects)).alias("user_effects"))
-        )
-        residuals = [f"{left} - get(user_effects, {position})" for position, left in enumerate(residuals)]
-        return (
-            shuffle_join(rows, users, ["user_id"], self._hot_users)
-            .groupBy(*group, "batch", "is_held")
-            .agg(
-                F.count("*").alias("n"),
-                F.expr(array_of(f"sum({left})" for left in residuals)).alias("totals"),
-                F.expr(array_of(f"sum(pow({left}, 2)) FILTER (WHERE is_held)" for left in residuals)).alias("squares"),
-            )
+        before = [f"centred - {offset}" for offset in offsets]
+        effects = array_of(f"sum({left}) / (count(*) + {penalty})" for left, penalty in zip(before, user_penalties))
+        after = [f"{left} - get(user_effects, {position})" for position, left in enumerate(before)]
+        totals = (
+            F.count("*").alias("n"),
+            F.expr(array_of(f"sum({left})" for left in after)).alias("totals"),
+            F.expr(array_of(f"sum(pow({left}, 2)) FILTER (WHERE is_held)" for left in after)).alias("squares"),
         )
+        with gathered(movies.attach(self._rows, "inner", self._skew), "user_id", self._hot_users) as rows:
+            batches = rows.where("NOT is_held").selectExpr("*", f"explode(sequence(0, {n_batches - 1})) AS batch")
+            users = batches.groupBy("user_id", "batch").agg(F.expr(effects).alias("user_effects"))
+            joined = shuffle_join(rows, users, ["user_id"], self._hot_users)
+            return materialize(joined.groupBy(*group, "batch", "is_held").agg(*totals))
 
 
 def shrunk_effect(penalty: str, over: str = "") -> str:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -69,6 +70,17 @@ def gather_for_wide_totals(rows: DataFrame, key: str, hot: Sequence) -> DataFram
     return _salted(rows, key, hot).repartition(key, SALT).drop(SALT) if hot else rows.repartition(key)
 
 
+@contextmanager
+def gathered(rows: DataFrame, key: str, hot: Sequence) -> Iterator[DataFrame]:
+    """The rows shuffled once and cached, so that neither grouping by ``key`` nor :func:`shuffle_join` moves them."""
+    laid_out = (_salted(rows, key, hot).repartition(key, SALT) if hot else rows.repartition(key)).persist()
+    try:
+        laid_out.count()
+        yield laid_out
+    finally:
+        laid_out.unpersist()
+
+
 def shuffle_join(
     facts: DataFrame,
     table: DataFrame,
@@ -86,7 +98,8 @@ def shuffle_join(
         return join_on(facts, table.hint(strategy), keys, how, null_safe)
     last_salt = F.when(_is_among(keys[0], hot), _n_pieces(facts) - 1).otherwise(0)
     copied = table.withColumn(SALT, F.explode(F.sequence(F.lit(0), last_salt)))
-    return join_on(_salted(facts, keys[0], hot), copied.hint(strategy), [*keys, SALT], how, null_safe).drop(SALT)
+    salted = facts if SALT in facts.columns else _salted(facts, keys[0], hot)
+    return join_on(salted, copied.hint(strategy), [*keys, SALT], how, null_safe).drop(SALT)
 
 
 def join_on(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str, null_safe: bool) -> DataFrame:

@@ -16,7 +16,7 @@ from starfit.operators.effects import check_penalties
 from starfit.operators.moments import TrainAndHoldout, holdout_rmse, shrunk_effect, subtract_effect
 from starfit.operators.ranking import first_per_group
 from starfit.operators.rating_models import ALL_SHRUNK, FACTORS, PENALTY_GRID, TUNED_MODELS, StudyModel
-from starfit.runtime import concurrently, inline_table, materialize, materialize_columns, union_all
+from starfit.runtime import concurrently, inline_table, materialize_columns, union_all
 
 # The penalties of movie, user, genres and year.
 Penalties = tuple[float, ...]
@@ -69,7 +69,7 @@ class PenaltyScorer:
             [f"get({array_of(double(pair[side]) for pair in slot)}, batch)" for slot in slots] for side in (0, 1)
         )
         offsets = [f"total / (n + {lam})" for lam in lam_movie]
-        return materialize(self._data.moments(self._data.movies, offsets, lam_user, ["genres", "year"], len(slots[0])))
+        return self._data.moments(self._data.movies, offsets, lam_user, ["genres", "year"], len(slots[0]))
 
 
 def _moments_per_trial(moments: DataFrame, pairs: list[Penalties], trials: Sequence[Penalties]) -> DataFrame | None:

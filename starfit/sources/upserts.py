@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starfit.operators.joins import Lookup
 from starfit.operators.ranking import first_per_group
 from starfit.runtime import union_all
 from starfit.sources.store import Store, Version
@@ -43,8 +44,13 @@ class UpsertTable:
         self.store.write(self.name, self._merged(self._winners(changes), *earlier), notes={"is_snapshot": is_snapshot})
 
     def read(self) -> DataFrame:
-        """The current row of every key."""
-        return self._merged(*map(self.store.read_version, self._live_versions() or [self.store.newest(self.name)]))
+        """The current row of every key. While the changed keys can be broadcast, no other row is shuffled."""
+        *changes, snapshot = map(self.store.read_version, self._live_versions() or [self.store.newest(self.name)])
+        touched = Lookup.measure(union_all(changes).select(*self.keys), *self.keys) if changes else None
+        if touched is None or not touched.is_broadcast:
+            return self._merged(*changes, snapshot)
+        merged = self._merged(*changes, touched.attach(snapshot, "left_semi"))
+        return union_all([merged, touched.attach(snapshot, "left_anti")])
 
     def _merged(self, *parts: DataFrame) -> DataFrame:
         """Merge parts that each hold a key at most once, so that no key has many rows."""
