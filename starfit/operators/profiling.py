@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import warnings
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starfit.functions.ratings import HIGHEST_RATING, LOWEST_RATING, RATING_COLUMNS, RATING_STEP, is_on_scale
@@ -11,6 +13,7 @@ from starfit.functions.times import plausible_epoch, utc_year
 from starfit.operators.joins import Lookup
 from starfit.operators.ranking import number_rows
 from starfit.operators.rating_models import movie_attributes
+from starfit.runtime import inline_table
 
 # A sketch of 2**15 registers counts distinct values with a standard error of about 0.6%.
 SKETCH_PRECISION = 15
@@ -51,9 +54,20 @@ def matrix_size(ratings: DataFrame) -> DataFrame:
 
 
 def density(ratings: DataFrame) -> DataFrame:
-    """The :func:`matrix_size`, its ``n_cells``, the percentage of them that is filled and the inverse."""
+    """:func:`density_of` the :func:`matrix_size`."""
+    return density_of(ratings.sparkSession, *matrix_size(ratings).first())
+
+
+def density_of(spark: SparkSession, n_ratings: int, n_users: int, n_movies: int) -> DataFrame:
+    """A matrix's size, its ``n_cells``, the percentage of them that is filled and the inverse.
+
+    Beyond 64 bits ``n_cells`` is null and a warning gives its value; the two ratios stay right.
+    """
+    if n_users * n_movies >= 2**63:
+        warnings.warn(f"n_cells is {n_users * n_movies}, too large for its column, which is null.", RuntimeWarning, 2)
     cells = "(double(n_users) * n_movies)"
-    return matrix_size(ratings).selectExpr(
+    size = inline_table(spark, [(n_ratings, n_users, n_movies)], "n_ratings bigint, n_users bigint, n_movies bigint")
+    return size.selectExpr(
         "*",
         "try_multiply(n_users, n_movies) AS n_cells",
         f"round(try_divide(100D * n_ratings, {cells}), 1) AS density_pct",

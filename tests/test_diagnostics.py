@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from starfit.operators import diagnostics
+from starfit.operators import diagnostics, profiling
 from starfit.plans import accuracy, profile, residuals
 from starfit.plans.common_sql import RATED_AT, USABLE
 from starfit.plans.residuals_sql import BASELINE_RESIDUALS
@@ -79,3 +79,9 @@ def test_the_bootstrap_interval_matches_normal_theory(spark, scale):
     assert (result.n_scored, result.rmse) == (len(errors), pytest.approx(rmse, abs=1e-12))
     assert (result.rmse_low, result.rmse_high) == pytest.approx((rmse - reach, rmse + reach), abs=0.2 * reach)
     assert result.surely_meets_target == (result.rmse_high <= 0.8649)
+
+
+def test_a_matrix_with_too_many_cells_to_count_says_so(spark):
+    with pytest.warns(RuntimeWarning, match=f"n_cells is {2**64}"):
+        row = profiling.density_of(spark, 2**40, 2**32, 2**32).first()
+    assert (row.n_cells, row.cells_per_rating) == (None, 2**24)
