@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starfit import plans
 from starfit.errors import ConfigurationError, IncompleteOutputError, MissingInputError
-from starfit.plans.study import run_study
+from starfit.plans.study import report_study
 from starfit.runtime import SESSION_DEFAULTS
 from starfit.sources.store import Store
 
@@ -41,7 +41,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = SparkSession.builder.appName("starfit").config(map=SESSION_DEFAULTS).getOrCreate()
     try:
         if options.command == "study":
-            result = run_study(spark, options.ratings, options.movies, options.output_dir)
+            result = report_study(spark, options.ratings, options.movies, options.output_dir)
         else:
             result = _run_job(spark, jobs[options.job], options.data_dir, options.output_dir)
     except (ConfigurationError, IncompleteOutputError, MissingInputError) as error:

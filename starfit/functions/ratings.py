@@ -10,6 +10,7 @@ HIGHEST_RATING = 5.0
 RATING_STEP = 0.5
 
 RATING_COLUMNS = ("user_id", "movie_id", "rating", "rated_epoch")
+JOINED_COLUMNS = (*RATING_COLUMNS, "title", "genres")
 
 _ON_SCALE = f"(rating >= {LOWEST_RATING}D AND rating <= {HIGHEST_RATING}D)"
 

@@ -5,14 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starfit.functions.catalogue import release_year
-from starfit.functions.ratings import RATING_COLUMNS, is_usable
+from starfit.functions.ratings import RATING_COLUMNS
 from starfit.operators.joins import Lookup, enrich_few
+from starfit.operators.previews import PREVIEW_ROWS
 from starfit.operators.profiling import number_genres_by_appearance
 from starfit.sources.store import Store
 from starfit.sources.tables import Tables
-from starfit.sources.text_files import catalogue_from_lines, parse_rating_lines, read_lines, rejected_lines
-
-PREVIEW_ROWS = 3
+from starfit.sources.text_files import Exports, catalogue_from_lines, parse_rating_lines, read_lines, rejected_lines
 
 
 def import_ratings(spark: SparkSession, path: str, output_dir: str | None = None) -> DataFrame:
@@ -73,5 +72,5 @@ def movie_release_years(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _parsed_exports(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    rating_lines, movie_lines = (read_lines(spark, path) for path in Tables(spark, data_dir).export_paths)
-    return parse_rating_lines(rating_lines).where(is_usable()), catalogue_from_lines(movie_lines)
+    exports = Exports(spark, *Tables(spark, data_dir).export_paths)
+    return exports.usable_ratings, catalogue_from_lines(exports.lines[1])

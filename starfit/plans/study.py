@@ -9,12 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starfit.functions.ratings import RATING_COLUMNS, is_usable
+from starfit.functions.ratings import JOINED_COLUMNS, RATING_COLUMNS
 from starfit.functions.statistics import rmse
 from starfit.operators import diagnostics, profiling
 from starfit.operators.effects import EffectsModel
 from starfit.operators.evaluation import error, figures_by_model, train_and_holdout
 from starfit.operators.joins import Lookup
+from starfit.operators.previews import preview_sets
 from starfit.operators.rating_models import (
     ALL_SHRUNK,
     BASELINE,
@@ -30,12 +31,12 @@ from starfit.operators.rating_models import (
 )
 from starfit.operators.splits import three_way_split
 from starfit.operators.tuning import best_penalties, tuning_curves
-from starfit.runtime import concurrently, materialize_columns
+from starfit.runtime import concurrently, materialize_columns, union_all
 from starfit.sources.files import fingerprint
 from starfit.sources.model_store import model_stage
 from starfit.sources.store import Store
 from starfit.sources.tables import Tables
-from starfit.sources.text_files import catalogue_from_lines, parse_rating_lines, read_lines, rejected_lines
+from starfit.sources.text_files import Exports, catalogue_from_lines, rejected_lines
 
 SPLITS = ("train", "test", "validation")
 
@@ -47,27 +48,44 @@ def run_study(spark: SparkSession, ratings_path: str, movies_path: str, output_d
     the last finished stage; changed exports start a new version of every table. Validation ratings
     take no part in any fit or in the choice of a penalty.
     """
-    store = Store(spark, output_dir, resume_key=fingerprint(spark, ratings_path, movies_path))
-    splits = _split_exports(store, ratings_path, movies_path)
-    catalogue = store.read("catalogue")
-    train, test, validation = (read_split(store, name).select(*RATING_COLUMNS) for name in SPLITS)
-    comparison, n_usable, *_ = concurrently(
-        spark,
-        [
-            lambda: compare_models(store, train, test, validation, catalogue),
-            splits.count,
-            lambda: diagnose_models(store, train, test, catalogue),
-            lambda: store.stage("profile", lambda: profiling.density(train.union(test))),
-        ],
-    )
-    return comparison.selectExpr("model", "method", f"{n_usable}L AS n_usable", "n_scored", "lam", "rmse")
+    store, n_usable = _run_stages(spark, ratings_path, movies_path, output_dir)
+    return store.read("comparison").selectExpr("model", "method", f"{n_usable}L AS n_usable", "n_scored", "lam", "rmse")
+
+
+def report_study(spark: SparkSession, ratings_path: str, movies_path: str, output_dir: str | None = None) -> DataFrame:
+    """:func:`run_study`, told in one row per model, which is stored as ``report``.
+
+    Beside the validation RMSE stand the line on the optimal penalty, the test RMSE of the fit on train
+    alone, whether the model is the best, its gain over the baseline and whether it meets the target.
+    """
+    store, n_usable = _run_stages(spark, ratings_path, movies_path, output_dir)
+
+    def report() -> DataFrame:
+        comparison = store.read("comparison")
+        tuned = store.read("best_penalties").withColumnRenamed("rmse", "test_rmse")
+        tests = union_all([store.read("plain_scores"), tuned]).select("model", "message", "test_rmse")
+        baseline = comparison.where(F.col("model") == BASELINE.label).first().exact_rmse
+        return comparison.join(tests, "model").select(
+            "model",
+            "method",
+            F.lit(n_usable).cast("bigint").alias("n_usable"),
+            "lam",
+            "message",
+            F.round("test_rmse", RMSE_PLACES).alias("test_rmse"),
+            "rmse",
+            (F.col("model") == F.lit(store.read("headline").first().best_model)).alias("is_best"),
+            _gain(F.col("exact_rmse"), F.lit(baseline).cast("double")).alias("gain_pct"),
+            (F.col("rmse") <= TARGET_RMSE).alias("meets_target"),
+        )
+
+    return store.stage("report", report)
 
 
 def prepare_splits(
     spark: SparkSession, ratings_path: str, movies_path: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store two text exports as ``catalogue``, ``quarantine`` and ``splits``, replacing earlier ones."""
-    return _split_exports(Store(spark, output_dir), ratings_path, movies_path)
+    return _split_exports(Store(spark, output_dir), Exports(spark, ratings_path, movies_path))
 
 
 def read_split(store: Store, name: str) -> DataFrame:
@@ -126,6 +144,17 @@ def prepare_rating_splits(spark: SparkSession, data_dir: str, output_dir: str |
     return prepare_splits(spark, *Tables(spark, data_dir).export_paths, output_dir)
 
 
+def rating_study_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The study's report on the folder's two exports: penalties, test and validation RMSE, gains and the best model."""
+    return report_study(spark, *Tables(spark, data_dir).export_paths, output_dir)
+
+
+def split_previews(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The size and first three rows of the development and validation sets, stored as ``previews`` beside them."""
+    store, exports = Store(spark, output_dir), Exports(spark, *Tables(spark, data_dir).export_paths)
+    return store.write("previews", preview_sets(_split_exports(store, exports), exports.usable_ratings))
+
+
 def fit_score_diagnose(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The baseline and the four-effect model scored on the holdout, with their diagnostics stored."""
     tables = Tables(spark, data_dir)
@@ -169,16 +198,48 @@ def headline(comparison: DataFrame) -> DataFrame:
         F.min_by("model", F.struct("rmse", position)).alias("best_model"),
         F.min_by("method", F.struct("rmse", position)).alias("best_method"),
         F.min("rmse").alias("best_rmse"),
-        F.round(F.try_divide(F.abs(all_shrunk - baseline), baseline) * 100, 2).alias("gain_pct"),
+        _gain(all_shrunk, baseline).alias("gain_pct"),
         (F.min("rmse") <= TARGET_RMSE).alias("meets_target"),
     )
 
 
-def _split_exports(store: Store, ratings_path: str, movies_path: str) -> DataFrame:
+def _gain(achieved: Column, baseline: Column) -> Column:
+    return F.round(F.try_divide(F.abs(achieved - baseline), baseline) * 100, 2)
+
+
+def _run_stages(spark: SparkSession, ratings_path: str, movies_path: str, output_dir: str | None) -> tuple[Store, int]:
+    """The store of a finished study, and its number of usable ratings."""
+    store = Store(spark, output_dir, resume_key=fingerprint(spark, ratings_path, movies_path))
+    exports = Exports(spark, ratings_path, movies_path)
+    splits = _split_exports(store, exports)
+    catalogue = store.read("catalogue")
+    train, test, validation = (read_split(store, name).select(*RATING_COLUMNS) for name in SPLITS)
+
+    def compare() -> None:
+        comparison = compare_models(store, train, test, validation, catalogue)
+        curves = store.read("tuning_curves")
+        store.stages({"headline": lambda: headline(comparison), "best_penalties": lambda: best_penalties(curves)})
+
+    def profile() -> DataFrame:
+        return profiling.density(train.union(test)).withColumn("n_columns", F.lit(len(JOINED_COLUMNS)))
+
+    n_usable, *_ = concurrently(
+        spark,
+        [
+            splits.count,
+            compare,
+            lambda: diagnose_models(store, train, test, catalogue),
+            lambda: store.stage("profile", profile),
+            lambda: store.stage("previews", lambda: preview_sets(splits, exports.usable_ratings)),
+        ],
+    )
+    return store, n_usable
+
+
+def _split_exports(store: Store, exports: Exports) -> DataFrame:
     def split() -> DataFrame:
-        rating_lines = read_lines(store.spark, ratings_path, numbered=False)
-        movie_lines = read_lines(store.spark, movies_path)
-        usable = parse_rating_lines(rating_lines).where(is_usable()).select(*RATING_COLUMNS)
+        rating_lines, movie_lines = exports.lines
+        usable = exports.usable_ratings.select(*RATING_COLUMNS)
         assigned, catalogue, _ = concurrently(
             store.spark,
             [
@@ -188,7 +249,7 @@ def _split_exports(store: Store, ratings_path: str, movies_path: str) -> DataFra
             ],
         )
         joined = catalogue.attach(assigned)
-        return joined.select(*RATING_COLUMNS, "title", "genres", "year", "drawn_first", "drawn_second", "split")
+        return joined.select(*JOINED_COLUMNS, "year", "drawn_first", "drawn_second", "split")
 
     return store.stage("splits", split, partition_by=["split"])
 

@@ -1,6 +1,7 @@
 """The results of :mod:`starfit.plans.study` in plain DuckDB SQL, where no random draw is involved."""
 
 from starfit.plans.common_sql import FINAL, HISTORY, HOLDOUT, predicted, rmse, shared_penalty
+from starfit.plans.loading_sql import JOINED_EXPORTS
 from starfit.plans.tuning_sql import BEST_PENALTIES
 
 _DEVELOPMENT = f"(FROM {HISTORY} UNION ALL FROM {HOLDOUT})"
@@ -59,3 +60,17 @@ SELECT * EXCLUDE (baseline, shrunk), round(100 * abs(shrunk - baseline) / nullif
     best_rmse <= 0.86490 AS meets_target
 FROM size, best
 """
+
+# This one also reads the stored table of splits.
+SET_PREVIEWS = f"""
+WITH firsts AS (
+    SELECT user_id, movie_id, rating, [rated_epoch] AS moment, min(line_no) AS first_line_no
+    FROM ({JOINED_EXPORTS}) GROUP BY ALL
+),
+sets AS (SELECT *, [rated_epoch] AS moment, IF(split = 'validation', split, 'dev') AS set_name FROM splits)
+SELECT set_name, row_number() OVER (PARTITION BY set_name ORDER BY drawn_first, first_line_no)::INTEGER AS place,
+    count(*) OVER (PARTITION BY set_name) AS n_rows, first_line_no,
+    user_id, movie_id, rating, rated_epoch, title, genres
+FROM sets JOIN firsts USING (user_id, movie_id, rating, moment)
+QUALIFY place <= 3
+"""

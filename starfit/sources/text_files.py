@@ -7,13 +7,15 @@ A ratings line is ``user id::movie id::rating::epoch seconds``; a movies line is
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starfit.functions.catalogue import release_year
 from starfit.functions.parsing import FIELD_SEPARATOR, after_first_field, finite_number, first_field, whole_number
-from starfit.functions.ratings import rejection_reason
+from starfit.functions.ratings import is_usable, rejection_reason
 from starfit.operators.joins import Lookup
 from starfit.operators.ranking import first_per_group, running_total
 from starfit.runtime import materialize
@@ -21,6 +23,25 @@ from starfit.sources.files import require_input
 from starfit.sources.tables import LINE_SCHEMA
 
 
+@dataclass(frozen=True)
+class Exports:
+    """A ratings export and its movies export, which are read and numbered once, on first need."""
+
+    spark: SparkSession
+    ratings_path: str
+    movies_path: str
+
+    @cached_property
+    def lines(self) -> tuple[DataFrame, DataFrame]:
+        """The numbered lines of the ratings and of the movies."""
+        return read_lines(self.spark, self.ratings_path), read_lines(self.spark, self.movies_path)
+
+    @property
+    def usable_ratings(self) -> DataFrame:
+        """The usable rating lines, parsed."""
+        return parse_rating_lines(self.lines[0]).where(is_usable())
+
+
 def is_line_table(path: str) -> bool:
     """Whether ``path`` holds an export as a Parquet table of ``line_no`` and ``line``."""
     return path.rstrip("/").endswith(".parquet")

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 from starfit import cli
 from starfit.functions.ratings import RATING_COLUMNS
+from starfit.operators.previews import preview_sets
 from starfit.plans import loading_sql, residuals_sql, study, study_sql
 from starfit.runtime import inline_table
 from starfit.sources.store import Store
+from starfit.sources.text_files import Exports
 from tests.brute_force import assert_valid_three_way_split
 from tests.support import assert_same_rows, physical_plan, rows_of, run_sql
 
@@ -23,6 +26,16 @@ def export_text(data_dir: str, folder: Path) -> list[str]:
     return [str(folder / "rating_lines"), str(folder / "movie_lines")]
 
 
+def export_paths(store: Store) -> list[str]:
+    return [str(Path(store.folder).with_name(name)) for name in ("rating_lines", "movie_lines")]
+
+
+def exported(data_dir: str) -> dict[str, pa.Table]:
+    """The two line tables with the numbers that their lines get in :func:`export_text`."""
+    numbered = "SELECT row_number() OVER (ORDER BY line) AS line_no, line FROM"
+    return {name: run_sql(data_dir, f"{numbered} {name}") for name in ("rating_lines", "movie_lines")}
+
+
 def finished_versions(folder: Path) -> dict[str, int]:
     return {table.name: len(list(table.glob("v*.json"))) for table in folder.iterdir()}
 
@@ -41,8 +54,8 @@ def test_the_splits_hold_every_usable_line_once(awkward_dir, finished):
     expected = run_sql(awkward_dir, f"SELECT * EXCLUDE (line_no) FROM ({loading_sql.JOINED_EXPORTS})")
     assert_same_rows(splits.select(*expected.column_names), expected)
     assert_valid_three_way_split(splits.toPandas())
-    rejected = run_sql(awkward_dir, loading_sql.REJECTED_LINES).drop_columns("line_no")
-    assert_same_rows(store.read("quarantine").drop("line_no"), rejected)
+    rejected = run_sql(awkward_dir, loading_sql.REJECTED_LINES, **exported(awkward_dir))
+    assert_same_rows(store.read("quarantine"), rejected)
     assert "PartitionFilters: [isnotnull(split" in physical_plan(study.read_split(store, "test"))
 
 
@@ -70,7 +83,29 @@ def test_results_and_stored_tables_follow_from_the_splits(awkward_dir, finished)
     }.items():
         assert_same_rows(store.read(name), run_sql(awkward_dir, definition, **tables))
     assert store.read("tuning_curves").count() == 82
-    assert store.read("profile").first().n_ratings == counts[0] - counts[1]
+    figures = run_sql(awkward_dir, study_sql.REPORT_FIGURES, **tables)
+    size = store.read("profile").selectExpr("n_ratings AS n_rows", "n_columns", "n_users", "n_movies")
+    for part in (store.read("headline"), size):
+        assert_same_rows(part, figures.select(part.columns))
+
+    report = study.report_study(store.spark, *export_paths(store), store.folder).toPandas()
+    report = report.set_index("model").sort_index()
+    best, curves = figures.to_pylist()[0], store.read("tuning_curves").toPandas()
+    plain = store.read("plain_scores").orderBy("model").toPandas()
+    test_rmses = [*plain.test_rmse, *curves.groupby("model").rmse.min()]
+    assert list(report.test_rmse) == pytest.approx(test_rmses, abs=5e-6)
+    assert list(report.message.dropna()) == [f"Optimal lambda is {lam:g}" for lam in report.lam[2:]]
+    assert list(report.index[report.is_best]) == [best["best_model"]]
+    assert (report.gain_pct["Baseline"], report.gain_pct["Model 3"]) == (0, best["gain_pct"])
+    assert list(report.meets_target) == list(report.rmse <= 0.8649)
+
+
+def test_the_previews_are_the_first_rows_however_few_lines_lead(awkward_dir, finished):
+    store, _ = finished
+    splits, lines = store.read("splits"), Exports(store.spark, *export_paths(store)).usable_ratings
+    expected = run_sql(awkward_dir, study_sql.SET_PREVIEWS, splits=splits.toArrow(), **exported(awkward_dir))
+    assert_same_rows(store.read("previews"), expected)
+    assert_same_rows(preview_sets(splits, lines, leading_lines=2), expected)
 
 
 def test_a_stopped_study_resumes_and_a_changed_export_starts_anew(spark, awkward_dir, finished, tmp_path, monkeypatch):
