@@ -61,9 +61,14 @@ def rmse_by_model(
     return figures_by_model(rows, {model: figures(prediction) for model, prediction in predictions.items()})
 
 
+def support_band(factor: str) -> str:
+    """SQL for ``n_<factor>`` cut down to a power of two."""
+    return f"shiftleft(1L, length(bin(n_{factor})) - 1)"
+
+
 def error_by_support(scored: DataFrame, factors: Sequence[str], predictions: Mapping[str, str]) -> DataFrame:
-    """``factor, band, n_scored`` and the named RMSEs; ``band`` is ``n_<factor>`` cut down to a power of two."""
-    bands = (f"struct('{name}' AS factor, shiftleft(1L, length(bin(n_{name})) - 1) AS band)" for name in factors)
+    """``factor, band, n_scored`` and the named RMSEs; ``band`` is the :func:`support_band`."""
+    bands = (f"struct('{name}' AS factor, {support_band(name)} AS band)" for name in factors)
     errors = (rmse(error(prediction)).alias(name) for name, prediction in predictions.items())
     banded = scored.selectExpr("*", f"inline({array_of(bands)})")
     return banded.groupBy("factor", "band").agg(F.count("*").alias("n_scored"), *errors)

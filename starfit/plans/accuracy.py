@@ -11,6 +11,7 @@ from starfit.operators import evaluation
 from starfit.operators.backtest import backtest_by_year
 from starfit.operators.effects import fit_effects
 from starfit.operators.evaluation import error
+from starfit.operators.intervals import half_width
 from starfit.operators.joins import enrich_few
 from starfit.operators.ranking import top_rows
 from starfit.operators.rating_models import (
@@ -30,11 +31,14 @@ from starfit.operators.rating_models import (
     study_variants,
 )
 from starfit.plans.fitting import holdout_predictions
+from starfit.runtime import materialize
+from starfit.sources.store import Store
 from starfit.sources.tables import Tables
 
 LARGEST_ERRORS = 100
 RANKING_DEPTH = 10
 BOOTSTRAP_SEED = 1
+INTERVAL_COVERAGE = 0.9
 
 
 def holdout_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,6 +48,21 @@ def holdout_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.selectExpr("*", f"concat(model, ' RMSE is ', CAST(rmse AS DECIMAL(9, {RMSE_PLACES}))) AS message")
 
 
+def prediction_intervals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """A 90% range around each final pair's prediction, from held-out errors on movies with about as many ratings.
+
+    The share of the final ratings that lie in their range is stored as ``interval_coverage``.
+    """
+    tables, band = Tables(spark, data_dir), f"{evaluation.support_band('movie')} AS band"
+    model = fit_four_effects(tables.history, tables.movies)
+    errors = predict_known(model, tables.holdout).selectExpr(band, "rating - pred AS error")
+    final = predict_known(model, tables.final).selectExpr("user_id", "movie_id", "rating", "pred", band)
+    ranged = materialize(final.withColumn("half_width", half_width(errors, INTERVAL_COVERAGE)))
+    coverage = ranged.selectExpr("count(*) AS n_scored", "avg(double(abs(rating - pred) <= half_width)) AS coverage")
+    Store(spark, output_dir).write("interval_coverage", coverage)
+    return ranged.drop("rating").distinct()
+
+
 def holdout_error_by_support(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where shrinkage helps: the RMSE with and without it, by the movie's or user's number of ratings."""
     tables = Tables(spark, data_dir)

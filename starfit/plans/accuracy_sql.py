@@ -1,6 +1,6 @@
 """The results of :mod:`starfit.plans.accuracy` in plain DuckDB SQL."""
 
-from starfit.plans.common_sql import HOLDOUT, NEAREST_MONTH, RATED_AT, USABLE, predicted, rmse, shared_penalty
+from starfit.plans.common_sql import FINAL, HOLDOUT, NEAREST_MONTH, RATED_AT, USABLE, predicted, rmse, shared_penalty
 from starfit.plans.fitting_sql import HOLDOUT_PREDICTIONS
 from starfit.plans.study_sql import HISTORY_AND_HOLDOUT
 
@@ -17,6 +17,18 @@ SELECT model, count(pred) AS n_scored, count(rating) - count(pred) AS n_unscored
 FROM predictions GROUP BY model
 """
 
+_MOVIE_BAND = "pow(2, floor(log2(n_movie + 0.5)))::BIGINT"
+
+PREDICTION_INTERVALS = f"""
+WITH errors AS (SELECT {_MOVIE_BAND} AS band, abs(rating - pred) AS error FROM {_SCORED}),
+widths AS (
+    SELECT band, list(error ORDER BY error)[(9 * (count(*) + 1) + 9) // 10] AS width FROM errors GROUP BY ROLLUP (band)
+),
+pairs AS (SELECT DISTINCT user_id, movie_id, pred, {_MOVIE_BAND} AS band FROM {predicted(FINAL)} WHERE pred IS NOT NULL)
+SELECT pairs.*, coalesce(width, (SELECT width FROM widths WHERE band IS NULL)) AS half_width
+FROM pairs LEFT JOIN widths USING (band)
+"""
+
 ERROR_BY_SUPPORT = f"""
 WITH scored AS MATERIALIZED (
     FROM {predicted(HOLDOUT, "VALUES ('plain', 0, 0, 0, 0), ('shrunk', 5, 5, 5, 5)")} WHERE pred IS NOT NULL

@@ -6,21 +6,30 @@ from datetime import date
 from functools import partial
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from starfit.collaborative.matrix import PAIR
 from starfit.functions.ratings import is_usable
-from starfit.functions.statistics import rmse
+from starfit.functions.statistics import NEGLIGIBLE, rmse
 from starfit.functions.times import utc_week_start
+from starfit.operators.effects import EffectsModel
 from starfit.operators.evaluation import error
 from starfit.operators.rating_models import fit_four_effects, predict_known
+from starfit.operators.recommend import recommend_unrated
+from starfit.operators.staged_effects import fit_stages
 from starfit.runtime import concurrently, inline_table, materialize, union_all
 from starfit.sources.current_tables import CurrentCatalogue, CurrentRatings
 from starfit.sources.model_store import model_stage
+from starfit.sources.releases import IN_SERVICE, Release
 from starfit.sources.store import Store
 from starfit.sources.tables import Tables
 
 WEEK_SCHEMA = "week_start date, n_fit bigint, n_users bigint, n_movies bigint, mu double, n_scored bigint, rmse double"
+DECISION_SCHEMA = (
+    "version string, n_fit bigint, n_scored bigint, rmse double, "
+    "is_published boolean, n_recommended bigint, n_exclusive bigint"
+)
 
 
 def merge_rating_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -45,31 +54,82 @@ def refresh_model_weekly(spark: SparkSession, data_dir: str, output_dir: str | N
     """One model per week of the feed, fitted on all that had arrived by its end, and its holdout RMSE.
 
     Each week's ``model`` and ``figures`` are kept under ``weeks/<Monday>``. A later run leaves
-    finished weeks alone, unless their inputs have changed, as those of a week still open do.
+    finished weeks alone, unless their inputs have changed, as those of a week still open do. The
+    history is read once, into the stored ``history_cells``, and all open weeks share their passes over those.
     """
     tables, folder = Tables(spark, data_dir), Store(spark, output_dir).folder
     week = utc_week_start(F.unix_seconds("arrived_at")).alias("week")
-    feed = tables.read("rating_feed").where(is_usable()).select("event_id", "user_id", "movie_id", "rating", week)
+    feed = tables.read("rating_feed").where(is_usable()).select("event_id", *PAIR, "rating", week)
     events = materialize(feed.distinct())
     weeks = sorted(events.groupBy("week").count().collect())
     other_inputs = tables.fingerprint("ratings", "holdout_ratings", "movies")
-
-    def refresh(monday: date, n_events: int) -> DataFrame:
-        store = Store(spark, f"{folder}/weeks/{monday}", resume_key=f"{other_inputs}:{n_events}")
-        ratings = union_all([tables.history, events.where(F.col("week") <= monday)])
-        return store.stage("figures", lambda: _fit_week(store, monday, ratings, tables))
-
-    arrived = zip((row.week for row in weeks), accumulate(row["count"] for row in weeks))
-    figures = concurrently(spark, [partial(refresh, monday, n_events) for monday, n_events in arrived])
+    stores = {
+        row.week: Store(spark, f"{folder}/weeks/{row.week}", resume_key=f"{other_inputs}:{n_arrived}")
+        for row, n_arrived in zip(weeks, accumulate(row["count"] for row in weeks))
+    }
+
+    fitted = {}
+    if unfitted := [monday for monday, store in stores.items() if not store.is_done("model")]:
+        shared = Store(spark, folder, resume_key=tables.fingerprint("ratings"))
+        totals = F.count("*").alias("n"), F.sum("rating").alias("total")
+        history = shared.stage("history_cells", lambda: tables.history.groupBy(*PAIR).agg(*totals))
+        days = [(monday - date(1970, 1, 1)).days for monday in unfitted]
+        arrivals = events.selectExpr(*PAIR, "1L AS n", "rating AS total", "unix_date(week) AS stage")
+        cells = union_all([history.withColumn("stage", F.lit(days[0])), arrivals])
+        fitted = dict(zip(unfitted, fit_stages(cells, days, tables.movies)))
+
+    def finish(monday: date, store: Store) -> DataFrame:
+        model = model_stage(store, "model", lambda: fitted[monday])
+        return store.stage("figures", lambda: _week_figures(monday, model, tables.holdout))
+
+    figures = concurrently(spark, [partial(finish, monday, store) for monday, store in stores.items()])
     return union_all([inline_table(spark, [], WEEK_SCHEMA), *figures])
 
 
-def _fit_week(store: Store, monday: date, ratings: DataFrame, tables: Tables) -> DataFrame:
-    model = model_stage(store, "model", lambda: fit_four_effects(ratings, tables.movies))
-    return predict_known(model, tables.holdout).agg(
+def release_model_update(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Merge new ratings and catalogue changes, refit, and publish the result only if it beats the serving model.
+
+    Both versions' models and lists are stored, and ``Release.in_service`` loads the published ones.
+    Until the comparison is stored as ``release_decision``, whatever was in service stays there.
+    """
+    tables, store = Tables(spark, data_dir), Store(spark, output_dir)
+
+    def serving() -> tuple[Release, Row]:
+        release, score = _scored_release(store, "serving", tables.history, tables.movies, tables.holdout)
+        if not store.has(IN_SERVICE):
+            release.publish(store)
+        return release, score
+
+    def candidate() -> tuple[Release, Row]:
+        merges = merge_rating_feed, merge_movie_updates
+        merged = (materialize(merge(spark, data_dir, store.folder)) for merge in merges)
+        return _scored_release(store, "candidate", *merged, tables.holdout)
+
+    (old, old_score), (new, new_score) = versions = concurrently(spark, [serving, candidate])
+    is_better = None not in (old_score.rmse, new_score.rmse) and old_score.rmse - new_score.rmse > NEGLIGIBLE
+    chosen, n_shared = new if is_better else old, old.lists.join(new.lists, PAIR, "left_semi").count()
+    rows = [
+        (label, release.model.n_rows, *score, release is chosen, (n := release.lists.count()), n - n_shared)
+        for label, (release, score) in zip(("serving", "candidate"), versions)
+    ]
+    decision = store.write("release_decision", inline_table(spark, rows, DECISION_SCHEMA))
+    chosen.publish(store)
+    return decision
+
+
+def _scored_release(
+    store: Store, label: str, ratings: DataFrame, movies: DataFrame, holdout: DataFrame
+) -> tuple[Release, Row]:
+    model = fit_four_effects(ratings, movies)
+    score = model.predict(holdout, unseen_effect=0).agg(F.count("*"), rmse(error()).alias("rmse")).first()
+    return Release.write(store, label, model, recommend_unrated(model, ratings, movies)), score
+
+
+def _week_figures(monday: date, model: EffectsModel, holdout: DataFrame) -> DataFrame:
+    return predict_known(model, holdout).agg(
         F.lit(monday).alias("week_start"),
         F.lit(model.n_rows).cast("bigint").alias("n_fit"),
-        F.lit(model.tables["user"].n_rows).cast("bigint").alias("n_users"),
+        F.lit(model.effects("user").count()).cast("bigint").alias("n_users"),
         F.lit(model.effects("movie").count()).cast("bigint").alias("n_movies"),
         F.lit(model.mean).alias("mu"),
         F.count("*").alias("n_scored"),

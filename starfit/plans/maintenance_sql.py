@@ -1,6 +1,7 @@
 """The results of :mod:`starfit.plans.maintenance` in plain DuckDB SQL."""
 
-from starfit.plans.common_sql import EVENTS, HISTORY, HOLDOUT, PLAUSIBLE_TIME, RELEASE_YEAR, USABLE
+from starfit.plans.common_sql import EVENTS, HISTORY, HOLDOUT, PLAUSIBLE_TIME, RELEASE_YEAR, USABLE, predicted, rmse
+from starfit.plans.recommending_sql import RECOMMENDATIONS
 
 CURRENT_RATINGS = f"""
 WITH everything AS (
@@ -62,3 +63,22 @@ SELECT week_start, count(*) FILTER (is_fitted = 1) AS n_fit,
     count(*) FILTER (is_fitted = 0) AS n_scored, sqrt(avg(rest * rest) FILTER (is_fitted = 0)) AS rmse
 FROM by_year GROUP BY week_start
 """
+
+_VERSION = f"""
+SELECT (SELECT count(*) FROM {HISTORY}) AS n_fit, count(*) AS n_scored, {rmse("lenient_pred")} AS rmse,
+    (SELECT coalesce(list(user_id || ' ' || movie_id), []) FROM ({RECOMMENDATIONS})) AS pairs
+FROM {predicted(HOLDOUT)}
+"""
+
+RELEASE_DECISION = f"""
+WITH merged_ratings AS MATERIALIZED ({CURRENT_RATINGS}), merged_movies AS MATERIALIZED ({CURRENT_CATALOGUE}),
+serving AS MATERIALIZED ({_VERSION}),
+candidate AS MATERIALIZED (WITH ratings AS (FROM merged_ratings), movies AS (FROM merged_movies) {_VERSION}),
+verdict AS (
+    SELECT coalesce(s.rmse - c.rmse > 1e-9, false) AS is_better, len(list_intersect(s.pairs, c.pairs)) AS n_shared
+    FROM serving s, candidate c
+)
+SELECT version, n_fit, n_scored, rmse, is_better = (version = 'candidate') AS is_published,
+    len(pairs) AS n_recommended, len(pairs) - n_shared AS n_exclusive
+FROM (SELECT 'serving' AS version, * FROM serving UNION ALL SELECT 'candidate', * FROM candidate), verdict
+"""

@@ -14,12 +14,12 @@ from starfit.collaborative.joint_effects import fit_joint_effects
 from starfit.collaborative.neighbours import nearest_neighbours
 from starfit.collaborative.spectrum import leading_singular_vectors
 from starfit.errors import ConvergenceError
-from starfit.plans import similarity
+from starfit.plans import similarity, similarity_sql
 from starfit.runtime import BLOCK_CELLS, inline_table
 from starfit.sources.store import Store
 from starfit.sources.tables import Tables
 from tests import brute_force
-from tests.support import LARGE_DATA_SETTINGS, rows_of, sample_tables, settings
+from tests.support import LARGE_DATA_SETTINGS, rows_of, run_sql, sample_tables, settings
 
 CELLS = "user_id bigint, movie_id bigint, value double"
 
@@ -67,6 +67,38 @@ def test_neighbours_are_exact_however_the_work_is_cut(spark, monkeypatch, block_
         assert rows_of(nearest_neighbours(cells_of(spark, matrix), "movie_id", "user_id", 4, min_common)) == expected
 
 
+def assert_nearly_the_most_similar_users(spark, data_dir: str) -> None:
+    every = run_sql(data_dir, similarity_sql.USER_SIMILARITIES).to_pandas()
+    found = similarity.similar_users(spark, data_dir).toPandas()
+    both = found.merge(every, "left", ["user_id", "neighbour_id"], suffixes=("", "_true"), validate="1:1")
+    np.testing.assert_allclose(both[["n_common", "similarity"]], both[["n_common_true", "similarity_true"]], atol=2e-9)
+    np.testing.assert_array_equal(both.place, both.groupby("user_id").place_true.rank())
+    assert both.place.max() == 10
+    assert found.similarity.sum() > 0.8 * every.similarity[every.place <= 10].sum()
+
+
+def test_similar_users_have_exact_figures_and_most_of_the_best_similarity(spark, data_dir):
+    assert_nearly_the_most_similar_users(spark, data_dir)
+
+
+def test_similar_users_are_still_found_among_ten_times_as_many(spark):
+    assert_nearly_the_most_similar_users(spark, sample_tables("sf0.01"))
+
+
+def test_the_core_is_what_peeling_leaves(spark, data_dir, tmp_path):
+    ratings = brute_force.usable(data_dir, "ratings")
+    pairs = core = ratings[["user_id", "movie_id"]].drop_duplicates()
+    while (is_thin := (core.apply(lambda ids: ids.map(ids.value_counts())) < 5).any(axis=1)).any():
+        core = core[~is_thin]
+    expected = [
+        (factor, level, len(partners), partners.isin(core[other]).sum(), level in core[f"{factor}_id"].values)
+        for factor, other in (("movie", "user_id"), ("user", "movie_id"))
+        for level, partners in pairs.groupby(f"{factor}_id")[other]
+    ]
+    assert rows_of(similarity.dense_rating_core(spark, data_dir, str(tmp_path))) == expected
+    assert 0 < Store(spark, tmp_path).read("core_ratings").count() == len(ratings.merge(core)) < len(ratings)
+
+
 def test_components_equal_a_flood_fill(spark, data_dir):
     rows = brute_force.usable(data_dir, "ratings")
     label, before = rows.movie_id, None

@@ -10,17 +10,23 @@ import pytest
 
 from starfit.collaborative.blend import learn_blend
 from starfit.collaborative.matrix import PAIR, known_pairs, residual_cells
-from starfit.collaborative.taste import TasteSettings, correct_by_similar_users, fit_taste_model
+from starfit.collaborative.taste import TasteModel, TasteSettings, correct_by_similar_users, fit_taste_model
+from starfit.collaborative.taste_groups import group_users
 from starfit.collaborative.taste_lists import recommend_by_taste
+from starfit.errors import ConvergenceWarning
+from starfit.operators.joins import Lookup
+from starfit.operators.new_movies import predict_mean_ratings
 from starfit.operators.rating_models import fit_movie_and_user
-from starfit.plans import similarity, tastes
+from starfit.plans import recommending, similarity, tastes
 from starfit.plans.common_sql import RELEASE_YEAR
 from starfit.plans.similarity_sql import SIMILAR_MOVIE_PREDICTIONS
+from starfit.runtime import inline_table
 from starfit.sources.model_store import load_taste_model
 from starfit.sources.store import Store
 from starfit.sources.tables import Tables
 from tests import brute_force
 from tests.brute_force import rmse
+from tests.plan_audit import recorded_plans
 from tests.support import LARGE_DATA_SETTINGS, assert_same_rows, rows_of, run_sql, sample_tables, settings
 
 JOBS = (
@@ -30,8 +36,9 @@ JOBS = (
     tastes.user_taste_groups,
     tastes.new_movie_rating_model,
     tastes.blended_model,
+    recommending.compare_recommenders,
 )
-SMALL_SETTINGS = TasteSettings(length=3, penalty=1.0, iterations=2)
+SMALL_SETTINGS = TasteSettings(length=3, penalty=1.0, tolerance=0.3)
 
 
 class Sample:
@@ -64,6 +71,16 @@ def small_model(spark, awkward_dir):
     return fit_taste_model(Tables(spark, awkward_dir).history, SMALL_SETTINGS)
 
 
+def invented_model(spark, movies: list[tuple], users: list[tuple]) -> TasteModel:
+    """A model with mean 0 from rows of id, effect and a taste of two numbers."""
+
+    def table(key: str, rows: list[tuple]) -> Lookup:
+        levels = inline_table(spark, rows, f"{key} bigint, effect double, taste array<double>")
+        return Lookup.build(levels.selectExpr("*", "1L AS n_ratings"), key)
+
+    return TasteModel(TasteSettings(length=2), 0.0, table("movie_id", movies), table("user_id", users))
+
+
 def sides(levels: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
     return tuple(levels[levels.factor == factor].set_index("level_id").sort_index() for factor in ("user", "movie"))
 
@@ -125,10 +142,60 @@ def test_recommendations_are_the_best_of_all_movies(sample):
 
 def test_recommendations_stay_exact_over_many_pages(spark, awkward_dir, small_model):
     tables = Tables(spark, awkward_dir)
-    lists = recommend_by_taste(small_model, tables.history, tables.movies, first_page=4).toPandas()
+    lists = recommend_by_taste(small_model, tables.history, tables.movies, first_page=4, largest_page=9).toPandas()
     assert_best_unrated(lists, small_model.describe().toPandas(), awkward_dir)
 
 
+def test_an_extreme_taste_reaches_the_least_promising_movie_in_one_scan(spark):
+    movies = [(i, -i / 100, [1.0 if i == 999 else 0.0, 0.0]) for i in range(1000)]
+    model = invented_model(spark, movies, [(0, 0.0, [50.0, 0.0]), *((i, 0.0, [0.0, 0.0]) for i in range(1, 5000))])
+    ratings = spark.range(0, 7, 7).selectExpr("id AS user_id", "id AS movie_id")
+    with recorded_plans() as plans:
+        lists = rows_of(recommend_by_taste(model, ratings, model.movies.rows, k=2, first_page=8).where("user_id < 2"))
+    assert lists == [(0, 1, 999, 40.01), (0, 2, 1, -0.01), (1, 1, 0, 0.0), (1, 2, 1, -0.01)]
+    assert sum(plan.count("Range (0, 7, step=7") for plan in plans) == 1
+
+
+def test_recommenders_are_compared_on_their_own_lists(sample):
+    figures = sample.result(recommending.compare_recommenders).set_index("recommender")
+    support = sample.train.movie_id.value_counts()
+    support = support[support.index.isin(run_sql(sample.data_dir, "FROM movies")["movie_id"].to_numpy())]
+    ranking = sorted(support.index, key=lambda i: (-support[i], i))
+    rated = sample.train.groupby("user_id").movie_id.agg(set)
+    holdout = brute_force.usable(sample.data_dir, "holdout_ratings").query("rating >= 4")
+    liked = {user: set(own) - rated[user] for user, own in holdout.groupby("user_id").movie_id if user in rated}
+    for name, lists in {
+        "popular": rated.map(lambda own: [i for i in ranking[: len(own) + 10] if i not in own][:10]),
+        "taste": sample.result(tastes.factor_model_recommendations).groupby("user_id").movie_id.agg(list),
+    }.items():
+        hits = [bool(own & set(lists[user])) for user, own in liked.items() if own]
+        uses = lists.explode().value_counts()
+        overlap = (uses * (uses - 1)).sum() / len(lists) / (len(lists) - 1)
+        coverage, popularity = len(uses) / len(support), support[lists.explode()].mean()
+        expected = len(lists), len(hits), np.mean(hits), coverage, popularity, overlap
+        assert list(figures.loc[name]) == pytest.approx(expected)
+    assert figures.n_users.nunique() == figures.n_judged.nunique() == 1
+
+
+def test_unfinished_learning_is_reported(spark, awkward_dir):
+    with pytest.warns(ConvergenceWarning):
+        fit_taste_model(Tables(spark, awkward_dir).history, TasteSettings(length=1, iterations=1))
+
+
+def test_groups_are_found_even_if_the_busiest_users_are_alike(spark):
+    rare = [(100 + i, 0.0, [np.cos(i), np.sin(i)]) for i in range(1, 6)]
+    model = invented_model(spark, [], [(i, 0.0, [1.0, 0.0]) for i in range(50)] + rare)
+    assert sorted(n for _, n in group_users(model).rows.groupBy("taste_group").count().collect()) == [1] * 5 + [50]
+
+
+def test_the_rarest_of_thousands_of_genres_moves_its_estimate(spark):
+    genres = "CASE id WHEN 10002 THEN 'Unseen' ELSE concat('Genre ', id DIV 2) END AS genres"
+    movies = spark.range(10_003).selectExpr("id AS movie_id", "'Untitled' AS title", genres)
+    ratings = spark.range(11_000).selectExpr("least(id, 10000) AS movie_id", "IF(id < 10000, 2.5D, 5D) AS rating")
+    rare, unseen = (row.pred for row in predict_mean_ratings(ratings, movies).orderBy("movie_id").tail(2))
+    assert (rare, unseen) == pytest.approx((2.5 + 2.5 / 6, 2.5), abs=0.01)
+
+
 def test_similar_users_improve_held_out_predictions(spark, sample):
     result = similarity.similar_user_predictions(spark, sample.data_dir).toPandas()
     scored = sample.holdout.merge(result, on=PAIR, how="outer", validate="many_to_one")
@@ -227,6 +294,7 @@ def test_a_blend_of_equal_models_is_still_defined(spark):
 def test_tuning_refits_the_setting_that_did_best_on_the_holdout(sample):
     result = sample.result(tastes.factor_model_tuning).set_index("model")
     store = sample.stores[tastes.factor_model_tuning]
+    assert TasteSettings() in tastes.TASTE_GRID
     best = store.read("taste_tuning").orderBy("rmse").first()
     assert tuple(result.loc["Taste model", ["taste_length", "lam"]]) == (best.taste_length, best.lam)
     assert (len(result), result.n_scored.nunique(), result.rmse.idxmin()) == (5, 1, "Taste model")
