@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -110,3 +110,30 @@ def small_batches(batches: Iterator[pa.RecordBatch], limit: int = SLICE_BYTES) -
     for batch in batches:
         for rows in text_slices(batch["text"], limit):
             yield batch[rows]
+
+
+def in_parts(texts: pa.Array, limit: int = SLICE_BYTES) -> tuple[list[pa.BinaryArray], np.ndarray]:
+    """The texts as arrays of about ``limit`` bytes, and the number of each text's first part among all parts.
+
+    A longer text is cut where a space follows visible ASCII, which is never within a word or a token.
+    """
+    data, offsets = unpack_bytes(texts)
+    cuts = []
+    for row in np.flatnonzero(np.diff(offsets) > limit):
+        for start in range(offsets[row] + limit, offsets[row + 1], limit):
+            stretch = data[start - 1 : min(start + limit, offsets[row + 1])]
+            cuts.extend(start + np.flatnonzero((stretch[1:] == ord(" ")) & is_visible_ascii(stretch[:-1]))[:1])
+    parts = pack_bytes(data, np.insert(offsets, np.searchsorted(offsets, cuts), cuts))
+    firsts = np.arange(len(offsets)) + np.searchsorted(cuts, offsets)
+    return [parts[rows] for rows in text_slices(parts, limit)] or [parts], firsts
+
+
+def rejoined(parts: Iterable[tuple[np.ndarray, np.ndarray]], firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The values and offsets of whole texts, from those of the arrays that :func:`in_parts` gave."""
+    values, offsets = zip(*parts)
+    return np.concatenate(values), offsets_of(np.concatenate(list(map(np.diff, offsets))))[firsts]
+
+
+def is_visible_ascii(data: np.ndarray) -> np.ndarray:
+    """Whether each byte is an ASCII letter, digit or sign."""
+    return data - np.uint8(ord("!")) <= ord("~") - ord("!")

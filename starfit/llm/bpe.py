@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starfit.llm.arrays import offsets_of, pack_bytes, pack_lists, text_slices, unpack_bytes, use_small_batches
+from starfit.llm.arrays import in_parts, offsets_of, pack_bytes, pack_lists, rejoined, unpack_bytes, use_small_batches
 from starfit.llm.corpus import valid_text
 from starfit.llm.piece_cache import ID_TYPE, PieceCache
 from starfit.llm.pretokenizer import Pretokenizer
@@ -50,8 +50,8 @@ def encoded(vocabulary: Vocabulary, text: Column, with_offsets: bool = True) ->
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         cache = PieceCache(vocabulary.merge)
         for texts in batches:
-            parts = (cache.encode(*pretokenizer.split(texts[rows])) for rows in text_slices(texts))
-            yield pa.concat_arrays([tokens(*part) for part in parts])
+            parts, firsts = in_parts(texts)
+            yield tokens(*rejoined((cache.encode(*pretokenizer.split(part)) for part in parts), firsts))
 
     return encode(text)
 

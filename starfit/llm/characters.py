@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from starfit.llm.arrays import offsets_of, pack_bytes, unpack_bytes
+from starfit.llm.arrays import in_parts, offsets_of, pack_bytes, unpack_bytes
 
 OTHER, LETTER, NUMBER, SPACE, MARK = range(5)
 
@@ -65,18 +65,27 @@ def classify(code_points: np.ndarray) -> np.ndarray:
 
 def words(texts: pa.Array) -> Words:
     """The runs of letters and their combining marks, in lower case. Positions count from each text's start."""
-    chars = characters(texts)
+    parts, _ = in_parts(texts)
+    spellings, spans, n_before = [], [], 0
+    for chars in map(characters, parts):
+        cuts, is_word = _letter_runs(chars)
+        spellings.append(pack_bytes(chars.data, chars.byte_offsets[cuts]).filter(is_word))
+        spans.append(n_before + np.stack([cuts[:-1][is_word], cuts[1:][is_word]]))
+        n_before += len(chars.code_points)
+
+    coded = pa.concat_arrays(spellings).dictionary_encode()
+    lowered = pc.utf8_lower(coded.dictionary.view(pa.string())).dictionary_encode()
+    spans, origins = np.hstack(spans), offsets_of(pc.utf8_length(texts).to_numpy())
+    text_offsets = np.searchsorted(spans[0], origins)
+    spans -= np.repeat(origins[:-1], np.diff(text_offsets))
+    return Words(lowered.dictionary, lowered.indices.take(coded.indices).to_numpy(), *spans, text_offsets)
+
+
+def _letter_runs(chars: Characters) -> tuple[np.ndarray, np.ndarray]:
+    """Where words, texts and the gaps between words begin, and whether each stretch is a word."""
     is_letter, is_mark = chars.classes == LETTER, chars.classes == MARK
     inside = np.append(is_letter | is_mark, False)
     is_cut = np.append(True, inside[1:] != inside[:-1])
     is_cut[chars.text_offsets] = True
     cuts = np.flatnonzero(is_cut)
-    is_word = np.diff(offsets_of(is_letter)[cuts]) > 0 if is_mark.any() else inside[cuts[:-1]]
-
-    spellings = pack_bytes(chars.data, chars.byte_offsets[cuts]).filter(is_word).dictionary_encode()
-    lowered = pc.utf8_lower(spellings.dictionary.view(pa.string())).dictionary_encode()
-    ids = lowered.indices.take(spellings.indices).to_numpy()
-    starts, ends = cuts[:-1][is_word], cuts[1:][is_word]
-    text_offsets = np.searchsorted(starts, chars.text_offsets)
-    origins = np.repeat(chars.text_offsets[:-1], np.diff(text_offsets))
-    return Words(lowered.dictionary, ids, starts - origins, ends - origins, text_offsets)
+    return cuts, np.diff(offsets_of(is_letter)[cuts]) > 0 if is_mark.any() else inside[cuts[:-1]]

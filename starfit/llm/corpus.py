@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from starfit.functions.sql_text import quoted
@@ -12,10 +12,12 @@ from starfit.operators.joins import Lookup
 from starfit.operators.ranking import first_per_group, number_rows
 from starfit.operators.skew import NO_SKEW
 
+MAX_CATEGORIES = 100_000
+
 
 @dataclass(frozen=True)
 class Corpus:
-    """A table with one row per document, each under a unique ``key`` that sorts like its id.
+    """A table with one row per document, each under a unique ``key`` that sorts like its integer id.
 
     Rows that repeat both id and content are one document. Rows that share only their id are
     different documents, in a fixed order. A row without an id is a document too, and sorts after
@@ -95,3 +97,11 @@ def unused_name(rows: DataFrame, stem: str) -> str:
 def ticket(*columns: Column | str) -> Column:
     """A repeatable random number in [0, 1) that depends on nothing but the columns' values."""
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / 2**53
+
+
+def collect_categories(categories: DataFrame, what: str) -> list[Row]:
+    """One row per source or language. More than ``MAX_CATEGORIES`` are an error, never cut short."""
+    rows = categories.orderBy(categories.columns[0]).limit(MAX_CATEGORIES + 1).collect()
+    if len(rows) > MAX_CATEGORIES:
+        raise ValueError(f"There are over {MAX_CATEGORIES} {what}; group them into fewer first.")
+    return rows

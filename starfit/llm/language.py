@@ -27,7 +27,7 @@ from starfit.llm.arrays import (
     use_small_batches,
 )
 from starfit.llm.characters import characters, words
-from starfit.llm.corpus import ticket, unused_name, valid_text
+from starfit.llm.corpus import collect_categories, ticket, unused_name, valid_text
 from starfit.operators.joins import Lookup
 from starfit.runtime import inline_table
 
@@ -80,7 +80,8 @@ class LanguageModel:
             places = np.searchsorted(self.features, hashes[order])
             is_known = self.features.take(places, mode="clip") == hashes[order]
             owners, places = owners[order[is_known]], places[is_known]
-            n_known, n_entries = np.bincount(owners, minlength=len(pending)), self.offsets[places + 1] - self.offsets[places]
+            n_known = np.bincount(owners, minlength=len(pending))
+            n_entries = self.offsets[places + 1] - self.offsets[places]
             entries, owners = ranges(self.offsets[places], n_entries), np.repeat(owners, n_entries)
             cells = self.entry_languages[entries].astype(np.int64) * len(vocabulary) + pending[owners]
             np.add.at(scores.reshape(-1), cells, self.entry_scores[entries] / n_known[owners])
@@ -113,7 +114,7 @@ def fit_languages(examples: DataFrame, max_training_bytes: int = MAX_TRAINING_BY
     rows = examples.select(valid_text().alias("text"), F.col("lang").cast("string"))
     rows = rows.where("lang IS NOT NULL AND text != ''").withColumn("ticket", ticket("text"))
     sizes = rows.groupBy("lang").agg(F.sum(F.octet_length("text")).alias("n_bytes"), F.min("ticket").alias("lowest"))
-    sizes = sorted(sizes.collect(), key=lambda row: (-row.n_bytes, row.lang))
+    sizes = sorted(collect_categories(sizes, "languages"), key=lambda row: (-row.n_bytes, row.lang))
     quotas = [
         (row.lang, number, max(row.lowest, max_training_bytes / len(sizes) / row.n_bytes))
         for number, row in enumerate(sizes)

@@ -11,7 +11,6 @@ from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, Window
@@ -28,6 +27,7 @@ from starfit.operators.joins import Lookup
 from starfit.operators.skew import NO_SKEW
 from starfit.runtime import materialize, materialize_columns
 
+SET_SCHEMA = "key long, copies long, size long, regions array<long>, shingles binary"
 SKETCH_SCHEMA = pa.schema(
     {
         "key": pa.int64(),
@@ -73,13 +73,14 @@ def _groups(corpus: Corpus, width: int, threshold: float, task_shingles: int) ->
     exact = Fraction(threshold).limit_denominator(10**6)
     sketches = corpus.texts.mapInArrow(partial(_sketch, width, exact), from_arrow_schema(SKETCH_SCHEMA))
     sketches = materialize_columns(sketches)
-    equal = sketches.where("size > 0").groupBy("digest").agg(F.min("key").alias("original"), F.count("*").alias("copies"))
+    by_set = sketches.where("size > 0").groupBy("digest")
+    equal = by_set.agg(F.min("key").alias("original"), F.count("*").alias("copies"))
     sketches = Lookup.build(equal.where("copies > 1"), "digest").attach(sketches)
     sketches = sketches.withColumn("original", F.coalesce("original", "key")).fillna({"copies": 1})
 
     neighbours = Lookup.build(_neighbourhoods(sketches.where("key = original")), "key")
     texts = neighbours.attach(corpus.texts, "inner", NO_SKEW)
-    sets = texts.mapInArrow(partial(_with_sets, width), "key long, copies long, size long, regions array<long>, shingles binary")
+    sets = texts.mapInArrow(partial(_with_sets, width), SET_SCHEMA)
     links = materialize(join_regions(materialize_columns(sets), exact, task_shingles))
 
     labels = connected_components(links.selectExpr("key AS a", "root AS b"))

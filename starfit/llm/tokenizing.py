@@ -3,26 +3,29 @@
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from starfit.llm.arrays import pack_bytes, unpack_bytes
+from starfit.llm.arrays import is_visible_ascii, pack_bytes, rejoined, text_slices, unpack_bytes
 from starfit.llm.piece_cache import ID_TYPE, PieceCache
 from starfit.llm.pretokenizer import Pretokenizer
 
 # UTF-8 never holds this byte, so it can keep the pieces of one call apart.
 SEPARATOR = 0xFF
 PIECES_PER_CALL = 128
+BYTES_PER_CALL = 2**18
 
 
 class LibraryTokenizer:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, without truncation or padding.
 
     A plain byte-level BPE encodes each piece of its split pattern on its own, so only new pieces go to
-    the library's model, which is about ten times as fast. Any other tokenizer is given whole texts, as
-    is this one if they hold an added token.
+    the library's model, which is many times as fast. Any other tokenizer is given whole texts, as is
+    this one if they hold an added token.
     """
 
     def __init__(self, definition: str):
@@ -37,11 +40,22 @@ class LibraryTokenizer:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of valid UTF-8 texts end to end, and where each text's ids start."""
         data, offsets = unpack_bytes(texts)
-        if self._cache is None or any(map(data.tobytes().__contains__, self._added)):
-            return _encode_each(self._tokenizer, texts.to_pylist())
+        if self._cache is None:
+            return self._encode_whole(texts)
+        if added := list(filter(data.tobytes().__contains__, self._added)):
+            has_added = reduce(pc.or_, (pc.match_substring(texts, token) for token in added))
+            packed = pa.nulls(len(texts), pa.binary())
+            for chosen, encode in ((has_added, self._encode_whole), (pc.invert(has_added), self.encode)):
+                packed = pc.replace_with_mask(packed, chosen, pack_bytes(*encode(texts.filter(chosen))))
+            ids, offsets = unpack_bytes(packed)
+            return ids.view(ID_TYPE), offsets // ID_TYPE.itemsize
         cuts = _sure_cuts(data, offsets)
         return self._cache.encode(pack_bytes(data, cuts), np.searchsorted(cuts, offsets))
 
+    def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        calls = (_encode_each(self._tokenizer, texts[rows].to_pylist()) for rows in text_slices(texts, BYTES_PER_CALL))
+        return rejoined(calls, np.arange(len(texts) + 1))
+
 
 class _PieceEncoder:
     """Runs a byte-level tokenizer's model on many short texts at once."""
@@ -73,10 +87,9 @@ def _encode_each(tokenizer: Tokenizer, texts: list[str]) -> tuple[np.ndarray, np
 def _sure_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The cuts of the split pattern that two adjacent ASCII bytes prove, which are nearly all of them."""
     is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
-    is_visible = data - np.uint8(ord("!")) <= ord("~") - ord("!")
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:-1] = is_letter[:-1] & ~is_letter[1:] & (data[1:] < 128)
-    is_cut[:-2] |= (data[:-1] == ord(" ")) & is_visible[1:]
+    is_cut[:-2] |= (data[:-1] == ord(" ")) & is_visible_ascii(data[1:])
     is_cut[offsets] = True
     return np.flatnonzero(is_cut)
 

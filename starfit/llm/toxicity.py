@@ -115,16 +115,18 @@ def fit_toxicity(examples: DataFrame, max_training_bytes: int = MAX_TRAINING_BYT
     copied toxic text does not taint its harmless words. Without toxic examples, nothing is toxic.
     """
     use_small_batches(examples.sparkSession)
-    labelled = examples.select("doc_id", valid_text().alias("text"), F.col("toxic").cast("boolean")).dropna(subset="toxic")
+    labelled = examples.select("doc_id", valid_text().alias("text"), F.col("toxic").cast("boolean"))
+    labelled = labelled.dropna(subset="toxic")
     n_bytes = labelled.selectExpr("coalesce(sum(octet_length(text)), 0)").first()[0]
     sample = _one_per_family(Corpus.of(labelled.where(ticket("doc_id") * n_bytes < max_training_bytes)))
     model = _fit_lexicon(sample)
 
+    summed_log_odds = "aggregate(scan.segments.log_odds, 0D, (a, b) -> a + b)"
     scans, (n_words, n_segments, total) = materialize_with_totals(
         model._scanned(sample, "scan").select("toxic", "scan"),
         [
             f"coalesce(sum(IF(toxic, 0, {amount})), 0)"
-            for amount in ("scan.n_words", "size(scan.segments)", "aggregate(scan.segments.log_odds, 0D, (a, b) -> a + b)")
+            for amount in ("scan.n_words", "size(scan.segments)", summed_log_odds)
         ],
     )
     # One imagined segment with the mean that theory gives for log-odds keeps both estimates positive.
@@ -137,7 +139,8 @@ def fit_toxicity(examples: DataFrame, max_training_bytes: int = MAX_TRAINING_BYT
 def _evidence(passages: Column) -> Column:
     """The logarithm of one plus the summed surprise of the significant passages, or of the best if there is none."""
     surprises = F.transform(passages, lambda passage: -F.log(passage.p_value))
-    summed = F.aggregate(surprises, F.lit(0.0), lambda total, one: total + F.when(one >= -log(SIGNIFICANCE), one).otherwise(0))
+    significant = F.filter(surprises, lambda surprise: surprise >= -log(SIGNIFICANCE))
+    summed = F.aggregate(significant, F.lit(0.0), lambda total, surprise: total + surprise)
     return F.log1p(F.greatest(summed, F.array_max(surprises)))
 
 
