@@ -1,9 +1,10 @@
 """Exact top-k search by inner product, with block-max pruning (Mallia, Suel and Tonellotto, 2024).
 
-Vectors are dealt into segments and queries into batches, and each task searches one segment for one
-batch. It cuts the segment into blocks of consecutive ids, and keeps for each block a forward index
-and every term's maximum; a term is a dimension with a sign. A query visits blocks from the highest
-sum of maxima down, and stops when that bound falls below its k-th best score.
+Vectors are cut into ranges of ids and queries dealt into batches, and each task searches one such
+segment for one batch. It cuts the segment into blocks, and keeps for each block a forward index and
+every term's maximum; a term is a dimension with a sign. A query visits blocks from the highest sum of
+maxima down, and stops when that bound falls below its k-th best score. The more alike the vectors of
+neighbouring ids are, the sooner it does.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from starfit.llm.corpus import Corpus
-from starfit.operators.ranking import top_per_group
+from starfit.operators.ranking import number_rows, top_per_group
 from starfit.runtime import materialize_with_totals
 
 SEGMENT_CELLS = 2**20
@@ -59,19 +60,21 @@ def nearest_vectors(
     corpus = Corpus.of(vectors, "vec_id", "vector")
     rows = corpus.select(F.col("vector").cast("array<long>"), is_query.alias("is_query"))
     rows, (n_rows, n_queries, width) = materialize_with_totals(
-        rows.where(F.forall("vector", F.isnotnull)), ["count(1)", "count_if(is_query)", "greatest(max(size(vector)), 1)"]
+        rows.where(F.forall("vector", F.isnotnull)),
+        ["count(1)", "count_if(is_query)", "greatest(max(size(vector)), 1)"],
     )
     n_segments, n_batches = ceil(n_rows * width / segment_cells) or 1, ceil(n_queries * width / batch_cells) or 1
 
-    def dealt(table: DataFrame, own: str, n_own: int, other: str, n_other: int) -> GroupedData:
-        places = f"pmod(xxhash64(key), {n_own}) AS {own}", f"explode(sequence(0L, {n_other - 1})) AS {other}"
-        return table.selectExpr("key AS id", "vector AS cells", *places).groupBy("segment", "batch")
+    def dealt(table: DataFrame, own: str, other: str, n_other: int) -> GroupedData:
+        copies = f"explode(sequence(0L, {n_other - 1})) AS {other}"
+        return table.selectExpr("key AS id", "vector AS cells", own, copies).groupBy("segment", "batch")
 
     def search(segment: pa.Table, batch: pa.Table) -> pa.Table:
         return _search_segment(segment, batch, width, k, block_rows)
 
-    segments = dealt(rows, "segment", n_segments, "batch", n_batches)
-    batches = dealt(rows.where("is_query"), "batch", n_batches, "segment", n_segments)
+    in_order = number_rows(rows, ["key"], "place", start=0)
+    segments = dealt(in_order, f"place DIV {n_rows // n_segments + 1} AS segment", "batch", n_batches)
+    batches = dealt(rows.where("is_query"), f"pmod(xxhash64(key), {n_batches}) AS batch", "segment", n_segments)
     found = segments.cogroup(batches).applyInArrow(search, from_arrow_schema(FOUND_SCHEMA))
     best = top_per_group(found, ["query"], [F.desc("score"), "key"], k, "rank")
     return corpus.with_ids(best, query_id="query", vec_id="key").select("query_id", "rank", "vec_id", "score")
@@ -93,7 +96,8 @@ class BlockMaxIndex:
         bounds = np.maximum(np.hstack([queries, -queries]), 0) @ self._maxima.T
         order = np.argsort(-bounds, axis=1)
         # A score and its row are packed into one integer that sorts as they should rank.
-        worst = (-(np.abs(queries) @ np.abs(self._maxima).reshape(-1, width).max(axis=0)).astype(whole) - 1) * self.n_rows
+        lowest = -(np.abs(queries) @ np.abs(self._maxima).reshape(-1, width).max(axis=0))
+        worst = (lowest.astype(whole) - 1) * self.n_rows
         best = np.repeat(worst[:, None], min(k, self.n_rows), axis=1)
         active, first = np.arange(len(queries)), 0
         while len(active) and first < n_blocks:
