@@ -22,7 +22,7 @@ from starfit.runtime import materialize_with_totals
 
 # Equal texts stay together unless they fill more than this share of a shard ...
 HEAVY_SHARE = 1 / 4
-# ... and are then cut into pieces of about this share.
+# ... and may then be parted, between pieces of about this share.
 PIECE_SHARE = 1 / 1024
 
 
@@ -93,11 +93,15 @@ def _coordinate(value: Column, kind: DataType) -> Column:
 
 
 def _with_pieces(described: DataFrame, shard_bytes: float) -> DataFrame:
-    """Add ``piece``, which the documents share that must lie in the same shard."""
-    weights = described.groupBy("digest").agg(F.sum("size").alias("heavy"))
-    heavy = Lookup.build(weights.where(F.col("heavy") > HEAVY_SHARE * shard_bytes), "digest")
-    cut = F.pmod(F.xxhash64("key"), F.ceil(F.col("heavy") / (PIECE_SHARE * shard_bytes)))
-    return heavy.attach(described).withColumn("piece", F.xxhash64("digest", cut))
+    """Add ``piece``, which the documents share that must lie in the same shard.
+
+    The pieces of a heavy group of equal texts share one point, so they part only where a median falls among them.
+    """
+    groups = described.groupBy("digest").agg(F.sum("size").alias("heavy"), F.min_by("point", "key").alias("shared"))
+    heavy = Lookup.build(groups.where(F.col("heavy") > HEAVY_SHARE * shard_bytes), "digest")
+    cut = F.coalesce(F.pmod(F.xxhash64("key"), F.ceil(F.col("heavy") / (PIECE_SHARE * shard_bytes))), F.lit(0))
+    columns = {"piece": F.struct("digest", cut.alias("cut")), "point": F.coalesce("shared", "point")}
+    return heavy.attach(described).withColumns(columns)
 
 
 def _grow_tree(points: DataFrame, n_dimensions: int, n_shards: int, shard_bytes: float) -> DataFrame:
