@@ -6,6 +6,9 @@ last return the columns of ``documents``.
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,3 +85,17 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """The command line: ``spark-submit corpus_pipeline.py TABLES OUTPUT``."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder of documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the result of each stage")
+    options = parser.parse_args(argv)
+    tokens = run(SparkSession.builder.appName("corpus-pipeline").getOrCreate(), options.tables, options.output)
+    tokens.selectExpr("count(*) AS n_documents", "coalesce(sum(n_tokens), 0) AS n_tokens").show()
+
+
+if __name__ == "__main__":
+    main()
