@@ -61,10 +61,10 @@ class Pretokenizer:
         functions = list(dict.fromkeys(of_symbols))
         for function in functions:
             functions.extend({_then(function, later) for later in of_symbols} - set(functions))
-        numbers = {function: number for number, function in enumerate(functions)}
-        self._function_of = np.array([numbers[function] for function in of_symbols], np.int32)
-        self._composed = np.array([[numbers[_then(a, b)] for b in functions] for a in functions], np.int32)
-        self._state_after = np.array([function[FRESH] for function in functions], np.uint8)
+        table, digits = np.array(sorted(functions)), len(STATES) ** np.array(STATES[::-1])
+        self._function_of = np.searchsorted(table @ digits, of_symbols @ digits).astype(np.int32)
+        self._composed = np.searchsorted(table @ digits, table[:, table] @ digits).T.astype(np.int32, order="C")
+        self._state_after = table[:, FRESH].astype(np.uint8)
         self._starts_piece = steps[:, :, 1].astype(bool)
 
     def split(self, texts: pa.Array) -> tuple[pa.BinaryArray, np.ndarray]:

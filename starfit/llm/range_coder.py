@@ -11,24 +11,32 @@ import numpy as np
 
 from starfit.llm.arrays import offsets_of
 
-# Lanes hold about this many ids at least, since each costs twelve bytes; more lanes than this gain no speed.
+# Lanes hold about this many ids at least, since each costs eight bytes; more lanes than this gain no speed.
 LANE_IDS = 512
-MAX_LANES = 8192
+MAX_LANES = 8000
 
 # An id's probability is a multiple of 2 ** -(FREQUENCY_BITS + WEIGHT_BITS).
 FREQUENCY_BITS = 20
 WEIGHT_BITS = 8
 MAX_VOCABULARY = 2 ** (FREQUENCY_BITS - 1)
 
-ORDER_2_BITS = 18
+ORDER_2_BITS = 17
 GOLDEN_RATIO_32 = 0x9E3779B1
 
-# A context's entry is its predicted id, followed by this many bits of confidence.
+# A context's entry is the id that it guesses, followed by this many bits of confidence.
 CONFIDENCE_BITS = 3
 SURE = 2**CONFIDENCE_BITS - 1
 
+# An event is a situation (both confidences, and whether the guesses agree) and, for each guess, whether
+# the id lay below it, was it, or lay above it.
+EVENTS = np.indices((SURE + 1, SURE + 1, 2, 3, 3)).reshape(5, -1, 9)
+CONFIDENCES, IS_HIT, IS_ABOVE = EVENTS[:2], EVENTS[3:] == 1, EVENTS[3:] == 2
+
 # Frequencies and weights are refreshed whenever the steps so far have grown by half, or by this many.
-REFRESH_STEPS = 128
+REFRESH_STEPS = 256
+
+# After this many ids the frequencies and weights hardly move, so only one step in a few is still counted.
+SETTLED_IDS, SETTLED_STRIDE = 2**18, 4
 
 WORD_BITS = 32
 WORD_TYPE = np.dtype("<u4")
@@ -37,128 +45,128 @@ WORD_TYPE = np.dtype("<u4")
 class ContextMixer:
     """Predicts each lane's next id as a weighted mix of three predictions.
 
-    Order 0 is the frequency of each id so far. Orders 1 and 2 each name the id that has usually
-    followed the last one or two. The weights are how often each order was right when the two were as
-    confident, and agreed or disagreed, as they do now.
+    Order 0 is the frequency of each id so far. Orders 1 and 2 each guess the id that has usually
+    followed the last one or two. The weights are how often each order was right in the same situation.
     """
 
     def __init__(self, vocabulary_size: int, n_lanes: int):
-        self._counts = np.zeros(vocabulary_size, np.int64)
-        self._tables = np.zeros(vocabulary_size, np.int32), np.zeros(2**ORDER_2_BITS, np.int32)
-        # By situation: how often no order, order 1 alone, order 2 alone and both were right.
-        self._outcomes = np.tile([8, 0, 0, 0], (2 << 2 * CONFIDENCE_BITS, 1))
-        self._last = self._before_last = np.zeros(n_lanes, np.int32)
-        self._unlearned: list[tuple[np.ndarray, np.ndarray]] = []
-        self._n_steps = 0
+        self._id_counts = np.zeros(vocabulary_size, np.int64)
+        self._event_counts = np.where(IS_HIT.any(axis=0), 0, 2)
+        # Order 1 has the table's first rows and order 2 the rest. Arrays of two rows hold both orders.
+        self._table = np.zeros(vocabulary_size + 2**ORDER_2_BITS, np.int32)
+        self._contexts = np.repeat([[0], [vocabulary_size]], n_lanes, axis=1)
+        self._last = np.zeros(n_lanes, np.int32)
+        # A right guess gains confidence and a wrong one loses some; with none left, it loses its place.
+        changes = np.where(IS_HIT, CONFIDENCES < SURE, np.where(CONFIDENCES > 0, -1, -(2**30)))
+        self._changes = changes.reshape(2, -1).astype(np.int32)
+        self._n_steps = self._refreshed_at = 0
         self._refresh()
 
     def predict(self) -> None:
         """Look up the contexts for the next step."""
-        pair = ((self._before_last << 16) + self._last).view(np.uint32)
-        hashed = pair * np.uint32(GOLDEN_RATIO_32) >> (32 - ORDER_2_BITS)
-        self._contexts = self._last.astype(np.intp), hashed.astype(np.intp)
-        self._entries = [table.take(context) for table, context in zip(self._tables, self._contexts)]
-        self._guesses = first, second = [entry >> CONFIDENCE_BITS for entry in self._entries]
-        self._confidences = [entry & SURE for entry in self._entries]
-        self._situation = (self._confidences[0] << CONFIDENCE_BITS | self._confidences[1]) << 1 | (first == second)
-        both = self._weight_pairs.take(self._situation)
-        self._weights = both >> WEIGHT_BITS, both & (2**WEIGHT_BITS - 1)
-        self._weight_0 = 2**WEIGHT_BITS - self._weights[0] - self._weights[1]
-
-    def interval(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where each id's share of the mixed distribution starts, and how wide it is."""
-        (first, second), (weight_1, weight_2), index = self._guesses, self._weights, ids.astype(np.intp)
-        self._hits = first == ids, second == ids
-        below = (first < ids) * weight_1 + (second < ids) * weight_2
-        own = self._hits[0] * weight_1 + self._hits[1] * weight_2
-        start = self._starts.take(index) * self._weight_0 + (below << FREQUENCY_BITS)
-        width = self._frequencies.take(index) * self._weight_0 + (own << FREQUENCY_BITS)
-        return start.astype(np.uint64), width.astype(np.uint64)
+        self._entries = _at(self._table, self._contexts)
+        self._guesses, confidences = self._entries >> CONFIDENCE_BITS, self._entries & SURE
+        situations = (confidences[0] << CONFIDENCE_BITS | confidences[1]) << 1
+        situations |= self._guesses[0] == self._guesses[1]
+        self._situations = situations
 
     def find(self, targets: np.ndarray) -> np.ndarray:
         """The ids whose intervals hold ``targets``: take out the two guesses' shares, then ask order 0."""
-        first, second = self._guesses
-        share_1, share_2 = (weight << FREQUENCY_BITS for weight in self._weights)
-        past_1 = targets - self._starts.take(first) * self._weight_0 - (second < first) * share_2
-        past_2 = targets - self._starts.take(second) * self._weight_0 - (first <= second) * share_1
-        plain = targets - np.minimum(np.maximum(past_1, 0), share_1) - np.minimum(np.maximum(past_2, 0), share_2)
+        weights = _at(self._weights, self._situations).view(np.uint8).reshape(-1, 4).T[:3].astype(np.int32, order="C")
+        shares, weight_0 = weights[1:] << FREQUENCY_BITS, weights[0] + 1
+        past = targets - _at(self._starts, self._guesses) * weight_0
+        second_is_lower = (self._guesses[1] - self._guesses[0]) >> 31
+        past[0] -= shares[1] & second_is_lower
+        past[1] -= shares[0] & ~second_is_lower
+        skipped = np.minimum(np.maximum(past, 0, out=past), shares, out=past)
         if self._id_at is None:
-            self._id_at = np.repeat(np.arange(len(self._counts), dtype=np.int32), self._frequencies)
-        return self._id_at.take(plain // self._weight_0, mode="clip")
-
-    def learn(self, ids: np.ndarray) -> None:
-        """Move on past the ids last given to :meth:`interval`. A wrong guess loses confidence, then its place."""
-        fresh = ids << CONFIDENCE_BITS
-        orders = zip(self._tables, self._contexts, self._entries, self._confidences, self._hits)
-        for table, context, entry, confidence, hit in orders:
-            changed = confidence + hit + hit - 1
-            entry += np.minimum(changed, SURE) - confidence
-            table[context] = entry + (changed < 0) * (fresh - entry)
-        self._unlearned.append((ids, (self._situation << 1 | self._hits[1]) << 1 | self._hits[0]))
-        self._last, self._before_last = ids, self._last
+            every_id = np.arange(len(self._id_counts), dtype=np.min_scalar_type(len(self._id_counts)))
+            self._id_at = np.repeat(every_id, np.diff(self._starts))
+        return _at(self._id_at, (targets - skipped[0] - skipped[1]) // weight_0)
+
+    def advance(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each id's share of the mixed distribution starts and how wide it is. The model then learns the ids."""
+        sides = np.sign(ids - self._guesses)
+        events = ((self._situations * 3 + sides[0]) * 3 + sides[1] + 4).astype(np.intp)
+        entries = self._entries + self._changes.take(events, axis=1, mode="wrap")
+        entries += (entries >> 31) & ((ids << CONFIDENCE_BITS) - entries)
+        self._table[self._contexts.reshape(-1)] = entries.reshape(-1)
+
+        pairs = ((self._last << 16) + ids).view(np.uint32) * np.uint32(GOLDEN_RATIO_32)
+        self._contexts[0], self._last = ids, ids
+        self._contexts[1] = (pairs >> (32 - ORDER_2_BITS)) + len(self._id_counts)
+        intervals = _at(self._intervals, self._contexts[0])
+        intervals *= _at(self._scales, events)
+        intervals += _at(self._shifts, events)
+        self._count(self._contexts[0], events)
+        return intervals >> 32, intervals & 0xFFFFFFFF
+
+    def _count(self, ids: np.ndarray, events: np.ndarray) -> None:
+        if self._n_steps * len(ids) < SETTLED_IDS or self._n_steps % SETTLED_STRIDE == 0:
+            np.add.at(self._id_counts, ids, 1)
+            np.add.at(self._event_counts.reshape(-1), events, 1)
         self._n_steps += 1
-        if len(self._unlearned) >= min(self._n_steps // 3, REFRESH_STEPS):
-            for totals, seen in zip((self._counts, self._outcomes.reshape(-1)), zip(*self._unlearned)):
-                totals += np.bincount(np.concatenate(seen), minlength=len(totals))
-            self._unlearned.clear()
+        if self._n_steps - self._refreshed_at >= min(self._refreshed_at // 2, REFRESH_STEPS):
             self._refresh()
 
     def _refresh(self) -> None:
-        smoothed = 16 * self._counts + 1
-        spare = 2**FREQUENCY_BITS - len(smoothed)
-        self._frequencies = (1 + smoothed * spare // smoothed.sum()).astype(np.int32)
-        self._starts = offsets_of(self._frequencies).astype(np.int32)
-        self._id_at = None
-        shares = self._outcomes * (2**WEIGHT_BITS - 1) // self._outcomes.sum(axis=1, keepdims=True)
-        self._weight_pairs = (shares[:, 1] << WEIGHT_BITS | shares[:, 2] + shares[:, 3]).astype(np.int32)
+        """An interval is one integer, with its start in the high half and its width in the low half."""
+        smoothed = 16 * self._id_counts + 1
+        frequencies = 1 + smoothed * (2**FREQUENCY_BITS - len(smoothed)) // smoothed.sum()
+        starts = offsets_of(frequencies)
+        self._starts, self._intervals = starts.astype(np.int32), (starts[:-1] << 32 | frequencies).astype(np.uint64)
+        self._id_at, self._refreshed_at = None, self._n_steps
+
+        is_credited = np.stack([IS_HIT[0] & ~IS_HIT[1], IS_HIT[1]])
+        credits = (self._event_counts * is_credited).sum(axis=2, keepdims=True)
+        weights = credits * (2**WEIGHT_BITS - 1) // self._event_counts.sum(axis=1, keepdims=True)
+        weight_0 = 2**WEIGHT_BITS - weights.sum(axis=0)
+        below, own = ((weights * flags).sum(axis=0) << FREQUENCY_BITS for flags in (IS_ABOVE, IS_HIT))
+        self._scales, self._shifts = np.repeat(weight_0, 9).astype(np.uint64), (below << 32 | own).astype(np.uint64)
+        self._weights = np.hstack([weight_0 - 1, *weights, 0 * weight_0]).astype(np.uint8).view(np.uint32)
 
 
 def encode(ids: np.ndarray, vocabulary_size: int) -> bytes:
-    """The number of words in each lane's code, then those words, as little-endian 32-bit integers."""
+    """The code of all lanes, as little-endian 32-bit words in the order in which the decoder needs them."""
     if not 0 <= ids.min(initial=0) <= ids.max(initial=0) < vocabulary_size <= MAX_VOCABULARY:
         raise ValueError(f"Ids must lie below the vocabulary's size, which can be {MAX_VOCABULARY} at most.")
     n_lanes, n_steps = _shape(len(ids))
     steps = np.pad(ids, (0, n_lanes * n_steps - len(ids))).reshape(n_lanes, n_steps).T.astype(np.int32, order="C")
     model = ContextMixer(vocabulary_size, n_lanes)
     low, span = np.zeros(n_lanes, np.uint64), np.full(n_lanes, 2**64 - 1, np.uint64)
-    words = np.zeros(n_lanes * (n_steps + 2), WORD_TYPE)
-    origins = np.arange(n_lanes) * (n_steps + 2)
-    cursors = origins.copy()
-
-    def emit(full: np.ndarray) -> None:
-        places, values = cursors[full], low[full]
-        words[places], cursors[full], low[full] = values >> WORD_BITS, places + 1, values << WORD_BITS
-        span[full] <<= WORD_BITS
+    # The decoder reads two words ahead, so each lane holds two places in reserve, linked to its earlier ones.
+    words, previous = np.zeros(steps.size + 2 * n_lanes, WORD_TYPE), np.zeros(steps.size + 2 * n_lanes, np.intp)
+    newest, n_words = n_lanes + np.arange(n_lanes), 2 * n_lanes
+    previous[newest] = np.arange(n_lanes)
 
     for column in steps:
         model.predict()
-        start, width = model.interval(column)
-        model.learn(column)
+        start, width = model.advance(column)
         span >>= FREQUENCY_BITS + WEIGHT_BITS
         start *= span
         low += start
         span *= width
-        carries = cursors[low < start]
+        carries = previous[newest.compress(low < start)]
         while len(carries):
-            carries -= 1
+            carries = previous[carries]
             words[carries] += 1
             carries = carries[words[carries] == 0]
-        emit(np.flatnonzero(span < 2**WORD_BITS))
-    for _ in range(2):
-        emit(np.arange(n_lanes))
-
-    lengths = cursors - origins
-    used = np.arange(n_steps + 2) < lengths[:, None]
-    return lengths.astype(WORD_TYPE).tobytes() + words[used.reshape(-1)].tobytes()
+        full = np.flatnonzero(span < 2**WORD_BITS)
+        reserved, values = newest[full], low[full]
+        words[previous[reserved]], low[full] = values >> WORD_BITS, values << WORD_BITS
+        span[full] <<= WORD_BITS
+        previous[n_words : n_words + len(full)], newest[full] = reserved, np.arange(n_words, n_words + len(full))
+        n_words += len(full)
+    words[previous[newest]], words[newest] = low >> WORD_BITS, low & 0xFFFFFFFF
+    return words[:n_words].tobytes()
 
 
 def decode(code: bytes, n_ids: int, vocabulary_size: int) -> np.ndarray:
     """The ids that :func:`encode` was given."""
     n_lanes, n_steps = _shape(n_ids)
-    words = np.frombuffer(code, WORD_TYPE)
-    cursors = n_lanes + offsets_of(words[:n_lanes])[:-1] + 2
+    words, n_read = np.frombuffer(code, WORD_TYPE), 2 * n_lanes
     model = ContextMixer(vocabulary_size, n_lanes)
-    above_low = words[cursors - 2].astype(np.uint64) << WORD_BITS | words[cursors - 1]
+    above_low = words[:n_lanes].astype(np.uint64) << WORD_BITS | words[n_lanes:n_read]
     span = np.full(n_lanes, 2**64 - 1, np.uint64)
     steps = np.empty((n_steps, n_lanes), np.int32)
 
@@ -166,17 +174,22 @@ def decode(code: bytes, n_ids: int, vocabulary_size: int) -> np.ndarray:
         model.predict()
         span >>= FREQUENCY_BITS + WEIGHT_BITS
         column[:] = model.find((above_low // span).astype(np.int32))
-        start, width = model.interval(column)
-        model.learn(column)
-        above_low -= start * span
+        start, width = model.advance(column)
+        start *= span
+        above_low -= start
         span *= width
         full = np.flatnonzero(span < 2**WORD_BITS)
-        places = cursors[full]
-        above_low[full], cursors[full] = above_low[full] << WORD_BITS | words[places], places + 1
+        above_low[full] = above_low[full] << WORD_BITS | words[n_read : n_read + len(full)]
         span[full] <<= WORD_BITS
+        n_read += len(full)
     return steps.T.reshape(-1)[:n_ids]
 
 
 def _shape(n_ids: int) -> tuple[int, int]:
     n_lanes = min(MAX_LANES, 1 + n_ids // LANE_IDS)
     return n_lanes, -(-n_ids // n_lanes)
+
+
+def _at(table: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """``table[places]`` in NumPy's fastest form. No place is ever out of range."""
+    return table.take(places, mode="wrap")
