@@ -18,7 +18,7 @@ from starfit.functions.sql_text import array_of, double
 from starfit.operators.evaluation import train_and_holdout
 from starfit.operators.joins import Lookup
 from starfit.operators.rating_models import movie_attributes
-from starfit.operators.skew import Skew, gathered, shuffle_join
+from starfit.operators.skew import Skew, gather_for_wide_totals, gathered, shuffle_join
 from starfit.runtime import concurrently, materialize
 
 
@@ -57,7 +57,7 @@ class TrainAndHoldout:
 
         A candidate is two SQL expressions: its effects ahead of the user's, over ``movies``, and its
         user penalty. Both may depend on ``batch``, which takes ``n_batches`` values from 0; rows are
-        repeated per batch only after their one shuffle by user.
+        repeated per batch only after their shuffle.
 
         The materialised result has ``group``, ``batch``, ``is_held``, ``n`` and the arrays ``totals`` and
         ``squares``. Held-out rows of a user or movie that training lacks are not in it.
@@ -70,12 +70,19 @@ class TrainAndHoldout:
             F.expr(array_of(f"sum({left})" for left in after)).alias("totals"),
             F.expr(array_of(f"sum(pow({left}, 2)) FILTER (WHERE is_held)" for left in after)).alias("squares"),
         )
-        with gathered(movies.attach(self._rows, "inner", self._skew), "user_id", self._hot_users) as rows:
-            batches = rows.where("NOT is_held").selectExpr("*", f"explode(sequence(0, {n_batches - 1})) AS batch")
+
+        def reduced(rows: DataFrame, train: DataFrame) -> DataFrame:
+            batches = train.selectExpr("*", f"explode(sequence(0, {n_batches - 1})) AS batch")
             users = batches.groupBy("user_id", "batch").agg(F.expr(effects).alias("user_effects"))
             joined = shuffle_join(rows, users, ["user_id"], self._hot_users)
             return materialize(joined.groupBy(*group, "batch", "is_held").agg(*totals))
 
+        rows = movies.attach(self._rows, "inner", self._skew)
+        if movies.is_broadcast:  # repeating a broadcast join costs less than caching its result
+            return reduced(rows, gather_for_wide_totals(rows.where("NOT is_held"), "user_id", self._hot_users))
+        with gathered(rows, "user_id", self._hot_users) as rows:
+            return reduced(rows, rows.where("NOT is_held"))
+
 
 def shrunk_effect(penalty: str, over: str = "") -> str:
     """SQL for a level's effect from the moments of its training rows, as an aggregate or ``over`` a window."""
