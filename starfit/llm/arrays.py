@@ -16,6 +16,8 @@ SLICE_BYTES = 2**21
 ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 ARROW_BATCH_BYTES = 2**23
 
+GRAM_BYTES = 8
+
 # The shifts and multipliers of SplitMix64's finalizer.
 MIX_STEPS = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1))
 
@@ -32,6 +34,12 @@ def release_memory() -> None:
         pool.release_unused()
 
 
+def tidily(batches: Iterator) -> Iterator:
+    """A task's batches, followed by :func:`release_memory`, since the worker lives on after the task."""
+    yield from batches
+    release_memory()
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each row starts, and where the last one ends."""
     offsets = np.zeros(len(lengths) + 1, np.int64)
@@ -72,6 +80,12 @@ def hash_strings(strings: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, items), np.uint64, len(items))
 
 
+def byte_grams(data: np.ndarray, byte_order: str = "<") -> np.ndarray:
+    """For every position, the eight bytes from there on as one integer. Zeros follow the end."""
+    padded = np.append(data, np.zeros(GRAM_BYTES, np.uint8))
+    return np.ndarray(len(data), f"{byte_order}u8", padded, strides=(1,))
+
+
 def unpack_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes and offsets of an array of strings or binaries without nulls."""
     strings = strings.cast(pa.large_binary())
@@ -107,7 +121,7 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
 
 def small_batches(batches: Iterator[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches whose column ``text`` holds at most ``limit`` bytes, or one longer text."""
-    for batch in batches:
+    for batch in tidily(batches):
         for rows in text_slices(batch["text"], limit):
             yield batch[rows]
 

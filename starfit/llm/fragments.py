@@ -13,14 +13,19 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import zstandard
+from numpy.lib.stride_tricks import sliding_window_view
 
-from starfit.llm.arrays import mix_bits, offsets_of, pack_bytes, unpack_bytes
-from starfit.llm.suffix_buckets import GRAM_BYTES, byte_grams
+from starfit.llm.arrays import GRAM_BYTES, byte_grams, mix_bits, offsets_of, pack_bytes, unpack_bytes
 
 # One occurrence of a fragment. ``is_new`` is false if its bytes are those of the occurrence before it.
-PLACE = np.dtype([("key", "<i8"), ("start", "<i4"), ("size", "<i4"), ("anchor", "<i2"), ("width", "<i2"), ("is_new", "?")])
+PLACE = np.dtype(
+    [("key", "<i8"), ("start", "<i4"), ("size", "<i4"), ("anchor", "<i2"), ("width", "<i2"), ("is_new", "?")]
+)
 
+COMPRESSION_LEVEL = 1
 MAX_WINDOW = 2**14
+
+# Anchors are chosen for this many windows at a time, with their positions in the low bits of their hashes.
 STRIDE = 2**16
 POSITION_BITS = 17
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -75,7 +80,9 @@ def hash_substrings(grams: np.ndarray, starts: np.ndarray | slice, width: int) -
     hashes = np.uint64(width)
     for offset in range(0, width, GRAM_BYTES):
         gram, n_surplus = grams[offset:][starts], offset + GRAM_BYTES - width
-        hashes = (hashes ^ (hashes >> 32) ^ (gram & (2**64 - 1 >> 8 * n_surplus) if n_surplus > 0 else gram)) * MULTIPLIER
+        if n_surplus > 0:
+            gram = gram & ((2**64 - 1) >> 8 * n_surplus)
+        hashes = (hashes ^ (hashes >> 32) ^ gram) * MULTIPLIER
     return hashes
 
 
@@ -97,7 +104,7 @@ def cut(keys: np.ndarray, texts: pa.Array, window: int, hot: np.ndarray) -> Iter
 
 def compress(data: np.ndarray) -> bytes:
     """Bytes as they cross the network."""
-    return zstandard.compress(np.ascontiguousarray(data).reshape(-1), 1)
+    return zstandard.compress(np.ascontiguousarray(data).reshape(-1), COMPRESSION_LEVEL)
 
 
 def pack_places(places: np.ndarray) -> bytes:
@@ -115,7 +122,9 @@ def unpack_places(packed: bytes) -> np.ndarray:
     return places
 
 
-def _cut_at_anchors(keys: np.ndarray, origins: np.ndarray, texts: pa.Array, window: int, width: int) -> Iterator[Fragments]:
+def _cut_at_anchors(
+    keys: np.ndarray, origins: np.ndarray, texts: pa.Array, window: int, width: int
+) -> Iterator[Fragments]:
     data, offsets = unpack_bytes(texts)
     for base in range(0, len(data) - window + 1, STRIDE):
         stretch = data[base : base + STRIDE + window - 1]
@@ -130,9 +139,11 @@ def _cut_at_anchors(keys: np.ndarray, origins: np.ndarray, texts: pa.Array, wind
 
         places = np.empty(len(starts), PLACE)
         places["key"], places["start"] = keys[owners], origins[owners] + base + starts - offsets[owners]
-        places["size"], places["anchor"], places["width"], places["is_new"] = sizes, anchors[starts] - starts, width, True
+        places["size"], places["anchor"] = sizes, anchors[starts] - starts
+        places["width"], places["is_new"] = width, True
+        # Copying rows of equal length is fast. Each is a fragment and then some slack, which is skipped.
         longest = 2 * window - width
-        rows = np.lib.stride_tricks.sliding_window_view(np.append(stretch, np.zeros(longest, np.uint8)), longest)[starts]
+        rows = sliding_window_view(np.append(stretch, np.zeros(longest, np.uint8)), longest)[starts]
         bounds = np.repeat(np.arange(len(starts) + 1) * longest, 2)[:-1]
         bounds[1::2] += sizes
         yield Fragments(places, pack_bytes(rows.reshape(-1), bounds).take(2 * np.arange(len(starts))))

@@ -1,4 +1,4 @@
-"""Encoding texts piece by piece, so that a piece which recurs is encoded only once."""
+"""Encoding texts piece by piece, so that a piece which recurs is rarely encoded again."""
 
 from __future__ import annotations
 
@@ -8,34 +8,72 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from starfit.llm.arrays import unpack_bytes
+from starfit.llm.arrays import GRAM_BYTES, MIX_STEPS, byte_grams, unpack_bytes
 
 ID_TYPE = np.dtype("<u4")
-MAX_BYTES = 40 * 2**20
+MAX_BYTES = 48 * 2**20
+SLOT_BITS = 22
 
 
 class PieceCache:
-    """A bounded memory in front of ``encode``, which turns pieces into binaries of ``ID_TYPE`` ids."""
+    """A bounded memory in front of ``encode``, which turns pieces into binaries of ``ID_TYPE`` ids.
+
+    A piece's hash leads to one slot, which the first piece to arrive keeps, since frequent pieces
+    tend to come early. Every hit is confirmed by comparing bytes. A full cache starts afresh.
+    """
 
     def __init__(self, encode: Callable[[pa.BinaryArray], pa.BinaryArray], max_bytes: int = MAX_BYTES):
         self._encode = encode
         self._max_bytes = max_bytes
-        self._pieces = self._ids = pa.array([], pa.binary())
+        self._clear()
 
     def encode(self, pieces: pa.BinaryArray, text_offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all pieces end to end, and ``text_offsets`` counted in ids instead of pieces."""
-        coded = pieces.dictionary_encode()
-        ids, offsets = unpack_bytes(self._look_up(coded.dictionary).take(coded.indices))
+        """The ids of pieces that are not empty, end to end, and ``text_offsets`` counted in ids instead of pieces."""
+        if self._pieces.n_bytes + self._ids.n_bytes > self._max_bytes:
+            self._clear()
+        slots = _slots(pieces)
+        entries = self._entries.take(slots)
+        missed = pc.indices_nonzero(pc.not_equal(self._pieces.take(entries), pieces)).to_numpy().view(np.int64)
+        new = pieces.take(missed).dictionary_encode()
+        vacant = missed[entries[missed] == 0]
+        entries[missed] = self._pieces.n_values + new.indices.to_numpy()
+        self._entries[slots[vacant]] = entries[vacant]
+        self._ids.extend(self._encode(new.dictionary))
+        self._pieces.extend(new.dictionary)
+        ids, offsets = unpack_bytes(self._ids.take(entries))
         return ids.view(ID_TYPE), offsets[text_offsets] // ID_TYPE.itemsize
 
-    def _look_up(self, distinct: pa.BinaryArray) -> pa.BinaryArray:
-        # Frequent pieces turn up early, so the older half is the one worth keeping.
-        while self._pieces.nbytes + self._ids.nbytes > self._max_bytes:
-            self._pieces, self._ids = (side[: len(side) // 2] for side in (self._pieces, self._ids))
-        wanted, slots = pc.index_in(self._pieces, distinct), np.full(len(distinct), -1)
-        slots[wanted.drop_null().to_numpy()] = pc.indices_nonzero(wanted.is_valid()).to_numpy()
-        new = distinct.filter(slots < 0)
-        slots[slots < 0] = len(self._pieces) + np.arange(len(new))
-        self._ids = pa.concat_arrays([self._ids, self._encode(new)])
-        self._pieces = pa.concat_arrays([self._pieces, new])
-        return self._ids.take(slots)
+    def _clear(self) -> None:
+        self._entries, self._pieces, self._ids = np.zeros(2**SLOT_BITS, np.int32), _Binaries(), _Binaries()
+
+
+class _Binaries:
+    """A growing list of binaries that starts with an empty one."""
+
+    def __init__(self) -> None:
+        self._data, self._offsets, self.n_values = bytearray(), bytearray(np.zeros(2, np.int32)), 1
+
+    @property
+    def n_bytes(self) -> int:
+        return len(self._data) + len(self._offsets)
+
+    def extend(self, values: pa.BinaryArray) -> None:
+        data, offsets = unpack_bytes(values)
+        self._offsets += (len(self._data) + offsets[1:]).astype(np.int32).tobytes()
+        self._data += data.tobytes()
+        self.n_values += len(values)
+
+    def take(self, numbers: np.ndarray) -> pa.BinaryArray:
+        buffers = [None, pa.py_buffer(self._offsets), pa.py_buffer(self._data)]
+        return pa.Array.from_buffers(pa.binary(), self.n_values, buffers).take(numbers)
+
+
+def _slots(pieces: pa.BinaryArray) -> np.ndarray:
+    """A hash of each piece's length and of its first and last eight bytes."""
+    data, offsets = unpack_bytes(pieces)
+    grams, sizes = byte_grams(data), np.diff(offsets)
+    (_, first), (_, second), _ = MIX_STEPS
+    hashes = grams[offsets[:-1]] & (np.uint64(2**64 - 1) >> (8 * np.maximum(GRAM_BYTES - sizes, 0)).view(np.uint64))
+    long = np.flatnonzero(sizes > GRAM_BYTES)
+    hashes[long] += (grams[offsets[long + 1] - GRAM_BYTES] + sizes[long].view(np.uint64)) * second
+    return (hashes * first >> (64 - SLOT_BITS)).view(np.int64)

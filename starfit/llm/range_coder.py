@@ -162,7 +162,7 @@ def encode(ids: np.ndarray, vocabulary_size: int) -> bytes:
 
 
 def decode(code: bytes, n_ids: int, vocabulary_size: int) -> np.ndarray:
-    """The ids that :func:`encode` was given."""
+    """The ids that :func:`encode` was given, as little-endian unsigned 32-bit integers."""
     n_lanes, n_steps = _shape(n_ids)
     words, n_read = np.frombuffer(code, WORD_TYPE), 2 * n_lanes
     model = ContextMixer(vocabulary_size, n_lanes)
@@ -182,7 +182,7 @@ def decode(code: bytes, n_ids: int, vocabulary_size: int) -> np.ndarray:
         above_low[full] = above_low[full] << WORD_BITS | words[n_read : n_read + len(full)]
         span[full] <<= WORD_BITS
         n_read += len(full)
-    return steps.T.reshape(-1)[:n_ids]
+    return steps.T.astype(WORD_TYPE, order="C").reshape(-1)[:n_ids]
 
 
 def _shape(n_ids: int) -> tuple[int, int]:

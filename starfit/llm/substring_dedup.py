@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from starfit.llm import fragments
-from starfit.llm.arrays import bounded_slices, ranges, run_starts, unpack_bytes, use_small_batches
+from starfit.llm.arrays import bounded_slices, byte_grams, ranges, run_starts, tidily, unpack_bytes, use_small_batches
 from starfit.llm.corpus import Corpus, ticket
 from starfit.llm.fragments import Fragments
-from starfit.llm.suffix_buckets import byte_grams, sort_suffixes
+from starfit.llm.suffix_buckets import sort_suffixes
 from starfit.operators.joins import Lookup
 from starfit.operators.skew import NO_SKEW
 from starfit.runtime import materialize
@@ -94,7 +94,7 @@ class _Plan:
     def send(self, stride: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Cut texts into fragments and deal those out."""
         waiting, n_waiting = [], 0
-        for batch in batches:
+        for batch in tidily(batches):
             for found in fragments.cut(batch["key"].to_numpy(), batch["text"], self.window, self.hot):
                 waiting.append(found)
                 n_waiting += int(found.places["size"].sum())

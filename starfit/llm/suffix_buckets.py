@@ -4,15 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from starfit.llm.arrays import run_starts
-
-GRAM_BYTES = 8
-
-
-def byte_grams(data: np.ndarray, byte_order: str = "<") -> np.ndarray:
-    """For every position, the eight bytes from there on as one integer. Zeros follow the end."""
-    padded = np.append(data, np.zeros(GRAM_BYTES, np.uint8))
-    return np.ndarray(len(data), f"{byte_order}u8", padded, strides=(1,))
+from starfit.llm.arrays import GRAM_BYTES, byte_grams, run_starts
 
 
 def sort_suffixes(data: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:

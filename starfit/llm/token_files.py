@@ -30,7 +30,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from starfit.errors import IncompleteOutputError
 from starfit.llm import range_coder
-from starfit.llm.arrays import offsets_of, pack_bytes, release_memory, small_batches, use_small_batches
+from starfit.llm.arrays import offsets_of, pack_bytes, small_batches, tidily, use_small_batches
 from starfit.llm.corpus import Corpus, valid_text
 from starfit.llm.piece_cache import ID_TYPE
 from starfit.llm.tokenizing import LibraryTokenizer
@@ -41,7 +41,7 @@ from starfit.sources.files import require_input
 
 BLOCK_TOKENS = 2**22
 PART_BYTES = 2**28
-TOKENIZED_BYTES = 5 * 2**20
+TOKENIZED_BYTES = 2**19
 
 BLOCK_SCHEMA = pa.schema(
     {
@@ -115,7 +115,6 @@ def _encode_part(
     tokenizer, offset = LibraryTokenizer(definition), 0
     vocabulary_size = max(tokenizer.vocabulary_size, end_id + 1)
     for doc_ids, lengths, ids in _cut_into_blocks(tokenizer, end_id, block_tokens, batches):
-        release_memory()
         block = {
             "part": TaskContext.get().partitionId(),
             "offset": offset,
@@ -127,36 +126,33 @@ def _encode_part(
         }
         yield pa.RecordBatch.from_pylist([block | {"block_crc32": _block_checksum(block)}], BLOCK_SCHEMA)
         offset += len(ids)
-        release_memory()
 
 
 def _cut_into_blocks(
     tokenizer: LibraryTokenizer, end_id: int, block_tokens: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[tuple[list, list[int], np.ndarray]]:
-    doc_ids, lengths, ids = [], [], np.zeros(0, ID_TYPE)
+    doc_ids, lengths, ids, end = [], [], bytearray(), np.array(end_id, ID_TYPE).tobytes()
     for batch in small_batches(batches, TOKENIZED_BYTES):
-        new_ids, offsets = tokenizer.encode(batch["text"])
-        doc_ids += batch["doc_id"].to_pylist()
-        lengths += (np.diff(offsets) + 1).tolist()
-        ids = np.append(ids, np.insert(new_ids, offsets[1:], end_id))
-        while lengths and len(ids) >= block_tokens:
-            ends = np.cumsum(lengths)
-            n_docs = int(np.searchsorted(ends, block_tokens)) + 1
-            yield doc_ids[:n_docs], lengths[:n_docs], ids[: ends[n_docs - 1]]
-            doc_ids, lengths, ids = doc_ids[n_docs:], lengths[n_docs:], ids[ends[n_docs - 1] :]
+        encoded = pack_bytes(*tokenizer.encode(batch["text"]))
+        for doc_id, own in zip(batch["doc_id"].to_pylist(), encoded.to_pylist()):
+            doc_ids.append(doc_id)
+            lengths.append(len(own) // ID_TYPE.itemsize + 1)
+            ids += own + end
+            if len(ids) >= block_tokens * ID_TYPE.itemsize:
+                yield doc_ids, lengths, np.frombuffer(ids, ID_TYPE)
+                doc_ids, lengths, ids = [], [], bytearray()
     if lengths:
-        yield doc_ids, lengths, ids
+        yield doc_ids, lengths, np.frombuffer(ids, ID_TYPE)
 
 
 def _decode_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in tidily(batches):
         for block in batch.to_pylist():
-            release_memory()
             where = f"The block at offset {block['offset']} of part {block['part']}"
             if _block_checksum(block) != block["block_crc32"]:
                 raise ValueError(f"{where} is damaged.")
             offsets = offsets_of(np.array(block["lengths"]))
-            ids = range_coder.decode(block["code"], offsets[-1], block["vocabulary_size"]).astype(ID_TYPE)
+            ids = range_coder.decode(block["code"], offsets[-1], block["vocabulary_size"])
             if zlib.crc32(ids) != block["ids_crc32"]:
                 raise ValueError(f"{where} does not decode to the ids that were written.")
             yield pa.record_batch(
