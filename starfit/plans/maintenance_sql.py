@@ -74,11 +74,11 @@ RELEASE_DECISION = f"""
 WITH merged_ratings AS MATERIALIZED ({CURRENT_RATINGS}), merged_movies AS MATERIALIZED ({CURRENT_CATALOGUE}),
 serving AS MATERIALIZED ({_VERSION}),
 candidate AS MATERIALIZED (WITH ratings AS (FROM merged_ratings), movies AS (FROM merged_movies) {_VERSION}),
-verdict AS (
+decision AS (
     SELECT coalesce(s.rmse - c.rmse > 1e-9, false) AS is_better, len(list_intersect(s.pairs, c.pairs)) AS n_shared
     FROM serving s, candidate c
 )
 SELECT version, n_fit, n_scored, rmse, is_better = (version = 'candidate') AS is_published,
     len(pairs) AS n_recommended, len(pairs) - n_shared AS n_exclusive
-FROM (SELECT 'serving' AS version, * FROM serving UNION ALL SELECT 'candidate', * FROM candidate), verdict
+FROM (SELECT 'serving' AS version, * FROM serving UNION ALL SELECT 'candidate', * FROM candidate), decision
 """
