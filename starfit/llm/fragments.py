@@ -22,7 +22,7 @@ PLACE = np.dtype(
     [("key", "<i8"), ("start", "<i4"), ("size", "<i4"), ("anchor", "<i2"), ("width", "<i2"), ("is_new", "?")]
 )
 
-COMPRESSION_LEVEL = 1
+COMPRESSION_LEVEL = 2
 MAX_WINDOW = 2**14
 
 # Anchors are chosen for this many windows at a time, with their positions in the low bits of their hashes.
