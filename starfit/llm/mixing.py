@@ -103,10 +103,12 @@ def mix_sources(
 
     starts = np.cumsum([0, *(sizes[name] for name in names)]).tolist()
     streams = [(name, stream, starts[stream], float(targets[name])) for stream, name in enumerate(names)]
-    streams = Lookup.measure(inline_table(spark, streams, "source string, stream long, start long, target double"), "source")
+    schema = "source string, stream long, start long, target double"
+    streams = Lookup.measure(inline_table(spark, streams, schema), "source")
     sized = streams.attach(totals.attach(sized)).fillna({"target": 0.0})
     shuffled = Window.partitionBy("shard").orderBy(F.xxhash64(F.lit(seed), "key", "epoch"), "key", "epoch")
-    copies = _blocked_copies(sized, block_words, seed).join(draws, ["stream", "block"])
+    # Spark would take the draws to be as few as the shards that they come from, and broadcast them.
+    copies = _blocked_copies(sized, block_words, seed).join(draws.hint("merge"), ["stream", "block"])
     return Mixture(corpus, sized, copies.select("key", "shard", (F.row_number().over(shuffled) - 1).alias("position")))
 
 
