@@ -15,7 +15,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starfit.llm.arrays import in_parts, offsets_of, pack_bytes, pack_lists, rejoined, unpack_bytes, use_small_batches
+from starfit.llm.arrays import (
+    in_parts,
+    offsets_of,
+    pack_bytes,
+    pack_lists,
+    rejoined,
+    tidily,
+    unpack_bytes,
+    use_small_batches,
+)
 from starfit.llm.corpus import valid_text
 from starfit.llm.piece_cache import ID_TYPE, PieceCache
 from starfit.llm.pretokenizer import Pretokenizer
@@ -49,7 +58,7 @@ def encoded(vocabulary: Vocabulary, text: Column, with_offsets: bool = True) ->
     @F.arrow_udf(", ".join(f"{name} array<int>" for name in names))
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         cache = PieceCache(vocabulary.merge)
-        for texts in batches:
+        for texts in tidily(batches):
             parts, firsts = in_parts(texts)
             yield tokens(*rejoined((cache.encode(*pretokenizer.split(part)) for part in parts), firsts))
 

@@ -24,6 +24,7 @@ from starfit.llm.arrays import (
     run_starts,
     small_batches,
     text_slices,
+    tidily,
     use_small_batches,
 )
 from starfit.llm.characters import characters, words
@@ -64,8 +65,9 @@ class LanguageModel:
         use_small_batches(docs.sparkSession)
 
         @F.arrow_udf("struct<lang_pred: string, score: double>")
-        def guess(texts: pa.Array) -> pa.Array:
-            return pa.concat_arrays([self._guess(texts[part]) for part in text_slices(texts)])
+        def guess(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for texts in tidily(batches):
+                yield pa.concat_arrays([self._guess(texts[part]) for part in text_slices(texts)])
 
         best = unused_name(docs, "best")
         fields = {name: F.col(best)[name] for name in ("lang_pred", "score")}

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starfit.llm import voronoi
-from starfit.llm.arrays import offsets_of, pack_lists, unpack_bytes
+from starfit.llm.arrays import offsets_of, pack_lists, release_memory, unpack_bytes
 from starfit.operators.joins import Lookup
 from starfit.operators.ranking import top_per_group
 from starfit.runtime import materialize_columns, union_all
@@ -160,6 +160,8 @@ def _join_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
         edges.append(np.stack([left[rows], right[columns]]))
     ranks = np.argsort(order)
     roots = keys[order][voronoi.lowest_connected(len(sets), *ranks[np.hstack(edges)])][ranks]
+    if len(sets) > TASK_SETS // 4:
+        release_memory()
     return pa.table({"key": keys, "root": roots, "n_links": n_links}).filter((n_links > 0) | (roots != keys))
 
 

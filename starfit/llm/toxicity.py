@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from starfit.llm.arrays import mix_bits, row_numbers, run_starts, small_batches, text_slices, use_small_batches
+from starfit.llm.arrays import mix_bits, row_numbers, run_starts, small_batches, text_slices, tidily, use_small_batches
 from starfit.llm.characters import words
 from starfit.llm.corpus import Corpus, ticket, unused_name, valid_text
 from starfit.llm.segments import maximal_segments
@@ -80,8 +80,9 @@ class ToxicityModel:
         use_small_batches(docs.sparkSession)
 
         @F.arrow_udf(from_arrow_type(SCAN_TYPE))
-        def scan(texts: pa.Array) -> pa.Array:
-            return pa.array([row for part in text_slices(texts) for row in self._scan(texts[part])], SCAN_TYPE)
+        def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for texts in tidily(batches):
+                yield pa.array([row for part in text_slices(texts) for row in self._scan(texts[part])], SCAN_TYPE)
 
         # Marked so that Spark does not scan a text again for each use of the result.
         return docs.withColumn(name, scan.asNondeterministic()(valid_text()))
