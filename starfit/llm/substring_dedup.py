@@ -4,6 +4,9 @@ One shuffle deals all suffixes to buckets by their first bytes' anchor (:mod:`fr
 that begin alike meet. Each bucket sorts its suffixes by bucket-pointer refinement
 (:mod:`suffix_buckets`) and reads off the first document of every window. Fragments cross the network
 in compressed parcels, and copies of one within a task are settled before they do.
+
+A corpus with more buckets than one shuffle can address has its parcels relayed through several. Its
+anchors are then taken in as many waves, so that the disks still hold each fragment only about once.
 """
 
 from __future__ import annotations
@@ -11,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 from math import ceil
 
 import numpy as np
@@ -26,7 +30,7 @@ from starfit.llm.fragments import Fragments
 from starfit.llm.suffix_buckets import sort_suffixes
 from starfit.operators.joins import Lookup
 from starfit.operators.skew import NO_SKEW
-from starfit.runtime import materialize
+from starfit.runtime import materialize, materialize_columns, union_all
 
 # Bytes of text per bucket; its fragments are about four times as many.
 BUCKET_BYTES = 2**22
@@ -40,6 +44,8 @@ FAN_OUT = 2**11
 SIGHTINGS = 16
 MAX_HOT_ANCHORS = 2**20
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 PARCEL_SCHEMA = pa.schema({"address": pa.int64(), "places": pa.binary(), "texts": pa.binary()})
 SPAN_SCHEMA = pa.schema({"key": pa.int64(), "start": pa.int64(), "end": pa.int64()})
 
@@ -63,17 +69,10 @@ def remove_repeats(
     corpus = Corpus.of(docs)
     texts = corpus.texts.withColumn("text", F.col("text").cast("binary"))
     n_bytes = texts.selectExpr("coalesce(sum(length(text)), 0)").first()[0]
-    plan = _Plan(min_bytes, n_bytes // bucket_bytes + 1, _hot_routes(texts, min_bytes, bucket_bytes))
-
-    stride = 1
-    while stride * fan_out < plan.n_buckets:
-        stride *= fan_out
-    # In order of key, a task that is run again makes the very same parcels.
-    parcels = texts.sortWithinPartitions("key").mapInArrow(partial(plan.send, stride), from_arrow_schema(PARCEL_SCHEMA))
-    while stride > 1:
-        parcels = _relayed(parcels, plan, stride, stride // fan_out)
-        stride //= fan_out
-    spans = parcels.groupBy("address").applyInArrow(lambda bucket: plan.repeats(bucket), from_arrow_schema(SPAN_SCHEMA))
+    hot, n_buckets = _hot_routes(texts, min_bytes, bucket_bytes), n_bytes // bucket_bytes + 1
+    n_waves = len(_strides(n_buckets, fan_out))
+    waves = [_Plan(min_bytes, ceil(n_buckets / n_waves), hot, wave, n_waves) for wave in range(n_waves)]
+    spans = union_all(_stored_without_shuffles(_repeated_spans(texts, plan, fan_out)) for plan in waves)
 
     marked = Lookup.build(_maximal_runs(spans), "key").attach(texts, "left", NO_SKEW)
     marked = marked.withColumn("spans", F.coalesce("spans", F.array()))
@@ -85,17 +84,19 @@ def remove_repeats(
 
 @dataclass(frozen=True)
 class _Plan:
-    """The steps that run in tasks. An address covers ``stride`` buckets; a parcel without texts is settled."""
+    """What the tasks of one wave do. An address covers ``stride`` buckets; a parcel without texts is settled."""
 
     window: int
     n_buckets: int
     hot: np.ndarray
+    wave: int
+    n_waves: int
 
     def send(self, stride: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Cut texts into fragments and deal those out."""
+        """Cut texts into fragments and deal out those of this wave."""
         waiting, n_waiting = [], 0
         for batch in tidily(batches):
-            for found in fragments.cut(batch["key"].to_numpy(), batch["text"], self.window, self.hot):
+            for found in map(self._own, fragments.cut(batch["key"].to_numpy(), batch["text"], self.window, self.hot)):
                 waiting.append(found)
                 n_waiting += int(found.places["size"].sum())
                 if n_waiting >= DEALT_BYTES:
@@ -140,6 +141,13 @@ class _Plan:
             spans.extend(self._repeated_windows(found))
         return pa.concat_tables(spans)
 
+    def _own(self, found: Fragments) -> Fragments:
+        """A route's high bits choose its wave, which leaves the low ones to choose its bucket."""
+        if self.n_waves == 1:
+            return found
+        is_own = (found.routes() >> 48) % self.n_waves == self.wave
+        return Fragments(found.places.compress(is_own), found.texts.filter(is_own))
+
     def _repeated_windows(self, found: Fragments) -> Iterator[pa.Table]:
         distinct, ids = found.distinct()
         keys, highest = np.ascontiguousarray(found.places["key"]), distinct.places["key"].copy()
@@ -205,6 +213,36 @@ def _hot_routes(texts: DataFrame, window: int, bucket_bytes: int) -> np.ndarray:
     return hot
 
 
+def _strides(n_buckets: int, fan_out: int) -> list[int]:
+    """How many buckets an address covers in each shuffle, down to one in the last."""
+    strides = [1]
+    while strides[0] * fan_out < n_buckets:
+        strides.insert(0, strides[0] * fan_out)
+    return strides
+
+
+def _repeated_spans(texts: DataFrame, plan: _Plan, fan_out: int) -> DataFrame:
+    """``key, start, end`` of the repeats that one wave finds; they may overlap."""
+    strides = _strides(plan.n_buckets, fan_out)
+    # In order of key, a task that is run again makes the very same parcels.
+    in_order = texts.sortWithinPartitions("key")
+    parcels = in_order.mapInArrow(partial(plan.send, strides[0]), from_arrow_schema(PARCEL_SCHEMA))
+    for stride, finer in pairwise(strides):
+        parcels = _relayed(parcels, plan, stride, finer)
+    return parcels.groupBy("address").applyInArrow(lambda bucket: plan.repeats(bucket), from_arrow_schema(SPAN_SCHEMA))
+
+
+def _stored_without_shuffles(rows: DataFrame) -> DataFrame:
+    """Store ``rows`` and have Spark free the shuffles behind them now, rather than at some garbage collection."""
+    conf = rows.sparkSession.conf
+    before = conf.get(SHUFFLE_CLEANUP)
+    conf.set(SHUFFLE_CLEANUP, True)
+    try:
+        return materialize_columns(rows)
+    finally:
+        conf.set(SHUFFLE_CLEANUP, before)
+
+
 def _relayed(parcels: DataFrame, plan: _Plan, stride: int, finer: int) -> DataFrame:
     """Each address is shared by as many tasks as it has buckets, which deal its fragments on."""
     shared = parcels.withColumn("share", F.pmod(F.xxhash64("places"), F.lit(stride))).groupBy("address", "share")

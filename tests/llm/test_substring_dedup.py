@@ -13,9 +13,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from starfit.llm import fragments, jobs
-from starfit.llm.substring_dedup import remove_repeats
+from starfit.llm.substring_dedup import SHUFFLE_CLEANUP, remove_repeats
 from starfit.llm.suffix_buckets import sort_suffixes
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, sample_rows
+from tests.plan_audit import recorded_plans
 from tests.support import rows_of, sample_tables
 
 
@@ -57,6 +58,17 @@ def test_hot_passages_over_many_buckets_and_relays(spark, as_if_large, window):
     assert rows_of(found) == by_looking_up(rows, window)
 
 
+@pytest.mark.parametrize("fan_out, n_waves", [(16, 1), (4, 2), (3, 3)])
+def test_relayed_parcels_travel_in_as_many_waves_as_shuffles(spark, fan_out, n_waves):
+    # All windows have one anchor, so every wave but one is empty.
+    rows = [(1, "a" * 500), (2, "a" * 500)]
+    with recorded_plans() as plans:
+        found = remove_repeats(documents(spark, rows), bucket_bytes=100, fan_out=fan_out)
+    assert sum("FlatMapGroupsInArrow" in plan for plan in plans) == n_waves
+    assert rows_of(found) == by_looking_up(rows, 50)
+    assert spark.conf.get(SHUFFLE_CLEANUP) == "false"
+
+
 def test_windows_of_a_hot_anchor_are_spread_out():
     keys = np.arange(500)
     texts = pa.array([f"{prose(i, 9)} a line that all texts share {prose(i + 500, 9)}" for i in range(500)])
