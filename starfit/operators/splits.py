@@ -20,7 +20,7 @@ from starfit.functions.sql_text import array_of, double, quoted
 from starfit.operators.joins import Lookup
 from starfit.operators.quantiles import exact_quantiles
 from starfit.operators.skew import Skew
-from starfit.runtime import concurrently, materialize_columns, shuffle_partitions
+from starfit.runtime import concurrently, materialize_columns, scratch_folder, shuffle_partitions
 
 # The study's two draws: validation from all rows, then test from the rest.
 VALIDATION_SHARE, VALIDATION_SEED = 0.1, 1
@@ -42,7 +42,7 @@ def stratified_holdout(rows: DataFrame, label: str, share: float, seed: int) ->
 
     Strata are the intervals between the distinct quartiles of ``label``, closed at the upper end.
     """
-    numbered = materialize_columns(number_copies(rows))
+    numbered = number_copies(rows)
     return _draw(numbered, numbered.columns, label, share, seed).drop(COPY)
 
 
@@ -86,7 +86,7 @@ def three_way_split(
     Validation is a stratified holdout of all rows, and test one of the rest. Each is repaired, so
     that a model fitted on what remains knows every held-out key.
     """
-    numbered = materialize_columns(number_copies(rows))
+    numbered = number_copies(rows)
     identity = numbered.columns
     first = repair_coverage(_draw(numbered, identity, label, shares[0], seeds[0]), "is_drawn", keys)
     first = first.selectExpr(*map(quoted, identity), "is_drawn AS drawn_first", "is_held_out")
@@ -108,21 +108,25 @@ def assign_folds(rows: DataFrame, n_folds: int, seed: int) -> DataFrame:
 
 
 def number_copies(rows: DataFrame, chunk: int = COPIES_PER_CHUNK) -> DataFrame:
-    """Make every row distinct by numbering exact repeats 1, 2, 3, ... in the column ``COPY``.
+    """Store the rows as Parquet, made distinct by numbering exact repeats 1, 2, 3, ... in the column ``COPY``.
 
-    Repeats are counted and then written out again instead of being sorted in a window. A row that
-    is repeated very often is written out in chunks, by many tasks.
+    Repeats are counted instead of being sorted in a window. A row's count is the number of its last
+    copy, so only repeated rows need more work: their other copies are added in chunks, by many tasks.
     """
-    columns = [quoted(name) for name in rows.columns]
-    counted = rows.groupBy(*columns).agg(F.count("*").alias("_n"))
+    spark, columns = rows.sparkSession, [quoted(name) for name in rows.columns]
+    last_copies, path = rows.groupBy(*columns).agg(F.count("*").alias(COPY)), scratch_folder(spark)
+    last_copies.write.parquet(path)
+    reader = spark.read.schema(last_copies.schema)
+    counted = reader.parquet(path).where(f"{COPY} > 1").selectExpr(*columns, f"{COPY} - 1 AS _n")
     first_chunk = counted.selectExpr(*columns, f"explode(sequence(1L, least(_n, {chunk}))) AS {COPY}")
     later_chunks = (
         counted.where(f"_n > {chunk}")
         .selectExpr("*", f"explode(sequence({chunk}L, _n - 1, {chunk}L)) AS _done")
-        .repartition(shuffle_partitions(rows.sparkSession), *columns, "_done")
+        .repartition(shuffle_partitions(spark), *columns, "_done")
         .selectExpr(*columns, f"explode(sequence(_done + 1, least(_n, _done + {chunk}))) AS {COPY}")
     )
-    return first_chunk.unionByName(later_chunks)
+    first_chunk.unionByName(later_chunks).write.parquet(path, mode="append")
+    return reader.parquet(path)
 
 
 def _draw(rows: DataFrame, identity: Sequence[str], label: str, share: float, seed: int) -> DataFrame:
