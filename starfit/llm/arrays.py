@@ -13,6 +13,9 @@ from pyspark.sql import SparkSession
 # Tasks work through their texts in slices of about this many bytes, which bounds their working memory.
 SLICE_BYTES = 2**21
 
+# Arrays with an entry per character take some forty times the bytes of their text, so they cover only this many.
+PART_BYTES = 2**19
+
 ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 ARROW_BATCH_BYTES = 2**23
 
@@ -126,7 +129,7 @@ def small_batches(batches: Iterator[pa.RecordBatch], limit: int = SLICE_BYTES) -
             yield batch[rows]
 
 
-def in_parts(texts: pa.Array, limit: int = SLICE_BYTES) -> tuple[list[pa.BinaryArray], np.ndarray]:
+def in_parts(texts: pa.Array, limit: int = PART_BYTES) -> tuple[list[pa.BinaryArray], np.ndarray]:
     """The texts as arrays of about ``limit`` bytes, and the number of each text's first part among all parts.
 
     A longer text is cut where a space follows visible ASCII, which is never within a word or a token.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import base64
 import heapq
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from hashlib import sha256
 from pathlib import Path
 
@@ -16,11 +16,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starfit.llm.arrays import (
+    PART_BYTES,
     in_parts,
     offsets_of,
     pack_bytes,
     pack_lists,
     rejoined,
+    text_slices,
     tidily,
     unpack_bytes,
     use_small_batches,
@@ -57,14 +59,26 @@ def encoded(vocabulary: Vocabulary, text: Column, with_offsets: bool = True) ->
 
     @F.arrow_udf(", ".join(f"{name} array<int>" for name in names))
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        cache = PieceCache(vocabulary.merge)
-        for texts in tidily(batches):
-            parts, firsts = in_parts(texts)
-            yield tokens(*rejoined((cache.encode(*pretokenizer.split(part)) for part in parts), firsts))
+        for ids, bounds in encode_batches(vocabulary, pretokenizer, tidily(batches)):
+            yield tokens(ids, bounds)
 
     return encode(text)
 
 
+def encode_batches(
+    vocabulary: Vocabulary, pretokenizer: Pretokenizer, batches: Iterable[pa.Array]
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The ids of a task's texts end to end, and where each text's ids start, for a few texts at a time.
+
+    Each result covers at most ``PART_BYTES`` or one longer text, so memory does not grow with the batches.
+    """
+    cache = PieceCache(vocabulary.merge)
+    for texts in batches:
+        for rows in text_slices(texts, PART_BYTES):
+            parts, firsts = in_parts(texts[rows])
+            yield rejoined((cache.encode(*pretokenizer.split(part)) for part in parts), firsts)
+
+
 def decoded(vocabulary: Vocabulary, ids: Column | str, offsets: Column | str | None = None) -> Column:
     """:meth:`Vocabulary.decode` for columns."""
 

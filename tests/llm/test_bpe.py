@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import sys
+import tracemalloc
 from hashlib import sha256
 from pathlib import Path
 
@@ -17,8 +18,8 @@ from hypothesis import strategies as st
 from pyspark.errors import PythonException
 
 from starfit.llm import jobs
-from starfit.llm.arrays import in_parts, rejoined
-from starfit.llm.bpe import Vocabulary, decoded, encode_texts, encoded
+from starfit.llm.arrays import ARROW_BATCH_BYTES, in_parts, rejoined
+from starfit.llm.bpe import Vocabulary, decoded, encode_batches, encode_texts, encoded
 from starfit.llm.corpus import valid_text
 from starfit.llm.piece_cache import PieceCache
 from starfit.llm.pretokenizer import Pretokenizer
@@ -96,6 +97,19 @@ def test_cutting_long_texts_into_parts_changes_no_id(vocabulary, library, texts,
     assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == list(map(library.encode_ordinary, texts))
 
 
+def test_a_full_batch_is_encoded_in_little_working_memory(vocabulary, library):
+    text = prose(1, 2000)
+    texts = pa.array([text] * (ARROW_BATCH_BYTES // len(text)))
+    tracemalloc.start()
+    try:
+        n_ids = sum(len(ids) for ids, _ in encode_batches(vocabulary, PRETOKENIZER, [texts]))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert n_ids == len(texts) * len(library.encode_ordinary(text))
+    assert peak < 48 * 2**20
+
+
 def test_every_character_is_classed_as_tiktoken_does(vocabulary, library):
     characters = [chr(point) for point in range(sys.maxunicode // 4) if not 0xD800 <= point < 0xE000]
     text = "".join(f"{character}'s " for character in characters)
