@@ -83,6 +83,17 @@ def hash_strings(strings: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, items), np.uint64, len(items))
 
 
+def hash_slots(strings: pa.Array, n_bits: int) -> np.ndarray:
+    """A quick hash of ``n_bits`` for strings that are not empty, from their length and first and last eight bytes."""
+    data, offsets = unpack_bytes(strings)
+    grams, sizes = byte_grams(data), np.diff(offsets)
+    (_, first), (_, second), _ = MIX_STEPS
+    hashes = grams[offsets[:-1]] & (np.uint64(2**64 - 1) >> (8 * np.maximum(GRAM_BYTES - sizes, 0)).view(np.uint64))
+    long = np.flatnonzero(sizes > GRAM_BYTES)
+    hashes[long] += (grams[offsets[long + 1] - GRAM_BYTES] + sizes[long].view(np.uint64)) * second
+    return (hashes * first >> (64 - n_bits)).view(np.int64)
+
+
 def byte_grams(data: np.ndarray, byte_order: str = "<") -> np.ndarray:
     """For every position, the eight bytes from there on as one integer. Zeros follow the end."""
     padded = np.append(data, np.zeros(GRAM_BYTES, np.uint8))

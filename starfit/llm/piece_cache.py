@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from starfit.llm.arrays import GRAM_BYTES, MIX_STEPS, byte_grams, unpack_bytes
+from starfit.llm.arrays import hash_slots, unpack_bytes
 
 ID_TYPE = np.dtype("<u4")
 MAX_BYTES = 48 * 2**20
@@ -31,7 +31,7 @@ class PieceCache:
         """The ids of pieces that are not empty, end to end, and ``text_offsets`` counted in ids instead of pieces."""
         if self._pieces.n_bytes + self._ids.n_bytes > self._max_bytes:
             self._clear()
-        slots = _slots(pieces)
+        slots = hash_slots(pieces, SLOT_BITS)
         entries = self._entries.take(slots)
         missed = pc.indices_nonzero(pc.not_equal(self._pieces.take(entries), pieces)).to_numpy().view(np.int64)
         new = pieces.take(missed).dictionary_encode()
@@ -66,14 +66,3 @@ class _Binaries:
     def take(self, numbers: np.ndarray) -> pa.BinaryArray:
         buffers = [None, pa.py_buffer(self._offsets), pa.py_buffer(self._data)]
         return pa.Array.from_buffers(pa.binary(), self.n_values, buffers).take(numbers)
-
-
-def _slots(pieces: pa.BinaryArray) -> np.ndarray:
-    """A hash of each piece's length and of its first and last eight bytes."""
-    data, offsets = unpack_bytes(pieces)
-    grams, sizes = byte_grams(data), np.diff(offsets)
-    (_, first), (_, second), _ = MIX_STEPS
-    hashes = grams[offsets[:-1]] & (np.uint64(2**64 - 1) >> (8 * np.maximum(GRAM_BYTES - sizes, 0)).view(np.uint64))
-    long = np.flatnonzero(sizes > GRAM_BYTES)
-    hashes[long] += (grams[offsets[long + 1] - GRAM_BYTES] + sizes[long].view(np.uint64)) * second
-    return (hashes * first >> (64 - SLOT_BITS)).view(np.int64)
