@@ -53,3 +53,70 @@ SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC,
 FROM scores
 QUALIFY rank <= 20
 """
+
+BEST_DOCUMENTS = r"""
+WITH terms AS (
+    SELECT is_item, id, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'
+    )) AS term
+    FROM (
+        SELECT false AS is_item, doc_id AS id, text FROM documents UNION ALL SELECT true, item_id, text FROM benchmark
+    )
+), postings AS (
+    SELECT id AS doc_id, term, count(*) AS tf, count(*) OVER (PARTITION BY term) AS df,
+           sum(count(*)) OVER (PARTITION BY id) AS length
+    FROM terms WHERE NOT is_item GROUP BY id, term
+), corpus AS (
+    SELECT count(DISTINCT doc_id) AS n_documents, sum(tf) AS n_terms FROM postings
+), scores AS (
+    SELECT id AS item_id, doc_id, sum(
+        floor(1000 * ln((2 * n_documents + 2) / (2 * df + 1)))::BIGINT
+        * (1000000000 * tf // (1000 * tf + 8 * (25 + 75 * length * n_documents // n_terms)))
+    )::BIGINT AS score
+    FROM terms JOIN postings USING (term), corpus
+    WHERE is_item
+    GROUP BY ALL
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank, doc_id, score
+FROM scores
+WHERE score > 0
+QUALIFY rank <= 10
+"""
+
+WORD_OCCURRENCES = r"""
+SELECT doc_id, unnest(regexp_extract_all(
+    translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[A-Za-z\x{C0}-\x{FF}]+'
+)) AS word
+FROM documents
+"""
+
+# Reads a table ``occurrences`` with the column ``word``.
+VARIANTS_OF_OCCURRENCES = """
+WITH RECURSIVE words AS (
+    SELECT word, count(*) AS n FROM occurrences WHERE length(word) >= 7 GROUP BY word HAVING n >= 2
+), gaps AS (
+    SELECT word, place, left(word, place) || substring(word, place + 2) AS rest
+    FROM (SELECT word, unnest(range(length(word))) AS place FROM words)
+), shorter AS (
+    SELECT word, rest FROM gaps WHERE rest IN (SELECT word FROM words)
+), pairs AS (
+    SELECT a.word, b.word AS other FROM gaps a JOIN gaps b USING (place, rest) WHERE a.word != b.word
+    UNION SELECT word, rest FROM shorter
+    UNION SELECT rest, word FROM shorter
+), nearest AS (
+    SELECT own.word, own.n, count(other) AS n_near,
+           first(other ORDER BY near.n DESC, other) AS best, max(near.n) AS most
+    FROM words own LEFT JOIN pairs USING (word) LEFT JOIN words near ON near.word = other
+    GROUP BY ALL
+), forms AS (
+    SELECT word, n, n_near, IF(most >= 10 * n, best, NULL) AS form, IF(most >= 10 * n, most, NULL) AS form_n FROM nearest
+), roots AS (
+    SELECT word, word AS root FROM forms WHERE form IS NULL
+    UNION ALL
+    SELECT forms.word, root FROM forms JOIN roots ON roots.word = form
+)
+SELECT word, form, root, n, n_near, form_n FROM forms JOIN roots USING (word)
+"""
+
+SPELLING_VARIANTS = f"WITH occurrences AS ({WORD_OCCURRENCES}) FROM ({VARIANTS_OF_OCCURRENCES})"
