@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -53,9 +53,15 @@ def number_rows(rows: DataFrame, order: Order, name: str, start: int = 1) -> Dat
 
 def running_total(rows: DataFrame, order: Order, weight: str, name: str) -> DataFrame:
     """Add the total of an integer ``weight`` over each row and all rows before it in ``order``."""
+    return running_totals(rows, order, {name: weight})
+
+
+def running_totals(rows: DataFrame, order: Order, weights: Mapping[str, str]) -> DataFrame:
+    """:func:`running_total` for several weights from one sort. ``weights`` maps each new name to its weight."""
     ranged = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return ranged.withColumn(name, _before_range(ranged, F.sum(weight)) + F.sum(weight).over(so_far)).drop("_range")
+    totals = {name: _before_range(ranged, F.sum(own)) + F.sum(own).over(so_far) for name, own in weights.items()}
+    return ranged.withColumns(totals).drop("_range")
 
 
 def _before_range(ranged: DataFrame, total: Column) -> Column:
