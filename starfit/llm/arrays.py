@@ -140,26 +140,26 @@ def small_batches(batches: Iterator[pa.RecordBatch], limit: int = SLICE_BYTES) -
             yield batch[rows]
 
 
-def in_parts(texts: pa.Array, limit: int = PART_BYTES) -> tuple[list[pa.BinaryArray], np.ndarray]:
-    """The texts as arrays of about ``limit`` bytes, and the number of each text's first part among all parts.
-
-    A longer text is cut where a space follows visible ASCII, which is never within a word or a token.
-    """
-    data, offsets = unpack_bytes(texts)
-    cuts = []
-    for row in np.flatnonzero(np.diff(offsets) > limit):
-        for start in range(offsets[row] + limit, offsets[row + 1], limit):
-            stretch = data[start - 1 : min(start + limit, offsets[row + 1])]
-            cuts.extend(start + np.flatnonzero((stretch[1:] == ord(" ")) & is_visible_ascii(stretch[:-1]))[:1])
-    parts = pack_bytes(data, np.insert(offsets, np.searchsorted(offsets, cuts), cuts))
-    firsts = np.arange(len(offsets)) + np.searchsorted(cuts, offsets)
-    return [parts[rows] for rows in text_slices(parts, limit)] or [parts], firsts
-
-
-def rejoined(parts: Iterable[tuple[np.ndarray, np.ndarray]], firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The values and offsets of whole texts, from those of the arrays that :func:`in_parts` gave."""
+def windows(data: np.ndarray, limit: int = PART_BYTES) -> Iterator[tuple[int, int]]:
+    """The start and end of consecutive stretches of about ``limit`` bytes of UTF-8, which part no character."""
+    start = 0
+    while start < len(data):
+        end = character_start(data, start + limit)
+        yield start, end
+        start = end
+
+
+def character_start(data: np.ndarray, position: int) -> int:
+    """The first place from ``position`` on at which a character of UTF-8 starts, or the data ends."""
+    while position < len(data) and data[position] & 0xC0 == 0x80:
+        position += 1
+    return min(position, len(data))
+
+
+def rejoined(parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The values and offsets of all rows, from those of consecutive runs of rows."""
     values, offsets = zip(*parts)
-    return np.concatenate(values), offsets_of(np.concatenate(list(map(np.diff, offsets))))[firsts]
+    return np.concatenate(values), offsets_of(np.concatenate(list(map(np.diff, offsets))))
 
 
 def is_visible_ascii(data: np.ndarray) -> np.ndarray:

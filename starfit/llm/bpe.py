@@ -3,13 +3,11 @@
 from __future__ import annotations
 
 import base64
-import heapq
 from collections.abc import Iterable, Iterator, Mapping
 from hashlib import sha256
 from pathlib import Path
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -17,25 +15,18 @@ from pyspark.sql import functions as F
 
 from starfit.llm.arrays import (
     PART_BYTES,
-    in_parts,
     offsets_of,
     pack_bytes,
     pack_lists,
-    rejoined,
     text_slices,
     tidily,
-    unpack_bytes,
     use_small_batches,
 )
 from starfit.llm.corpus import valid_text
+from starfit.llm.merging import PairMerger, in_stretches
 from starfit.llm.piece_cache import ID_TYPE, PieceCache
 from starfit.llm.pretokenizer import Pretokenizer
 
-NO_MERGE = 2**31 - 1
-
-# Merging in lockstep is quadratic in a piece's length, so longer pieces than this use a heap.
-LOCKSTEP_BYTES = 64
-
 
 def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``token_ids`` for the column ``text``.
@@ -54,8 +45,8 @@ def encoded(vocabulary: Vocabulary, text: Column, with_offsets: bool = True) ->
     pretokenizer, names = Pretokenizer(), ["ids", "offsets"] if with_offsets else ["ids"]
 
     def tokens(ids: np.ndarray, bounds: np.ndarray) -> pa.StructArray:
-        columns = [ids, _within_texts(vocabulary.spell(ids)[1], bounds)] if with_offsets else [ids]
-        return pa.StructArray.from_arrays([pack_lists(flat.astype(np.int32), bounds) for flat in columns], names)
+        columns = [ids, vocabulary.offsets(ids, bounds)] if with_offsets else [ids]
+        return pa.StructArray.from_arrays([pack_lists(flat.view(np.int32), bounds) for flat in columns], names)
 
     @F.arrow_udf(", ".join(f"{name} array<int>" for name in names))
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -75,8 +66,7 @@ def encode_batches(
     cache = PieceCache(vocabulary.merge)
     for texts in batches:
         for rows in text_slices(texts, PART_BYTES):
-            parts, firsts = in_parts(texts[rows])
-            yield rejoined((cache.encode(*pretokenizer.split(part)) for part in parts), firsts)
+            yield cache.encode(*pretokenizer.split(texts[rows]))
 
 
 def decoded(vocabulary: Vocabulary, ids: Column | str, offsets: Column | str | None = None) -> Column:
@@ -92,17 +82,19 @@ def decoded(vocabulary: Vocabulary, ids: Column | str, offsets: Column | str | N
 def round_trip_digests(vocabulary: Vocabulary, text: Column) -> Column:
     """Encode and decode a text, for an audit: a struct of ``n_tokens, ids_sha256, decoded_sha256``.
 
-    Spark runs both steps in one worker, so the ids never travel to the JVM and back.
+    Spark runs both steps in one worker, so the ids never travel to the JVM and back. ``text`` must be
+    valid and not null, as :func:`valid_text` makes it. An empty text has no tokens and the digests of no
+    bytes. Each row is encoded whole and on its own, however long, and ties merge as in :func:`encode_texts`.
     """
 
     def digests(values: pa.BinaryArray) -> pa.Array:
-        return pa.array([sha256(value).hexdigest() for value in values.to_pylist()], pa.string())
+        return pa.array([sha256(value.as_buffer()).hexdigest() for value in values], pa.string())
 
     @F.arrow_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
     def audit(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for tokens in batches:
             ids, bounds = _flattened(tokens.field("ids"))
-            packed, texts = pack_bytes(ids.astype(ID_TYPE), bounds), vocabulary.decode(*tokens.flatten())
+            packed, texts = pack_bytes(ids.view(ID_TYPE), bounds), vocabulary.decode(*tokens.flatten())
             columns = {"n_tokens": np.diff(bounds), "ids_sha256": digests(packed), "decoded_sha256": digests(texts)}
             yield pa.record_batch(columns).to_struct_array()
 
@@ -115,18 +107,10 @@ class Vocabulary:
     def __init__(self, ranks: Mapping[bytes, int]):
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes.")
-        self._ranks = dict(ranks)
         by_rank = {rank: token for token, rank in ranks.items()}
         self._tokens = pa.array(map(by_rank.get, range(max(by_rank) + 1)), pa.binary())
-        self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)])
-        pairs = {
-            ranks[token[:cut]] << 32 | ranks[token[cut:]]: rank
-            for token, rank in ranks.items()
-            for cut in range(1, len(token))
-            if token[:cut] in ranks and token[cut:] in ranks
-        }
-        self._pairs = pd.Index(list(pairs), dtype=np.int64)
-        self._pair_ranks = np.array([*pairs.values(), NO_MERGE])
+        self._sizes = pc.binary_length(self._tokens).fill_null(0).to_numpy()
+        self._merger = PairMerger(ranks, self._tokens)
 
     @classmethod
     def from_file(cls, path: str) -> Vocabulary:
@@ -134,12 +118,12 @@ class Vocabulary:
         lines = map(bytes.split, filter(None, Path(path).read_bytes().splitlines()))
         return cls({base64.b64decode(token): int(rank) for token, rank in lines})
 
-    def spell(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The bytes of tokens end to end, and their offsets."""
-        tokens = self._tokens.take(ids)
-        if tokens.null_count:
-            raise IndexError("A token id is not in the vocabulary.")
-        return unpack_bytes(tokens)
+    def offsets(self, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """The first byte of each token within its text, for texts whose ids start at ``bounds``."""
+        starts = np.zeros(len(ids) + 1, np.int32)
+        np.cumsum(self._sizes[ids], dtype=np.int32, out=starts[1:])
+        starts[:-1] -= np.repeat(starts[bounds[:-1]], np.diff(bounds))
+        return starts[:-1]
 
     def decode(self, ids: pa.ListArray, offsets: pa.ListArray | None = None) -> pa.BinaryArray:
         """The bytes that each list of token ids stands for; a null list gives none.
@@ -148,67 +132,21 @@ class Vocabulary:
         land on its offset, which exposes a wrong vocabulary.
         """
         flat, bounds = _flattened(ids)
-        data, positions = self.spell(flat)
-        if offsets is not None and not np.array_equal(_flattened(offsets)[0], _within_texts(positions, bounds)):
+        if offsets is not None and not np.array_equal(_flattened(offsets)[0], self.offsets(flat, bounds)):
             raise ValueError("These tokens do not lie at their offsets; were they made with another vocabulary?")
-        return pack_bytes(data, positions[bounds])
+        tokens = self._tokens.take(flat)
+        if tokens.null_count:
+            raise IndexError("A token id is not in the vocabulary.")
+        return pc.binary_join(pack_lists(tokens, bounds), b"")
 
     def merge(self, pieces: pa.BinaryArray) -> pa.BinaryArray:
         """The ids of each piece, as a binary of ``ID_TYPE``. A piece that is a token is never merged."""
         whole = pc.index_in(pieces, self._tokens)
-        is_long = pc.greater(pc.binary_length(pieces), LOCKSTEP_BYTES)
-        long, short = pc.and_(whole.is_null(), is_long), pc.and_not(whole.is_null(), is_long)
+        merged = in_stretches(self._merger, self._sizes, pieces.filter(whole.is_null()))
+        if len(merged) == len(pieces):
+            return merged
         ids = pack_bytes(whole.fill_null(0).to_numpy().astype(ID_TYPE), np.arange(len(pieces) + 1))
-        ids = pc.replace_with_mask(ids, short, self._merge_in_lockstep(pieces.filter(short)))
-        by_heap = pa.array(map(self._merge_by_heap, pieces.filter(long).to_pylist()), pa.binary())
-        return pc.replace_with_mask(ids, long, by_heap)
-
-    def _merge_in_lockstep(self, pieces: pa.BinaryArray) -> pa.BinaryArray:
-        """Merge the best pair of every piece at once, again and again, until no piece has one."""
-        data, offsets = unpack_bytes(pieces)
-        ids = np.append(self._byte_ids[data], 0)
-        ranks = self._rank_of(ids[:-1], ids[1:])
-        while len(ranks):
-            ranks[offsets[1:] - 1] = NO_MERGE
-            best = np.minimum.reduceat(ranks << 32 | np.arange(len(ranks)), offsets[:-1])
-            merges = best >> 32 < NO_MERGE
-            if not merges.any():
-                break
-            places = best[merges] & 0xFFFFFFFF
-            ids[places] = ranks[places]
-            ids, ranks, offsets = np.delete(ids, places + 1), np.delete(ranks, places + 1), offsets - offsets_of(merges)
-            places -= np.arange(len(places))
-            changed = np.append(places, places[places > 0] - 1)
-            ranks[changed] = self._rank_of(ids[changed], ids[changed + 1])
-        return pack_bytes(ids.astype(ID_TYPE), offsets)
-
-    def _rank_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        return self._pair_ranks[self._pairs.get_indexer(left << 32 | right)]
-
-    def _merge_by_heap(self, piece: bytes) -> bytes:
-        """Parts are known by their first byte; ``ends`` is 0 for one that has merged into its left neighbour."""
-        size, heap = len(piece), []
-        ends, previous = list(range(1, size + 1)), list(range(-1, size))
-
-        def offer(start: int) -> None:
-            if start >= 0 and ends[start] < size:
-                end = ends[ends[start]]
-                if (rank := self._ranks.get(piece[start:end])) is not None:
-                    heapq.heappush(heap, (rank, start, end))
-
-        for start in range(size):
-            offer(start)
-        while heap:
-            _, start, end = heapq.heappop(heap)
-            if 0 < (middle := ends[start]) < size and ends[middle] == end:
-                ends[start], ends[middle], previous[end] = end, 0, start
-                offer(start)
-                offer(previous[start])
-        return np.array([self._ranks[piece[start:end]] for start, end in enumerate(ends) if end], ID_TYPE).tobytes()
-
-
-def _within_texts(positions: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    return positions[:-1] - np.repeat(positions[bounds[:-1]], np.diff(bounds))
+        return pc.replace_with_mask(ids, whole.is_null(), merged)
 
 
 def _flattened(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:

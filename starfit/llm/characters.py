@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from starfit.llm.arrays import in_parts, offsets_of, pack_bytes, unpack_bytes
+from starfit.llm.arrays import PART_BYTES, character_start, offsets_of, pack_bytes, unpack_bytes, windows
 
 OTHER, LETTER, NUMBER, SPACE, MARK = range(5)
 
@@ -42,6 +42,13 @@ class Words(NamedTuple):
 def characters(texts: pa.Array) -> Characters:
     """Decode valid UTF-8 texts without nulls."""
     data, offsets = unpack_bytes(texts)
+    return characters_between(data, offsets, 0, len(data))
+
+
+def characters_between(data: np.ndarray, offsets: np.ndarray, start: int, end: int) -> Characters:
+    """The characters of some texts that start in a range of their bytes, and the bounds of texts within it."""
+    end = character_start(data, end)
+    data, offsets = data[start:end], offsets[(offsets >= start) & (offsets <= end)] - start
     byte_offsets = np.flatnonzero(np.append(data & 0xC0 != 0x80, True))
     code_points = np.frombuffer(str(data, "utf-8").encode("utf-32-le"), "<u4")
     return Characters(data, byte_offsets, code_points, classify(code_points), np.searchsorted(byte_offsets, offsets))
@@ -63,29 +70,32 @@ def classify(code_points: np.ndarray) -> np.ndarray:
     return table.take(code_points)
 
 
-def words(texts: pa.Array) -> Words:
-    """The runs of letters and their combining marks, in lower case. Positions count from each text's start."""
-    parts, _ = in_parts(texts)
-    spellings, spans, n_before = [], [], 0
-    for chars in map(characters, parts):
-        cuts, is_word = _letter_runs(chars)
-        spellings.append(pack_bytes(chars.data, chars.byte_offsets[cuts]).filter(is_word))
-        spans.append(n_before + np.stack([cuts[:-1][is_word], cuts[1:][is_word]]))
-        n_before += len(chars.code_points)
-
-    coded = pa.concat_arrays(spellings).dictionary_encode()
-    lowered = pc.utf8_lower(coded.dictionary.view(pa.string())).dictionary_encode()
-    spans, origins = np.hstack(spans), offsets_of(pc.utf8_length(texts).to_numpy())
-    text_offsets = np.searchsorted(spans[0], origins)
-    spans -= np.repeat(origins[:-1], np.diff(text_offsets))
-    return Words(lowered.dictionary, lowered.indices.take(coded.indices).to_numpy(), *spans, text_offsets)
-
-
-def _letter_runs(chars: Characters) -> tuple[np.ndarray, np.ndarray]:
-    """Where words, texts and the gaps between words begin, and whether each stretch is a word."""
-    is_letter, is_mark = chars.classes == LETTER, chars.classes == MARK
-    inside = np.append(is_letter | is_mark, False)
-    is_cut = np.append(True, inside[1:] != inside[:-1])
-    is_cut[chars.text_offsets] = True
-    cuts = np.flatnonzero(is_cut)
-    return cuts, np.diff(offsets_of(is_letter)[cuts]) > 0 if is_mark.any() else inside[cuts[:-1]]
+def words(texts: pa.Array, window_bytes: int = PART_BYTES) -> Words:
+    """The runs of letters and their combining marks, in lower case. Positions count from each text's start.
+
+    Texts are decoded a window at a time, wherever that ends, so no text or word is too long.
+    """
+    data, offsets = unpack_bytes(texts)
+    # Each run's start and end in turn, in bytes and in characters.
+    edges, n_before, was_inside = [np.zeros((2, 0), np.int32)], 0, False
+    for start, end in windows(data, window_bytes):
+        chars = characters_between(data, offsets, start, end)
+        inside = np.concatenate([[was_inside], (chars.classes == LETTER) | (chars.classes == MARK), [False]])
+        n_edges = (inside[1:] != inside[:-1]).astype(np.int8)
+        n_edges[chars.text_offsets] = inside[chars.text_offsets].astype(np.int8) + inside[chars.text_offsets + 1]
+        places = np.flatnonzero(n_edges if end == len(data) else n_edges[:-1])
+        places = np.repeat(places, n_edges[places])
+        edges.append(np.array([start + chars.byte_offsets[places], n_before + places], np.int32))
+        n_before, was_inside = n_before + len(chars.classes), inside[-2]
+
+    in_bytes, edges = np.hstack(edges)
+    runs = pack_bytes(data, np.append(in_bytes, np.int32(len(data)))).filter(np.tile([True, False], len(edges) // 2))
+    coded, spans = runs.view(pa.string()).dictionary_encode(), edges.reshape(-1, 2)
+    has_letter = pc.match_substring_regex(coded.dictionary, r"\PM").take(coded.indices)
+    if has_letter.false_count:
+        coded, spans = runs.view(pa.string()).filter(has_letter).dictionary_encode(), spans[np.asarray(has_letter)]
+
+    lowered, origins = pc.utf8_lower(coded.dictionary).dictionary_encode(), offsets_of(pc.utf8_length(texts).to_numpy())
+    text_offsets = np.searchsorted(spans[:, 0], origins)
+    spans -= np.repeat(origins[:-1].astype(np.int32), np.diff(text_offsets))[:, None]
+    return Words(lowered.dictionary, lowered.indices.take(coded.indices).to_numpy(), *spans.T, text_offsets)

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starfit.llm.arrays import (
+    PART_BYTES,
     hash_strings,
     mix_bits,
     ranges,
@@ -25,9 +26,11 @@ from starfit.llm.arrays import (
     small_batches,
     text_slices,
     tidily,
+    unpack_bytes,
     use_small_batches,
+    windows,
 )
-from starfit.llm.characters import characters, words
+from starfit.llm.characters import characters_between, words
 from starfit.llm.corpus import collect_categories, ticket, unused_name, valid_text
 from starfit.operators.joins import Lookup
 from starfit.runtime import inline_table
@@ -41,6 +44,8 @@ BACKOFF = (0, 6, 5, 4, 3, 2, 1)
 # What a language has never shown counts as this many sightings in the language with the most text.
 UNSEEN_COUNT = 0.2
 
+MAX_CHARACTER_BYTES = 4
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -60,7 +65,8 @@ class LanguageModel:
 
         A text that is null or has no letter is ``und`` with score 0, as is every text if nothing was
         learned. Ties, as for a script never seen, go to the most common language. Every row is read
-        whole and on its own, repeated rows too. Other columns pass through, unless they have those two names.
+        whole and on its own, repeated rows too. Other columns pass through, unless they have those two names,
+        and no rows give no rows.
         """
         use_small_batches(docs.sparkSession)
 
@@ -77,16 +83,18 @@ class LanguageModel:
         """One row per language, with each word's log frequency above that of something unseen."""
         scores, pending = np.zeros((len(self.languages), len(vocabulary))), np.arange(len(vocabulary))
         for kind in BACKOFF:
-            owners, hashes = _features(vocabulary.take(pending), kind)
-            order = np.argsort(hashes)
-            places = np.searchsorted(self.features, hashes[order])
-            is_known = self.features.take(places, mode="clip") == hashes[order]
-            owners, places = owners[order[is_known]], places[is_known]
-            n_known = np.bincount(owners, minlength=len(pending))
-            n_entries = self.offsets[places + 1] - self.offsets[places]
-            entries, owners = ranges(self.offsets[places], n_entries), np.repeat(owners, n_entries)
-            cells = self.entry_languages[entries].astype(np.int64) * len(vocabulary) + pending[owners]
-            np.add.at(scores.reshape(-1), cells, self.entry_scores[entries] / n_known[owners])
+            n_known = np.zeros(len(pending), np.int64)
+            for owners, hashes in _features(vocabulary.take(pending), kind):
+                order = np.argsort(hashes)
+                places = np.searchsorted(self.features, hashes[order])
+                is_known = self.features.take(places, mode="clip") == hashes[order]
+                owners, places = owners[order[is_known]], places[is_known]
+                n_known += np.bincount(owners, minlength=len(pending))
+                n_entries = self.offsets[places + 1] - self.offsets[places]
+                entries, owners = ranges(self.offsets[places], n_entries), np.repeat(owners, n_entries)
+                cells = self.entry_languages[entries].astype(np.int64) * len(vocabulary) + pending[owners]
+                np.add.at(scores.reshape(-1), cells, self.entry_scores[entries].astype(float))
+            scores[:, pending] /= np.maximum(n_known, 1)
             pending = pending[n_known == 0]
         return scores
 
@@ -109,7 +117,8 @@ def fit_languages(examples: DataFrame, max_training_bytes: int = MAX_TRAINING_BY
     """Learn from rows of ``text, lang``, of which a repeatable sample of about ``max_training_bytes`` is used.
 
     The languages share those bytes equally, and each has at least one text. That bound also bounds the
-    model. Rows without a language or a text are ignored, and copies of a text count once.
+    model. Rows without a language or a text are ignored, copies of a text count once, and from no rows
+    nothing is learned.
     """
     spark = examples.sparkSession
     use_small_batches(spark)
@@ -146,20 +155,26 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             found = words(batch["text"].filter(pc.equal(batch["language"], language)))
             uses = np.bincount(found.ids, minlength=len(found.vocabulary))
             for kind in BACKOFF:
-                owners, hashes = _features(found.vocabulary, kind)
-                coded = pa.array(hashes).dictionary_encode()
-                n = np.bincount(coded.indices.to_numpy(), uses[owners]).astype(np.int64)
-                labels = {"language": np.full(len(n), language), "kind": np.full(len(n), kind)}
-                yield pa.record_batch(labels | {"feature": coded.dictionary, "n": n})
+                for owners, hashes in _features(found.vocabulary, kind):
+                    coded = pa.array(hashes).dictionary_encode()
+                    n = np.bincount(coded.indices.to_numpy(), uses[owners]).astype(np.int64)
+                    labels = {"language": np.full(len(n), language), "kind": np.full(len(n), kind)}
+                    yield pa.record_batch(labels | {"feature": coded.dictionary, "n": n})
 
 
-def _features(vocabulary: pa.StringArray, kind: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of the words, or of their n-grams with a space at either end, and the word that each is from."""
+def _features(vocabulary: pa.StringArray, kind: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The word that each feature is from and its hash, a window at a time. For n-grams, spaces surround a word."""
     if kind == 0:
-        return np.arange(len(vocabulary)), hash_strings(vocabulary).view(np.int64)
-    chars = characters(pc.binary_join_element_wise("", vocabulary, "", " ") if kind > 1 else vocabulary)
-    owners, hashes = row_numbers(chars.text_offsets), mix_bits(chars.code_points.astype(np.uint64))
-    for shift in range(1, kind):
-        hashes = mix_bits(hashes[:-1] + chars.code_points[shift:])
-    is_whole = owners[: len(hashes)] == owners[kind - 1 :]
-    return owners[: len(hashes)][is_whole], hashes[is_whole].view(np.int64)
+        for some in text_slices(vocabulary, PART_BYTES):
+            yield np.arange(some.start, some.stop), hash_strings(vocabulary[some]).view(np.int64)
+        return
+    data, offsets = unpack_bytes(pc.binary_join_element_wise("", vocabulary, "", " ") if kind > 1 else vocabulary)
+    for start, end in windows(data):
+        chars = characters_between(data, offsets, start, end + MAX_CHARACTER_BYTES * (kind - 1))
+        bounds = np.concatenate([[0], chars.text_offsets, [len(chars.code_points)]])
+        owners, hashes = np.searchsorted(offsets, start) - 1 + row_numbers(bounds), chars.code_points.astype(np.uint64)
+        for shift in range(1, kind):
+            hashes = mix_bits(hashes[:-1]) + chars.code_points[shift:]
+        n_own = min(len(hashes), np.searchsorted(chars.byte_offsets, end - start))
+        whole = np.flatnonzero(owners[:n_own] == owners[kind - 1 :][:n_own])
+        yield owners[whole], mix_bits(hashes[whole]).view(np.int64)

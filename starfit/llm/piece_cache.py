@@ -8,18 +8,25 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from starfit.llm.arrays import hash_slots, unpack_bytes
+from starfit.llm.arrays import PART_BYTES, SLICE_BYTES, hash_slots, text_slices, unpack_bytes
 
 ID_TYPE = np.dtype("<u4")
 MAX_BYTES = 48 * 2**20
 SLOT_BITS = 22
 
 
+def unpack_ids(encoded: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids in binaries of ``ID_TYPE`` end to end, and where each binary's ids start."""
+    data, offsets = unpack_bytes(encoded)
+    return data.view(ID_TYPE), offsets // ID_TYPE.itemsize
+
+
 class PieceCache:
     """A bounded memory in front of ``encode``, which turns pieces into binaries of ``ID_TYPE`` ids.
 
     A piece's hash leads to one slot, which the first piece to arrive keeps, since frequent pieces
-    tend to come early. Every hit is confirmed by comparing bytes. A full cache starts afresh.
+    tend to come early. Every hit is confirmed by comparing bytes. A full cache starts afresh. A long
+    text is looked up a part at a time, and a piece longer than a part is not kept.
     """
 
     def __init__(self, encode: Callable[[pa.BinaryArray], pa.BinaryArray], max_bytes: int = MAX_BYTES):
@@ -29,6 +36,22 @@ class PieceCache:
 
     def encode(self, pieces: pa.BinaryArray, text_offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of pieces that are not empty, end to end, and ``text_offsets`` counted in ids instead of pieces."""
+        if pieces.total_values_length <= SLICE_BYTES:
+            return self._look_up(pieces, text_offsets)
+        # No piece has more ids than bytes, and memory that is never written to is never claimed.
+        ids, n_ids, starts = np.empty(pieces.total_values_length, ID_TYPE), 0, np.zeros_like(text_offsets)
+        for rows in text_slices(pieces, PART_BYTES):
+            some, within = pieces[rows], (text_offsets - rows.start).clip(0, rows.stop - rows.start)
+            if some.total_values_length > PART_BYTES:
+                new, offsets = unpack_ids(self._encode(some))
+                offsets = offsets[within]
+            else:
+                new, offsets = self._look_up(some, within)
+            ids[n_ids : n_ids + len(new)] = new
+            n_ids, starts = n_ids + len(new), starts + offsets
+        return ids[:n_ids], starts
+
+    def _look_up(self, pieces: pa.BinaryArray, text_offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         if self._pieces.n_bytes + self._ids.n_bytes > self._max_bytes:
             self._clear()
         slots = hash_slots(pieces, SLOT_BITS)

@@ -3,7 +3,8 @@ r"""Where the split pattern of byte-level BPE cuts a text, found without a regul
 The pattern is ``'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+``. Once its
 look-ahead is folded into each character's symbol, it is an automaton of eight states. A symbol is
 then a function from states to states, and composing functions is associative, so one prefix scan
-gives the state at every character of every text at once.
+gives the state at every character of every text at once. Only the last state passes from one window of
+bytes to the next, so a window may end anywhere.
 """
 
 from __future__ import annotations
@@ -12,10 +13,11 @@ import numpy as np
 import pyarrow as pa
 
 from starfit.llm import characters as unicode
-from starfit.llm.arrays import pack_bytes
+from starfit.llm.arrays import PART_BYTES, pack_bytes, unpack_bytes, windows
 
 # What follows the apostrophe in the contractions that are pieces of their own.
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
+LOOK_AHEAD = max(map(len, CONTRACTIONS))
 
 STATES = FRESH, IN_LETTERS, IN_NUMBERS, IN_SIGNS, IN_BLANKS, AFTER_SPACE, ONE_TO_GO, TWO_TO_GO = range(8)
 
@@ -64,16 +66,22 @@ class Pretokenizer:
         table, digits = np.array(sorted(functions)), len(STATES) ** np.array(STATES[::-1])
         self._function_of = np.searchsorted(table @ digits, of_symbols @ digits).astype(np.int32)
         self._composed = np.searchsorted(table @ digits, table[:, table] @ digits).T.astype(np.int32, order="C")
-        self._state_after = table[:, FRESH].astype(np.uint8)
+        self._state_after = table.T.astype(np.uint8, order="C")
         self._starts_piece = steps[:, :, 1].astype(bool)
 
-    def split(self, texts: pa.Array) -> tuple[pa.BinaryArray, np.ndarray]:
+    def split(self, texts: pa.Array, window_bytes: int = PART_BYTES) -> tuple[pa.BinaryArray, np.ndarray]:
         """The pieces of valid UTF-8 texts, as slices of the same memory, and where each text's pieces start."""
-        chars = unicode.characters(texts)
-        symbols = _symbols(chars)
-        states = np.roll(self._state_after.take(self._scan(self._function_of.take(symbols))), 1)
-        cuts = np.flatnonzero(np.append(self._starts_piece.take(symbols * len(STATES) + states), True))
-        return pack_bytes(chars.data, chars.byte_offsets[cuts]), np.searchsorted(cuts, chars.text_offsets)
+        data, offsets = unpack_bytes(texts)
+        cuts, state = [], np.uint8(FRESH)
+        for start, end in windows(data, window_bytes):
+            chars = unicode.characters_between(data, offsets, start, end + LOOK_AHEAD)
+            symbols = _symbols(chars)[: np.searchsorted(chars.byte_offsets, end - start)]
+            states = np.append(state, self._state_after[state].take(self._scan(self._function_of.take(symbols))))
+            firsts = np.flatnonzero(self._starts_piece.take(symbols * len(STATES) + states[:-1]))
+            cuts.append((start + chars.byte_offsets[firsts]).astype(np.int32))
+            state = states[-1]
+        cuts = np.concatenate([*cuts, np.array([len(data)], np.int32)])
+        return pack_bytes(data, cuts), np.searchsorted(cuts, offsets.astype(np.int32))
 
     def _scan(self, functions: np.ndarray) -> np.ndarray:
         """Each function composed with all before it, in linear work (Ladner and Fischer, 1980)."""
@@ -93,7 +101,7 @@ def _then(first: tuple[int, ...], second: tuple[int, ...]) -> tuple[int, ...]:
 def _symbols(chars: unicode.Characters) -> np.ndarray:
     symbols = np.array([symbol for _, symbol in sorted(SYMBOL_OF_CLASS.items())], np.uint8).take(chars.classes)
     is_first = np.zeros(len(symbols) + 2, bool)
-    is_first[chars.text_offsets] = True
+    is_first[chars.text_offsets] = is_first[len(symbols)] = True
 
     is_blank = symbols == BLANK
     last = np.flatnonzero(is_blank[:-1] & ~is_blank[1:] & ~is_first[1:-2])

@@ -11,7 +11,8 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from starfit.llm.arrays import is_visible_ascii, pack_bytes, rejoined, text_slices, unpack_bytes
-from starfit.llm.piece_cache import ID_TYPE, PieceCache
+from starfit.llm.merging import in_stretches
+from starfit.llm.piece_cache import ID_TYPE, PieceCache, unpack_ids
 from starfit.llm.pretokenizer import Pretokenizer
 
 # UTF-8 never holds this byte, so it can keep the pieces of one call apart.
@@ -47,35 +48,40 @@ class LibraryTokenizer:
             packed = pa.nulls(len(texts), pa.binary())
             for chosen, encode in ((has_added, self._encode_whole), (pc.invert(has_added), self.encode)):
                 packed = pc.replace_with_mask(packed, chosen, pack_bytes(*encode(texts.filter(chosen))))
-            ids, offsets = unpack_bytes(packed)
-            return ids.view(ID_TYPE), offsets // ID_TYPE.itemsize
+            return unpack_ids(packed)
         cuts = _sure_cuts(data, offsets)
         return self._cache.encode(pack_bytes(data, cuts), np.searchsorted(cuts, offsets))
 
     def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         calls = (_encode_each(self._tokenizer, texts[rows].to_pylist()) for rows in text_slices(texts, BYTES_PER_CALL))
-        return rejoined(calls, np.arange(len(texts) + 1))
+        return rejoined(calls)
 
 
 class _PieceEncoder:
-    """Runs a byte-level tokenizer's model on many short texts at once."""
+    """Runs a byte-level tokenizer's model on many short pieces at once, and on a long one a stretch at a time."""
 
     def __init__(self, tokenizer: Tokenizer):
         self._model = Tokenizer(tokenizer.model)
         self._pretokenizer = Pretokenizer()
+        vocabulary = self._model.get_vocab()
+        self._sizes = np.zeros(max(vocabulary.values()) + 1, np.int32)
+        self._sizes[list(vocabulary.values())] = list(map(len, vocabulary))
         # A printable byte is spelled as itself, and the others as the characters from U+0100 on.
         is_printable = np.isin(np.arange(256), list(map(ord, pre_tokenizers.ByteLevel.alphabet())))
         self._spelling = np.where(is_printable, np.arange(256), 255 + np.cumsum(~is_printable)).astype("<u2")
 
     def __call__(self, texts: pa.BinaryArray) -> pa.BinaryArray:
         pieces, text_offsets = self._pretokenizer.split(texts)
+        ids, offsets = unpack_ids(in_stretches(self._merge, self._sizes, pieces))
+        return pack_bytes(ids, offsets[text_offsets])
+
+    def _merge(self, pieces: pa.BinaryArray) -> pa.BinaryArray:
         data, offsets = unpack_bytes(pieces)
         spelled = str(self._spelling[np.insert(data, offsets[1:], SEPARATOR)], "utf-16-le")
         calls = (offsets + np.arange(len(offsets)))[::PIECES_PER_CALL].tolist()
         ids, _ = _encode_each(self._model, [spelled[start:end] for start, end in zip(calls, [*calls[1:], None])])
         is_separator = ids == self._model.token_to_id(chr(SEPARATOR))
-        piece_offsets = np.append(0, np.flatnonzero(is_separator) - np.arange(len(pieces)))
-        return pack_bytes(ids[~is_separator], piece_offsets[text_offsets])
+        return pack_bytes(ids[~is_separator], np.append(0, np.flatnonzero(is_separator) - np.arange(len(pieces))))
 
 
 def _encode_each(tokenizer: Tokenizer, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import random
 import sys
 import tracemalloc
 from hashlib import sha256
@@ -17,14 +18,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
 
-from starfit.llm import jobs
-from starfit.llm.arrays import ARROW_BATCH_BYTES, in_parts, rejoined
+from starfit.llm import jobs, merging
+from starfit.llm.arrays import ARROW_BATCH_BYTES
 from starfit.llm.bpe import Vocabulary, decoded, encode_batches, encode_texts, encoded
 from starfit.llm.corpus import valid_text
 from starfit.llm.piece_cache import PieceCache
 from starfit.llm.pretokenizer import Pretokenizer
 from tests.llm.corpora import ODD_TEXTS, documents, prose, sample_rows
-from tests.support import physical_plan, rows_of, sample_tables
+from tests.support import physical_plan, rows_of, sample_tables, write_table
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PRETOKENIZER = Pretokenizer()
@@ -42,14 +43,54 @@ def library():
     return tiktoken.Encoding("test", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+def digests(library, doc_id: int | None, text: str | None) -> tuple:
+    ids = np.array(library.encode_ordinary(text or ""), "<u4")
+    return doc_id, len(ids), sha256(ids).hexdigest(), sha256((text or "").encode()).hexdigest()
+
+
+def by_the_rule(ranks: dict[bytes, int], piece: bytes) -> list[int]:
+    parts = [piece] if piece in ranks else [bytes([byte]) for byte in piece]
+    while pairs := [(ranks[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in ranks]:
+        _, i = min(pairs)
+        parts[i : i + 2] = [parts[i] + parts[i + 1]]
+    return [ranks[part] for part in parts]
+
+
 def test_the_job_matches_tiktoken_without_a_shuffle(spark, library):
-    expected = []
-    for doc_id, text in sorted(sample_rows("documents", "doc_id", "text")):
-        ids = np.array(library.encode_ordinary(text or ""), "<u4")
-        expected.append((doc_id, len(ids), sha256(ids).hexdigest(), sha256((text or "").encode()).hexdigest()))
     found = jobs.encode_and_decode(spark, sample_tables("sf0.01"))
     assert "Exchange" not in physical_plan(found) and physical_plan(found).count("ArrowEvalPython") == 1
-    assert rows_of(found) == expected
+    assert rows_of(found) == [digests(library, *row) for row in sorted(sample_rows("documents", "doc_id", "text"))]
+
+
+@pytest.mark.parametrize("texts", [[], [*ODD_TEXTS, prose(1, 400_000).replace(" ", "\n"), "x"]], ids=["none", "odd"])
+def test_the_job_takes_odd_long_repeated_and_no_rows(spark, tmp_path, library, texts):
+    rows = [(None, text) for text in texts[-1:] * 2] + list(enumerate(texts))
+    schema = "doc_id bigint, text string, digests string"
+    write_table(tmp_path / "documents.parquet", [(*row, "own") for row in rows], schema)
+    assert rows_of(jobs.encode_and_decode(spark, str(tmp_path))) == [digests(library, *row) for row in rows]
+
+
+@pytest.mark.parametrize("units", ["ACGT", "a", "0123456789", " \n", "=-", "日本語のテキスト", ["the", "quick", "ing"]])
+def test_an_unbroken_piece_is_merged_in_stretches_as_tiktoken_merges_it(monkeypatch, vocabulary, library, units):
+    monkeypatch.setattr(merging, "STRETCH_BYTES", 3001)
+    text = " " + "".join(random.Random(0).choices(units, k=10_000)) + units[0] * 3000
+    ids, _ = PieceCache(vocabulary.merge).encode(*PRETOKENIZER.split(pa.array([text])))
+    assert ids.tolist() == library.encode_ordinary(text)
+
+
+@settings(deadline=None, max_examples=150)
+@given(
+    st.lists(st.text("ab", min_size=2, max_size=5), max_size=20, unique=True),
+    st.lists(st.lists(st.sampled_from(["a", "b", "ab" * 9, "a" * 17]), min_size=1).map("".join), max_size=3),
+    st.integers(2, 30),
+)
+def test_any_vocabulary_merges_by_the_rule_however_pieces_are_cut(tokens, texts, chunk_bytes):
+    ranks = {token: rank for rank, token in enumerate([*(bytes([b]) for b in range(256)), *map(str.encode, tokens)])}
+    with pytest.MonkeyPatch.context() as patch:
+        for name, size in {"CHUNK_BYTES": chunk_bytes, "STRETCH_BYTES": 5 * chunk_bytes, "OVERLAP_TOKENS": 1}.items():
+            patch.setattr(merging, name, size)
+        merged = Vocabulary(ranks).merge(pa.array(texts, pa.binary())).to_pylist()
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in merged] == [by_the_rule(ranks, own.encode()) for own in texts]
 
 
 def test_odd_long_and_repeated_rows(spark, vocabulary, library):
@@ -92,8 +133,7 @@ def test_the_scan_cuts_where_the_pattern_does(texts):
 @settings(deadline=None, max_examples=60)
 @given(st.lists(st.text("'   \nst1!é", max_size=40), max_size=4), st.integers(1, 9))
 def test_cutting_long_texts_into_parts_changes_no_id(vocabulary, library, texts, limit):
-    (parts, firsts), cache = in_parts(pa.array(texts, pa.string()), limit), PieceCache(vocabulary.merge)
-    ids, offsets = rejoined((cache.encode(*PRETOKENIZER.split(part)) for part in parts), firsts)
+    ids, offsets = PieceCache(vocabulary.merge).encode(*PRETOKENIZER.split(pa.array(texts, pa.string()), limit))
     assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == list(map(library.encode_ordinary, texts))
 
 

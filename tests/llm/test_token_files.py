@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import sys
 import zlib
 from pathlib import Path
@@ -85,6 +86,13 @@ def test_caching_pieces_changes_no_id(tokenizers, texts):
     assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == [tokenizers[1].encode(text).ids for text in texts]
 
 
+@pytest.mark.parametrize("units", ["ACGT", "a", " \n", "日本語のテキスト"])
+def test_a_piece_longer_than_a_stretch_keeps_the_ids_of_the_library(tokenizers, units):
+    texts = ["before", " " + "".join(random.Random(0).choices(units, k=300_000)), "after"]
+    ids, offsets = tokenizers[0].encode(pa.array(texts))
+    assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == [tokenizers[1].encode(text).ids for text in texts]
+
+
 def test_every_character_is_classed_as_the_library_does(tokenizers):
     text = "".join(f"{chr(point)}'s " for point in range(sys.maxunicode // 4) if not 0xD800 <= point < 0xE000)
     assert np.array_equal(tokenizers[0].encode(pa.array([text]))[0], tokenizers[1].encode(text).ids)
