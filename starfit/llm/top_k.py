@@ -1,36 +1,47 @@
-"""Exact top-k search by inner product, with block-max pruning (Mallia, Suel and Tonellotto, 2024).
+"""Exact top-k search by inner product, with block-max pruning on the cluster and within each task.
 
-Vectors are cut into ranges of ids and queries dealt into batches, and each task searches one such
-segment for one batch. It cuts the segment into blocks, and keeps for each block a forward index and
-every term's maximum; a term is a dimension with a sign. A query visits blocks from the highest sum of
-maxima down, and stops when that bound falls below its k-th best score. The more alike the vectors of
-neighbouring ids are, the sooner it does.
+Vectors are cut into segments of consecutive ids, each with a small summary of its maxima, from which a
+query gets a bound on its scores there. A query first searches the segment with its highest bound. It
+then travels only to the segments whose bound reaches its k-th score, and brings that score along, so
+that their blocks are pruned from the start (see :mod:`block_max`). The more alike the vectors of
+neighbouring ids are, the less is shuffled and scored.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
+from starfit.llm.arrays import offsets_of, pack_lists
+from starfit.llm.block_max import BlockMaxIndex, block_bounds, block_maxima, exact_type
 from starfit.llm.corpus import Corpus
+from starfit.operators.joins import Lookup
 from starfit.operators.ranking import number_rows, top_per_group
-from starfit.runtime import materialize_with_totals
+from starfit.operators.skew import NO_SKEW
+from starfit.runtime import materialize, materialize_with_totals, shuffle_partitions
 
 SEGMENT_CELLS = 2**20
 BATCH_CELLS = 2**18
-BLOCK_ROWS = 8
+BLOCK_ROWS = 128
 
-# This many queries walk their blocks side by side, and read at most this many cells between them per step.
-LOCKSTEP_QUERIES = 64
-STEP_CELLS = 2**20
+# A segment's summary has the maxima of this many ranges, and a task reads the summaries of this many segments.
+RANGES_PER_SEGMENT = 16
+SEGMENTS_PER_SHELF = 64
 
-FOUND_SCHEMA = pa.schema({"query": pa.int64(), "key": pa.int64(), "score": pa.int64()})
+# A segment is shuffled once for every so many batches that visit it.
+BATCHES_PER_LOAD = 16
+
+# Cells travel in the narrowest of these types that holds them, each with the first size that it does not.
+CELL_TYPES = {"tinyint": 2**7, "smallint": 2**15, "int": 2**31, "bigint": 2**63}
+
+FOUND_SCHEMA = "query long, key long, score long"
 
 
 def quantized(vector: Column | str, scale: int) -> Column:
@@ -59,88 +70,132 @@ def nearest_vectors(
         raise ValueError("k and block_rows must be positive.")
     corpus = Corpus.of(vectors, "vec_id", "vector")
     rows = corpus.select(F.col("vector").cast("array<long>"), is_query.alias("is_query"))
-    rows, (n_rows, n_queries, width) = materialize_with_totals(
-        rows.where(F.forall("vector", F.isnotnull)),
-        ["count(1)", "count_if(is_query)", "greatest(max(size(vector)), 1)"],
+    sizes = "greatest(max(size(vector)), 1)", "greatest(max(array_max(vector)), -min(array_min(vector)), 0)"
+    rows, (n_rows, n_queries, width, largest) = materialize_with_totals(
+        rows.where(F.forall("vector", F.isnotnull)), ["count(1)", "count_if(is_query)", *sizes]
     )
+    cells = f"array<{next(name for name, limit in CELL_TYPES.items() if largest < limit)}>"
+    rows = rows.withColumn("vector", F.expr(f"concat(vector, array_repeat(0L, {width} - size(vector)))").cast(cells))
     n_segments, n_batches = ceil(n_rows * width / segment_cells) or 1, ceil(n_queries * width / batch_cells) or 1
 
-    def dealt(table: DataFrame, own: str, other: str, n_other: int) -> GroupedData:
-        copies = f"explode(sequence(0L, {n_other - 1})) AS {other}"
-        return table.selectExpr("key AS id", "vector AS cells", own, copies).groupBy("segment", "batch")
+    def in_ranges(table: DataFrame, size: int, n_ranges: int, name: str) -> DataFrame:
+        numbered = number_rows(table.select("key", "vector"), ["key"], "place", start=0)
+        return numbered.selectExpr("key", "vector", f"place DIV {ceil(size / n_ranges) or 1} AS {name}")
 
-    def search(segment: pa.Table, batch: pa.Table) -> pa.Table:
-        return _search_segment(segment, batch, width, k, block_rows)
-
-    in_order = number_rows(rows, ["key"], "place", start=0)
-    segments = dealt(in_order, f"place DIV {n_rows // n_segments + 1} AS segment", "batch", n_batches)
-    batches = dealt(rows.where("is_query"), f"pmod(xxhash64(key), {n_batches}) AS batch", "segment", n_segments)
-    found = segments.cogroup(batches).applyInArrow(search, from_arrow_schema(FOUND_SCHEMA))
-    best = top_per_group(found, ["query"], [F.desc("score"), "key"], k, "rank")
+    search = _Search(k, width, cells, block_rows, n_segments, n_batches)
+    best = search.run(
+        in_ranges(rows, n_rows, n_segments, "segment"), in_ranges(rows.where("is_query"), n_queries, n_batches, "batch")
+    )
     return corpus.with_ids(best, query_id="query", vec_id="key").select("query_id", "rank", "vec_id", "score")
 
 
-class BlockMaxIndex:
-    """Vectors in blocks of consecutive rows, with each block's largest and smallest value per dimension."""
-
-    def __init__(self, vectors: np.ndarray, block_rows: int):
-        self.n_rows, self.n_blocks_scored = len(vectors), 0
-        padded = np.pad(vectors, [(0, -len(vectors) % block_rows), (0, 0)], "edge")
-        self._forward = padded.reshape(-1, block_rows, vectors.shape[1])
-        self._maxima = np.hstack([self._forward.max(axis=1), -self._forward.min(axis=1)])
-
-    def search(self, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The rows and scores of each query's best ``k``, in no order; ties go to the lower row."""
-        n_blocks, block_rows, width = self._forward.shape
-        whole = object if queries.dtype == object else np.int64
-        bounds = np.maximum(np.hstack([queries, -queries]), 0) @ self._maxima.T
-        order = np.argsort(-bounds, axis=1)
-        # A score and its row are packed into one integer that sorts as they should rank.
-        lowest = -(np.abs(queries) @ np.abs(self._maxima).reshape(-1, width).max(axis=0))
-        worst = (lowest.astype(whole) - 1) * self.n_rows
-        best = np.repeat(worst[:, None], min(k, self.n_rows), axis=1)
-        active, first = np.arange(len(queries)), 0
-        while len(active) and first < n_blocks:
-            n_next = max(1, min(first, STEP_CELLS // (len(active) * block_rows * width)))
-            blocks = order[active, first : first + n_next]
-            scores = self._forward.take(blocks, axis=0).reshape(len(active), -1, width) @ queries[active, :, None]
-            rows = (blocks[:, :, None] * block_rows + np.arange(block_rows)).reshape(len(active), -1)
-            packed = scores[:, :, 0].astype(whole) * self.n_rows + (self.n_rows - 1 - rows)
-            seen = np.hstack([np.where(rows < self.n_rows, packed, worst[active, None]), best[active]])
-            best[active] = np.partition(seen, rows.shape[1], axis=1)[:, rows.shape[1] :]
-            self.n_blocks_scored += blocks.size
-            first += n_next
-            if first < n_blocks:
-                active = active[bounds[active, order[active, first]] >= best[active, 0] // self.n_rows]
-        return (self.n_rows - 1 - best % self.n_rows).astype(np.int64), best // self.n_rows
-
-
-def _search_segment(segment: pa.Table, batch: pa.Table, width: int, k: int, block_rows: int) -> pa.Table:
-    found = [FOUND_SCHEMA.empty_table()]
-    if segment.num_rows and batch.num_rows:
-        segment = segment.sort_by("id")
-        keys, query_keys = segment["id"].to_numpy(), batch["id"].to_numpy()
-        vectors, queries = _matrix(segment["cells"], width), _matrix(batch["cells"], width)
-        exact = _exact_type(vectors, queries)
-        index = BlockMaxIndex(vectors.astype(exact), block_rows)
-        for first in range(0, len(queries), LOCKSTEP_QUERIES):
-            some = slice(first, first + LOCKSTEP_QUERIES)
-            # One more than k, since a query may find itself.
-            rows, scores = index.search(queries[some].astype(exact), k + 1)
-            askers = np.broadcast_to(query_keys[some, None], rows.shape)
-            is_other = keys[rows] != askers
-            columns = askers[is_other], keys[rows][is_other], scores[is_other].astype(np.int64)
-            found.append(pa.table(list(columns), schema=FOUND_SCHEMA))
-    return pa.concat_tables(found)
-
-
-def _matrix(lists: pa.ChunkedArray, width: int) -> np.ndarray:
-    matrix = np.zeros((len(lists), width), np.int64)
-    matrix[np.arange(width) < pc.list_value_length(lists).to_numpy()[:, None]] = pc.list_flatten(lists).to_numpy()
-    return matrix
-
-
-def _exact_type(vectors: np.ndarray, queries: np.ndarray) -> type:
-    """The fastest type in which no sum of products is rounded and no packed score overflows."""
-    largest = (np.abs(vectors.astype(float)).max(axis=0) + 1) @ (np.abs(queries.astype(float)).max(axis=0) + 1)
-    return np.float32 if largest < 2**23 else np.int64 if largest * len(vectors) < 2**61 else object
+@dataclass(frozen=True)
+class _Search:
+    """The shape of one search. A *parcel* is one row with those queries of a batch that visit a segment."""
+
+    k: int
+    width: int
+    cells: str
+    block_rows: int
+    n_segments: int
+    n_batches: int
+
+    def run(self, rows: DataFrame, queries: DataFrame) -> DataFrame:
+        """``query, key, score, rank`` from ``key, vector, segment`` and ``key, vector, batch``."""
+        schema = f"segment long, keys array<long>, cells {self.cells}, maxima {self.cells}"
+        segments = materialize(rows.groupBy("segment").applyInArrow(lambda own: self._pack(own), schema))
+        summaries = materialize(segments.selectExpr("segment", "keys[0] AS first_key", "maxima"))
+
+        hopes = self._route(queries, summaries, self._best_segments, "key long, segment long, bound double")
+        firsts = hopes.groupBy("key").agg(F.expr("min_by(segment, struct(-bound, segment)) AS visited"))
+        queries = materialize(queries.join(firsts.hint("merge"), "key"))
+        seeds = queries.groupBy("visited", "batch").agg(F.collect_list(F.struct("key", "vector")).alias("own"))
+        seeds = seeds.selectExpr("visited AS segment", "batch", "own.key AS keys", "flatten(own.vector) AS cells")
+        found = materialize(self._best(self._visit(segments, seeds)))
+
+        last = found.where(F.col("rank") == self.k).selectExpr("query AS key", "score AS floor", "key AS last_key")
+        schema = f"segment long, batch long, keys array<long>, cells {self.cells}, floors array<long>"
+        parcels = self._route(queries.join(last.hint("merge"), "key", "left"), summaries, self._parcels, schema)
+        return self._best(self._visit(segments, parcels).union(found.drop("rank")))
+
+    def _best(self, found: DataFrame) -> DataFrame:
+        return top_per_group(found, ["query"], [F.desc("score"), "key"], self.k, "rank")
+
+    def _route(self, queries: DataFrame, summaries: DataFrame, choose: Callable, schema: str) -> DataFrame:
+        """Apply ``choose`` to each batch of queries, each shelf of summaries, and the bounds between them."""
+        shelves = summaries.selectExpr(
+            "*", f"explode(sequence(0L, {self.n_batches - 1})) AS batch", f"segment DIV {SEGMENTS_PER_SHELF} AS shelf"
+        )
+        last_shelf = (self.n_segments - 1) // SEGMENTS_PER_SHELF
+        batches = queries.selectExpr("*", f"explode(sequence(0L, {last_shelf})) AS shelf")
+
+        def route(batch: pa.Table, shelf: pa.Table) -> pa.Table:
+            shelf = shelf.sort_by("segment")
+            vectors, maxima = self._matrix(batch["vector"]), self._matrix(shelf["maxima"], 2)
+            exact = exact_type(maxima.reshape(-1, self.width), vectors)
+            firsts = offsets_of(pc.list_value_length(shelf["maxima"]).to_numpy())[:-1] // (2 * self.width)
+            bounds = block_bounds(vectors.astype(exact), maxima.astype(exact))
+            return choose(batch, shelf, np.maximum.reduceat(bounds, firsts, axis=1))
+
+        return _pairwise(batches, shelves, ["batch", "shelf"], route, schema)
+
+    def _visit(self, segments: DataFrame, parcels: DataFrame) -> DataFrame:
+        """``query, key, score`` for what each parcel finds. A segment without parcels is not shuffled."""
+        parcels = materialize(parcels.selectExpr("*", f"batch DIV {BATCHES_PER_LOAD} AS load"))
+        loads = Lookup.build(parcels.groupBy("segment").agg(F.collect_set("load").alias("loads")), "segment")
+        wanted = loads.attach(segments, "inner", NO_SKEW)
+        wanted = wanted.selectExpr("segment", "keys", "cells", "explode(loads) AS load")
+        return _pairwise(wanted, parcels, ["segment", "load"], self._search_segment, FOUND_SCHEMA)
+
+    def _pack(self, rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("key")
+        vectors = self._matrix(rows["vector"])
+        maxima = block_maxima(vectors, ceil(len(vectors) / RANGES_PER_SEGMENT))
+        flat = {"keys": rows["key"].to_numpy(), "cells": vectors.ravel(), "maxima": maxima.ravel()}
+        lists = {name: pack_lists(values, np.array([0, len(values)])) for name, values in flat.items()}
+        return pa.table({"segment": rows["segment"][:1], **lists})
+
+    def _best_segments(self, batch: pa.Table, shelf: pa.Table, bounds: np.ndarray) -> pa.Table:
+        best = shelf["segment"].take(bounds.argmax(axis=1))
+        return pa.table({"key": batch["key"], "segment": best, "bound": bounds.max(axis=1).astype(float)})
+
+    def _parcels(self, batch: pa.Table, shelf: pa.Table, bounds: np.ndarray) -> pa.Table:
+        """A bound that only ties with the k-th score is of use just in a segment with smaller keys."""
+        floors, last_keys = (batch[name].fill_null(0).to_numpy()[:, None] for name in ("floor", "last_key"))
+        is_due = (bounds > floors) | ((bounds == floors) & (shelf["first_key"].to_numpy() < last_keys))
+        is_due |= batch["floor"].is_null().to_numpy()[:, None]
+        is_due &= shelf["segment"].to_numpy() != batch["visited"].to_numpy()[:, None]
+        sent, sizes = batch.select(["key", "vector", "floor"]).take(np.nonzero(is_due.T)[1]), is_due.sum(axis=0)
+        columns = {
+            "segment": shelf["segment"],
+            "batch": shelf["batch"],
+            "keys": pack_lists(sent["key"].to_numpy(), offsets_of(sizes)),
+            "cells": pack_lists(self._matrix(sent["vector"]).ravel(), offsets_of(sizes * self.width)),
+            "floors": pack_lists(sent["floor"].combine_chunks(), offsets_of(sizes)),
+        }
+        return pa.table(columns).filter(sizes > 0)
+
+    def _search_segment(self, segment: pa.Table, parcels: pa.Table) -> pa.Table:
+        keys, query_keys = (pc.list_flatten(table["keys"]).to_numpy() for table in (segment, parcels))
+        vectors, queries = self._matrix(segment["cells"]), self._matrix(parcels["cells"])
+        floors = pc.list_flatten(parcels["floors"]) if "floors" in parcels.column_names else None
+        index = BlockMaxIndex(vectors.astype(exact_type(vectors, queries)), self.block_rows)
+        # One more than k, since a query may find itself.
+        askers, rows, scores = index.search(queries, self.k + 1, floors)
+        is_other = keys[rows] != query_keys[askers]
+        columns = query_keys[askers[is_other]], keys[rows[is_other]], scores[is_other].astype(np.int64)
+        return pa.table(list(columns), ["query", "key", "score"])
+
+    def _matrix(self, lists: pa.ChunkedArray, n_widths: int = 1) -> np.ndarray:
+        return pc.list_flatten(lists).to_numpy().reshape(-1, n_widths * self.width)
+
+
+def _pairwise(left: DataFrame, right: DataFrame, keys: list[str], apply: Callable, schema: str) -> DataFrame:
+    """``apply`` for the groups that both sides have, over tasks that adaptive execution will not merge."""
+
+    def both(one: pa.Table, other: pa.Table) -> pa.Table:
+        return apply(one, other) if one.num_rows and other.num_rows else pa.table({})
+
+    n_tasks = shuffle_partitions(left.sparkSession)
+    groups = [side.repartition(n_tasks, *keys).groupBy(*keys) for side in (left, right)]
+    return groups[0].cogroup(groups[1]).applyInArrow(both, schema)

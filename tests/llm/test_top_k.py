@@ -5,10 +5,13 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
-from starfit.llm import jobs, jobs_sql
-from starfit.llm.top_k import BlockMaxIndex, nearest_vectors, quantized
+from starfit.llm import jobs, jobs_sql, top_k
+from starfit.llm.block_max import BlockMaxIndex
+from starfit.llm.top_k import nearest_vectors, quantized
 from tests.llm.corpora import documents
 from tests.support import assert_same_rows, rows_of, run_sql, sample_tables
 
@@ -63,6 +66,42 @@ def test_bounds_spare_most_blocks_when_neighbouring_ids_are_alike():
     draw = np.random.default_rng(0)
     vectors = np.repeat(draw.integers(-50, 50, (100, 16)), 40, axis=0) + draw.integers(-2, 3, (4000, 16))
     index = BlockMaxIndex(vectors, 8)
-    _, scores = index.search(vectors[::400], 10)
-    assert np.array_equal(np.sort(scores), np.sort(vectors[::400] @ vectors.T)[:, -10:])
+    *_, scores = index.search(vectors[::400], 10)
+    assert np.array_equal(np.sort(scores.reshape(10, 10)), np.sort(vectors[::400] @ vectors.T)[:, -10:])
     assert index.n_blocks_scored < 10 * 500 / 20
+
+
+def test_a_floor_hides_lower_scores_but_not_ties():
+    index = BlockMaxIndex(np.array([[5], [1], [3], [3], [4]]), 2)
+    found = index.search(np.array([[1], [1], [1]]), 3, pa.array([4, None, 6]))
+    assert list(zip(*found)) == [(0, 0, 5), (0, 4, 4), (1, 0, 5), (1, 4, 4), (1, 2, 3)]
+
+
+@pytest.fixture
+def n_parcels(monkeypatch):
+    """The pairs of a segment and a batch that each pass of a search forms."""
+    counts, visit = [], top_k._Search._visit
+
+    def counted(search, segments, parcels):
+        counts.append(parcels.count())
+        return visit(search, segments, parcels)
+
+    monkeypatch.setattr(top_k._Search, "_visit", counted)
+    return counts
+
+
+def test_clustered_queries_never_travel_to_most_segments(spark, as_if_large, n_parcels):
+    draw = np.random.default_rng(0)
+    vectors = np.repeat(draw.integers(-50, 50, (70, 16)), 30, axis=0) + draw.integers(-2, 3, (2100, 16))
+    rows = list(enumerate(vectors.tolist()))
+    is_query = F.col("vec_id") % 21 == 0
+    found = nearest_vectors(documents(spark, rows, SCHEMA), is_query, k=5, segment_cells=16 * 21, batch_cells=16 * 5)
+    assert rows_of(found) == by_scoring_all(rows, 21, 5)
+    assert sum(n_parcels) < 100 * 20 / 3
+
+
+def test_copies_of_one_vector_are_settled_by_the_first_segment(spark, n_parcels):
+    rows = [(i, [200, -40_000]) for i in range(300)]
+    found = nearest_vectors(documents(spark, rows, SCHEMA), F.col("vec_id") % 7 == 0, k=3, segment_cells=40)
+    assert rows_of(found) == by_scoring_all(rows, 7, 3)
+    assert n_parcels == [1, 0]
