@@ -3,6 +3,9 @@
 Every node is split at the byte-weighted median of its widest metadata dimension. One distributed
 sort of the metadata finds the exact medians of all nodes of a level; texts move only when the shards
 are written. No Python runs on the executors.
+
+A group of equal texts is one point of the tree, so no cut parts it. Bulky points take their side of a
+median first. The cut between the small ones then shifts, and fills the gap with their nearest neighbours.
 """
 
 from __future__ import annotations
@@ -17,24 +20,28 @@ from pyspark.sql.types import DataType, NumericType
 from starfit.functions.sql_text import array_of
 from starfit.llm.corpus import Corpus, ticket, whole_text
 from starfit.operators.joins import Lookup
-from starfit.operators.ranking import number_rows, running_total
-from starfit.runtime import materialize_with_totals
+from starfit.operators.ranking import number_rows, running_totals
+from starfit.runtime import materialize, materialize_with_totals
 
-# Equal texts stay together unless they fill more than this share of a shard ...
-HEAVY_SHARE = 1 / 4
-# ... and may then be parted, between pieces of about this share.
-PIECE_SHARE = 1 / 1024
+TOLERANCE = 0.02
 
 
 def assign_shards(
-    docs: DataFrame, dimensions: Sequence[Column | str], n_shards: int | None = None, target_bytes: int | None = None
+    docs: DataFrame,
+    dimensions: Sequence[Column | str],
+    n_shards: int | None = None,
+    target_bytes: int | None = None,
+    tolerance: float = TOLERANCE,
 ) -> DataFrame:
     """``doc_id, size, text_crc32, shard, slot`` for every document of ``doc_id, text``.
 
     Give either the number of shards or the bytes that one should hold. ``size`` is a text's UTF-8
-    bytes plus one for a separator, and slots count from 0 in order of id. A shard misses the mean
-    size by at most the heaviest thing that is never cut: one document, however long, or equal texts
-    up to ``HEAVY_SHARE`` of a shard, which lie where the one with the lowest id does.
+    bytes plus one for a separator, and slots count from 0 in order of id.
+
+    Equal texts share a shard, which the metadata of the one with the lowest id decides. Only a group
+    larger than a shard, which none could hold, is spread over several. Shards miss the mean size by at
+    most the share ``tolerance``, as long as smaller groups than that are at hand to fill the gaps that
+    bulkier ones leave. A document is never cut, however long.
 
     A numeric dimension is measured by its value and any other by a hash, which keeps equal values
     adjacent. Widths are relative to the whole table's; of equal ones the first dimension wins. Null
@@ -43,7 +50,7 @@ def assign_shards(
     few documents leave shards empty.
     """
     corpus = Corpus.of(docs)
-    places = corpus.with_ids(_places(corpus, dimensions, n_shards, target_bytes), doc_id="key")
+    places = corpus.with_ids(_places(corpus, dimensions, n_shards, target_bytes, tolerance), doc_id="key")
     return places.select("doc_id", "size", "text_crc32", "shard", "slot")
 
 
@@ -53,15 +60,21 @@ def write_shards(
     dimensions: Sequence[Column | str],
     n_shards: int | None = None,
     target_bytes: int | None = None,
+    tolerance: float = TOLERANCE,
 ) -> None:
-    """Write each shard of :func:`assign_shards` as Parquet in a new folder ``path/shard=N``, in order of ``slot``."""
+    """Write each shard of :func:`assign_shards` as Parquet in a new folder ``path/shard=N``.
+
+    A shard's files, taken by name, are in order of ``slot``; a large one is written by several tasks.
+    All columns are written, but ``shard`` and ``slot`` replace any of those names.
+    """
     corpus = Corpus.of(docs)
-    rows = corpus.joined(_places(corpus, dimensions, n_shards, target_bytes).select("key", "shard", "slot"))
-    rows.repartition("shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    places = _places(corpus, dimensions, n_shards, target_bytes, tolerance)
+    rows = corpus.joined(places.select("key", "shard", "slot"))
+    rows.orderBy("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
 def _places(
-    corpus: Corpus, dimensions: Sequence[Column | str], n_shards: int | None, target_bytes: int | None
+    corpus: Corpus, dimensions: Sequence[Column | str], n_shards: int | None, target_bytes: int | None, tolerance: float
 ) -> DataFrame:
     if (n_shards is None) == (target_bytes is None) or (n_shards or target_bytes or 0) < 1 or not dimensions:
         raise ValueError("Give at least one dimension, and a positive n_shards or target_bytes but not both.")
@@ -79,7 +92,8 @@ def _places(
 
     members = _with_pieces(described, shard_bytes)
     points = members.groupBy("piece").agg(F.sum("size").alias("weight"), F.min_by("point", "key").alias("point"))
-    leaves = _grow_tree(points, len(columns), n_shards, shard_bytes)
+    bulk = F.when(F.col("weight") > tolerance * shard_bytes, F.col("weight")).otherwise(0)
+    leaves = _grow_tree(points.withColumn("bulk", bulk), len(columns), n_shards, total)
     placed = members.join(leaves, "piece").select("key", "size", "text_crc32", "shard")
     numbered = number_rows(placed, ["shard", "key"], "number")
     firsts = Lookup.build(numbered.groupBy("shard").agg(F.min("number").alias("first")), "shard")
@@ -95,16 +109,15 @@ def _coordinate(value: Column, kind: DataType) -> Column:
 def _with_pieces(described: DataFrame, shard_bytes: float) -> DataFrame:
     """Add ``piece``, which the documents share that must lie in the same shard.
 
-    The pieces of a heavy group of equal texts share one point, so they part only where a median falls among them.
+    In a group larger than a shard each document is a piece. They share one point, and so stay adjacent.
     """
-    groups = described.groupBy("digest").agg(F.sum("size").alias("heavy"), F.min_by("point", "key").alias("shared"))
-    heavy = Lookup.build(groups.where(F.col("heavy") > HEAVY_SHARE * shard_bytes), "digest")
-    cut = F.coalesce(F.pmod(F.xxhash64("key"), F.ceil(F.col("heavy") / (PIECE_SHARE * shard_bytes))), F.lit(0))
-    columns = {"piece": F.struct("digest", cut.alias("cut")), "point": F.coalesce("shared", "point")}
-    return heavy.attach(described).withColumns(columns)
+    groups = described.groupBy("digest").agg(F.sum("size").alias("load"), F.min_by("point", "key").alias("shared"))
+    oversized = Lookup.build(groups.where(F.col("load") > shard_bytes), "digest")
+    piece = F.expr("struct(digest, IF(load IS NULL, 0, key) AS member)")
+    return oversized.attach(described).withColumns({"piece": piece, "point": F.coalesce("shared", "point")})
 
 
-def _grow_tree(points: DataFrame, n_dimensions: int, n_shards: int, shard_bytes: float) -> DataFrame:
+def _grow_tree(points: DataFrame, n_dimensions: int, n_shards: int, total: int) -> DataFrame:
     """``piece, shard``. A node is the range of shards from ``low`` up to, but not including, ``high``."""
     nodes = points.selectExpr("*", "0 AS low", f"{int(n_shards)} AS high")
     widths = [f"coalesce(max(point[{axis}]) / 2 - min(point[{axis}]) / 2, 0)" for axis in range(n_dimensions)]
@@ -115,13 +128,30 @@ def _grow_tree(points: DataFrame, n_dimensions: int, n_shards: int, shard_bytes:
     for _ in range((n_shards - 1).bit_length()):
         axes = Lookup.build(nodes.groupBy("low").agg(widest), "low")
         lined_up = axes.attach(nodes, "inner").withColumn("along", F.expr("point[axis]"))
-        # Bytes are counted from the first shard on, so one cut's error does not carry over to the next.
-        nodes = (
-            running_total(lined_up, ["low", "along", "piece"], "weight", "end")
-            .withColumn("middle", F.expr("CAST((low + high + 1) DIV 2 AS INT)"))
-            .withColumn("is_left", F.expr(f"middle = high OR end - weight / 2 < middle * {shard_bytes!r}D"))
-            .selectExpr(
-                "piece", "weight", "point", "IF(is_left, low, middle) AS low", "IF(is_left, middle, high) AS high"
-            )
-        )
+        line = running_totals(lined_up, ["low", "along", "piece"], {"end": "weight", "bulk_end": "bulk"})
+        nodes = _halved(materialize(line), n_shards, total)
     return nodes.selectExpr("piece", "low AS shard")
+
+
+def _halved(line: DataFrame, n_shards: int, total: int) -> DataFrame:
+    """Move each point to a child of its node. ``end`` and ``bulk_end`` are running totals over all nodes.
+
+    Bytes are counted from the first shard on, so one cut's error does not carry over to the next.
+    """
+    line = line.withColumn("middle", F.expr("int((low + high + 1L) DIV 2)"))
+    line = line.withColumn("median", F.expr(f"{total}BD * middle DIV {n_shards}"))
+
+    # Bulk fills at most half of either child, or else the same share of both, so that it still packs into leaves.
+    room = "greatest(sum(bulk), sum(weight) DIV 2)"
+    left_room = f"CAST({room} AS DECIMAL(20)) * (middle - low) DIV (high - low)"
+    before_median = "sum(least(bulk, greatest(median - (end - weight), 0)))"
+    quota = f"least(greatest({before_median}, sum(bulk) - {room} + {left_room}), {left_room})"
+    cuts = line.groupBy("low", "middle", "high").agg(F.expr(f"min(bulk_end - bulk) + {quota} AS bulk_cut"))
+    line = Lookup.build(cuts.select("low", "bulk_cut"), "low").attach(line, "inner")
+
+    goes_left = "2 * bulk_end - bulk < 2 * bulk_cut"
+    placed = line.groupBy("low").agg(F.expr(f"min(bulk_end - bulk) + sum(IF({goes_left}, bulk, 0)) AS placed"))
+    fills_left = "2 * (end - bulk_end + placed) - weight < 2 * median"
+    is_left = f"middle = high OR IF(bulk > 0, {goes_left}, {fills_left})"
+    children = f"IF({is_left}, low, middle) AS low", f"IF({is_left}, middle, high) AS high"
+    return Lookup.build(placed, "low").attach(line, "inner").selectExpr("piece", "weight", "bulk", "point", *children)

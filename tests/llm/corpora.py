@@ -6,6 +6,7 @@ import random
 from collections.abc import Iterable, Sequence
 
 import pyarrow.parquet as pq
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +16,7 @@ from tests.support import sample_tables
 # Names that the operators give to columns of their own.
 CLASHING = (
     "key _key _variant _use _scan _tokens _best name value position size digest count n first region weight point "
-    "shard slot spans start end score kept target ticket lang_pred token_ids passages language rank"
+    "shard slot spans start end score kept target ticket lang_pred token_ids passages language rank n_tokens"
 ).split()
 
 ODD_TEXTS = [
@@ -56,3 +57,11 @@ def sample_rows(table: str, *columns: str, scale: str = "sf0.01") -> list[tuple]
     """Some columns of a sample table."""
     rows = pq.read_table(f"{sample_tables(scale)}/{table}.parquet", columns=list(columns))
     return list(zip(*(column.to_pylist() for column in rows.columns)))
+
+
+def spark_hash(*values: bytes) -> int:
+    """Spark's ``xxhash64`` of values, given as the bytes that it hashes."""
+    state = 42
+    for value in values:
+        state = xxhash.xxh64_intdigest(value, state)
+    return (state + 2**63) % 2**64 - 2**63

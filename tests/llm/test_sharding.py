@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import random
 import re
 import zlib
+from itertools import accumulate
 
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
 from starfit.llm import jobs
 from starfit.llm.sharding import assign_shards, write_shards
-from tests.llm.corpora import ODD_TEXTS, documents, prose, sample_rows
+from tests.llm.corpora import ODD_TEXTS, documents, prose, sample_rows, spark_hash
 from tests.plan_audit import recorded_plans
-from tests.support import rows_of, sample_tables
+from tests.support import rows_of, sample_tables, settings
 
 
 def assert_gapless(shards: pd.DataFrame) -> None:
@@ -20,6 +23,61 @@ def assert_gapless(shards: pd.DataFrame) -> None:
         assert sorted(slots) == list(range(len(slots)))
 
 
+def by_recursion(rows: list[tuple], n_shards: int, tolerance: float) -> list[tuple]:
+    """The shard of each row of id, text and coordinates, from a k-d tree that is built one node at a time."""
+    total, groups, pieces = sum(len(text) + 1 for _, text, *_ in rows), {}, []
+    for doc_id, text, *point in sorted(rows):
+        groups.setdefault(text, (point, []))[1].append(doc_id)
+    for text, (point, ids) in groups.items():
+        parts = [ids] if len(ids) * (len(text) + 1) <= total / n_shards else [[doc_id] for doc_id in ids]
+        pieces += [(point, spark_hash(text.encode()), own, len(own) * (len(text) + 1)) for own in parts]
+
+    def widths(some: list[tuple]) -> list[float]:
+        return [max(values) - min(values) for values in zip(*(point for point, *_ in some))]
+
+    def weight(some: list[tuple]) -> int:
+        return sum(piece[-1] for piece in some)
+
+    def filling(some: list[tuple], room: int) -> list[tuple]:
+        return [own for own, end in zip(some, accumulate(piece[-1] for piece in some)) if end - own[-1] / 2 < room]
+
+    def grow(some: list[tuple], low: int, high: int, before: int) -> list[tuple]:
+        if high - low == 1 or not some:
+            return [(doc_id, low) for _, _, ids, _ in some for doc_id in ids]
+        shares = [own / full for own, full in zip(widths(some), widths(pieces))]
+        some = sorted(some, key=lambda piece: (piece[0][shares.index(max(shares))], *piece[1:]))
+        middle = (low + high + 1) // 2
+        median = total * middle // n_shards - before
+        bulky = [piece for piece in some if piece[-1] > tolerance * total / n_shards]
+        ahead = sum(min(own[-1], max(median - weight(some[: some.index(own)]), 0)) for own in bulky)
+        room = max(weight(bulky), weight(some) // 2)
+        left_room = room * (middle - low) // (high - low)
+        left = filling(bulky, min(max(ahead, weight(bulky) - (room - left_room)), left_room))
+        left += filling([piece for piece in some if piece not in bulky], median - weight(left))
+        right = [piece for piece in some if piece not in left]
+        return grow(left, low, middle, before) + grow(right, middle, high, before + weight(left))
+
+    return sorted(grow(pieces, 0, n_shards, 0))
+
+
+@pytest.mark.parametrize(
+    ("n_shards", "copies"),
+    [(7, []), (8, [340, 399, 12]), (8, [240] * 4), (8, [160] * 7), (8, [1100, 300, 30])],
+    ids=["no groups", "nearly a shard", "several halves", "many thirds", "over a shard"],
+)
+def test_groups_that_fit_stay_whole_in_equal_shards_of_the_plain_tree(spark, n_shards, copies):
+    draw = random.Random(0)
+    texts = [f"group {number:13}" for number, n in enumerate(copies) for _ in range(n)]
+    rows = [(i, text, 50 + draw.randrange(2), 50) for i, text in enumerate(texts)]
+    rows += [(i, f"{i:{9 + i % 21}}", draw.randrange(101), draw.randrange(97)) for i in range(len(texts), 3200)]
+    docs = documents(spark, rows, "doc_id long, text string, x int, y int")
+    shards = assign_shards(docs, ["x", "y"], n_shards).toPandas()
+    assert sorted(zip(shards.doc_id, shards.shard)) == by_recursion(rows, n_shards, 0.02)
+    sizes, groups = shards.groupby("shard")["size"].sum(), shards.groupby("text_crc32")
+    assert len(sizes) == n_shards and (sizes / sizes.mean() - 1).abs().max() <= 0.02
+    assert (groups.shard.nunique() > 1).equals(groups["size"].sum() > sizes.mean())
+
+
 def test_the_job_balances_bytes_and_keeps_copies_together(spark):
     with recorded_plans() as plans:
         shards = jobs.shard_documents(spark, sample_tables("sf0.01")).toPandas().sort_values("doc_id")
@@ -61,6 +119,14 @@ def test_odd_rows_are_written_once_each(spark, tmp_path):
     assert_gapless(written.toPandas())
 
 
+def test_a_shard_is_written_in_order_by_several_tasks(spark, tmp_path):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        write_shards(documents(spark, [(i, prose(i, 5)) for i in range(400)]), f"{tmp_path}/shards", ["doc_id"], 1)
+    files = sorted((tmp_path / "shards" / "shard=0").glob("part-*.parquet"))
+    assert len(files) > 1
+    assert [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()] == list(range(400))
+
+
 def test_no_rows(spark):
     assert assign_shards(documents(spark, []), ["doc_id"], n_shards=2).collect() == []
 
