@@ -11,6 +11,7 @@ from starfit.functions.sql_text import quoted
 from starfit.operators.joins import Lookup
 from starfit.operators.ranking import first_per_group, number_rows
 from starfit.operators.skew import NO_SKEW
+from starfit.runtime import materialize
 
 MAX_CATEGORIES = 100_000
 
@@ -22,7 +23,8 @@ class Corpus:
     Rows that repeat both id and content are one document. Rows that share only their id are
     different documents, in a fixed order. A row without an id is a document too, and sorts after
     all others unless ``nulls_first`` is set. If ids are unique and filled, they are the keys, and
-    finding that out reads only the id column.
+    finding that out reads only the id column. Otherwise only the rows with unclear ids are shuffled, once,
+    and keys leave room for them between the ids. Only ids too wide for that are numbered by a join.
     """
 
     rows: DataFrame
@@ -37,12 +39,24 @@ class Corpus:
         if unclear.count() == 0:
             return cls(docs.withColumn(key, doc_id.cast("long")), key, None)
 
-        marked = docs.withColumn(variant, F.xxhash64(content, F.isnull(content)))
-        order = [doc_id.asc_nulls_first() if nulls_first else doc_id.asc_nulls_last(), F.col(variant)]
-        keys = Lookup.build(number_rows(marked.select(id_column, variant).distinct(), order, key), variant, id_column)
+        unclear = Lookup.build(unclear.select("id"), "id").keyed_as(id_column)
         whole_row = F.xxhash64(F.to_json(F.struct(*map(quoted, docs.columns))))
-        rows = keys.attach(first_per_group(marked, [id_column, variant], [whole_row]), "inner", NO_SKEW)
-        ids = Lookup.measure(keys.rows.select(F.col(key).alias("key"), doc_id.cast("long").alias("id")), "key")
+        distinct = first_per_group(unclear.attach(docs, "left_semi"), [id_column, content], [whole_row])
+        order = [F.xxhash64(content, F.isnull(content)), id_column, content]
+        variants = number_rows(materialize(distinct), order, variant)
+        rows = unclear.attach(docs, "left_anti").withColumn(variant, F.lit(0)).union(variants)
+
+        ends = (F.coalesce(end(doc_id), F.lit(0)) for end in (F.min, F.max))
+        lowest, highest, stride = rows.agg(*ends, F.max(variant) + 1).first()
+        if (max(-lowest, highest) + 2) * stride < 2**63:
+            place = F.coalesce(doc_id.cast("long"), F.lit(lowest - 1 if nulls_first else highest + 1))
+            rows = rows.withColumn(key, place * stride + F.col(variant))
+        else:
+            order = [doc_id.asc_nulls_first() if nulls_first else doc_id.asc_nulls_last(), F.col(variant)]
+            keys = Lookup.build(number_rows(rows.select(id_column, variant), order, key), variant, id_column)
+            rows = keys.attach(rows, "inner", NO_SKEW)
+            rows = rows if keys.is_broadcast else materialize(rows)
+        ids = Lookup.build(rows.select(F.col(key).alias("key"), doc_id.cast("long").alias("id")), "key")
         return cls(rows.drop(variant), key, ids)
 
     def select(self, *columns: Column | str) -> DataFrame:
