@@ -7,7 +7,7 @@ FROM documents
 WINDOW copies AS (PARTITION BY coalesce(text, ''))
 """
 
-NEAR_COPIES = r"""
+NEAR_COPIES_WITH_LINKS = r"""
 WITH RECURSIVE texts AS (
     SELECT doc_id, regexp_extract_all(
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+'
@@ -39,6 +39,8 @@ FROM sizes JOIN reachable USING (doc_id)
 GROUP BY doc_id, n_shingles
 """
 
+NEAR_COPIES = f"SELECT * EXCLUDE (n_links) FROM ({NEAR_COPIES_WITH_LINKS})"
+
 NEAREST_EMBEDDINGS = """
 WITH vectors AS (
     SELECT vec_id, [floor(64 * x::DOUBLE) FOR x IN embedding] AS vector
@@ -110,7 +112,8 @@ WITH RECURSIVE words AS (
     FROM words own LEFT JOIN pairs USING (word) LEFT JOIN words near ON near.word = other
     GROUP BY ALL
 ), forms AS (
-    SELECT word, n, n_near, IF(most >= 10 * n, best, NULL) AS form, IF(most >= 10 * n, most, NULL) AS form_n FROM nearest
+    SELECT word, n, n_near, IF(most >= 10 * n, best, NULL) AS form, IF(most >= 10 * n, most, NULL) AS form_n
+    FROM nearest
 ), roots AS (
     SELECT word, word AS root FROM forms WHERE form IS NULL
     UNION ALL

@@ -5,9 +5,9 @@ draws pivots: each home member moves to its nearest pivot's cell, and every memb
 cells whose triangle-inequality window it lies in. Cells are regions in turn, on the cluster while
 they are large and inside a task once they fit (see :mod:`voronoi`).
 
-Pivots cannot part members that are all about equally far from each other. Such a tight region is cut
-into tiles of bounded size, and no tile is made for pairs that the triangle inequality has settled.
-Tasks report links as counts and a spanning forest, never as pairs.
+Pivots cannot part members that are all about equally far from each other. Such a tight region is
+joined through its members' :mod:`differences` from the pivots' consensus. Tasks report links as a
+spanning forest, and as counts if those are wanted, never as pairs.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 
 from starfit.llm import voronoi
 from starfit.llm.arrays import offsets_of, pack_lists, release_memory, unpack_bytes
+from starfit.llm.differences import LINK_SCHEMA, connect_crowds, count_in_crowds, from_centre
 from starfit.operators.joins import Lookup
 from starfit.operators.ranking import top_per_group
 from starfit.runtime import materialize_columns, union_all
@@ -33,17 +34,17 @@ TASK_SHINGLES = 2**20
 TASK_SETS = 2**10
 
 MEMBER = ["key", "copies", "earlier", "weight", "shingles"]
-TILE = ["region", "i", "j"]
-IS_CORE = "central AND size(earlier) = 0"
-LINK_SCHEMA = "key long, root long, n_links long"
+LOCATION_SCHEMA = "nearest long, cells array<long>, excess long, differences array<long>"
 
 
-def join_regions(sets: DataFrame, threshold: Fraction, task_shingles: int = TASK_SHINGLES) -> DataFrame:
+def join_regions(
+    sets: DataFrame, threshold: Fraction, task_shingles: int = TASK_SHINGLES, count_links: bool = False
+) -> DataFrame:
     """Join the rows of ``key, copies, size, shingles, regions`` that share a region; ``regions`` is sorted.
 
     The result has rows of ``key, root, n_links``. Read as edges, ``key, root`` connect what the links
-    connect. A key's ``n_links`` add up to the ``copies`` of its partners, since a pair counts only in
-    the first region that it shares.
+    connect. With ``count_links``, a key's ``n_links`` add up to the ``copies`` of its partners, since a
+    pair counts only in the first region that it shares.
     """
     members = sets.selectExpr("*", "posexplode(regions) AS (n_earlier, region)").selectExpr(
         "key",
@@ -54,19 +55,17 @@ def join_regions(sets: DataFrame, threshold: Fraction, task_shingles: int = TASK
         "region",
         "true AS home",
     )
-    tiles, settled = [], []
+    small, tight = [], []
     for depth in count():
         large = Lookup.build(_loads(members, "region").where(f"load > {task_shingles}"), "region")
-        small = large.attach(members, "left_anti").selectExpr("*", "0L AS i", "0L AS j")
-        tiles.append(small.selectExpr(*MEMBER, *TILE, "home AS probe", "true AS target", "false AS core"))
+        small.append(large.attach(members, "left_anti"))
         if large.n_rows == 0:
             break
-        located = _locate(large.attach(members, "inner"), depth, threshold, task_shingles)
-        members, tight = _split(located, large)
-        tiles.append(_tiles(tight, task_shingles))
-        settled.append(_core_links(tight))
-    by_tile = union_all(tiles).groupBy(*TILE)
-    return union_all([by_tile.applyInArrow(lambda tile: _join_tile(tile, threshold), LINK_SCHEMA), *settled])
+        members, crowds = _split(_locate(large.attach(members, "inner"), depth, threshold, task_shingles), large)
+        tight.append(crowds.select("region", "key", "copies", "earlier", "home", "excess", "differences"))
+    links = union_all(small).groupBy("region").applyInArrow(lambda own: _join_region(own, threshold), LINK_SCHEMA)
+    join_crowds = count_in_crowds if count_links else connect_crowds
+    return union_all([links, join_crowds(union_all(tight), threshold, task_shingles)]) if tight else links
 
 
 def _loads(members: DataFrame, *keys: str) -> DataFrame:
@@ -76,24 +75,23 @@ def _loads(members: DataFrame, *keys: str) -> DataFrame:
 
 
 def _locate(members: DataFrame, depth: int, threshold: Fraction, task_shingles: int) -> DataFrame:
-    """Add each member's ``nearest`` pivot, the ``cells`` that need it, and whether it is ``central``."""
+    """Add each member's ``nearest`` pivot, the ``cells`` that need it, and its ``excess`` and ``differences``."""
     members = members.withColumn("n_chunks", F.ceil(F.col("load") / task_shingles))
     draw = [F.xxhash64("key", F.lit(depth)), "key"]
     pivots = top_per_group(members.where("home"), ["region"], draw, voronoi.N_PIVOTS).selectExpr(
         "region", "place", "shingles AS pivot", "explode(sequence(0L, n_chunks - 1)) AS chunk"
     )
     chunks = members.selectExpr(*MEMBER, "region", "home", "pmod(xxhash64(key), n_chunks) AS chunk")
-    schema = StructType([*chunks.schema, *StructType.fromDDL("nearest long, cells array<long>, central boolean")])
+    schema = StructType([*chunks.schema, *StructType.fromDDL(LOCATION_SCHEMA)])
 
     def locate(chunk: pa.Table, drawn: pa.Table) -> pa.Table:
         own, pivot_sets = _arrays(chunk["shingles"]), _arrays(drawn.sort_by("place")["pivot"])
         values, votes = np.unique(np.concatenate(pivot_sets), return_counts=True)
-        sets, rows = [*own, *pivot_sets, values[2 * votes > len(pivot_sets)]], np.arange(len(own))
+        rows, sets = np.arange(len(own)), [*own, *pivot_sets]
         nearest, windows = voronoi.cells(sets, rows, len(own) + np.arange(len(pivot_sets)), threshold)
-        # Sets within half the radius of one centre, here the pivots' consensus, are all linked to each other.
-        central = voronoi.are_similar(sets, rows, np.array([len(sets) - 1]), (1 + threshold) / 2)[:, 0]
-        added = nearest, pack_lists(np.nonzero(windows)[1], offsets_of(windows.sum(axis=1))), central
-        return pa.table([*chunk.columns, *added], schema.names)
+        cells = pack_lists(np.nonzero(windows)[1], offsets_of(windows.sum(axis=1)))
+        centred = from_centre(own, values[2 * votes > len(pivot_sets)], threshold)
+        return pa.table([*chunk.columns, nearest, cells, *centred], schema.names)
 
     paired = chunks.groupBy("region", "chunk").cogroup(pivots.toDF(*pivots.columns).groupBy("region", "chunk"))
     return materialize_columns(paired.applyInArrow(locate, schema.toNullable()))
@@ -110,56 +108,18 @@ def _split(located: DataFrame, large: Lookup) -> tuple[DataFrame, DataFrame]:
     return members.selectExpr(*MEMBER, "xxhash64(region, cell) AS region", "home"), parted.attach(located, "left_anti")
 
 
-def _core_links(tight: DataFrame) -> DataFrame:
-    """The links among a region's core: its central members that are in no earlier region."""
-    core = tight.where(IS_CORE).select("region", "key", "copies", "home")
-    totals = core.groupBy("region").agg(F.min("key").alias("root"), F.sum("copies").alias("n"))
-    return Lookup.build(totals, "region").attach(core.where("home")).selectExpr("key", "root", "n - copies AS n_links")
-
-
-def _tiles(tight: DataFrame, task_shingles: int) -> DataFrame:
-    """Deal members into blocks, and send each to the tiles ``i, j`` in which its block meets another.
-
-    Members of one clique need no comparing: they are in the core, or met in the same earlier region.
-    The heaviest clique gets blocks of its own, which meet only the blocks of the rest.
-    """
-    members = tight.withColumn("clique", F.expr("IF(size(earlier) > 0 OR central, slice(earlier, 1, 1), NULL)"))
-    cliques = members.groupBy("region", "clique").agg(F.sum("weight").alias("load"))
-    bulk_load = "IF(clique IS NULL, 0, load)"
-    layout = cliques.groupBy("region").agg(
-        F.expr(f"max_by(clique, {bulk_load}) AS bulk"),
-        F.expr(f"max({bulk_load}) DIV {task_shingles} + 1 AS n_bulk"),
-        F.expr(f"(sum(load) - max({bulk_load})) DIV {task_shingles} + 1 AS n_rest"),
-    )
-    return (
-        Lookup.build(layout, "region")
-        .attach(members, "inner")
-        .selectExpr(
-            "*",
-            "IF(clique = bulk, n_rest + pmod(xxhash64(key), n_bulk), pmod(xxhash64(key), n_rest)) AS own",
-            "explode(sequence(0L, n_rest + IF(clique = bulk, 0, n_bulk) - 1)) AS other",
-        )
-        .selectExpr("*", "inline(array_distinct(array(struct(own AS i, other AS j), struct(other AS i, own AS j))))")
-        .selectExpr(*MEMBER, *TILE, "home AND i = own AS probe", "j = own AS target", f"{IS_CORE} AS core")
-        .where("probe OR target")
-    )
-
-
-def _join_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
-    sets = _arrays(tile["shingles"])
-    keys, copies, earlier, core = (tile[name].to_numpy() for name in ("key", "copies", "earlier", "core"))
+def _join_region(region: pa.Table, threshold: Fraction) -> pa.Table:
     # Going by key makes the pivots and the roots the same in any order of arrival.
-    order = np.argsort(keys)
-    probes, targets = (order[tile[role].to_numpy()[order]] for role in ("probe", "target"))
+    region = region.sort_by("key")
+    sets = _arrays(region["shingles"])
+    keys, copies, earlier, home = (region[name].to_numpy() for name in ("key", "copies", "earlier", "home"))
     n_links, edges = np.zeros(len(sets), np.int64), [np.zeros((2, 0), np.int64)]
-    for left, right, linked in voronoi.similar_pairs(sets, probes, targets, threshold):
-        linked &= (left[:, None] != right) & ~(core[left, None] & core[right])
-        linked &= voronoi.overlaps(earlier, left, right)[0] == 0
+    for left, right, linked in voronoi.similar_pairs(sets, np.flatnonzero(home), np.arange(len(sets)), threshold):
+        linked &= (left[:, None] != right) & (voronoi.overlaps(earlier, left, right)[0] == 0)
         n_links[left] += linked @ copies[right]
         rows, columns = np.nonzero(linked)
         edges.append(np.stack([left[rows], right[columns]]))
-    ranks = np.argsort(order)
-    roots = keys[order][voronoi.lowest_connected(len(sets), *ranks[np.hstack(edges)])][ranks]
+    roots = keys[voronoi.lowest_connected(len(sets), *np.hstack(edges))]
     if len(sets) > TASK_SETS // 4:
         release_memory()
     return pa.table({"key": keys, "root": roots, "n_links": n_links}).filter((n_links > 0) | (roots != keys))

@@ -39,22 +39,28 @@ SKETCH_SCHEMA = pa.schema(
 
 
 def near_copies(
-    docs: DataFrame, width: int = 5, threshold: float = 0.8, task_shingles: int = TASK_SHINGLES
+    docs: DataFrame,
+    width: int = 5,
+    threshold: float = 0.8,
+    task_shingles: int = TASK_SHINGLES,
+    count_links: bool = False,
 ) -> DataFrame:
-    """``doc_id, n_shingles, component_id, n_links`` for every document of ``doc_id, text``.
+    """``doc_id, n_shingles, component_id`` for every document of ``doc_id, text``.
 
     Two documents are linked if their sets of ``width``-word shingles (see :func:`shingle_sets`) have
     a similarity of ``threshold`` or more, a tie included. ``component_id`` is the smallest id that
-    links lead to, and ``n_links`` counts direct partners. No link is missed at any text length; only a
-    collision of 64-bit shingle hashes could shift a similarity.
+    links lead to. No link is missed at any text length; only a collision of 64-bit shingle hashes could
+    shift a similarity. ``count_links`` adds ``n_links``, the number of direct partners, at the price of
+    comparing documents that are already known to be connected.
 
     A text that is null or has no words has no shingles and no links. Repeated rows are one document
     and a null id is the largest (see :class:`Corpus`), other columns are ignored, and no rows give no
     rows. ``task_shingles`` bounds a task's memory and does not change the result.
     """
     corpus = Corpus.of(docs)
-    groups = corpus.with_ids(_groups(corpus, width, threshold, task_shingles), doc_id="key", component_id="first")
-    return groups.selectExpr("doc_id", "size AS n_shingles", "component_id", "n_links")
+    groups = _groups(corpus, width, threshold, task_shingles, count_links)
+    groups = corpus.with_ids(groups, doc_id="key", component_id="first")
+    return groups.selectExpr("doc_id", "size AS n_shingles", "component_id", *(["n_links"] if count_links else []))
 
 
 def drop_near_copies(
@@ -65,7 +71,7 @@ def drop_near_copies(
     return corpus.without(_groups(corpus, width, threshold, task_shingles).where("key != first"))
 
 
-def _groups(corpus: Corpus, width: int, threshold: float, task_shingles: int) -> DataFrame:
+def _groups(corpus: Corpus, width: int, threshold: float, task_shingles: int, count_links: bool = False) -> DataFrame:
     """``key, size, first, n_links``. Of equal sets, only the ``original`` with the lowest key is joined."""
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("Shingles need at least one word, and the threshold must lie in (0, 1].")
@@ -81,12 +87,13 @@ def _groups(corpus: Corpus, width: int, threshold: float, task_shingles: int) ->
     neighbours = Lookup.build(_neighbourhoods(sketches.where("key = original")), "key")
     texts = neighbours.attach(corpus.texts, "inner", NO_SKEW)
     sets = texts.mapInArrow(partial(_with_sets, width), SET_SCHEMA)
-    links = materialize(join_regions(materialize_columns(sets), exact, task_shingles))
+    links = materialize(join_regions(materialize_columns(sets), exact, task_shingles, count_links))
 
     labels = connected_components(links.selectExpr("key AS a", "root AS b"))
     firsts = Lookup.build(labels.groupBy("label").agg(F.min("vertex").alias("first")), "label")
     degrees = links.groupBy(F.col("key").alias("vertex")).agg(F.sum("n_links").alias("n_links"))
-    linked = Lookup.build(firsts.attach(labels).join(degrees, "vertex").drop("label"), "vertex").keyed_as("original")
+    linked = firsts.attach(labels).drop("label").join(degrees, "vertex", "left")
+    linked = Lookup.build(linked, "vertex").keyed_as("original")
     return linked.attach(sketches.drop("signatures")).selectExpr(
         "key", "size", "coalesce(first, original) AS first", "coalesce(n_links, 0) + copies - 1 AS n_links"
     )
@@ -104,18 +111,28 @@ def _neighbourhoods(sketches: DataFrame) -> DataFrame:
     hot = hot_values(held, "signature", n_held, F.min("key").alias("hot_region"))
     holders = Window.partitionBy("signature", F.expr("IF(place IS NULL, NULL, key)"))
     commonest = Window.partitionBy("key", "n_spare").orderBy(F.asc_nulls_last("place"), F.desc("n"), "signature")
-    regions = (
+    seats = (
         held.join(hot, "signature", "left")
         .withColumns({"n": F.count("*").over(holders), "region": F.coalesce("hot_region", F.min("key").over(holders))})
         .where("n > 1 OR place IS NOT NULL")
         .withColumn("commonness", F.row_number().over(commonest))
         .where("commonness > n_spare")
-        .groupBy("key")
-        .agg(F.sort_array(F.collect_set("region")).alias("regions"))
+        .select("key", "region")
+        .distinct()
     )
+    regions = _merged(materialize(seats)).groupBy("key").agg(F.sort_array(F.collect_set("region")).alias("regions"))
     return sketches.select("key", "copies", "size").join(regions, "key")
 
 
+def _merged(seats: DataFrame) -> DataFrame:
+    """Move a whole region into the one that is the largest for most of its members, so that a crowd meets only once."""
+    sized = Lookup.build(seats.groupBy("region").count(), "region").attach(seats, "inner")
+    largest = F.max(F.struct("count", "region")).over(Window.partitionBy("key"))["region"]
+    votes = sized.withColumn("host", largest).groupBy("region", "count", "host").agg(F.count("*").alias("votes"))
+    moves = Lookup.build(votes.where("2 * votes > count AND host != region").select("region", "host"), "region")
+    return moves.attach(seats).selectExpr("key", "coalesce(host, region) AS region")
+
+
 def _sketch(width: int, threshold: Fraction, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
         sets = list(shingle_sets(batch["text"], width))

@@ -10,12 +10,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from starfit.llm import jobs, jobs_sql, voronoi
+from starfit.llm import differences, jobs, jobs_sql, voronoi
 from starfit.llm.arrays import mix_bits
 from starfit.llm.metric_join import join_regions
 from starfit.llm.near_dedup import drop_near_copies, near_copies
 from starfit.llm.shingles import signatures
 from starfit.runtime import inline_table
+from starfit.sources.tables import Tables
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose
 from tests.support import assert_same_rows, rows_of, run_sql, sample_tables
 
@@ -53,23 +54,66 @@ def test_odd_long_and_borderline_texts(spark):
     long, ten = prose(1, 100_000), "w0 w1 w2 w3 w4 w5 w6 w7 w8 w9 w10 w11"
     borderline = [ten, ten[:-4], ten[:-8], "Two\tWORDS", "two words", "two", "É", "é", "so " * 9, "so " * 99]
     texts = ODD_TEXTS * 2 + borderline + [long, edited(long, 1, 1000), edited(long, 2, 3000)]
-    found = near_copies(documents(spark, enumerate(texts)), width=3, threshold=0.9)
+    found = near_copies(documents(spark, enumerate(texts)), width=3, threshold=0.9, count_links=True)
     assert rows_of(found) == by_comparing(texts, 3, Fraction(9, 10))
 
 
-def test_crowds_larger_than_a_task(spark):
+def test_counted_links_match_their_sql(spark):
+    folder = sample_tables("sf0.01")
+    found = near_copies(Tables(spark, folder).read("documents"), 3, 0.9, count_links=True)
+    assert_same_rows(found, run_sql(folder, jobs_sql.NEAR_COPIES_WITH_LINKS))
+
+
+@pytest.mark.parametrize("count_links", [True, False])
+def test_crowds_larger_than_a_task(spark, as_if_large, count_links):
     base, passage = prose(1, 160), prose(2, 120)
     texts = [edited(base, seed, seed % 5) for seed in range(90)] + [f"{passage} {prose(s, s % 40)}" for s in range(50)]
     random.Random(0).shuffle(texts)
-    found = near_copies(documents(spark, enumerate(texts)), task_shingles=3000)
-    assert rows_of(found) == by_comparing(texts, 5, Fraction(4, 5))
+    found = near_copies(documents(spark, enumerate(texts)), task_shingles=3000, count_links=count_links)
+    assert rows_of(found) == [row[: 3 + count_links] for row in by_comparing(texts, 5, Fraction(4, 5))]
+
+
+@pytest.mark.parametrize(("n_edits", "task_shingles"), [((5, 6, 7), 40), ((1, 4, 5, 6, 8), 40), ((5, 6, 7), 10**6)])
+def test_differences_lose_no_link_however_a_crowd_is_split(spark, n_edits, task_shingles):
+    draw, threshold = random.Random(1), Fraction(9, 10)
+    sets = [set(range(60)) ^ set(draw.sample(range(30, 90), draw.choice(n_edits))) for _ in range(400)]
+    excess, lists = differences.from_centre(list(map(hashed, sets)), hashed(range(60)), threshold)
+    rows = zip(range(400), excess.tolist(), lists.to_pylist())
+    members = inline_table(spark, rows, "key long, excess long, differences array<long>")
+    members = members.selectExpr("*", "7L AS region", "true AS home", "1L AS copies", "array_repeat(0L, 0) AS earlier")
+
+    partners = partners_by_comparing(sets, threshold)
+    expected = voronoi.lowest_connected(400, *np.array([(i, j) for i, own in enumerate(partners) for j in own]).T)
+    edges = differences.connect_crowds(members, threshold, task_shingles).select("key", "root").collect()
+    assert 10 < len(set(expected)) < 390
+    assert np.array_equal(voronoi.lowest_connected(400, *np.array(edges).T), expected)
+    counts = differences.count_in_crowds(members, threshold, 20 * task_shingles).where("n_links > 0")
+    assert rows_of(counts.groupBy("key").sum("n_links")) == [(i, len(own)) for i, own in enumerate(partners) if own]
+
+
+@pytest.mark.parametrize("n_edits", [2, 5], ids=["linked", "not linked"])
+def test_twice_the_templated_pages_send_about_twice_as_much_to_tiles(spark, monkeypatch, n_edits):
+    sent, tiles = [], differences._tiles
+
+    def measured(members, task_shingles):
+        dealt = tiles(members, task_shingles)
+        sent[-1] += dealt.selectExpr(f"coalesce(sum(size(differences) + {differences.ROW_COST}), 0)").first()[0]
+        return dealt
+
+    monkeypatch.setattr(differences, "_tiles", measured)
+    template = prose(1, 300)
+    for n_pages in (5000, 10_000):
+        sent.append(0)
+        found = near_copies(documents(spark, [(i, edited(template, i, n_edits)) for i in range(n_pages)]), 3, 0.9)
+        assert (found.select("component_id").distinct().count() == 1) == (n_edits == 2)
+    assert sent[1] <= min(2.6 * sent[0], 10_000 * 300)
 
 
 def test_pivots_split_a_large_region_on_the_cluster(spark):
     sets = [set(range(1000 * (key % 6) + key // 6, 1000 * (key % 6) + key // 6 + 50)) for key in range(240)]
     rows = [(key, 1, 50, hashed(own).tobytes(), [7]) for key, own in enumerate(sets)]
     table = inline_table(spark, rows, "key long, copies long, size long, shingles binary, regions array<long>")
-    links = join_regions(table, Fraction(9, 10), task_shingles=1600).groupBy("key").sum("n_links")
+    links = join_regions(table, Fraction(9, 10), 1600, count_links=True).groupBy("key").sum("n_links")
     assert rows_of(links) == list(enumerate(map(len, partners_by_comparing(sets, Fraction(9, 10)))))
 
 
