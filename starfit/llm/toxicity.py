@@ -26,7 +26,7 @@ from starfit.llm.corpus import Corpus, ticket, unused_name, valid_text
 from starfit.llm.segments import maximal_segments
 from starfit.llm.shingles import shingle_sets
 from starfit.operators.joins import Lookup
-from starfit.runtime import materialize, materialize_with_totals
+from starfit.runtime import materialize, materialize_columns, materialize_with_totals
 
 MAX_TRAINING_BYTES = 2**30
 
@@ -63,7 +63,8 @@ class ToxicityModel:
 
         A passage is ``start, end, log_odds, p_value``, in characters from 0 with the end excluded. Every
         row is scanned whole and on its own, repeated rows too. A text that is null, empty or free of
-        telling words gets the lowest score. Other columns pass through, unless they have those two names.
+        telling words gets the lowest score. Other columns pass through, unless they have those two names,
+        and no rows give no rows.
         """
         scan = unused_name(docs, "scan")
         passages = self._passages(F.col(scan))
@@ -72,7 +73,10 @@ class ToxicityModel:
         return self._scanned(docs, scan).withColumns(added).drop(scan)
 
     def drop_toxic(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
-        """The rows, unchanged and with all their columns, whose :meth:`score` is below ``threshold``."""
+        """The rows, unchanged and with all their columns, whose :meth:`score` is below ``threshold``.
+
+        A score that ties with it goes, repeated rows share one fate, and no rows give no rows.
+        """
         scan = unused_name(docs, "scan")
         return self._scanned(docs, scan).where(self._chance(self._passages(F.col(scan))) < threshold).drop(scan)
 
@@ -111,15 +115,16 @@ class ToxicityModel:
 def fit_toxicity(examples: DataFrame, max_training_bytes: int = MAX_TRAINING_BYTES) -> ToxicityModel:
     """Learn from rows of ``doc_id, text, toxic``, of which a repeatable sample of ``max_training_bytes`` is used.
 
-    That bound also bounds the model, which keeps only the words and stems that the sample proves
-    telling. Rows without a label are ignored, and copies and near copies count once, so that a much
+    The sample is stored once for all passes. It bounds the model, which keeps only the words and stems that
+    prove telling. Rows without a label are ignored, and copies and near copies count once, so that a much
     copied toxic text does not taint its harmless words. Without toxic examples, nothing is toxic.
     """
     use_small_batches(examples.sparkSession)
     labelled = examples.select("doc_id", valid_text().alias("text"), F.col("toxic").cast("boolean"))
     labelled = labelled.dropna(subset="toxic")
     n_bytes = labelled.selectExpr("coalesce(sum(octet_length(text)), 0)").first()[0]
-    sample = _one_per_family(Corpus.of(labelled.where(ticket("doc_id") * n_bytes < max_training_bytes)))
+    drawn = materialize_columns(labelled.where(ticket("doc_id", "text") * n_bytes < max_training_bytes))
+    sample = _one_per_family(Corpus.of(drawn))
     model = _fit_lexicon(sample)
 
     summed_log_odds = "aggregate(scan.segments.log_odds, 0D, (a, b) -> a + b)"

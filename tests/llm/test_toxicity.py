@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import zlib
+from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
@@ -10,10 +13,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from starfit.llm import jobs
+from starfit.llm import jobs, toxicity
 from starfit.llm.segments import maximal_segments
 from starfit.llm.toxicity import fit_toxicity
+from starfit.sources.tables import Tables
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, sample_rows
+from tests.plan_audit import recorded_plans
 from tests.support import rows_of, sample_tables
 
 SCHEMA = "doc_id long, text string, toxic int"
@@ -75,3 +80,78 @@ def test_without_toxic_examples_nothing_is_toxic(spark, examples):
     blank = fit_toxicity(documents(spark, examples, SCHEMA))
     assert blank.drop_toxic(documents(spark, [(1, INSULT), (2, None)])).count() == 2
     assert blank.score(documents(spark, [])).collect() == []
+
+
+def lexicon_by_counting(examples: list[tuple[str, int]]) -> tuple[dict, dict, float]:
+    """The log-odds of the telling words, of the telling stems and of all other words."""
+    users = Counter(word for text, _ in examples for word in set(text.split()))
+    toxic = Counter(word for text, label in examples if label for word in set(text.split()))
+    base = (toxic.total() + 0.5) / (users.total() + 1)
+
+    def log_odds(share: float) -> float:
+        return math.log(share / (1 - share) / (base / (1 - base)))
+
+    def estimate(n_toxic: float, n: int, prior: float) -> tuple[float, bool]:
+        surprise = sum(k * math.log(k / n / p) for k, p in ((n_toxic, base), (n - n_toxic, 1 - base)) if k > 0)
+        share = (n_toxic + prior) / (n + 1)
+        return share, surprise >= math.log(len(users) + 1) and abs(log_odds(share)) >= 1.5
+
+    shares = {}
+    for word in users:
+        shares.setdefault(word[:5], []).append(toxic[word] / users[word])
+    stems = {stem: found[0] for stem, own in shares.items() if (found := estimate(sum(own), len(own), base))[1]}
+    estimates = {word: estimate(toxic[word], n, stems.get(word[:5], base)) for word, n in users.items()}
+    telling = {word: log_odds(share) for word, (share, tells) in estimates.items() if tells or word[:5] in stems}
+    n_toxic, n = (sum(counts[word] for word in users.keys() - telling.keys()) for counts in (toxic, users))
+    ordinary = min(log_odds((n_toxic + 0.5) / (n + 1)), -0.05)
+    return telling, {stem: log_odds(share) for stem, share in stems.items()}, ordinary
+
+
+def test_log_odds_calibration_and_scores_equal_working_them_out_by_hand(spark, as_if_large):
+    def example(i: int) -> tuple[str, int]:
+        rude = f"{INSULT} snarf{'abcdefgh'[i % 8]}" if i % 7 == 0 else "blargh" * (i % 29 == 0)
+        return f"{prose(i, 9)} {rude} {prose(-i - 999, i % 11)}", int(i % 7 == 0 or i == 1)
+
+    examples = list(map(example, range(300)))
+    fitted = fit_toxicity(documents(spark, [(i, *row) for i, row in enumerate(examples)], SCHEMA))
+    words, stems, ordinary = lexicon_by_counting(examples)
+    assert dict(zip(*fitted.words.to_pydict().values())) == pytest.approx(words)
+    assert dict(zip(*fitted.stems.to_pydict().values())) == pytest.approx(stems) and "snarf" in stems
+
+    def totals(text: str) -> list[float]:
+        scores = [words.get(word, stems.get(word[:5], ordinary)) for word in text.split()]
+        return [total for _, _, total in by_recursion(scores, 0, len(scores))]
+
+    clean = [text for text, label in examples if not label]
+    by_chance = [total for text in clean for total in totals(text)]
+    rate, decay = ((len(by_chance) + 1) / (n + 1) for n in (len(" ".join(clean).split()), sum(by_chance)))
+
+    def evidence(text: str) -> float:
+        p_values = [1 - math.exp(-rate * len(text.split()) * math.exp(-decay * total)) for total in totals(text)]
+        return math.log1p(-sum(map(math.log, [p for p in p_values if p <= 0.05] or sorted(p_values)[:1])))
+
+    texts = [text for text, _ in examples] + [f"snarfzz {prose(1, 60)} {INSULT} {prose(2, 90)} blargh"]
+    features = np.array([(1, evidence(text)) for text in texts])
+    chances = 1 / (1 + np.exp(-features @ [fitted.intercept, fitted.slope]))
+    gradient = ([label for _, label in examples] - chances[:-1]) @ features[:-1]
+    assert gradient == pytest.approx([0.01 * fitted.intercept, 0.01 * fitted.slope], abs=0.03)
+    scored = rows_of(fitted.score(documents(spark, enumerate(texts))).select("doc_id", "score"))
+    assert [score for _, score in scored] == pytest.approx(chances.tolist())
+
+
+def test_a_score_that_ties_with_the_threshold_goes(spark, model):
+    undecided, docs = replace(model, intercept=0.0, slope=0.0), documents(spark, [(1, "anything")])
+    assert undecided.score(docs).first().score == 0.5
+    assert (undecided.drop_toxic(docs).count(), undecided.drop_toxic(docs, 0.51).count()) == (0, 1)
+
+
+def test_the_sample_is_drawn_once_and_within_its_bound(spark):
+    tables = Tables(spark, sample_tables("sf0.01"))
+    examples = jobs.with_labels(tables.read("documents"), tables.read("labels"))
+    with recorded_plans() as plans, pytest.MonkeyPatch.context() as patch:
+        stored, store = [], toxicity.materialize_columns
+        patch.setattr(toxicity, "materialize_columns", lambda rows: stored.append(store(rows)) or stored[-1])
+        fit_toxicity(examples, max_training_bytes=200_000)
+    # The texts are read once to measure them and once to draw.
+    assert "".join(plans).count("struct<doc_id:bigint,text:string>") == 2
+    assert 100_000 < stored[0].selectExpr("sum(octet_length(text))").first()[0] < 300_000
