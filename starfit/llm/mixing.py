@@ -8,6 +8,7 @@ permutation of each source's blocks, and shuffles its documents locally.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from fractions import Fraction
@@ -75,8 +76,10 @@ def mix_sources(
     """Plan a mix of ``doc_id, text, source`` that holds ``budget_share`` times all their words.
 
     Targets follow :func:`capped_targets`. Documents are taken whole, however long, and at most
-    ``max_epochs`` times, so a source misses its target by at most half its longest document. The
-    result depends on the rows and the seed alone.
+    ``max_epochs`` times, so a source misses its target by at most half its longest document. A copy
+    is taken if its middle word starts before the target, so at a tie it is left out. The result
+    depends on the rows and the seed alone. Beyond ``MAX_BLOCKS``, blocks grow with a warning, which
+    coarsens the shuffle but takes the same copies.
 
     A null source is a source, and one that ``weights`` lacks has weight 0. A text that is null or has
     no words has size 0 and is never taken. Repeated rows are one document (see :class:`Corpus`),
@@ -95,7 +98,9 @@ def mix_sources(
     sizes = {name: words or 0 for name, words in listed.collect()}
     targets = capped_targets(sizes, weights, Fraction(str(budget_share)) * n_words, max_epochs)
 
-    block_words = max(block_words, ceil(sum(targets.values()) / MAX_BLOCKS))
+    if block_words < (least := ceil(sum(targets.values()) / MAX_BLOCKS)):
+        warnings.warn(f"A mix this large is shuffled in blocks of {least} words, not {block_words}.", stacklevel=2)
+        block_words = least
     quotas = np.array([ceil(targets[name] / block_words) for name in names], np.int64)
     n_shards = max(1, ceil(sum(targets.values()) / shard_words))
     shards = spark.range(n_shards, numPartitions=min(n_shards, shuffle_partitions(spark)))

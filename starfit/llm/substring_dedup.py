@@ -62,6 +62,9 @@ def remove_repeats(
     Repeats within one document stay. A null text counts as empty, and texts may have any length.
     Repeated rows are one document and a null id is the largest (see :class:`Corpus`), other columns
     are ignored, and no rows give no rows. The last two settings do not change the result.
+
+    While this runs, it turns on ``SHUFFLE_CLEANUP`` for the whole session. Other queries that end
+    meanwhile have their shuffle files freed too, and would compute them again if they were reused.
     """
     if not 1 <= min_bytes <= fragments.MAX_WINDOW or bucket_bytes < 1 or fan_out < 2:
         raise ValueError(f"Need 1 <= min_bytes <= {fragments.MAX_WINDOW}, bucket_bytes >= 1 and fan_out >= 2.")

@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import math
 import zlib
+from collections import Counter
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+import regex
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from starfit.llm import jobs
+from starfit.llm import corpus, jobs
 from starfit.llm.characters import words
 from starfit.llm.language import fit_languages
 from tests.llm.corpora import ODD_TEXTS, documents, prose, sample_rows
@@ -37,6 +43,40 @@ def guesses(spark, model, texts) -> list[tuple]:
     return [row[1:] for row in rows_of(predictions.select("doc_id", "lang_pred", "score"))]
 
 
+def grams(word: str, length: int) -> list[str]:
+    padded = f" {word} " if length > 1 else word
+    return [padded[i : i + length] for i in range(len(padded) - length + 1)] if length else [word]
+
+
+def by_backing_off(examples: dict[str, str], text: str) -> tuple:
+    order, totals = (0, 6, 5, 4, 3, 2, 1), np.zeros(len(examples))
+    tables = {n: [Counter(g for w in own.split() for g in grams(w, n)) for own in examples.values()] for n in order}
+    for word in text.split():
+        for length, counts in tables.items():
+            known = {g: n for g, n in Counter(grams(word, length)).items() if any(g in own for own in counts)}
+            if known:
+                unseen = 0.2 / max(own.total() for own in counts)
+                logs = [[math.log(own[gram] / own.total() or unseen) for gram in known] for own in counts]
+                totals += np.average(logs, axis=1, weights=list(known.values()))
+                break
+    confidence = 1 / np.exp((totals - totals.max()) / math.sqrt(len(text.split()))).sum()
+    return list(examples)[totals.argmax()], pytest.approx(confidence, rel=1e-5)
+
+
+def test_scores_equal_backing_off_by_hand(spark):
+    examples = {"one": prose(1, 400, ("la", "lo", "mi", "ka")), "two": prose(2, 250, ("la", "mi", "né", "tsk"))}
+    fitted = fit_languages(documents(spark, [(text, lang) for lang, text in examples.items()], SCHEMA))
+    texts = [prose(seed, 1 + seed % 4, ("la", "lo", "mi", "né", "tsk", "ka", "x", "o")) for seed in range(300)]
+    texts += [prose(7, 250_000, ("la", "mi", "né", "ka", "x")).replace(" ", "")]
+    assert guesses(spark, fitted, texts) == [by_backing_off(examples, text) for text in texts]
+
+
+def test_too_many_languages_are_an_error(examples, monkeypatch):
+    monkeypatch.setattr(corpus, "MAX_CATEGORIES", 2)
+    with pytest.raises(ValueError, match="over 2 languages"):
+        fit_languages(examples)
+
+
 def test_the_job_is_accurate_on_held_out_documents(spark):
     truth = pd.DataFrame(sample_rows("documents", "doc_id", "lang"), columns=["doc_id", "lang"])
     found = jobs.identify_languages(spark, sample_tables("sf0.01")).toPandas().merge(truth, how="outer", validate="1:1")
@@ -85,3 +125,13 @@ def test_words_keep_their_marks_and_never_span_texts():
     found = words(pa.array(["Ab", "cd, हिन्दी 4x", "", "\u0301"]))
     assert found.vocabulary.take(found.ids).to_pylist() == ["ab", "cd", "हिन्दी", "x"]
     assert (found.starts.tolist(), found.text_offsets.tolist()) == ([0, 0, 4, 12], [0, 1, 4, 4, 4])
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.text("aé日\u0301 \n1😀", max_size=20), max_size=5), st.integers(1, 12))
+def test_windows_may_end_anywhere(texts, window_bytes):
+    found = words(pa.array(texts, pa.string()), window_bytes)
+    runs = [[m for m in regex.finditer(r"[\pL\pM]+", text) if m[0].strip("\u0301")] for text in texts]
+    spelled = found.vocabulary.take(found.ids).to_pylist()
+    assert list(zip(spelled, found.starts, found.ends)) == [(m[0], *m.span()) for own in runs for m in own]
+    assert np.diff(found.text_offsets).tolist() == list(map(len, runs))

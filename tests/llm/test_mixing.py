@@ -10,9 +10,9 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from starfit.llm import jobs
+from starfit.llm import corpus, jobs, mixing
 from starfit.llm.mixing import capped_targets, mix_sources, permuted, shard_draws
-from tests.llm.corpora import ODD_TEXTS, documents, prose, sample_rows
+from tests.llm.corpora import ODD_TEXTS, documents, prose, sample_rows, spark_hash
 from tests.support import rows_of, sample_tables
 
 SCHEMA = "doc_id long, text string, source string"
@@ -29,6 +29,67 @@ def by_resharing(sizes: dict, weights: dict, budget: float) -> dict:
         capped |= above
 
 
+def by_walking(sizes: dict[int, int], target: float, seed: int) -> list[tuple[int, int]]:
+    """The id and the middle word of each copy that one source gives, going round its documents in seeded order."""
+    queue = sorted(sizes, key=lambda doc_id: spark_hash(seed.to_bytes(4, "little"), doc_id.to_bytes(8, "little")))
+    copies, n_words = [], 0
+    for doc_id in cycle(queue):
+        if n_words + sizes[doc_id] // 2 >= target:
+            return copies
+        copies.append((doc_id, n_words + sizes[doc_id] // 2))
+        n_words += sizes[doc_id]
+
+
+def by_dealing(piles: list[list[int]], total: int, n_shards: int, seed: int, low: int, high: int) -> dict:
+    """The shard of each source's blocks, from building the whole splitting tree at once."""
+    if high - low == 1:
+        return {(source, block): low for source, pile in enumerate(piles) for block in pile}
+    middle = (low + high) // 2
+    n_left = total * middle // n_shards - total * low // n_shards
+    drawn = np.random.default_rng([seed, low, high]).multivariate_hypergeometric(list(map(len, piles)), n_left)
+    left, right = [pile[:n] for pile, n in zip(piles, drawn)], [pile[n:] for pile, n in zip(piles, drawn)]
+    return by_dealing(left, total, n_shards, seed, low, middle) | by_dealing(right, total, n_shards, seed, middle, high)
+
+
+def test_every_copy_and_its_shard_equal_a_walk_through_the_sources(spark):
+    sizes = {name: {i: 1 + i * 7 % 23 for i in ids} for name, ids in {"a": range(150), "b": range(150, 190)}.items()}
+    rows = [(i, prose(i, n), name) for name, own in sizes.items() for i, n in own.items()]
+    totals, weights = {name: sum(own.values()) for name, own in sizes.items()}, {"a": 2, "b": 1}
+    targets = by_resharing(totals, weights, sum(totals.values()))
+    copies = [(stream, *own) for stream, name in enumerate("ab") for own in by_walking(sizes[name], targets[name], 9)]
+
+    quotas = [int(np.ceil(targets[name] / 30)) for name in "ab"]
+    keys = np.random.SeedSequence(9).generate_state(2, np.uint64)
+    piles = [permuted(np.arange(n), np.full(n, n), np.full(n, key)).tolist() for n, key in zip(quotas, keys)]
+    shards = by_dealing(piles, sum(quotas), 5, 9, 0, 5)
+    mix = mix_sources(documents(spark, rows, SCHEMA), weights, 1.0, 2, seed=9, block_words=30, shard_words=500)
+    expected = [(shards[stream, middle // 30], doc_id) for stream, doc_id, middle in copies]
+    assert rows_of(mix.schedule().drop("position")) == sorted(expected)
+    uses = Counter(doc_id for _, doc_id, _ in copies)
+    taken = [(i, n * uses[i]) for own in sizes.values() for i, n in own.items()]
+    assert rows_of(mix.usage().select("doc_id", "taken")) == taken
+
+
+@pytest.mark.parametrize(("budget_share", "n_taken"), [(0.35, 30), (0.36, 40)])
+def test_a_copy_that_the_target_halves_is_left_out(spark, budget_share, n_taken):
+    mix = mix_sources(documents(spark, [(i, prose(i, 10), "a") for i in range(10)], SCHEMA), {"a": 1}, budget_share)
+    assert sum(row.taken for row in mix.usage().collect()) == n_taken
+
+
+def test_too_many_blocks_grow_with_a_warning_and_take_the_same_copies(spark, monkeypatch):
+    docs = documents(spark, [(i, prose(i, 10), "a") for i in range(100)], SCHEMA)
+    fine = rows_of(mix_sources(docs, {"a": 1}, 0.7, block_words=5).usage())
+    monkeypatch.setattr(mixing, "MAX_BLOCKS", 10)
+    with pytest.warns(UserWarning, match="blocks of 70 words"):
+        assert rows_of(mix_sources(docs, {"a": 1}, 0.7, block_words=5).usage()) == fine
+
+
+def test_too_many_sources_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr(corpus, "MAX_CATEGORIES", 2)
+    with pytest.raises(ValueError, match="over 2 sources"):
+        jobs.training_mix(documents(spark, [(i, "word", str(i)) for i in range(3)], SCHEMA))
+
+
 def test_the_job_brings_every_source_near_its_target(spark):
     docs = pd.DataFrame(sample_rows("documents", "doc_id", "text", "source"), columns=["doc_id", "text", "source"])
     usage = jobs.mix_documents(spark, sample_tables("sf0.01")).toPandas().merge(docs, how="outer", validate="1:1")

@@ -10,7 +10,7 @@ import corpus_pipeline
 from starfit.llm import jobs
 from starfit.llm.bpe import Vocabulary, decoded
 from tests.llm.corpora import documents, edited, prose
-from tests.support import rows_of, write_table
+from tests.support import LARGE_DATA_SETTINGS, rows_of, settings, write_table
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -24,7 +24,8 @@ def write_corpus(spark, folder, rows, labels) -> str:
     return str(folder)
 
 
-def test_planted_cases_go_and_clean_documents_stay(spark, tmp_path):
+@pytest.mark.parametrize("changed", [{}, LARGE_DATA_SETTINGS], ids=["small", "as if large"])
+def test_planted_cases_go_and_clean_documents_stay(spark, tmp_path, changed):
     texts = {i: f"{prose(i, 100)} {INSULT * (i % 10 == 0)}" for i in range(200)}
     texts |= {300: texts[1], 301: edited(texts[2], 1, 1), 302: edited(texts[3], 1, 9), 303: f"{prose(3, 8)} {INSULT}"}
     texts |= {400: None, 401: "", 402: prose(402, 50_000), None: prose(403, 30)}
@@ -32,7 +33,8 @@ def test_planted_cases_go_and_clean_documents_stay(spark, tmp_path):
     labels = [(i, int(i % 10 == 0)) for i in range(150)] + [(0, 1), (None, 1), (151, None)]
     folder = write_corpus(spark, tmp_path, rows + rows[5:7], labels)
 
-    tokens = corpus_pipeline.run(spark, folder, f"{folder}/out")
+    with settings(spark, changed):
+        tokens = corpus_pipeline.run(spark, folder, f"{folder}/out")
     stages = [spark.read.parquet(f"{folder}/out/{name}") for name, _ in corpus_pipeline.STAGES[:-1]]
     assert all(stage.columns == spark.read.parquet(f"{folder}/documents.parquet").columns for stage in stages)
     clean, distinct, unlike, mixed = (Counter(row.doc_id for row in stage.collect()) for stage in stages)
@@ -44,6 +46,7 @@ def test_planted_cases_go_and_clean_documents_stay(spark, tmp_path):
     vocabulary = Vocabulary.from_file(jobs.tokenizer_path(jobs.RANKS_FILE))
     texts = tokens.select("doc_id", decoded(vocabulary, "token_ids").cast("string"))
     assert rows_of(texts) == rows_of(stages[-1].select("doc_id", "text"))
+    assert all(row.n_tokens == len(row.token_ids) and row.key == "own key" for row in tokens.collect())
 
 
 def test_no_rows_from_the_command_line(spark, tmp_path, capsys):
