@@ -26,9 +26,11 @@ def _neighbours(item: str, context: str, k: int, min_common: int) -> str:
 
 SIMILAR_MOVIES = _neighbours("movie_id", "user_id", 20, 3)
 
-# Every qualifying pair with its true place. The job returns nearly each user's first ten.
+# Every qualifying pair of users with its true place.
 USER_SIMILARITIES = _neighbours("user_id", "movie_id", 2**31 - 1, 5)
 
+SIMILAR_USERS = f"SELECT user_id, neighbour_id, place, n_common, similarity FROM ({USER_SIMILARITIES}) WHERE place < 11"
+
 SIMILAR_MOVIE_PREDICTIONS = f"""
 WITH pairs AS (SELECT DISTINCT user_id, movie_id, base_pred FROM {predicted(HOLDOUT)} WHERE base_pred IS NOT NULL)
 SELECT p.user_id, p.movie_id, base_pred, count(cell)::INTEGER AS n_neighbours,

@@ -9,17 +9,20 @@ import pandas as pd
 import pytest
 
 from starfit.collaborative import tiles
+from starfit.collaborative.circles import Circles
 from starfit.collaborative.components import connected_components
 from starfit.collaborative.joint_effects import fit_joint_effects
-from starfit.collaborative.neighbours import nearest_neighbours
+from starfit.collaborative.matrix import residual_cells
+from starfit.collaborative.neighbours import NeighbourSearch
 from starfit.collaborative.spectrum import leading_singular_vectors
 from starfit.errors import ConvergenceError
+from starfit.operators.rating_models import fit_movie_and_user
 from starfit.plans import similarity, similarity_sql
-from starfit.runtime import BLOCK_CELLS, inline_table
+from starfit.runtime import BLOCK_CELLS, inline_table, materialize
 from starfit.sources.store import Store
 from starfit.sources.tables import Tables
 from tests import brute_force
-from tests.support import LARGE_DATA_SETTINGS, rows_of, run_sql, sample_tables, settings
+from tests.support import LARGE_DATA_SETTINGS, assert_same_rows, rows_of, run_sql, sample_tables, settings
 
 CELLS = "user_id bigint, movie_id bigint, value double"
 
@@ -64,25 +67,49 @@ def test_neighbours_are_exact_however_the_work_is_cut(spark, monkeypatch, block_
         for place, j in enumerate(sorted(others, key=(-cosines[movie]).__getitem__)[:4], start=1):
             expected.append((movie, place, j, common[movie, j], pytest.approx(cosines[movie, j], abs=1.5e-9)))
     with settings(spark, {BLOCK_CELLS: block_cells}):
-        assert rows_of(nearest_neighbours(cells_of(spark, matrix), "movie_id", "user_id", 4, min_common)) == expected
+        search = NeighbourSearch(cells_of(spark, matrix), "movie_id", "user_id", 4, min_common)
+        assert rows_of(search.exact()) == expected
 
 
-def assert_nearly_the_most_similar_users(spark, data_dir: str) -> None:
+def true_recall(found: pd.DataFrame, data_dir: str) -> float:
+    """The share of all users' true ten that were found, after checking that every figure is exact."""
     every = run_sql(data_dir, similarity_sql.USER_SIMILARITIES).to_pandas()
-    found = similarity.similar_users(spark, data_dir).toPandas()
     both = found.merge(every, "left", ["user_id", "neighbour_id"], suffixes=("", "_true"), validate="1:1")
     np.testing.assert_allclose(both[["n_common", "similarity"]], both[["n_common_true", "similarity_true"]], atol=2e-9)
     np.testing.assert_array_equal(both.place, both.groupby("user_id").place_true.rank())
     assert both.place.max() == 10
     assert found.similarity.sum() > 0.8 * every.similarity[every.place <= 10].sum()
+    return (both.place_true <= 10).sum() / (every.place <= 10).sum()
 
 
-def test_similar_users_have_exact_figures_and_most_of_the_best_similarity(spark, data_dir):
-    assert_nearly_the_most_similar_users(spark, data_dir)
+def test_no_similar_user_is_missed_among_thousands(spark):
+    data_dir = sample_tables("sf0.01")
+    assert_same_rows(similarity.similar_users(spark, data_dir), run_sql(data_dir, similarity_sql.SIMILAR_USERS))
 
 
-def test_similar_users_are_still_found_among_ten_times_as_many(spark):
-    assert_nearly_the_most_similar_users(spark, sample_tables("sf0.01"))
+def test_an_approximate_search_has_exact_figures_and_most_of_the_best_similarity(spark, data_dir):
+    assert true_recall(similarity.similar_users(spark, data_dir, min_recall=0.8).toPandas(), data_dir) >= 0.8
+
+
+def test_circles_widen_until_they_reach_the_recall_that_they_report(spark):
+    data_dir = sample_tables("sf0.01")
+    history = Tables(spark, data_dir).history
+    cells = materialize(residual_cells(fit_movie_and_user(history), history))
+    lists, measured, circles = NeighbourSearch(cells, "user_id", "movie_id", 10, 5).approximate(0.9)
+    recall = true_recall(lists.toPandas(), data_dir)
+    assert circles.per_item > Circles().per_item
+    assert min(recall, measured) >= 0.9
+    assert measured == pytest.approx(recall, abs=0.03)
+
+
+def test_a_search_turns_exact_if_no_circles_are_wide_enough(spark):
+    cells = cells_of(spark, np.random.default_rng(2).normal(size=(60, 80)))
+    search = NeighbourSearch(cells, "user_id", "movie_id", 10, 5)
+    lists, recall, circles = search.approximate(0.999, Circles(per_item=1, leaders_per_root=1, max_leaders=1))
+    assert (recall, circles) == (1, None)
+    assert_same_rows(lists, search.exact())
+    with pytest.raises(ValueError, match="between 0 and 1"):
+        search.approximate(90)
 
 
 def test_the_core_is_what_peeling_leaves(spark, data_dir, tmp_path):

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starfit.collaborative.circles import take_seats
+from starfit.collaborative.circles import Circles, take_seats
 from starfit.collaborative.neighbours import deal_to_tiles, items_in_blocks, multiply_tiles
 from starfit.operators.tuning import tuning_curves
 from starfit.runtime import BLOCK_CELLS, HOT_KEY_ROWS, materialize, materialize_columns
@@ -52,7 +52,7 @@ def test_small_blocks_still_prune_their_pairs(spark):
 
 def test_a_circle_of_everyone_is_seated_at_many_tables_with_few_leaders(spark):
     cells = spark.range(10_000).selectExpr("id AS item", "0L AS context", "1D AS value", "10L AS n")
-    tables = take_seats(cells, budget=20_000).groupBy("table").agg(F.count_if("leads"), F.sum("n")).collect()
+    tables = take_seats(cells, 20_000, Circles()).groupBy("table").agg(F.count_if("leads"), F.sum("n")).collect()
     assert [n_leaders for _, n_leaders, _ in tables] == [300] * 6
     assert max(n_cells for _, _, n_cells in tables) < 25_000
 
