@@ -1,50 +1,184 @@
-"""The dense core of the rating matrix, in which everyone has enough partners (Seidman, 1983)."""
+"""The dense core of the rating matrix, in which everyone has enough partners (Seidman, 1983).
+
+Whoever has too few partners leaves, which may make others leave in turn. Such a cascade runs through
+the *fringe*, those with few partners to spare. So the fringe is cut out and peeled to the end, each
+connected piece within one task, while everyone else is assumed to stay. Only then do the others learn
+what they lost. If that weakens some of them, the fringe is drawn twice as wide and peeled again.
+"""
 
 from __future__ import annotations
 
+import math
+from dataclasses import dataclass, replace
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starfit.collaborative.components import connected_components
+from starfit.collaborative.matrix import PAIR
 from starfit.operators.joins import Lookup
-from starfit.operators.skew import Skew
-from starfit.runtime import materialize
+from starfit.operators.skew import NO_SKEW, Skew
+from starfit.runtime import BLOCK_CELLS, materialize, materialize_with_totals, setting, union_all
 
 MIN_PARTNERS = 5
 
 LEVEL = ["level_id", "is_movie"]
 
 
+@dataclass(frozen=True)
+class Partnerships:
+    """Distinct pairs of a user and a movie in the shared folder, with their number and their hot keys."""
+
+    pairs: DataFrame
+    n_pairs: int
+    skew: Skew
+
+    @classmethod
+    def of(cls, pairs: DataFrame) -> Partnerships:
+        """Store and count the pairs."""
+        stored, (n_pairs,) = materialize_with_totals(pairs, ["count(1)"])
+        return cls(stored, n_pairs, Skew(_ends(stored)))
+
+    def among(self, levels: Lookup) -> Partnerships:
+        """The pairs whose user and movie are both in ``levels``."""
+        return Partnerships.of(_among(self.pairs, levels, self.skew))
+
+    def count_partners(self, among: Lookup | None = None) -> DataFrame:
+        """``level_id, is_movie, count``: how many partners each level has in all, or in the table ``among``."""
+        ends = _ends(self.pairs) if among is None else among.attach(_ends(self.pairs), "left_semi", self.skew)
+        partners = ends.selectExpr("IF(is_movie, user_id, movie_id) AS level_id", "NOT is_movie AS is_movie")
+        return partners.groupBy(*LEVEL).count()
+
+
+@dataclass(frozen=True)
+class Survivors:
+    """Levels that have not left, each with its ``n`` remaining partners; ``n_weak`` of them have too few.
+
+    ``links`` holds all pairs among them. It drops those of leavers whenever that halves it.
+    """
+
+    levels: Lookup
+    links: Partnerships
+    min_partners: int
+    n_weak: int
+
+    @classmethod
+    def of(cls, levels: DataFrame, links: Partnerships, min_partners: int) -> Survivors:
+        """Store the levels and count the weak ones."""
+        totals = [f"count_if(n < {min_partners})", "coalesce(sum(n), 0)"]
+        stored, (n_weak, n_ends) = Lookup.build_with_totals(levels, LEVEL, totals)
+        return cls(stored, links.among(stored) if n_weak and n_ends <= links.n_pairs else links, min_partners, n_weak)
+
+    def fringe(self, limit: int) -> Survivors:
+        """Those with fewer than ``limit`` partners. Their ``n`` still counts the partners outside."""
+        levels = Lookup.build(self.levels.rows.where(f"n < {limit}"), *LEVEL)
+        return replace(self, levels=levels, links=self.links.among(levels))
+
+    def without(self, leavers: Lookup) -> Survivors:
+        """The others, with the partners that remain to them."""
+        staying = leavers.attach(self.levels.rows, "left_anti", NO_SKEW)
+        bereft = staying.join(self.links.count_partners(leavers), LEVEL, "left")
+        levels = bereft.withColumn("n", F.expr("n - coalesce(count, 0)")).drop("count")
+        return Survivors.of(levels, self.links, self.min_partners)
+
+
 def core_membership(ratings: DataFrame, min_partners: int = MIN_PARTNERS) -> DataFrame:
-    """``factor, level_id, n_partners, n_core_partners, in_core`` for every user and movie.
+    """``factor, level_id, n_partners, n_core_partners, in_core``, materialised, for every user and movie.
 
     The core is the largest set in which each member has ``min_partners`` distinct partners that are
-    members too. Those with fewer leave in waves. A wave shuffles only the partnerships of its leavers,
-    as long as they are few enough to broadcast.
+    members too. The passes over all pairs grow with the logarithm of the most partners that a leaver
+    had, not with the length of a cascade.
     """
-    pairs = materialize(ratings.select("user_id", "movie_id").distinct())
-    both_ways = "stack(2, user_id, false, movie_id, movie_id, true, user_id)"
-    ends = pairs.selectExpr(f"{both_ways} AS (level_id, is_movie, partner)")
-    skew, is_leaving = Skew(ends), f"in_core AND n_core_partners < {int(min_partners)}"
-    levels = ends.groupBy(*LEVEL).count()
-    levels = levels.selectExpr(*LEVEL, "count AS n_partners", "count AS n_core_partners", "true AS in_core")
-    while True:
-        levels = materialize(levels)
-        leavers = Lookup.measure(levels.where(is_leaving).select(*LEVEL), *LEVEL)
-        if leavers.n_rows == 0:
-            return levels.selectExpr("IF(is_movie, 'movie', 'user') AS factor", "* EXCEPT (is_movie)")
-        deserted = leavers.attach(ends, "left_semi", skew).selectExpr("partner AS level_id", "NOT is_movie AS is_movie")
-        levels = levels.join(deserted.groupBy(*LEVEL).count(), LEVEL, "left").select(
-            *LEVEL,
-            "n_partners",
-            F.expr("n_core_partners - coalesce(count, 0)").alias("n_core_partners"),
-            F.expr(f"in_core AND NOT ({is_leaving})").alias("in_core"),
-        )
+    links, min_partners = Partnerships.of(ratings.select(*PAIR).distinct()), int(min_partners)
+    everyone = survivors = Survivors.of(links.count_partners().withColumnRenamed("count", "n"), links, min_partners)
+    limit, widest = min_partners, max(2 * min_partners, setting(ratings.sparkSession, BLOCK_CELLS))
+    while survivors.n_weak:
+        limit = min(2 * limit, widest)
+        survivors = survivors.without(_leavers(survivors.fringe(limit)))
+    levels = everyone.levels.rows.join(links.count_partners(survivors.levels), LEVEL, "left").selectExpr(
+        "IF(is_movie, 'movie', 'user') AS factor",
+        "level_id",
+        "n AS n_partners",
+        "coalesce(count, 0) AS n_core_partners",
+    )
+    return materialize(levels.withColumn("in_core", F.col("n_core_partners") >= min_partners))
 
 
 def core_ratings(ratings: DataFrame, membership: DataFrame) -> DataFrame:
     """The ratings whose user and movie are both in the core."""
-    skew = Skew(ratings)
-    for factor in ("user", "movie"):
-        members = membership.where(f"in_core AND factor = '{factor}'").selectExpr(f"level_id AS {factor}_id")
-        ratings = Lookup.measure(members, f"{factor}_id").attach(ratings, "left_semi", skew)
-    return ratings
+    members = membership.where("in_core").selectExpr("level_id", "factor = 'movie' AS is_movie")
+    return _among(ratings, Lookup.measure(members, *LEVEL), Skew(ratings))
+
+
+def _leavers(fringe: Survivors) -> Lookup:
+    """All who must leave even if everyone outside the fringe stays. Only a piece that was cut takes several waves."""
+    budget = setting(fringe.levels.rows.sparkSession, BLOCK_CELLS)
+    n_parts = math.ceil((fringe.levels.n_rows + fringe.links.n_pairs) / budget)
+    if n_parts == 1:
+        return _peel_parts(replace(fringe, levels=fringe.levels.select("n", "0L AS part", extra_words=1)))
+    fringe, waves = replace(fringe, levels=_in_parts(fringe, n_parts, budget)), []
+    while fringe.n_weak:
+        waves.append(_peel_parts(fringe))
+        fringe = fringe.without(waves[-1])
+    return Lookup.build(union_all(wave.rows for wave in waves), *LEVEL)
+
+
+def _in_parts(fringe: Survivors, n_parts: int, budget: int) -> Lookup:
+    """The levels with their ``part``. A connected piece has one part, unless it has over ``budget`` cells."""
+    # Two levels with one hash only make one piece of two.
+    edges = fringe.links.pairs.selectExpr("xxhash64(user_id, false) AS a", "xxhash64(movie_id, true) AS b")
+    levels = fringe.levels.rows.withColumn("vertex", F.xxhash64(*LEVEL))
+    levels = levels.join(connected_components(edges).hint("merge"), "vertex", "left")
+    levels = materialize(levels.withColumn("label", F.coalesce("label", "vertex")))
+    cuts = levels.groupBy("label").agg(F.expr(f"sum(n) DIV {2 * budget} AS n_cuts")).where("n_cuts > 0")
+    part = f"pmod(xxhash64(label) % {n_parts} + pmod(vertex, coalesce(n_cuts, 0) + 1), {n_parts}) AS part"
+    return Lookup.build(Lookup.build(cuts, "label").attach(levels).selectExpr(*LEVEL, "n", part), *LEVEL)
+
+
+def _peel_parts(fringe: Survivors) -> Lookup:
+    min_partners, levels = fringe.min_partners, fringe.levels.rows
+    pairs = _side(fringe.levels, "user_id", "part AS user_part").attach(fringe.links.pairs, "inner", NO_SKEW)
+    parts = levels.groupBy(F.col("part")).cogroup(pairs.groupBy(F.col("user_part")))
+    leavers = parts.applyInArrow(lambda own, links: _peel(own, links, min_partners), levels.select(*LEVEL).schema)
+    return Lookup.build(leavers, *LEVEL)
+
+
+def _peel(levels: pa.Table, pairs: pa.Table, min_partners: int) -> pa.Table:
+    """The levels of one part that leave if all their partners in other parts stay."""
+    levels = levels.sort_by("is_movie")
+    ids, n_users = levels["level_id"], levels.num_rows - np.count_nonzero(levels["is_movie"])
+    users, movies = pc.index_in(pairs["user_id"], ids[:n_users]), pc.index_in(pairs["movie_id"], ids[n_users:])
+    users, movies = users.filter(movies.is_valid()).to_numpy(), movies.drop_null().to_numpy() + n_users
+    owners = np.append(users, movies)
+    partners = np.append(movies, users)[np.argsort(owners)]
+    sizes = np.bincount(owners, minlength=levels.num_rows)
+    ends, n = np.cumsum(sizes), levels["n"].to_numpy().copy()
+
+    has_left = n < min_partners
+    wave = np.flatnonzero(has_left)
+    while len(wave):
+        deserted = partners[np.repeat(ends[wave] - np.cumsum(sizes[wave]), sizes[wave]) + np.arange(sizes[wave].sum())]
+        np.subtract.at(n, deserted, 1)
+        wave = np.unique(deserted[(n[deserted] < min_partners) & ~has_left[deserted]])
+        has_left[wave] = True
+    return levels.select(LEVEL).filter(has_left)
+
+
+def _ends(pairs: DataFrame) -> DataFrame:
+    """Each pair twice, with its user and with its movie as the level."""
+    return pairs.selectExpr(*PAIR, "stack(2, user_id, false, movie_id, true) AS (level_id, is_movie)")
+
+
+def _side(levels: Lookup, key: str, *columns: str) -> Lookup:
+    """The users or the movies among ``levels``, keyed by ``user_id`` or by ``movie_id``."""
+    own = levels.where(f"is_movie = {key == 'movie_id'}")
+    return replace(own, keys=("level_id",)).select(*columns).keyed_as(key)
+
+
+def _among(rows: DataFrame, levels: Lookup, skew: Skew) -> DataFrame:
+    for key in PAIR:
+        rows = _side(levels, key).attach(rows, "left_semi", skew)
+    return rows
