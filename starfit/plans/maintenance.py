@@ -89,21 +89,21 @@ def refresh_model_weekly(spark: SparkSession, data_dir: str, output_dir: str | N
 def release_model_update(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge new ratings and catalogue changes, refit, and publish the result only if it beats the serving model.
 
-    Both versions' models and lists are stored, and ``Release.in_service`` loads the published ones.
-    Until the comparison is stored as ``release_decision``, whatever was in service stays there.
+    The serving model is the one that ``Release.in_service`` loads; the first run fits it on the history.
+    Both versions' models and lists are stored. The candidate takes over only after the comparison is
+    stored as ``release_decision``, so a rejection or an interruption changes nothing that is in service.
     """
     tables, store = Tables(spark, data_dir), Store(spark, output_dir)
 
     def serving() -> tuple[Release, Row]:
-        release, score = _scored_release(store, "serving", tables.history, tables.movies, tables.holdout)
         if not store.has(IN_SERVICE):
-            release.publish(store)
-        return release, score
+            _new_release(store, "serving", tables.history, tables.movies).publish(store)
+        return _scored(Release.in_service(store), tables.holdout)
 
     def candidate() -> tuple[Release, Row]:
         merges = merge_rating_feed, merge_movie_updates
         merged = (materialize(merge(spark, data_dir, store.folder)) for merge in merges)
-        return _scored_release(store, "candidate", *merged, tables.holdout)
+        return _scored(_new_release(store, "candidate", *merged), tables.holdout)
 
     (old, old_score), (new, new_score) = versions = concurrently(spark, [serving, candidate])
     is_better = None not in (old_score.rmse, new_score.rmse) and old_score.rmse - new_score.rmse > NEGLIGIBLE
@@ -113,16 +113,19 @@ def release_model_update(spark: SparkSession, data_dir: str, output_dir: str | N
         for label, (release, score) in zip(("serving", "candidate"), versions)
     ]
     decision = store.write("release_decision", inline_table(spark, rows, DECISION_SCHEMA))
-    chosen.publish(store)
+    if is_better:
+        new.publish(store)
     return decision
 
 
-def _scored_release(
-    store: Store, label: str, ratings: DataFrame, movies: DataFrame, holdout: DataFrame
-) -> tuple[Release, Row]:
+def _new_release(store: Store, label: str, ratings: DataFrame, movies: DataFrame) -> Release:
     model = fit_four_effects(ratings, movies)
-    score = model.predict(holdout, unseen_effect=0).agg(F.count("*"), rmse(error()).alias("rmse")).first()
-    return Release.write(store, label, model, recommend_unrated(model, ratings, movies)), score
+    return Release.write(store, label, model, recommend_unrated(model, ratings, movies))
+
+
+def _scored(release: Release, holdout: DataFrame) -> tuple[Release, Row]:
+    predictions = release.model.predict(holdout, unseen_effect=0)
+    return release, predictions.agg(F.count("*"), rmse(error()).alias("rmse")).first()
 
 
 def _week_figures(monday: date, model: EffectsModel, holdout: DataFrame) -> DataFrame:

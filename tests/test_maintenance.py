@@ -52,6 +52,21 @@ def test_only_a_better_candidate_goes_into_service(spark, tmp_path, new_rating,
     assert current.model.n_rows == n_fit
 
 
+@pytest.mark.parametrize("later_rating", [1.0, 4.5], ids=["worse than the first fit", "better than the first fit"])
+def test_an_accepted_release_stays_in_service_when_the_next_is_rejected(spark, tmp_path, later_rating):
+    store, data_dir = Store(spark, tmp_path / "out"), service(tmp_path, feed([5.0] * 3))
+    first = maintenance.release_model_update(spark, data_dir, store.folder).where("is_published").first()
+    accepted = Release.in_service(store).name
+
+    later = START + timedelta(days=1)
+    second_thoughts = [(n + 3, user, movie, later_rating, later, later) for n, user, movie, *_ in feed([5.0] * 3)]
+    write_table(tmp_path / "rating_feed.parquet" / "part-1.parquet", second_thoughts, SCHEMAS["rating_feed"])
+    second = maintenance.release_model_update(spark, data_dir, store.folder).where("is_published").first()
+    assert (first.version, second.version) == ("candidate", "serving")
+    assert (second.n_fit, second.rmse) == (first.n_fit, pytest.approx(first.rmse))
+    assert Release.in_service(store).name == accepted
+
+
 def test_an_interrupted_release_leaves_the_serving_version_in_use(spark, tmp_path, monkeypatch):
     def stop(*_):
         raise InterruptedError
