@@ -44,7 +44,7 @@ class Skew:
     def _find(self, key: str) -> list:
         min_rows = setting(self._rows.sparkSession, HOT_KEY_ROWS)
         fraction = min(1.0, SIGHTINGS / min_rows)
-        n_pieces = _n_pieces(self._rows)
+        pieces = n_pieces(self._rows)
         counts = (
             self._rows.selectExpr(f"{quoted(key)} AS value")
             .sample(fraction=fraction, seed=0)
@@ -52,9 +52,9 @@ class Skew:
             .agg(F.count("*").alias("n"), F.grouping_id().alias("is_total"))
             .where(f"n >= {min_rows * fraction}")
         )
-        # No more than n_pieces keys can each hold one n_pieces-th of the rows.
-        largest = counts.orderBy(F.desc("is_total"), F.desc("n")).limit(n_pieces + 1).collect()
-        return [row.value for row in largest[1:] if row.n * n_pieces >= largest[0].n]
+        # No more than n keys can each hold one n-th of the rows.
+        largest = counts.orderBy(F.desc("is_total"), F.desc("n")).limit(pieces + 1).collect()
+        return [row.value for row in largest[1:] if row.n * pieces >= largest[0].n]
 
 
 # For rows that are known to be unique on the key of a join.
@@ -96,7 +96,7 @@ def shuffle_join(
     """
     if not hot:
         return join_on(facts, table.hint(strategy), keys, how, null_safe)
-    last_salt = F.when(_is_among(keys[0], hot), _n_pieces(facts) - 1).otherwise(0)
+    last_salt = F.when(is_among(keys[0], hot), n_pieces(facts) - 1).otherwise(0)
     copied = table.withColumn(SALT, F.explode(F.sequence(F.lit(0), last_salt)))
     salted = facts if SALT in facts.columns else _salted(facts, keys[0], hot)
     return join_on(salted, copied.hint(strategy), [*keys, SALT], how, null_safe).drop(SALT)
@@ -110,19 +110,25 @@ def join_on(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str, n
     return facts.join(table.withColumnsRenamed(aliases), F.expr(condition), how).drop(*aliases.values())
 
 
-def _salted(rows: DataFrame, key: str, hot: Sequence) -> DataFrame:
+def n_pieces(rows: DataFrame) -> int:
+    """The number of pieces that a hot key is cut into."""
+    return PIECES_PER_TASK * shuffle_partitions(rows.sparkSession)
+
+
+def piece_of(rows: DataFrame) -> Column:
+    """For each row, one of :func:`n_pieces` numbers, which a retried task repeats."""
     # Exact copies of a row are told apart only by their source partition. A row's position and its
     # doubles stay out of the salt, because a retried task may change the order and the last bits.
     integers = [quoted(field.name) for field in rows.schema if isinstance(field.dataType, IntegralType)]
-    piece = F.pmod(F.hash(F.spark_partition_id(), *integers), F.lit(_n_pieces(rows)))
-    return rows.withColumn(SALT, F.when(_is_among(key, hot), piece).otherwise(0))
-
-
-def _n_pieces(rows: DataFrame) -> int:
-    return PIECES_PER_TASK * shuffle_partitions(rows.sparkSession)
+    return F.pmod(F.hash(F.spark_partition_id(), *integers), F.lit(n_pieces(rows)))
 
 
-def _is_among(key: str, values: Sequence) -> Column:
+def is_among(key: str, values: Sequence) -> Column:
+    """Whether a column has one of the values, which may include null."""
     column = F.col(quoted(key))
     listed = column.isin([value for value in values if value is not None])
     return column.isNull() | listed if None in values else listed
+
+
+def _salted(rows: DataFrame, key: str, hot: Sequence) -> DataFrame:
+    return rows.withColumn(SALT, F.when(is_among(key, hot), piece_of(rows)).otherwise(0))

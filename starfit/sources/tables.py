@@ -67,6 +67,11 @@ class Tables:
         """The usable ratings held out for the last assessment only."""
         return self.read("final_ratings").where(is_usable())
 
+    @property
+    def events(self) -> DataFrame:
+        """The usable events of the feed, each once however often it was delivered."""
+        return self.read("rating_feed").where(is_usable()).distinct()
+
     @property
     def movies(self) -> DataFrame:
         """The catalogue, with one row per movie."""
