@@ -41,6 +41,9 @@ def recorded_plans() -> Iterator[list[str]]:
 
 
 def _audited(action: Callable, plan_of: Callable[..., str]) -> Callable:
+    if action.__module__ == __name__:  # already audited, and a plan must be recorded only once
+        return action
+
     def run(subject, *args, **kwargs):
         result = action(subject, *args, **kwargs)
         plan = plan_of(subject).partition("\n+- == Initial Plan ==")[0]

@@ -71,7 +71,8 @@ def test_a_replay_by_hand(spark):
 def test_later_ratings_change_no_earlier_row(spark, awkward_dir):
     ratings, is_early = Tables(spark, awkward_dir).history, "rated_epoch <= 1350000000"
     with settings(spark, PLANS["hot keys"]):
-        assert_same_rows(replay_ratings(ratings.repartition(5)).where(is_early), replay_ratings(ratings.where(is_early)))
+        whole, early = replay_ratings(ratings.repartition(5)), replay_ratings(ratings.where(is_early))
+        assert_same_rows(whole.where(is_early), early)
 
 
 def test_a_replay_shuffles_the_ratings_three_times_and_filters_at_the_scan(spark, awkward_dir):
