@@ -7,6 +7,7 @@ node's items, all those items skip all those documents. Between two leaves it is
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -23,6 +24,8 @@ ITEM_LEAD = 2
 TREE_CELLS = 2**22
 STEP_CELLS = 2**18
 
+Scores = tuple[np.ndarray, np.ndarray, np.ndarray]  # item, key, score
+
 
 class SparseRows(NamedTuple):
     """Row ``i`` has the positive ``values`` of the ``terms`` from ``offsets[i]`` up to ``offsets[i + 1]``."""
@@ -81,6 +84,21 @@ class DualTreeSearch:
 
     def search(self, documents: SparseRows, keys: np.ndarray) -> None:
         """Update the lists with more documents."""
+        for scores in self._leaf_pairs(documents, keys):
+            self._best.offer(*scores)
+
+    def reaching(self, documents: SparseRows, keys: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The item's row and the key of every pair that reaches the item's floor. No list changes."""
+        for items, found, _ in self._leaf_pairs(documents, keys):
+            yield self._order[items], found
+
+    def results(self) -> Scores:
+        """The item's row, the document's key and the score of every entry of the lists."""
+        items, keys, scores = self._best.settle()
+        return self._order[items], keys, scores
+
+    def _leaf_pairs(self, documents: SparseRows, keys: np.ndarray) -> Iterator[Scores]:
+        """The pairs that reach their floors, a step at a time, so that a floor raised meanwhile prunes the rest."""
         pending = [documents.alike_together()]
         while pending:
             rows = pending.pop()
@@ -90,14 +108,11 @@ class DualTreeSearch:
                 pending += np.array_split(rows, 2)
             elif len(rows) and len(self._order):
                 tree, root = DocumentTree(chosen, keys[rows], is_used), np.zeros(1, np.int64)
-                self._descend(tree, len(self._levels) - 1, len(tree.levels) - 1, root, root)
-
-    def results(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The item's row, the document's key and the score of every entry of the lists."""
-        items, keys, scores = self._best.settle()
-        return self._order[items], keys, scores
+                yield from self._descend(tree, len(self._levels) - 1, len(tree.levels) - 1, root, root)
 
-    def _descend(self, tree: DocumentTree, item_level: int, level: int, items: np.ndarray, nodes: np.ndarray) -> None:
+    def _descend(
+        self, tree: DocumentTree, item_level: int, level: int, items: np.ndarray, nodes: np.ndarray
+    ) -> Iterator[Scores]:
         """Search below pairs of an item node and a document node, the most promising pairs first."""
         weights, maxima = self._levels[item_level].take(items), tree.levels[level]
         sizes = np.diff(weights.offsets)
@@ -107,7 +122,7 @@ class DualTreeSearch:
         open_pairs = np.flatnonzero(bounds >= weakest)
         if item_level == level == 0:
             self.n_scored += len(items)
-            self._best.offer(items[open_pairs], tree.keys[nodes[open_pairs]], bounds[open_pairs])
+            yield items[open_pairs], tree.keys[nodes[open_pairs]], bounds[open_pairs]
             return
 
         open_pairs = open_pairs[np.argsort(weakest[open_pairs] - bounds[open_pairs])]
@@ -118,10 +133,11 @@ class DualTreeSearch:
                 continue
             if item_level > max(level - ITEM_LEAD - 1, 0):
                 n_children = len(self._levels[item_level - 1].offsets) - 1
-                self._descend(tree, item_level - 1, level, *_children(items[pairs], nodes[pairs], n_children))
+                children, partners = _children(items[pairs], nodes[pairs], n_children)
+                yield from self._descend(tree, item_level - 1, level, children, partners)
             else:
                 children, partners = _children(nodes[pairs], items[pairs], len(tree.levels[level - 1]))
-                self._descend(tree, item_level, level - 1, partners, children)
+                yield from self._descend(tree, item_level, level - 1, partners, children)
 
     def _weakest(self, item_level: int) -> np.ndarray:
         """The lowest k-th score below each item node of a level."""

@@ -1,8 +1,7 @@
 """Ranked lexical search: each item's best documents by BM25, in integers, so that no rounding decides a rank.
 
 The texts are read once, into segments of a forward index that leaves out nearly all terms that no
-item has. A task searches one pile of segments for one batch of items (see :mod:`dual_tree`). Segments
-are searched in growing waves, and each wave starts from the k-th scores that the earlier ones reached.
+item has. Batches of items then search those segments that could improve their lists (see :mod:`segment_search`).
 """
 
 from __future__ import annotations
@@ -17,7 +16,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from starfit.llm.arrays import (
     PART_BYTES,
@@ -33,17 +31,13 @@ from starfit.llm.arrays import (
     use_small_batches,
 )
 from starfit.llm.corpus import Corpus, ticket, valid_text
-from starfit.llm.dual_tree import DualTreeSearch, SparseRows
+from starfit.llm.dual_tree import SparseRows
+from starfit.llm.segment_search import ForwardIndex, best_documents
 from starfit.operators.joins import Lookup
-from starfit.operators.ranking import top_per_group
-from starfit.runtime import inline_table, materialize, materialize_with_totals
+from starfit.runtime import materialize_with_totals
 
 SEGMENT_BYTES = 2**22
 BATCH_TERMS = 2**17
-PILE_POSTINGS = 2**21
-
-# By the end of each wave, this many times as many segments have been searched as before it.
-WAVE_GROWTH = 32
 
 # The items' terms are marked in a table of two to this power bits, which is all of them that is broadcast.
 FILTER_BITS = 22
@@ -55,7 +49,6 @@ SEGMENT_SCHEMA = (
     "keys array<long>, lengths array<long>, offsets array<long>, "
     "vocabulary array<string>, holders array<long>, terms array<int>, counts array<int>"
 )
-FOUND_SCHEMA = pa.schema({"item": pa.int64(), "key": pa.int64(), "score": pa.int64()})
 
 
 @dataclass(frozen=True)
@@ -100,8 +93,7 @@ def rank_documents(
     """
     if min(k, segment_bytes, batch_terms) < 1 or k1_tenths < 0 or not 0 <= b_percent <= 100:
         raise ValueError("k and the sizes must be positive, k1 cannot be negative, and b is a percentage.")
-    spark = docs.sparkSession
-    use_small_batches(spark)
+    use_small_batches(docs.sparkSession)
     corpus, asked = Corpus.of(docs), Corpus.of(items, "item_id")
     item_terms = asked.select(valid_text().alias("text")).mapInArrow(_item_terms, ITEM_TERM_SCHEMA)
     item_terms, (n_item_terms,) = materialize_with_totals(item_terms, ["count(1)"])
@@ -113,27 +105,12 @@ def rank_documents(
     )
     rule = Bm25(n_documents, n_terms, k1_tenths, b_percent)
     weights, n_batches = _weights(item_terms, segments, rule), ceil(n_item_terms / batch_terms) or 1
-
-    best = inline_table(spark, [], "item long, key long, score long, rank int")
-    for low, high in _waves(n_segments):
-        n_busy = min(ceil(high * n_segments), 2 * spark.sparkContext.defaultParallelism)
-        n_piles = max(1, n_busy, ceil(high * n_postings / PILE_POSTINGS))
-        floors = Lookup.measure(best.where(f"rank = {int(k)}").selectExpr("item", "score AS floor"), "item")
-        wave = segments.where((ticket(F.col("keys")[0]) >= low) & (ticket(F.col("keys")[0]) < high))
-        found = _search(wave, n_piles, floors.attach(weights).fillna({"floor": 1}), n_batches, rule, k)
-        best = materialize(top_per_group(found.union(best.drop("rank")), ["item"], [F.desc("score"), "key"], k, "rank"))
+    forward = ForwardIndex(segments.drop("holders"), n_segments, n_postings)
+    best = best_documents(forward, rule.impacts, weights, n_batches, k)
     ranked = corpus.with_ids(asked.with_ids(best, item_id="item"), doc_id="key")
     return ranked.select("item_id", "rank", "doc_id", "score")
 
 
-def _waves(n_segments: int) -> list[tuple[float, float]]:
-    """Ranges of tickets from 0 to 1, the first of which holds only a few segments."""
-    ends = [1.0]
-    while ends[0] * n_segments > WAVE_GROWTH:
-        ends.insert(0, ends[0] / WAVE_GROWTH)
-    return list(zip([0.0, *ends], ends))
-
-
 def _marked_slots(item_terms: DataFrame) -> np.ndarray:
     words = item_terms.groupBy(F.expr("slot DIV 64")).agg(F.expr("bit_or(shiftleft(1L, int(slot % 64)))")).toArrow()
     marks = np.zeros(2**FILTER_BITS // 64, np.int64)
@@ -149,43 +126,6 @@ def _weights(item_terms: DataFrame, segments: DataFrame, rule: Bm25) -> DataFram
     return weighted.selectExpr("item", "term", "count * rarity AS weight")
 
 
-def _search(segments: DataFrame, n_piles: int, items: DataFrame, n_batches: int, rule: Bm25, k: int) -> DataFrame:
-    """``item, key, score``: each item's best ``k`` in each pile, of those that reach its floor."""
-    piles = segments.selectExpr(
-        "*", f"pmod(xxhash64(keys[0]), {n_piles}) AS pile", f"explode(sequence(0L, {n_batches - 1})) AS batch"
-    )
-    batches = items.selectExpr(
-        "*", f"explode(sequence(0L, {n_piles - 1})) AS pile", f"pmod(xxhash64(item), {n_batches}) AS batch"
-    )
-    # Tasks are sized by their work, which adaptive execution would underrate from their bytes.
-    left, right = (
-        side.repartition(n_piles * n_batches, "pile", "batch").groupBy("pile", "batch") for side in (piles, batches)
-    )
-
-    def search(pile: pa.Table, batch: pa.Table) -> pa.Table:
-        return _search_pile(pile, batch, rule, k) if pile.num_rows and batch.num_rows else FOUND_SCHEMA.empty_table()
-
-    return left.cogroup(right).applyInArrow(search, from_arrow_schema(FOUND_SCHEMA))
-
-
-def _search_pile(pile: pa.Table, batch: pa.Table, rule: Bm25, k: int) -> pa.Table:
-    batch = batch.sort_by("item")
-    item_keys, asked = batch["item"].to_numpy(), batch["term"].combine_chunks().dictionary_encode()
-    firsts = np.flatnonzero(run_starts(item_keys))
-    items = SparseRows(np.append(firsts, len(item_keys)), asked.indices.to_numpy(), batch["weight"].to_numpy())
-    trees = DualTreeSearch(items, len(asked.dictionary), batch["floor"].to_numpy()[firsts], k)
-    for row in range(pile.num_rows):
-        keys, lengths, offsets, terms, counts = (
-            pile[name][row].values.to_numpy() for name in ("keys", "lengths", "offsets", "terms", "counts")
-        )
-        terms = pc.index_in(pile["vocabulary"][row].values, asked.dictionary).fill_null(-1).to_numpy()[terms]
-        is_asked = terms >= 0
-        offsets = offsets_of(is_asked)[offsets]
-        trees.search(SparseRows(offsets, terms[is_asked], rule.impacts(counts[is_asked], offsets, lengths)), keys)
-    rows, keys, scores = trees.results()
-    return pa.table([item_keys[firsts[rows]], keys, scores], schema=FOUND_SCHEMA)
-
-
 def _item_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
         vocabulary, counts = _counted(*_terms(batch["text"]))

@@ -11,7 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from starfit.llm import dual_tree, jobs, jobs_sql
+from starfit.llm import dual_tree, jobs, jobs_sql, segment_search
 from starfit.llm.arrays import offsets_of
 from starfit.llm.dual_tree import DualTreeSearch, SparseRows
 from starfit.llm.lexical_search import rank_documents
@@ -77,6 +77,32 @@ def test_ties_and_a_hot_text_over_many_waves_piles_and_batches(spark, as_if_larg
     assert rows_of(found) == by_scoring_all(texts, items, 4, 12, 40)
 
 
+def test_items_never_travel_to_the_segments_of_other_topics(spark, monkeypatch):
+    draw, visit, shares = np.random.default_rng(0), segment_search._visit, []
+
+    def about(topic: int, n_words: int) -> str:
+        return " ".join(["the", *(f"t{topic}w{word}" for word in draw.integers(10, 60, n_words))])
+
+    def counting(segments, parcels, *others):
+        n_pairs = sum(len(parcel.segments) * len(set(parcel.item)) for parcel in parcels.collect())
+        shares.append(n_pairs / (segments.count() * len(items)))
+        return visit(segments, parcels, *others)
+
+    monkeypatch.setattr(segment_search, "_visit", counting)
+    monkeypatch.setattr(segment_search, "WAVE_GROWTH", 16)
+    texts, items = [about(i // 160, 20) for i in range(1280)], [about(topic, 6) for topic in range(8)]
+    tables = documents(spark, enumerate(texts)).orderBy("doc_id"), documents(spark, enumerate(items), ITEMS)
+    found = rank_documents(*tables, k=3, segment_bytes=1230, batch_terms=4)
+    assert rows_of(found) == by_scoring_all(texts, items, 3)
+    assert len(shares) == 2 and sum(shares) < 1 / 4
+
+
+@pytest.mark.parametrize("n_segments", [1, 32, 33, 40_000])
+def test_every_segment_is_in_one_wave(spark, n_segments):
+    n_waves = " + ".join(f"int({is_in_wave})" for _, is_in_wave in segment_search._waves(n_segments))
+    assert spark.range(n_segments).toDF("place").where(f"{n_waves} != 1").isEmpty()
+
+
 def test_null_shared_and_repeated_ids(spark):
     docs = documents(spark, [(None, "tea"), (7, "tea"), (7, "tea"), (3, "milk"), (3, "tea")])
     items = documents(spark, [(1, "Tea"), (1, "Tea"), (None, "milk")], ITEMS)
@@ -99,6 +125,17 @@ def test_trees_of_any_shape_lose_no_document(seed, n_items, n_texts, k):
         assert_finds_the_best(items, texts, k)
 
 
+@settings(deadline=None, max_examples=50)
+@given(st.integers(0, 10**6), st.integers(1, 40), st.integers(1, 120))
+def test_exactly_the_pairs_that_reach_a_floor_are_listed(seed, n_items, n_texts):
+    draw = np.random.default_rng(seed)
+    items, texts = (draw.integers(1, 4, (n, 12)) * (draw.random((n, 12)) < 0.3) for n in (n_items, n_texts))
+    floors = draw.integers(1, 12, n_items)
+    steps = DualTreeSearch(sparse(items), 12, floors, 1).reaching(sparse(texts), np.arange(n_texts))
+    expected = list(zip(*np.nonzero(items @ texts.T >= floors[:, None])))
+    assert sorted(pair for step in steps for pair in zip(*step)) == expected
+
+
 def test_bounds_spare_most_pairs_when_topics_differ():
     draw = np.random.default_rng(0)
     items, texts = (np.kron(np.eye(20, dtype=np.int64), draw.integers(1, 99, (n, 8))) for n in (8, 200))
