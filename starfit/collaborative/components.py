@@ -44,6 +44,29 @@ def connected_components(edges: DataFrame) -> DataFrame:
     (Boegeholz, Brand and Todor, "In-Database Connected Component Analysis", 2020). The number of
     steps grows with the logarithm of the graph's size. Vertices with only self-loops get no row.
     """
+    *earlier, labels = _merges(edges)
+    for merge in reversed(earlier):
+        later = labels.select("label AS final").keyed_as("label")
+        composed = later.attach(merge.rows).selectExpr("vertex", "coalesce(final, label) AS label")
+        labels = Lookup.build(composed, "vertex")
+    return labels.rows
+
+
+def merge_paths(edges: DataFrame) -> DataFrame:
+    """``vertex, path``: the labels that :func:`connected_components` merges a vertex into, the last one first.
+
+    Vertices that merge early lie close together in the graph, so sorting by ``path`` keeps neighbours adjacent.
+    """
+    *earlier, last = _merges(edges)
+    paths = Lookup.build(last.rows.selectExpr("vertex", "array(label) AS path"), "vertex")
+    for merge in reversed(earlier):
+        longer = "concat(coalesce(path, array()), array(label)) AS path"
+        paths = Lookup.build(paths.keyed_as("label").attach(merge.rows).selectExpr("vertex", longer), "vertex")
+    return paths.rows
+
+
+def _merges(edges: DataFrame) -> list[Lookup]:
+    """``vertex, label`` for each step; a graph without edges has one empty step."""
     edges = edges.where("a != b")
     merges = []
     for step in count():
@@ -51,16 +74,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         ends = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (vertex, other)")
         merge = Lookup.build(ends.groupBy("vertex").agg(F.expr(f"min_by(other, {priority}) AS label")), "vertex")
         if merge.n_rows == 0:
-            break
+            return merges or [merge]
         merges.append(merge)
         skew = Skew(edges)
         for end in ("a", "b"):
             edges = merge.keyed_as(end).attach(edges, "inner", skew).drop(end).withColumnRenamed("label", end)
         edges = materialize(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
-
-    labels = merges.pop() if merges else merge
-    while merges:
-        later = labels.select("label AS final").keyed_as("label")
-        composed = later.attach(merges.pop().rows).selectExpr("vertex", "coalesce(final, label) AS label")
-        labels = Lookup.build(composed, "vertex")
-    return labels.rows

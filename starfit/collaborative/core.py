@@ -17,9 +17,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starfit.collaborative.components import connected_components
+from starfit.collaborative.components import merge_paths
 from starfit.collaborative.matrix import PAIR
 from starfit.operators.joins import Lookup
+from starfit.operators.ranking import running_total
 from starfit.operators.skew import NO_SKEW, Skew
 from starfit.runtime import BLOCK_CELLS, materialize, materialize_with_totals, setting, union_all
 
@@ -127,15 +128,22 @@ def _leavers(fringe: Survivors) -> Lookup:
 
 
 def _in_parts(fringe: Survivors, n_parts: int, budget: int) -> Lookup:
-    """The levels with their ``part``. A connected piece has one part, unless it has over ``budget`` cells."""
+    """The levels with their ``part``. A connected piece has one part, unless it has over ``budget`` cells.
+
+    Then it is cut into runs of close neighbours, so that a cascade seldom has to cross from one to another.
+    """
     # Two levels with one hash only make one piece of two.
     edges = fringe.links.pairs.selectExpr("xxhash64(user_id, false) AS a", "xxhash64(movie_id, true) AS b")
     levels = fringe.levels.rows.withColumn("vertex", F.xxhash64(*LEVEL))
-    levels = levels.join(connected_components(edges).hint("merge"), "vertex", "left")
-    levels = materialize(levels.withColumn("label", F.coalesce("label", "vertex")))
-    cuts = levels.groupBy("label").agg(F.expr(f"sum(n) DIV {2 * budget} AS n_cuts")).where("n_cuts > 0")
-    part = f"pmod(xxhash64(label) % {n_parts} + pmod(vertex, coalesce(n_cuts, 0) + 1), {n_parts}) AS part"
-    return Lookup.build(Lookup.build(cuts, "label").attach(levels).selectExpr(*LEVEL, "n", part), *LEVEL)
+    levels = levels.join(merge_paths(edges).hint("merge"), "vertex", "left")
+    levels = materialize(levels.selectExpr(*LEVEL, "n", "path", "coalesce(path[0], vertex) AS label"))
+    sizes = levels.groupBy("label").agg(F.sum("n").alias("n_ends"))
+    large, skew = Lookup.build(sizes.where(f"n_ends > {2 * budget}").select("label"), "label"), Skew(levels)
+    parts = [large.attach(levels, "left_anti", skew).withColumn("part", F.expr(f"pmod(xxhash64(label), {n_parts})"))]
+    if large.n_rows:
+        line = running_total(large.attach(levels, "left_semi", skew), ["path", *LEVEL], "n", "n_ends")
+        parts.append(line.withColumn("part", F.expr(f"{n_parts} + (n_ends - 1) DIV {2 * budget}")))
+    return Lookup.build(union_all(parts).select(*LEVEL, "n", "part"), *LEVEL)
 
 
 def _peel_parts(fringe: Survivors) -> Lookup:

@@ -10,7 +10,7 @@ import pytest
 
 from starfit.collaborative import tiles
 from starfit.collaborative.circles import Circles
-from starfit.collaborative.components import connected_components
+from starfit.collaborative.components import connected_components, merge_paths
 from starfit.collaborative.joint_effects import fit_joint_effects
 from starfit.collaborative.matrix import residual_cells
 from starfit.collaborative.neighbours import NeighbourSearch
@@ -87,6 +87,26 @@ def test_no_similar_user_is_missed_among_thousands(spark):
     assert_same_rows(similarity.similar_users(spark, data_dir), run_sql(data_dir, similarity_sql.SIMILAR_USERS))
 
 
+def test_no_neighbour_of_drawn_users_is_missed_among_tens_of_thousands(spark):
+    data_dir = sample_tables("sf0.1")
+    history = Tables(spark, data_dir).history
+    cells = residual_cells(fit_movie_and_user(history), history).toArrow().to_pandas()
+    (user, ids), movie = pd.factorize(cells.user_id, sort=True), pd.factorize(cells.movie_id)[0]
+    value = cells.value.to_numpy() / np.sqrt(np.bincount(user, cells.value**2)).clip(min=1e-12)[user]
+    drawn = np.random.default_rng(0).choice(np.flatnonzero(np.bincount(user) >= 5), 300, replace=False)
+    expected = []
+    for asker in sorted(drawn):
+        own = np.full(movie.max() + 1, np.nan)
+        own[movie[user == asker]] = value[user == asker]
+        shared = np.flatnonzero(~np.isnan(own[movie]) & (user != asker))
+        cosines = np.bincount(user[shared], value[shared] * own[movie[shared]]).round(9)
+        others = np.flatnonzero((np.bincount(user[shared]) >= 5) & (cosines > 0))
+        expected += [[ids[asker], ids[other]] for other in others[np.argsort(-cosines[others], kind="stable")[:10]]]
+    found = similarity.similar_users(spark, data_dir).toArrow().to_pandas().sort_values(["user_id", "place"])
+    assert len(expected) > 1000
+    assert found.loc[found.user_id.isin(ids[drawn]), ["user_id", "neighbour_id"]].values.tolist() == expected
+
+
 def test_an_approximate_search_has_exact_figures_and_most_of_the_best_similarity(spark, data_dir):
     assert true_recall(similarity.similar_users(spark, data_dir, min_recall=0.8).toPandas(), data_dir) >= 0.8
 
@@ -144,6 +164,14 @@ def test_long_chains_are_followed_to_their_ends(spark):
     assert labels[0] < 1000 <= labels[1000]
 
 
+def test_the_order_of_merge_paths_keeps_a_chain_in_long_runs(spark, as_if_large):
+    shuffled = random.Random(2).sample(range(200), 200)
+    paths = dict(rows_of(merge_paths(inline_table(spark, zip(shuffled, shuffled[1:]), "a bigint, b bigint"))))
+    first_half = set(sorted(paths, key=paths.get)[:100])
+    assert len(paths) == 200 and len({path[0] for path in paths.values()}) == 1
+    assert sum((a in first_half) != (b in first_half) for a, b in zip(shuffled, shuffled[1:])) < 12
+
+
 def test_joint_effects_equal_the_ridge_solution(spark, data_dir):
     rows = brute_force.usable(data_dir, "ratings")
     design = np.hstack([pd.get_dummies(rows[column]).to_numpy(float) for column in ("movie_id", "user_id")])
