@@ -17,6 +17,7 @@ from starfit.functions.ratings import is_usable
 from starfit.operators.skew import Skew
 from starfit.runtime import inline_table
 from starfit.sources.files import Files, require_input
+from starfit.sources.files import Files
 from starfit.sources.store import Store
 from starfit.sources.upserts import UpsertTable
 
@@ -105,6 +106,12 @@ class AppendSink:
         writer = rows.writeStream.format("parquet").option("path", self._store.path(self._name))
         return _start(self._store, self._name, writer.partitionBy(*self._partition_by), trigger)
 
+    def is_running(self) -> bool:
+        """Whether a query of this session is appending to the table."""
+        spark, metadata = self._store.spark, f"{_checkpoint(self._store, self._name)}/metadata"
+        files = Files(spark, metadata)
+        return files.exists(metadata) and spark.streams.get(files.read_json(metadata)["id"]) is not None
+
     def as_landing(self) -> Landing:
         """The table as the source of a further stream."""
         return Landing(self._store.spark, self._store.path(self._name), self._schema)
@@ -149,6 +156,10 @@ def _without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
         yield batch.take(np.unique(batch["event_id"].to_numpy(), return_index=True)[1])
 
 
+def _checkpoint(store: Store, name: str) -> str:
+    return store.path(f"checkpoints/{name}")
+
+
 def _start(store: Store, name: str, writer: DataStreamWriter, trigger: Mapping) -> StreamingQuery:
     """A query copies the session's settings when it starts, so the defaults need only hold until then."""
     conf = store.spark.conf
@@ -160,7 +171,7 @@ def _start(store: Store, name: str, writer: DataStreamWriter, trigger: Mapping)
         try:
             for key in unset:
                 conf.set(key, defaults[key])
-            return writer.option("checkpointLocation", store.path(f"checkpoints/{name}")).trigger(**trigger).start()
+            return writer.option("checkpointLocation", _checkpoint(store, name)).trigger(**trigger).start()
         finally:
             for key in unset:
                 conf.unset(key)

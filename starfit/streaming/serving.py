@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -25,6 +26,18 @@ PAIR = ["user_id", "movie_id"]
 # The rows of a hot user and movie pair are spread over this many keys of the join's state.
 N_SALTS = 64
 HOT_PAIRS = "request_outcomes_hot_pairs"
+LATER_HOT_PAIRS = "request_outcomes_later_hot_pairs"
+
+
+class HotPairs(NamedTuple):
+    """The hashes of the pairs that are hot among the requests, and of any others that are among the events.
+
+    ``unsalted_until`` holds, for a pair that turned hot later, the last period whose state may lack the salt.
+    """
+
+    asked: list[int]
+    rated: list[int]
+    unsalted_until: dict[int, int]
 
 
 class RequestScoring:
@@ -49,8 +62,9 @@ class RequestOutcomes:
     """Matches requests with the ratings that follow them, whichever of the two lands first.
 
     Time is cut into periods as long as ``OUTCOME_WINDOW``. A request waits in its own period and the
-    next, so a row is never compared with its pair's whole history. Pairs that are hot at the first
-    start are also salted; they are stored, because the state depends on them.
+    next, so a row is never compared with its pair's whole history. Every start also looks for hot
+    pairs, which are salted from the first period in which that cannot part a row from a waiting
+    partner. They are stored, because the state depends on them.
     """
 
     def __init__(self, store: Store):
@@ -64,11 +78,12 @@ class RequestOutcomes:
         self, requests: Landing, feed: Feed, model: EffectsModel, trigger: Mapping = AVAILABLE_NOW
     ) -> StreamingQuery:
         """Start appending matches. Only they are predicted, and neither side's state holds a prediction."""
-        often_asked, often_rated = self._hot_pairs(requests, feed.landing)
-        asked = salted(requests.stream(), "request_id", often_asked, often_rated)
-        asked = asked.withColumn("period", F.explode(F.array(_period("requested_at"), _period("requested_at") + 1)))
+        if not self._sink.is_running():
+            self._note_hot_pairs(requests.landed(), feed.landing.landed())
+        hot = self.hot_pairs()
+        asked = salted(_request_periods(requests.stream()), "request_id", hot.asked, hot.rated, hot.unsalted_until)
         events = feed.usable_events().where("rated_at IS NOT NULL").drop("arrived_at")
-        events = salted(events, "event_id", often_rated, often_asked).withColumn("period", _period("rated_at"))
+        events = salted(_event_periods(events), "event_id", hot.rated, hot.asked, hot.unsalted_until)
         delay = seconds_between("requested_at", "rated_at")
         matches = asked.join(events, [*PAIR, "period", "salt"]).where(delay.between(0, OUTCOME_WINDOW.total_seconds()))
         outcomes = model.predict(matches, skew=requests.skew).selectExpr(
@@ -80,23 +95,74 @@ class RequestOutcomes:
         """The matches so far; ``pred`` and ``residual`` are null for a new user or movie."""
         return self._sink.read()
 
-    def _hot_pairs(self, requests: Landing, events: Landing) -> tuple[list[int], list[int]]:
-        """The hashes of the pairs that are hot among the requests, and of any others that are among the events."""
-        if not self._store.has(HOT_PAIRS):
-            pairs = (side.landed().select(F.xxhash64(*PAIR).alias("pair")) for side in (requests, events))
-            asked, rated = (Skew(rows).hot("pair") for rows in pairs)
-            found = [(asked, [pair for pair in rated if pair not in asked])]
-            self._store.write(HOT_PAIRS, inline_table(self._store.spark, found, "asked array<long>, rated array<long>"))
-        return tuple(self._store.read(HOT_PAIRS).first())
+    def hot_pairs(self) -> HotPairs:
+        """The pairs that the starts so far have found hot."""
+        hot = HotPairs(*self._store.read(HOT_PAIRS).first(), {})
+        for pair, is_asked, unsalted_until in self._later_hot_pairs():
+            (hot.asked if is_asked else hot.rated).append(pair)
+            if unsalted_until is not None:
+                hot.unsalted_until[pair] = unsalted_until
+        return hot
+
+    def _later_hot_pairs(self) -> list[Row]:
+        """Each start adds a few rows per shuffle partition at most."""
+        return self._store.read(LATER_HOT_PAIRS).collect() if self._store.has(LATER_HOT_PAIRS) else []
+
+    def _note_hot_pairs(self, requests: DataFrame, events: DataFrame) -> None:
+        """Store the pairs that are newly hot among the rows that have landed.
+
+        An unsalted row waits under salt 0. It is found there by copied rows but not by spread ones,
+        so salting begins after the last period of the side that will be copied.
+        """
+        store = self._store
+        asked, rated = (Skew(side.select(_pair())).hot("pair") for side in (requests, events))
+        rated = [pair for pair in rated if pair not in asked]
+        if not store.has(HOT_PAIRS):
+            store.write(HOT_PAIRS, inline_table(store.spark, [(asked, rated)], "asked array<long>, rated array<long>"))
+            return
+        known, added = self.hot_pairs(), []
+        for is_asked, hot, copied in (True, asked, _event_periods(events)), (False, rated, _request_periods(requests)):
+            if new := sorted(set(hot).difference(known.asked, known.rated)):
+                last = dict(copied.where(_pair().isin(new)).groupBy(_pair()).agg(F.max("period")).collect())
+                added += [(pair, is_asked, last.get(pair)) for pair in new]
+        if added:
+            schema = "pair long, is_asked boolean, unsalted_until long"
+            store.write(LATER_HOT_PAIRS, inline_table(store.spark, [*self._later_hot_pairs(), *added], schema))
+
+
+def _pair() -> Column:
+    return F.xxhash64(*PAIR).alias("pair")
 
 
 def _period(time: str) -> Column:
     return F.expr(f"unix_micros({time}) DIV {OUTCOME_WINDOW // timedelta(microseconds=1)}")
 
 
-def salted(rows: DataFrame, id_column: str, spread: Sequence[int], copied: Sequence[int]) -> DataFrame:
-    """Add ``salt``: rows of a ``spread`` pair take one by their id, and those of a ``copied`` pair take all."""
+def _request_periods(requests: DataFrame) -> DataFrame:
+    return requests.withColumn("period", F.explode(F.array(_period("requested_at"), _period("requested_at") + 1)))
+
+
+def _event_periods(events: DataFrame) -> DataFrame:
+    return events.withColumn("period", _period("rated_at"))
+
+
+def salted(
+    rows: DataFrame,
+    id_column: str,
+    spread: Sequence[int],
+    copied: Sequence[int],
+    unsalted_until: Mapping[int, int] | None = None,
+) -> DataFrame:
+    """Add ``salt``: rows of a ``spread`` pair take one by their id, and those of a ``copied`` pair take all.
+
+    A pair of ``unsalted_until`` keeps salt 0 as long as its ``period`` is at most the one given there.
+    """
     pair = F.xxhash64(*PAIR)
+    if unsalted_until:
+        last = F.create_map(*(F.lit(number).cast("long") for entry in unsalted_until.items() for number in entry))
+        pair = F.when(F.col("period") <= F.try_element_at(last, pair), None).otherwise(pair)
     own = F.when(pair.isin(list(spread)), F.pmod(F.hash(id_column), F.lit(N_SALTS))).otherwise(0)
-    last = F.when(pair.isin(list(copied)), N_SALTS - 1).otherwise(own)
-    return rows.withColumn("salt", F.explode(F.sequence(own, last)))
+    highest = F.when(pair.isin(list(copied)), N_SALTS - 1).otherwise(own)
+    # The schema of the stored state has the period last.
+    columns = sorted([*rows.columns, "salt"], key=lambda name: name == "period")
+    return rows.withColumn("salt", F.explode(F.sequence(own, highest))).select(columns)
