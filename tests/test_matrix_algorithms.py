@@ -7,13 +7,14 @@ import random
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from starfit.collaborative import tiles
 from starfit.collaborative.circles import Circles
 from starfit.collaborative.components import connected_components, merge_paths
 from starfit.collaborative.joint_effects import fit_joint_effects
 from starfit.collaborative.matrix import residual_cells
-from starfit.collaborative.neighbours import NeighbourSearch
+from starfit.collaborative.neighbours import NeighbourSearch, deal_to_tiles, items_in_blocks, multiply_tiles
 from starfit.collaborative.spectrum import leading_singular_vectors
 from starfit.errors import ConvergenceError
 from starfit.operators.rating_models import fit_movie_and_user
@@ -71,6 +72,52 @@ def test_neighbours_are_exact_however_the_work_is_cut(spark, monkeypatch, block_
         assert rows_of(search.exact()) == expected
 
 
+def block_of(matrix: np.ndarray, first_item: int = 0) -> tiles.Cells:
+    item, context = np.nonzero(matrix)
+    return tiles.Cells(item + first_item, context, matrix[item, context])
+
+
+@pytest.mark.parametrize("min_common", [1, 2, 5, 12, 70])
+def test_contexts_set_aside_still_count_in_every_pair(min_common):
+    rng = np.random.default_rng(min_common)
+    chance = np.outer(rng.random(120) ** 2 * 30, 1 / rng.permutation(np.arange(2, 202)) ** 0.8)
+    matrix = (rng.random(chance.shape) < chance) * rng.random(chance.shape) / 20
+    dots, common = matrix @ matrix.T, (matrix > 0).astype(int) @ (matrix > 0).T
+    whole, halves = block_of(matrix), (block_of(matrix[:60]), block_of(matrix[60:], 60))
+    is_upper = np.arange(120) < 60
+    for blocks, is_in_tile in [((whole, whole), ~np.eye(120, dtype=bool)), (halves, is_upper[:, None] != is_upper)]:
+        found = tiles.multiply_blocks(*blocks, is_whole=True, k=120, min_common=min_common).to_pandas()
+        found, wanted = found.sort_values(["item", "neighbour_id"]), is_in_tile & (common >= min_common)
+        assert wanted.any()
+        assert found[["item", "neighbour_id"]].to_numpy().tolist() == np.argwhere(wanted).tolist()
+        assert found.n_common.tolist() == common[wanted].tolist()
+        np.testing.assert_allclose(found["dot"], dots[wanted])
+
+
+def test_users_who_share_only_a_few_of_many_blockbusters_are_never_paired(monkeypatch):
+    rng, proposed, complete = np.random.default_rng(0), [], tiles._completed
+
+    def counted(pairs, *others):
+        proposed.append(len(pairs[0]))
+        return complete(pairs, *others)
+
+    monkeypatch.setattr(tiles, "_completed", counted)
+    # Twins rate the same four of twenty blockbusters, and one movie that nobody else does.
+    blockbusters = rng.permuted(np.tile(np.arange(20) < 4, (1000, 1)), axis=1)
+    block = block_of(np.repeat(np.hstack([blockbusters, np.eye(1000)]), 2, axis=0) / np.sqrt(5))
+    found = tiles.multiply_blocks(block, block, is_whole=True, k=3, min_common=5)
+    assert found["neighbour_id"].to_pylist() == [user ^ 1 for user in range(2000)]
+    assert sum(proposed) == 1000
+
+
+def test_each_tile_gets_a_task_of_its_own(spark):
+    cells = cells_of(spark, np.random.default_rng(0).random((6, 200))).toDF("context", "item", "value")
+    blocks = items_in_blocks(cells, min_common=3)
+    pairs = multiply_tiles(deal_to_tiles(cells, blocks)[0], k=2, min_common=3)
+    n_tiles = blocks.n_blocks * (blocks.n_blocks + 1) // 2
+    assert rows_of(pairs.select(F.spark_partition_id()).distinct()) == [(task,) for task in range(n_tiles)]
+
+
 def true_recall(found: pd.DataFrame, data_dir: str) -> float:
     """The share of all users' true ten that were found, after checking that every figure is exact."""
     every = run_sql(data_dir, similarity_sql.USER_SIMILARITIES).to_pandas()
