@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -41,8 +41,10 @@ RULES = (
     Rule("hex", r"[0-9a-f]{16,}"),
 )
 
-# The strings that the models judge.
+# The strings that the models judge. Ordinary words around a key, as in a path, can outweigh it, so they also
+# judge the long parts of a candidate on their own.
 CANDIDATE = Rule("random", r"[A-Za-z0-9+/_-]{16,}")
+CANDIDATE_PARTS = (re.compile(r"[A-Za-z0-9+_-]{16,}"), re.compile(r"[A-Za-z0-9+]{16,}"))
 MIN_LOG_RATIO = 12.0
 
 MAX_TRAINING_BYTES = 2**22
@@ -78,6 +80,8 @@ RANDOM_STYLES = (
 
 SPAN_TYPE = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "log_ratio": pa.float64()})
 
+Match = tuple[int, int, int, str]  # row, start, end, string
+
 
 def find_secrets(
     docs: DataFrame, models: CharacterModels, rules: Sequence[Rule] = RULES, min_log_ratio: float = MIN_LOG_RATIO
@@ -85,8 +89,9 @@ def find_secrets(
     """Add ``secrets``, the spans ``kind, start, end, log_ratio`` of ``text``, in code points with the end excluded.
 
     Every span of a rule stays, whatever its ratio and whatever it overlaps. The models add those of
-    kind ``random``: candidates that reach ``min_log_ratio`` and lie within no span of a rule. Spans are
-    in order of start, and a tie goes to the earlier rule.
+    kind ``random``: candidates, or their parts between slashes, dashes and underscores, that reach
+    ``min_log_ratio`` and lie within no other span. Spans are in order of start, and a tie goes to the
+    earlier rule.
 
     Every row is scanned whole and on its own, repeated rows too. A null or empty text has no spans, and
     bytes that are not UTF-8 count as U+FFFD. Other columns pass through, except one of that name, and
@@ -104,6 +109,21 @@ def find_secrets(
     return docs.withColumn("secrets", scan.asNondeterministic()(valid_text()))
 
 
+def masked_text(mask: str = "[SECRET]") -> Column:
+    """The ``text`` of a row of :func:`find_secrets`, with ``mask`` in place of each of its ``secrets``.
+
+    Spans that overlap or touch share one mask. A null text stays null, and one without spans is unchanged.
+    """
+
+    @F.arrow_udf("string")
+    def masked(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        return pa.array([_masked(text.as_py(), own.as_py(), mask) for text, own in zip(texts, spans)], pa.string())
+
+    # Only the texts that have secrets are sent to Python.
+    has_secrets = F.size("secrets") > 0
+    return F.coalesce(masked(F.when(has_secrets, valid_text()), "secrets"), "text")
+
+
 def labelled_strings(
     docs: DataFrame, rules: Sequence[Rule] = RULES, max_training_bytes: int = MAX_TRAINING_BYTES
 ) -> DataFrame:
@@ -131,13 +151,22 @@ def labelled_strings(
     return union_all([phrases.selectExpr(derived), *(own.withColumn("is_random", F.lit(True)) for own in found)])
 
 
+def _masked(text: str | None, spans: list[dict], mask: str) -> str | None:
+    if text is None:
+        return None
+    kept, done = [], 0
+    for span in spans:
+        if not kept or span["start"] > done:
+            kept.append(text[done : span["start"]])
+        done = max(done, span["end"])
+    return mask.join([*kept, text[done:]])
+
+
 def _scan(texts: pa.Array, models: CharacterModels, rules: Sequence[Rule], min_log_ratio: float) -> list[list[tuple]]:
     kinds = [*rules, CANDIDATE]
-    found = sorted(
-        (row, start, number, end, string)
-        for number, rule in enumerate(kinds)
-        for row, start, end, string in _matches(texts, rule)
-    )
+    matches = [*(_matches(texts, rule) for rule in rules), _with_parts(_matches(texts, CANDIDATE))]
+    found = [(row, start, number, end, text) for number, own in enumerate(matches) for row, start, end, text in own]
+    found.sort(key=lambda match: match[:3])
     ratios = models.log_ratios(pa.array([match[-1] for match in found], pa.string())).tolist()
     spans, covered = [[] for _ in range(len(texts))], [0] * len(texts)
     for (row, start, number, end, _), ratio in zip(found, ratios):
@@ -147,8 +176,16 @@ def _scan(texts: pa.Array, models: CharacterModels, rules: Sequence[Rule], min_l
     return spans
 
 
-def _matches(texts: pa.Array, rule: Rule) -> Iterator[tuple[int, int, int, str]]:
-    """The row, start, end and string of each span. Arrow's automaton first picks the texts that have a match."""
+def _with_parts(candidates: Iterator[Match]) -> Iterator[Match]:
+    """Each candidate and then its parts, of which the wider comes first if two start together."""
+    for row, start, _, string in candidates:
+        parts = (part.span() for pattern in CANDIDATE_PARTS for part in pattern.finditer(string))
+        for low, high in dict.fromkeys([(0, len(string)), *parts]):
+            yield row, start + low, start + high, string[low:high]
+
+
+def _matches(texts: pa.Array, rule: Rule) -> Iterator[Match]:
+    """The spans of one rule. Arrow's automaton first picks the texts that have a match."""
     pattern = re.compile(rule.pattern, re.ASCII)
     for row in pc.indices_nonzero(pc.match_substring_regex(texts, rule.pattern)).to_pylist():
         for match in pattern.finditer(texts[row].as_py()):
