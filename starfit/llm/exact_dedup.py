@@ -19,6 +19,7 @@ from starfit.operators.joins import Lookup
 from starfit.runtime import materialize_with_totals, union_all
 
 BLOCK_BYTES = 2048
+PAIR_BYTES = 16
 
 # A name holds, from its low bits up: the rank of its value in a bucket, that bucket, and the level.
 RANK_BITS = 31
@@ -58,9 +59,8 @@ def text_names(texts: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     )
     finished = []
     for level in count():
-        named, (n_items,) = materialize_with_totals(
-            _named(items, n_items, level), ["count_if(last > 0 AND position % 2 = 0)"]
-        )
+        named = _named(items, n_items, level, PAIR_BYTES if level else block_bytes)
+        named, (n_items,) = materialize_with_totals(named, ["count_if(last > 0 AND position % 2 = 0)"])
         finished.append(named.where("last = 0").select("key", "name"))
         if n_items == 0:
             return union_all(finished)
@@ -75,12 +75,12 @@ def _groups(corpus: Corpus, block_bytes: int) -> DataFrame:
     return groups.selectExpr("key", "coalesce(keep, key) AS keep", "coalesce(n, 1) AS group_size")
 
 
-def _named(items: DataFrame, n_items: int, level: int) -> DataFrame:
+def _named(items: DataFrame, n_items: int, level: int, value_bytes: int) -> DataFrame:
     """Replace each ``value`` by its ``name``: its rank among the distinct values of its bucket.
 
     A hot value is named by its place in the list of hot values instead, so its rows may go to any bucket.
     """
-    items = items.join(hot_values(items, "value", n_items), "value", "left").selectExpr(
+    items = items.join(hot_values(items, "value", n_items, value_bytes=value_bytes), "value", "left").selectExpr(
         "key",
         "position",
         "last",

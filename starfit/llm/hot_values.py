@@ -15,14 +15,21 @@ PARTS_OF_A_TASK = 2
 # A value just frequent enough to be hot appears about twice this often in the sample.
 SIGHTINGS = 16
 
+# The list is broadcast, so it ends at this size. A row takes at most ``ROW_BYTES`` beside its value.
+MAX_LIST_BYTES = 2**26
+ROW_BYTES = 64
 
-def hot_values(rows: DataFrame, column: str, n_rows: int, *aggregates: Column) -> DataFrame:
+
+def hot_values(rows: DataFrame, column: str, n_rows: int, *aggregates: Column, value_bytes: int = 8) -> DataFrame:
     """The hot values of a column, each with its ``place`` by frequency and ``aggregates`` of its sampled rows.
 
-    ``rows`` must be distinct, and number about ``n_rows``. The result has a few rows per shuffle
-    partition at most, and is marked for broadcast. It only chooses how rows are dealt to tasks.
+    ``rows`` must be distinct and number about ``n_rows``, and no value may exceed ``value_bytes``. The
+    result has a few rows per shuffle partition at most, and is marked for broadcast. It only chooses how
+    rows are dealt to tasks. If it ends at ``MAX_LIST_BYTES`` after n values, any other holds about an n-th
+    of the rows at most.
     """
     n_parts = PARTS_OF_A_TASK * shuffle_partitions(rows.sparkSession)
     sample = rows.where(ticket(*rows.columns) < 2 * SIGHTINGS * n_parts / max(n_rows, 1))
     counts = sample.groupBy(column).agg(F.count("*").alias("sightings"), *aggregates).where(f"sightings >= {SIGHTINGS}")
-    return F.broadcast(materialize(top_rows(counts, [F.desc("sightings"), column], 4 * n_parts).drop("sightings")))
+    n_values = min(4 * n_parts, max(1, MAX_LIST_BYTES // (value_bytes + ROW_BYTES)))
+    return F.broadcast(materialize(top_rows(counts, [F.desc("sightings"), column], n_values).drop("sightings")))
