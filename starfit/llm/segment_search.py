@@ -72,7 +72,7 @@ def best_documents(index: ForwardIndex, impacts: Impacts, weights: DataFrame, n_
         wave = summaries.where(is_in_wave).selectExpr("*", f"place * {n_piles} DIV {n_segments or 1} AS pile")
         floors = Lookup.measure(best.where(f"rank = {int(k)}").selectExpr("item", "score AS floor"), "item")
         parcels = materialize(_route(wave, n_piles, floors.attach(weights).fillna({"floor": 1}), n_batches))
-        found = _visit(segments, parcels, n_piles * ceil(n_batches / BATCHES_PER_LOAD), impacts, k)
+        found = _visit(segments, parcels, n_piles, ceil(n_batches / BATCHES_PER_LOAD), impacts, k)
         best = materialize(top_per_group(found.union(best.drop("rank")), ["item"], [F.desc("score"), "key"], k, "rank"))
     return best
 
@@ -96,31 +96,35 @@ def _route(summaries: DataFrame, n_piles: int, items: DataFrame, n_batches: int)
     batches = items.selectExpr(
         "*", f"explode(sequence(0L, {n_shelves - 1})) AS shelf", f"pmod(xxhash64(item), {n_batches}) AS batch"
     )
-    return _cogrouped(shelves, batches, ["shelf", "batch"], n_shelves * n_batches, _parcels, PARCEL_SCHEMA)
+    return _cogrouped(shelves, batches, {"shelf": n_shelves, "batch": n_batches}, _parcels, PARCEL_SCHEMA)
 
 
-def _visit(segments: DataFrame, parcels: DataFrame, n_tasks: int, impacts: Impacts, k: int) -> DataFrame:
+def _visit(segments: DataFrame, parcels: DataFrame, n_piles: int, n_loads: int, impacts: Impacts, k: int) -> DataFrame:
     """``item, key, score``: each item's best ``k`` in each pile that it visits, of those that reach its floor."""
     parcels = parcels.selectExpr("*", f"batch DIV {BATCHES_PER_LOAD} AS load")
     needs = parcels.selectExpr("explode(segments) AS segment", "pile", "load").groupBy("segment", "pile")
     needed = Lookup.build(needs.agg(F.collect_set("load").alias("loads")), "segment").attach(segments, "inner", NO_SKEW)
     piles = needed.selectExpr("* EXCEPT (loads)", "explode(loads) AS load")
-    return _cogrouped(piles, parcels, ["pile", "load"], n_tasks, partial(_search_pile, impacts, k), FOUND_SCHEMA)
+    grid = {"pile": n_piles, "load": n_loads}
+    return _cogrouped(piles, parcels, grid, partial(_search_pile, impacts, k), FOUND_SCHEMA)
 
 
 def _cogrouped(
-    left: DataFrame, right: DataFrame, keys: list[str], n_tasks: int, apply: Callable, schema: pa.Schema
+    left: DataFrame, right: DataFrame, grid: dict[str, int], apply: Callable, schema: pa.Schema
 ) -> DataFrame:
     """The tables that ``apply`` yields for the groups that both sides have.
 
-    Tasks are sized by their work, which adaptive execution would underrate from their bytes.
+    ``grid`` tells how many values, from 0, each of two keys takes. Every group gets a task of its own:
+    hashing would give some tasks several, and adaptive execution would underrate their work from their bytes.
     """
+    (major, height), (minor, width) = grid.items()
 
     def both(one: pa.Table, other: pa.Table) -> pa.Table:
         tables = list(apply(one, other)) if one.num_rows and other.num_rows else []
         return pa.concat_tables(tables) if tables else schema.empty_table()
 
-    groups = [side.toDF(*side.columns).repartition(n_tasks, *keys).groupBy(*keys) for side in (left, right)]
+    numbered = (side.selectExpr("*", f"int({major} * {width} + {minor}) AS task") for side in (left, right))
+    groups = [side.toDF(*side.columns).repartitionById(height * width, "task").groupBy("task") for side in numbered]
     return groups[0].cogroup(groups[1]).applyInArrow(both, from_arrow_schema(schema))
 
 

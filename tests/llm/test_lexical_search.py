@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -103,6 +104,16 @@ def test_every_segment_is_in_one_wave(spark, n_segments):
     assert spark.range(n_segments).toDF("place").where(f"{n_waves} != 1").isEmpty()
 
 
+def test_every_group_is_searched_by_a_task_of_its_own(spark):
+    def keys(one: pa.Table, _: pa.Table):
+        yield one.select(["pile", "load"])[:1]
+
+    rows = spark.range(60).selectExpr("id % 5 AS pile", "id % 3 AS load")
+    schema = pa.schema({"pile": pa.int64(), "load": pa.int64()})
+    groups = segment_search._cogrouped(rows, rows, {"pile": 5, "load": 3}, keys, schema)
+    assert rows_of(groups.selectExpr("spark_partition_id()", "*")) == [(task, *divmod(task, 3)) for task in range(15)]
+
+
 def test_null_shared_and_repeated_ids(spark):
     docs = documents(spark, [(None, "tea"), (7, "tea"), (7, "tea"), (3, "milk"), (3, "tea")])
     items = documents(spark, [(1, "Tea"), (1, "Tea"), (None, "milk")], ITEMS)
