@@ -71,17 +71,19 @@ class TrainAndHoldout:
             F.expr(array_of(f"sum(pow({left}, 2)) FILTER (WHERE is_held)" for left in after)).alias("squares"),
         )
 
-        def reduced(rows: DataFrame, train: DataFrame) -> DataFrame:
+        def with_user_effects(rows: DataFrame, train: DataFrame) -> DataFrame:
             batches = train.selectExpr("*", f"explode(sequence(0, {n_batches - 1})) AS batch")
             users = batches.groupBy("user_id", "batch").agg(F.expr(effects).alias("user_effects"))
-            joined = shuffle_join(rows, users, ["user_id"], self._hot_users)
+            return shuffle_join(rows, users, ["user_id"], self._hot_users)
+
+        def reduced(joined: DataFrame) -> DataFrame:
             return materialize(joined.groupBy(*group, "batch", "is_held").agg(*totals))
 
-        rows = movies.attach(self._rows, "inner", self._skew)
-        if movies.is_broadcast:  # repeating a broadcast join costs less than caching its result
-            return reduced(rows, gather_for_wide_totals(rows.where("NOT is_held"), "user_id", self._hot_users))
-        with gathered(rows, "user_id", self._hot_users) as rows:
-            return reduced(rows, rows.where("NOT is_held"))
+        if movies.is_broadcast:  # repeating a broadcast join after each shuffle costs less than carrying its result
+            train = gather_for_wide_totals(self._rows.where("NOT is_held"), "user_id", self._hot_users)
+            return reduced(movies.attach(with_user_effects(self._rows, movies.attach(train, "inner")), "inner"))
+        with gathered(movies.attach(self._rows, "inner", self._skew), "user_id", self._hot_users) as rows:
+            return reduced(with_user_effects(rows, rows.where("NOT is_held")))
 
 
 def shrunk_effect(penalty: str, over: str = "") -> str:

@@ -16,7 +16,7 @@ from starfit.operators.effects import check_penalties
 from starfit.operators.moments import TrainAndHoldout, holdout_rmse, shrunk_effect, subtract_effect
 from starfit.operators.ranking import first_per_group
 from starfit.operators.rating_models import ALL_SHRUNK, FACTORS, PENALTY_GRID, TUNED_MODELS, StudyModel
-from starfit.runtime import concurrently, inline_table, materialize_columns, union_all
+from starfit.runtime import BROADCAST_BYTES, concurrently, inline_table, materialize_columns, setting, union_all
 
 # The penalties of movie, user, genres and year.
 Penalties = tuple[float, ...]
@@ -40,6 +40,11 @@ class PenaltyScorer:
         self._data = TrainAndHoldout(train, holdout, movies)
         self._passes: list[tuple[list[Penalties], DataFrame]] = []
 
+    @property
+    def n_bytes(self) -> int:
+        """The size of the movie table that a pass over the ratings joins."""
+        return self._data.movies.n_bytes
+
     def score(self, trials: Sequence[Penalties]) -> DataFrame:
         """``trial, n_scored, rmse``, where ``trial`` is the position in ``trials``."""
         for trial in trials:
@@ -95,8 +100,12 @@ def tuning_curves(
     grid: Sequence[float] = PENALTY_GRID,
 ) -> DataFrame:
     """``model, lam, n_scored, rmse``: each model fitted on ``train`` at each penalty, scored on ``holdout``."""
+    return _curves(PenaltyScorer(train, holdout, movies), models, grid)
+
+
+def _curves(scorer: PenaltyScorer, models: Sequence[StudyModel], grid: Sequence[float]) -> DataFrame:
     points = [(model, float(lam)) for model in models for lam in grid]
-    scores = PenaltyScorer(train, holdout, movies).score([model.penalties(lam) for model, lam in points])
+    scores = scorer.score([model.penalties(lam) for model, lam in points])
     labels = F.get(F.lit([model.label for model in models]), F.expr(f"int(trial DIV {len(grid)})"))
     lams = F.expr(f"get({array_of(map(double, grid))}, trial % {len(grid)})")
     return scores.select(labels.alias("model"), lams.alias("lam"), "n_scored", "rmse")
@@ -121,14 +130,20 @@ def cross_validate(
 ) -> DataFrame:
     """``lam, n_ratings, mean_rmse, sd_rmse, is_best``: each ``fold`` held out in turn.
 
-    Folds in which no row can be scored are ignored.
+    Folds in which no row can be scored are ignored. Each broadcasts a movie table of its own twice, so
+    only as many run side by side as fit ``spark.starfit.broadcastBytes`` together.
     """
     folded = materialize_columns(folded.select("user_id", "movie_id", "rating", "fold"))
 
-    def curve(fold: int) -> DataFrame:
-        return tuning_curves(folded.where(f"fold != {fold}"), folded.where(f"fold = {fold}"), movies, [model], grid)
+    def prepare(fold: int) -> PenaltyScorer:
+        return PenaltyScorer(folded.where(f"fold != {fold}"), folded.where(f"fold = {fold}"), movies)
 
-    curves = union_all(concurrently(folded.sparkSession, [partial(curve, fold + 1) for fold in range(n_folds)]))
+    spark = folded.sparkSession
+    scorers = concurrently(spark, [partial(prepare, fold + 1) for fold in range(n_folds)])
+    at_once = max(1, setting(spark, BROADCAST_BYTES) // max(1, *(2 * scorer.n_bytes for scorer in scorers)))
+    sweeps = [partial(_curves, scorer, [model], grid) for scorer in scorers]
+    turns = [concurrently(spark, sweeps[first : first + at_once]) for first in range(0, n_folds, at_once)]
+    curves = union_all(chain(*turns))
     summary = curves.groupBy("lam").agg(
         F.lit(folded.count()).cast("bigint").alias("n_ratings"),
         F.avg("rmse").alias("mean_rmse"),

@@ -6,14 +6,14 @@ import numpy as np
 import pytest
 
 from starfit.operators.rating_models import PENALTY_GRID
-from starfit.operators.tuning import PenaltyScorer, best_penalties
+from starfit.operators.tuning import PenaltyScorer, best_penalties, cross_validate
 from starfit.plans import splitting, tuning
 from starfit.plans.common_sql import described
 from starfit.plans.tuning_sql import curve
-from starfit.runtime import inline_table
+from starfit.runtime import BROADCAST_BYTES, inline_table
 from starfit.sources.tables import Tables
 from tests import brute_force
-from tests.support import rows_of, run_sql, sample_tables
+from tests.support import rows_of, run_sql, sample_tables, settings
 
 
 def full_fit_rmse(data_dir):
@@ -67,3 +67,20 @@ def test_the_search_ends_where_no_single_change_helps(spark):
     assert found.rmse < found.shared_rmse
     changes = ((*penalties[:i], lam, *penalties[i + 1 :]) for i in range(4) for lam in PENALTY_GRID)
     assert found.rmse - min(map(rmse_at, changes)) <= 1e-5
+
+
+def test_folds_take_turns_if_their_movie_tables_do_not_fit_one_broadcast(spark, awkward_dir, monkeypatch):
+    tables, running, overlaps, score = Tables(spark, awkward_dir), set(), [], PenaltyScorer.score
+
+    def watched(scorer, trials):
+        running.add(scorer)
+        scores = score(scorer, trials)
+        overlaps.append(len(running))
+        running.remove(scorer)
+        return scores
+
+    monkeypatch.setattr(PenaltyScorer, "score", watched)
+    folded = tables.history.selectExpr("*", "pmod(hash(user_id, movie_id), 3) + 1 AS fold")
+    with settings(spark, {BROADCAST_BYTES: str(150 * folded.select("movie_id").distinct().count())}):
+        assert cross_validate(folded, 3, tables.movies, grid=[5]).first().is_best
+    assert overlaps == [1, 1, 1]
