@@ -20,7 +20,7 @@ from starfit.operators.rating_models import fit_movie_and_user
 from starfit.plans import recommending, similarity, tastes
 from starfit.plans.common_sql import RELEASE_YEAR
 from starfit.plans.similarity_sql import SIMILAR_MOVIE_PREDICTIONS
-from starfit.runtime import inline_table
+from starfit.runtime import BROADCAST_BYTES, inline_table
 from starfit.sources.model_store import load_taste_model
 from starfit.sources.store import Store
 from starfit.sources.tables import Tables
@@ -300,3 +300,10 @@ def test_tuning_refits_the_setting_that_did_best_on_the_holdout(sample):
     assert (len(result), result.n_scored.nunique(), result.rmse.idxmin()) == (5, 1, "Taste model")
     n_fitted = load_taste_model(store, "taste_model").users.rows.selectExpr("sum(n_ratings)").first()[0]
     assert n_fitted == len(sample.train) + len(brute_force.usable(sample.data_dir, "holdout_ratings"))
+
+
+def test_models_scored_side_by_side_do_not_each_take_the_whole_broadcast_limit(spark, awkward_dir, small_model):
+    limit = max(small_model.users.n_bytes, small_model.movies.n_bytes)
+    with settings(spark, {BROADCAST_BYTES: str(limit)}), recorded_plans() as plans:
+        assert tastes._taste_score(small_model, Tables(spark, awkward_dir).holdout).first().n_scored
+    assert not any("BroadcastHashJoin" in plan for plan in plans)
