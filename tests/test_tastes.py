@@ -307,3 +307,12 @@ def test_models_scored_side_by_side_do_not_each_take_the_whole_broadcast_limit(s
     with settings(spark, {BROADCAST_BYTES: str(limit)}), recorded_plans() as plans:
         assert tastes._taste_score(small_model, Tables(spark, awkward_dir).holdout).first().n_scored
     assert not any("BroadcastHashJoin" in plan for plan in plans)
+
+
+def test_the_summaries_per_movie_pass_through_no_shuffle_by_user(spark, awkward_dir, small_model):
+    tables = Tables(spark, awkward_dir)
+    base = fit_movie_and_user(tables.history)
+    pairs, cells = known_pairs(base, tables.holdout), residual_cells(base, tables.history)
+    with settings(spark, {BROADCAST_BYTES: "0"}), recorded_plans() as plans:
+        correct_by_similar_users(pairs, cells, small_model).collect()
+    assert "Join [movie_id" in next(line for line in plans[-1].splitlines() if "Join" in line)
