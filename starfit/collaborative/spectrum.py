@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starfit.collaborative.matrix import RatingMatrix, gram
+from starfit.collaborative.matrix import gram
 from starfit.errors import ConvergenceError
 from starfit.functions.seeded import seeded_vector
 from starfit.functions.sql_text import array_of, double, weighted_sum
-from starfit.operators.joins import Lookup
-from starfit.operators.skew import NO_SKEW
+from starfit.operators.user_blocks import UserBlocks
 from starfit.runtime import inline_table, materialize
 
 RESULT_SCHEMA = "component int, movie_id bigint, singular_value double, loading double"
@@ -24,41 +25,47 @@ RESOLUTION = 1e-7
 
 
 def leading_singular_vectors(
-    cells: DataFrame, n_components: int, tolerance: float = 0.02, seed: int = 1, max_iterations: int = 300
+    cells: DataFrame,
+    n_components: int,
+    tolerance: float = 0.02,
+    seed: int = 1,
+    max_iterations: int = 300,
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """``component, movie_id, singular_value, loading`` by subspace iteration from a seeded start.
 
     The vectors stay a distributed table with one row per movie; only their small Gram matrix is
     collected (Halko, Martinsson and Tropp, "Finding Structure with Randomness", 2011). Iteration ends
     when each vector's relative residual is below ``tolerance``, which puts its singular value within
-    half that share of a true one.
+    half that share of a true one. ``like`` is as for :class:`UserBlocks`.
     """
-    with RatingMatrix(cells) as matrix:
-        movies = materialize(matrix.cells.groupBy("movie_id").agg(F.sqrt(F.count("*")).alias("weight")))
+    with UserBlocks(cells.select("user_id", "movie_id", "value"), like) as blocks:
+        movies = materialize(blocks.movie_sizes().select("movie_id", F.sqrt("n_cells").alias("weight")))
         width = min(n_components + SPARE_VECTORS, movies.count())
         wanted = min(n_components, width)
         if not width:
             return inline_table(cells.sparkSession, [], RESULT_SCHEMA)
         start = F.transform(seeded_vector("movie_id", width, seed), lambda value: value * F.col("weight"))
-        basis = Lookup.measure(movies.select("movie_id", start.alias("basis")), "movie_id")
-
-        def times_cells(vector: str) -> Column:
-            return F.expr(array_of(f"sum(value * get({vector}, {i}))" for i in range(width)))
-
+        basis = movies.select("movie_id", start.alias("basis"))
         for _ in range(max_iterations):
-            users = matrix.per_user(basis, times_cells("basis").alias("scores"))
-            images = basis.attach(matrix.per_movie(users, times_cells("scores").alias("image")), skew=NO_SKEW)
-            both = materialize(images.selectExpr("movie_id", "concat(basis, image) AS vector"))
+            images = blocks.there_and_back(basis, _times_value, np.asarray, _times_value, np.asarray)
+            images = images.join(basis.hint("merge"), "movie_id")
+            both = materialize(images.selectExpr("movie_id", "concat(basis, vector) AS vector"))
             products = gram(both, "vector", 2 * width)
             values, rotation, lengths = _best_vectors(products, width)
             is_zero = values <= RESOLUTION * values[0]
             if (is_zero | (lengths**2 <= (1 + tolerance**2) * values**2))[:wanted].all():
                 return _components(both, np.sqrt(values[:wanted]), rotation[:, :wanted])
             step = _next_basis(products, values, rotation, is_zero)
-            basis = basis.with_rows(both.selectExpr("movie_id", f"{_times(step)} AS basis"))
+            basis = both.selectExpr("movie_id", f"{_times(step)} AS basis")
     raise ConvergenceError(f"Singular vectors are not within {tolerance} after {max_iterations} iterations.")
 
 
+def _times_value(*columns: np.ndarray) -> Iterator[np.ndarray]:
+    *vector, value = columns
+    return (value * entry for entry in vector)
+
+
 def _best_vectors(products: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Rayleigh-Ritz: squared singular values (falling), their vectors in the basis, and their images' lengths."""
     whitening = _whitening(products[:width, :width])
