@@ -18,11 +18,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType
 
 from starfit.functions.sql_text import array_of, double, quoted
-from starfit.operators.joins import ARRAY_HEADER_WORDS, Lookup
+from starfit.operators.joins import ARRAY_HEADER_WORDS, WORD_BYTES, Lookup
 from starfit.operators.skew import Skew
-from starfit.runtime import inline_table, materialize, union_all
+from starfit.runtime import BROADCAST_BYTES, inline_table, materialize, setting, union_all
 
 Variants = Mapping[str, Sequence[float]]
 
@@ -30,6 +31,36 @@ Variants = Mapping[str, Sequence[float]]
 SUPPORT = "n_fitted"
 EFFECTS = "variant_effects"
 
+# With fewer rows per level than this, as users have, the copies of a table for the driver and every executor
+# outweigh one shuffle of the rows. It is then broadcast only while it fits such a part of the limit.
+FEW_ROWS_PER_LEVEL, LONG_TABLE_SHARES = 16, 8
+
+# A row of slim levels has a header, a key, a support, a total and a kind.
+SLIM_WORDS = 5
+
+# A table, and SQL for the columns that are wanted of it.
+Wanted = tuple[Lookup, Sequence[str]]
+
+
+@dataclass(frozen=True)
+class SlimLevels:
+    """The first factor's table in a form that can be broadcast when the table itself is too wide for that.
+
+    ``totals`` has each level's support, ``_total`` and ``_kind``. The SQL ``effects`` gives all variants
+    from the first two, and ``kinds`` holds each combination of attributes once.
+    """
+
+    totals: Lookup
+    kinds: Lookup | None
+    effects: str
+
+    def attach(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """Add SQL ``columns`` over the full table."""
+        joined = self.totals.attach(rows).withColumn(EFFECTS, F.expr(self.effects))
+        if self.kinds and set(columns) & set(map(quoted, self.kinds.rows.columns)):
+            joined = self.kinds.attach(joined)
+        return joined.selectExpr(*map(quoted, rows.columns), *columns)
+
 
 @dataclass(frozen=True)
 class EffectsModel:
@@ -45,6 +76,7 @@ class EffectsModel:
     mean: float | None
     n_rows: int
     tables: Mapping[str, Lookup]
+    slim: SlimLevels | None = None
 
     def predict(self, rows: DataFrame, unseen_effect: float | None = None, skew: Skew | None = None) -> DataFrame:
         """Add one unclipped prediction per variant, and ``n_<factor>``, the support of each level.
@@ -54,7 +86,7 @@ class EffectsModel:
         """
         skew = skew or Skew(rows)
         terms = {variant: [double(self.mean)] for variant in self.variants}
-        helpers = []
+        helpers, wanted = [], []
         for step, (factor, table) in enumerate(self.tables.items()):
             columns = [*map(quoted, _attributes(table)), f"{SUPPORT} AS {quoted(f'n_{factor}')}"]
             for position, (variant, penalties) in enumerate(self.variants.items()):
@@ -62,7 +94,9 @@ class EffectsModel:
                     helpers.append(f"_effect_{step}_{position}")
                     columns.append(f"{self._effect(variant)} AS {helpers[-1]}")
                     terms[variant].append(f"coalesce({helpers[-1]}, {double(unseen_effect)})")
-            rows = table.select(*columns).attach(rows.drop(f"n_{factor}", *_attributes(table)), skew=skew)
+            rows = rows.drop(f"n_{factor}", *_attributes(table))
+            wanted.append((table, columns))
+        rows = _join_levels(rows, wanted, self._first, self.slim, skew)
         return rows.withColumns({variant: F.expr(" + ".join(terms[variant])) for variant in terms}).drop(*helpers)
 
     def with_effects(self, rows: DataFrame, factors: Sequence[str] | None = None) -> DataFrame:
@@ -70,13 +104,13 @@ class EffectsModel:
 
         Factors that are attributes need the first factor, which supplies them.
         """
-        skew = Skew(rows)
+        skew, wanted = Skew(rows), []
         for factor in factors or self.factors:
             attributes = _attributes(self.tables[factor])
             effect = f"{self._effect()} AS {quoted(f'{factor}_effect')}"
-            wanted = self.tables[factor].select(*map(quoted, attributes), effect)
-            rows = wanted.attach(rows.drop(*attributes), skew=skew)
-        return rows
+            rows = rows.drop(*attributes)
+            wanted.append((self.tables[factor], [*map(quoted, attributes), effect]))
+        return _join_levels(rows, wanted, self._first, self.slim, skew)
 
     def penalty(self, factor: str) -> float:
         """A factor's penalty in the first variant."""
@@ -108,6 +142,10 @@ class EffectsModel:
             parts.append(levels.withColumn("factor", F.lit(factor)))
         return union_all(parts)
 
+    @property
+    def _first(self) -> Lookup:
+        return next(iter(self.tables.values()))
+
     def _fitted(self, factor: str) -> Lookup:
         return self.tables[factor].where(f"{SUPPORT} IS NOT NULL")
 
@@ -130,28 +168,37 @@ def fit_effects(
     """
     _check(factors, variants)
     columns = list(factors.values())
-    first, mean, n_rows = _fit_first_factor(rows, label, columns[0], _penalties(variants, 0), attributes)
+    first, slim, mean, n_rows = _fit_first_factor(rows, label, columns[0], _penalties(variants, 0), attributes)
     tables = [first]
 
-    # "left" holds what the factors so far leave unexplained: per variant, a total over _n rows.
+    # "start" holds what is unexplained ahead of the "pending" tables: per variant, a total over _n rows.
     residuals = [f"_residual_{position}" for position in range(len(variants))]
     own = [quoted(column) for column in columns if column not in _attributes(first)]
-    centred = f"CAST({quoted(label)} AS DOUBLE) - {double(mean)}"
-    left = rows.selectExpr(*own, "1L AS _n", *(f"{centred} AS {name}" for name in residuals))
-    skew = Skew(rows)
+    start = rows.selectExpr(*own, f"CAST({quoted(label)} AS DOUBLE) AS _label")
+    count, before = "1L", [f"_label - {double(mean)}"] * len(variants)
+    skew, pending = Skew(rows), []
     for step in range(1, len(columns)):
-        remaining = [quoted(column) for column in columns[step:]]
-        reduced = (f"{name} - _n * get({EFFECTS}, {position}) AS {name}" for position, name in enumerate(residuals))
-        left = tables[-1].attach(left, skew=skew).selectExpr(*remaining, "_n", *reduced)
-        if step > 1 and len(remaining) > 1:
-            # Later factors only tell their own combinations apart, so they need not redo these joins.
+        # Later factors only tell their own combinations apart, so they need not redo these joins.
+        is_kept = 1 < step < len(columns) - 1
+        needed = columns if is_kept else columns[: step + 1]
+        remaining = [quoted(column) for column in needed[step:]]
+        pending.append(tables[-1])
+        wanted, after = [], before
+        for number, table in enumerate(pending):
+            effects = [f"get({EFFECTS}, {i}) AS _effect_{number}_{i}" for i in range(len(variants))]
+            wanted.append((table, [*(quoted(name) for name in _attributes(table) if name in needed), *effects]))
+            after = [f"{total} - {count} * _effect_{number}_{i}" for i, total in enumerate(after)]
+        reduced = (f"{total} AS {name}" for total, name in zip(after, residuals))
+        left = _join_levels(start, wanted, first, slim, skew).selectExpr(*remaining, f"{count} AS _n", *reduced)
+        if is_kept:
             left = materialize(left.groupBy(*remaining).agg(*(F.sum(name).alias(name) for name in ["_n", *residuals])))
-            skew = Skew(left)
+            start, count, before, skew, pending = left, "_n", residuals, Skew(left), []
         shrunk = (f"sum({name}) / (sum(_n) + {lam})" for name, lam in zip(residuals, _penalties(variants, step)))
         levels = left.groupBy(remaining[0]).agg(F.sum("_n").alias(SUPPORT), F.expr(array_of(shrunk)).alias(EFFECTS))
-        tables.append(Lookup.build(levels, columns[step]))
+        table = Lookup.build(levels, columns[step])
+        tables.append(table.sparing(LONG_TABLE_SHARES) if table.n_rows * FEW_ROWS_PER_LEVEL > n_rows else table)
     penalties = {name: tuple(map(float, values)) for name, values in variants.items()}
-    return EffectsModel(dict(factors), penalties, mean, n_rows, dict(zip(factors, tables)))
+    return EffectsModel(dict(factors), penalties, mean, n_rows, dict(zip(factors, tables)), slim)
 
 
 def check_penalties(penalties: Sequence[float]) -> None:
@@ -162,7 +209,7 @@ def check_penalties(penalties: Sequence[float]) -> None:
 
 def _fit_first_factor(
     rows: DataFrame, label: str, column: str, penalties: Sequence[str], attributes: DataFrame | None
-) -> tuple[Lookup, float | None, int]:
+) -> tuple[Lookup, SlimLevels | None, float | None, int]:
     """The first factor's totals also give the mean, which saves a scan."""
     # A null label is turned into NaN so that it shows in the total instead of being skipped.
     value = F.expr(f"coalesce(CAST({quoted(label)} AS DOUBLE), CAST('NaN' AS DOUBLE))")
@@ -173,10 +220,42 @@ def _fit_first_factor(
     if n_rows and not math.isfinite(total):
         raise ValueError(f"Cannot fit {label}: it holds null, NaN or infinite values. Filter them out first.")
     mean = total / n_rows if n_rows else None
-    shrunk = (f"(_total - {SUPPORT} * {double(mean)}) / ({SUPPORT} + {penalty})" for penalty in penalties)
+    shrunk = array_of(f"(_total - {SUPPORT} * {double(mean)}) / ({SUPPORT} + {penalty})" for penalty in penalties)
     kept = [quoted(name) for name in table.rows.columns if name not in (column, "_total")]
-    levels = table.select(*kept, f"{array_of(shrunk)} AS {EFFECTS}", extra_words=ARRAY_HEADER_WORDS + len(penalties))
-    return levels, mean, n_rows
+    levels = table.select(*kept, f"{shrunk} AS {EFFECTS}", extra_words=ARRAY_HEADER_WORDS + len(penalties))
+    return levels, None if levels.is_broadcast else _slimmed(table, _attributes(levels), shrunk), mean, n_rows
+
+
+def _slimmed(totals: Lookup, attributes: Sequence[str], effects: str) -> SlimLevels | None:
+    """The slim form of the first factor's totals, if its two tables can be broadcast together."""
+    if not attributes:
+        return SlimLevels(totals, None, effects) if totals.is_broadcast else None
+    rows, key, limit = totals.rows, quoted(totals.keys[0]), setting(totals.rows.sparkSession, BROADCAST_BYTES)
+    types = [rows.schema[name].dataType for name in attributes]
+    are_discrete = all(own == StringType() or isinstance(own, IntegralType) for own in types)
+    if not are_discrete or totals.n_rows * SLIM_WORDS * WORD_BYTES > limit:
+        return None
+    kinds = Lookup.build(rows.groupBy(*map(quoted, attributes)).agg(F.min(key).alias("_kind")), *attributes)
+    slim = Lookup.build(kinds.attach(rows).select(key, SUPPORT, "_total", "_kind"), *totals.keys)
+    fits = slim.n_bytes + kinds.n_bytes <= limit
+    return SlimLevels(slim, Lookup.measure(kinds.rows, "_kind"), effects) if fits else None
+
+
+def _join_levels(
+    rows: DataFrame, wanted: Sequence[Wanted], first: Lookup, slim: SlimLevels | None, skew: Skew
+) -> DataFrame:
+    """Add columns of several effect tables. The joins that shuffle come first, while the rows are still narrow."""
+
+    def can_wait(table: Lookup) -> bool:
+        return table is first or table.is_broadcast or table.keys[0] in _attributes(first)
+
+    own, added = rows.columns, {}
+    for number in sorted(range(len(wanted)), key=lambda number: can_wait(wanted[number][0])):
+        (table, columns), width = wanted[number], len(rows.columns)
+        rows = slim.attach(rows, columns) if slim and table is first else table.select(*columns).attach(rows, skew=skew)
+        added[number] = rows.columns[width:]
+    in_order = [*own, *(name for number in sorted(added) for name in added[number])]
+    return rows if rows.columns == in_order else rows.select(*map(quoted, in_order))
 
 
 def _attributes(table: Lookup) -> list[str]:
