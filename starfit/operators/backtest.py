@@ -2,55 +2,54 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starfit.functions.sql_text import array_of, double
 from starfit.functions.times import utc_year
-from starfit.operators.joins import Lookup
-from starfit.operators.moments import shrunk_effect, subtract_effect
+from starfit.operators.moments import subtract_effect
 from starfit.operators.rating_models import DEFAULT_PENALTY
-from starfit.operators.skew import Skew
-from starfit.runtime import concurrently, inline_table, materialize
+from starfit.operators.user_blocks import Block, UserBlocks
+from starfit.runtime import inline_table, materialize
 
 RESULT_SCHEMA = "rating_year int, n_fit bigint, n_scored bigint, n_cold bigint, rmse double"
 
+# What is summed per user and year, of the residuals that the mean and the movie effects leave.
+SUMS = ("n_earlier", "total_earlier", "n", "n_new_movie", "total", "squares")
+SUMS_SCHEMA = "user_id bigint, rating_year int, " + ", ".join(f"{name} double" for name in SUMS)
+
 
 def backtest_by_year(ratings: DataFrame, penalty: float = DEFAULT_PENALTY) -> DataFrame:
     """For each year but the first, fit on all earlier years and score that year's ratings.
 
-    All years share one pass. A rating is repeated only for the later years in which its user rates
-    again, since no other year needs that user's effect. New users and movies have effect 0 and are
-    counted in ``n_cold``. Ratings with bad times are left out.
+    All years share one shuffle of the ratings, into blocks of users, where each movie's effects in all
+    years meet them. New users and movies have effect 0 and are counted in ``n_cold``. Ratings with bad
+    times are left out.
     """
     spark = ratings.sparkSession
     rows = ratings.select("user_id", "movie_id", "rating", utc_year(F.col("rated_epoch")).alias("year"))
     rows = rows.where("year IS NOT NULL")
-    # A user's list of years, and the totals collected below, have at most one entry per year to 2099.
-    active_years = rows.groupBy("user_id").agg(F.collect_set("year").alias("active_years"))
+    # A movie's effects, and the totals collected below, have at most one entry per year to 2099.
     movie_years = rows.groupBy("movie_id", "year").agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
-    users, movie_years = concurrently(
-        spark, [lambda: Lookup.build(active_years, "user_id"), lambda: materialize(movie_years)]
-    )
+    movie_years = materialize(movie_years)
     n_fit, means = _totals_before_each_year(movie_years)
     if not means:
         return inline_table(spark, [], RESULT_SCHEMA)
 
-    mean = _by_year({year: double(value) for year, value in means.items()})
-    movie_effects = (
-        movie_years.selectExpr("*", f"explode({array_of(map(str, means))}) AS rating_year")
-        .where("rating_year > year")
-        .groupBy("movie_id", "rating_year")
-        .agg(F.expr(f"sum(total - n * {mean}) / (sum(n) + {double(penalty)}) AS movie_effect"))
-    )
-    skew = Skew(rows)
-    repeated = (
-        users.attach(rows, skew=skew)
-        .selectExpr("* EXCEPT (active_years)", "explode(active_years) AS rating_year")
-        .where(f"rating_year >= greatest(year, {min(means)})")
+    effects = array_of(
+        f"coalesce(sum(IF(year < {year}, total - n * {double(mean)}, NULL))"
+        f" / (sum(IF(year < {year}, n, NULL)) + {double(penalty)}), double('NaN'))"
+        for year, mean in means.items()
     )
-    joined = Lookup.build(movie_effects, "movie_id", "rating_year").attach(repeated, skew=skew)
-    errors = _score_years(joined.selectExpr("*", f"rating - {mean} - coalesce(movie_effect, 0) AS total"), penalty)
+    movies = movie_years.repartition("movie_id").groupBy("movie_id").agg(F.expr(effects))
+    with UserBlocks(rows, like=rows) as blocks:
+        sums = blocks.visit(movies, partial(_sum_years, means, blocks.hot_users), SUMS_SCHEMA)
+        errors = materialize(_score_years(sums, penalty))
     fitted = _by_year({year: f"{n}L" for year, n in n_fit.items()})
     return errors.selectExpr("rating_year", f"{fitted} AS n_fit", "n_scored", "n_cold", "rmse")
 
@@ -65,20 +64,31 @@ def _totals_before_each_year(movie_years: DataFrame) -> tuple[dict[int, int], di
     return counts, means
 
 
-def _score_years(residuals: DataFrame, penalty: float) -> DataFrame:
+def _sum_years(means: Mapping[int, float], hot_users: Sequence[int], block: Block) -> pa.Table:
+    """The ``SUMS`` of each user for each year in which they rate. A hot user may do so in another block."""
+    (rating, year), parts = block.values, []
+    is_hot = np.isin(block.user_ids, np.array(hot_users, np.int64))
+    for slot, (rating_year, mean) in enumerate(means.items()):
+        is_active = is_hot.copy()
+        is_active[block.user[year == rating_year]] = True
+        own = np.flatnonzero(is_active[block.user] & (year <= rating_year))
+        user, effect, is_held = block.user[own], block.vectors[block.movie[own], slot], year[own] == rating_year
+        left = rating[own].astype(float) - mean - np.nan_to_num(effect)
+        terms = ~is_held, ~is_held * left, is_held, is_held & np.isnan(effect), is_held * left, is_held * left**2
+        sums = [np.bincount(user, term, len(is_active))[is_active].astype(float) for term in terms]
+        keys = block.user_ids[is_active], np.full(len(sums[0]), rating_year, np.int32)
+        parts.append(pa.table([*keys, *sums], ["user_id", "rating_year", *SUMS]))
+    return pa.concat_tables(parts)
+
+
+def _score_years(sums: DataFrame, penalty: float) -> DataFrame:
     """Fit each user's effect for a ``rating_year`` on their earlier rows, and score that year's own."""
-    rows = residuals.selectExpr("*", "rating_year = year AS is_held", "1L AS n")
-    per_user = rows.groupBy("user_id", "rating_year").agg(
-        F.expr(f"{shrunk_effect(double(penalty))} AS user_effect"),
-        F.expr("count_if(is_held) AS n"),
-        F.expr("count_if(is_held AND movie_effect IS NULL) AS n_new_movie"),
-        F.expr("sum(IF(is_held, total, 0)) AS total"),
-        F.expr("sum(IF(is_held, total * total, 0)) AS squares"),
-    )
+    per_user = sums.groupBy("user_id", "rating_year").agg(*(F.sum(name).alias(name) for name in SUMS))
+    per_user = per_user.selectExpr("*", f"total_earlier / (nullif(n_earlier, 0) + {double(penalty)}) AS user_effect")
     errors = subtract_effect(per_user.selectExpr("*", "coalesce(user_effect, 0) AS effect"))
     return errors.groupBy("rating_year").agg(
-        F.expr("sum(n) AS n_scored"),
-        F.expr("sum(IF(user_effect IS NULL, n, n_new_movie)) AS n_cold"),
+        F.expr("bigint(sum(n)) AS n_scored"),
+        F.expr("bigint(sum(IF(user_effect IS NULL, n, n_new_movie))) AS n_cold"),
         F.expr("sqrt(greatest(sum(squares), 0) / sum(n)) AS rmse"),
     )
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from starfit.plans import similarity
+from starfit.plans import accuracy, similarity
 from starfit.runtime import BROADCAST_BYTES
 from tests.plan_audit import recorded_plans
 from tests.support import settings
@@ -17,3 +17,8 @@ def plans_of(job, spark, data_dir: str) -> list[str]:
 def test_singular_vectors_are_never_joined_to_the_cells(spark, awkward_dir):
     plans = plans_of(similarity.residual_singular_vectors, spark, awkward_dir)
     assert not any("user_id#" in line and "basis#" in line for plan in plans for line in plan.splitlines())
+
+
+def test_a_backtest_does_not_repeat_the_ratings_per_year(spark, awkward_dir):
+    plans = plans_of(accuracy.yearly_backtest, spark, awkward_dir)
+    assert not any("Generate" in line and "rating#" in line for plan in plans for line in plan.splitlines())
