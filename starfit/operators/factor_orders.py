@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from starfit.functions.sql_text import array_of, double
 from starfit.operators.joins import Lookup
-from starfit.operators.moments import TrainAndHoldout, holdout_rmse, shrunk_effect, subtract_effect
+from starfit.operators.moments import TrainAndHoldout, holdout_rmse, subtract_effect
 from starfit.operators.rating_models import DEFAULT_PENALTY, FACTORS
+from starfit.runtime import materialize
 
 Steps = tuple[str, ...]
 
@@ -30,35 +31,45 @@ def compare_factor_orders(
     openings = list(dict.fromkeys(before))
     data = TrainAndHoldout(train, holdout, movies)
 
+    movies = data.movies.rows.selectExpr("movie_id", "genres", "year", "n AS n_fit", "total AS start")
+    nothing_held = "0L AS n", "0D AS total", "0D AS squares"
     each_opening = f"explode(sequence(0, {len(openings) - 1})) AS trial"
-    start = data.movies.rows.selectExpr("*", "total AS start", "0D AS squares", "false AS is_held", each_opening)
-    explained = (f"sum(IF(trial = {i}, (start - total) / n, NULL)) AS offset_{i}" for i in range(len(openings)))
-    offsets = _fit_steps(start, openings, penalty).groupBy("movie_id", "genres", "year").agg(*map(F.expr, explained))
+    start = movies.selectExpr("*", "start AS fit_total", *nothing_held, each_opening)
+    explained = array_of(f"sum(IF(trial = {i}, (start - fit_total) / n_fit, NULL))" for i in range(len(openings)))
+    opened = _fit_steps(start, openings, penalty).groupBy(*movies.columns).agg(F.expr(explained).alias("offsets"))
+    opened = materialize(opened)
 
-    moments = data.moments(
-        Lookup.build(offsets, "movie_id"),
-        [f"offset_{i}" for i in range(len(openings))],
-        [double(penalty)] * len(openings),
-        ["movie_id", "genres", "year"],
-    )
+    moments = data.moments_per_movie(opened.select("movie_id", "offsets"), len(openings), penalty)
     opening_of_order = array_of(str(openings.index(steps)) for steps in before)
+    picked = {"fit_total": "totals", "total": "held_totals", "squares": "held_squares", "effect": "offsets"}
     per_order = (
-        moments.selectExpr("*", f"posexplode({opening_of_order}) AS (trial, opening)")
-        .selectExpr("* EXCEPT (totals, squares)", "get(totals, opening) AS total", "get(squares, opening) AS squares")
+        materialize(opened.join(moments.hint("merge"), "movie_id"))
+        .selectExpr("*", "n_held AS n", f"posexplode({opening_of_order}) AS (trial, opening)")
+        .withColumns({name: F.get(array, "opening") for name, array in picked.items()})
+        .drop(*picked.values())
     )
     names = array_of(f"'{','.join(order)}'" for order in orders)
-    scores = holdout_rmse(_fit_steps(per_order, after, penalty), len(orders))
-    return scores.selectExpr(f"get({names}, trial) AS factor_order", "n_scored", "rmse")
+    held = _fit_steps(_subtract(per_order), after, penalty).withColumn("is_held", F.lit(True))
+    return holdout_rmse(held, len(orders)).selectExpr(f"get({names}, trial) AS factor_order", "n_scored", "rmse")
 
 
 def _fit_steps(moments: DataFrame, trials: Sequence[Steps], penalty: float) -> DataFrame:
-    """Fit and subtract each trial's factors in turn; all trials take their n-th step together."""
+    """Fit and subtract each trial's factors in turn; all trials take their n-th step together.
+
+    A row has a movie's training moments, ``n_fit`` and ``fit_total``, beside its held-out ones, so the
+    movie's own effect needs no join.
+    """
     for step in range(max(map(len, trials))):
         factors = array_of(f"'{steps[step]}'" if step < len(steps) else "NULL" for steps in trials)
-        moments = moments.selectExpr("*", f"get({factors}, trial) AS factor").selectExpr(
-            "*", "CASE factor WHEN 'movie' THEN string(movie_id) WHEN 'year' THEN string(year) ELSE genres END AS level"
-        )
-        by_level = moments.where("factor IS NOT NULL").groupBy("level", "trial")
-        effects = Lookup.build(by_level.agg(F.expr(f"{shrunk_effect(double(penalty))} AS effect")), "level", "trial")
-        moments = subtract_effect(effects.attach(moments).fillna(0.0, ["effect"])).drop("factor", "level")
+        moments = moments.selectExpr("*", f"get({factors}, trial) AS factor")
+        moments = moments.selectExpr("*", "IF(factor = 'year', string(year), genres) AS level")
+        by_level = moments.where("factor IN ('genres', 'year')").groupBy("level", "trial")
+        shared = by_level.agg(F.expr(f"sum(fit_total) / (sum(n_fit) + {double(penalty)}) AS effect"))
+        effect = F.expr(f"IF(factor = 'movie', fit_total / (n_fit + {double(penalty)}), coalesce(effect, 0))")
+        moments = Lookup.build(shared, "level", "trial").attach(moments).withColumn("effect", effect)
+        moments = _subtract(moments).drop("factor", "level")
     return moments
+
+
+def _subtract(moments: DataFrame) -> DataFrame:
+    return subtract_effect(moments.withColumn("fit_total", F.expr("fit_total - n_fit * effect")))

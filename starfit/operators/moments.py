@@ -9,8 +9,9 @@ moments alone.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +20,7 @@ from starfit.operators.evaluation import train_and_holdout
 from starfit.operators.joins import Lookup
 from starfit.operators.rating_models import movie_attributes
 from starfit.operators.skew import Skew, gather_for_wide_totals, gathered, shuffle_join
+from starfit.operators.user_blocks import UserBlocks
 from starfit.runtime import concurrently, materialize
 
 
@@ -85,6 +87,37 @@ class TrainAndHoldout:
         with gathered(movies.attach(self._rows, "inner", self._skew), "user_id", self._hot_users) as rows:
             return reduced(with_user_effects(rows, rows.where("NOT is_held")))
 
+    def moments_per_movie(self, offsets: DataFrame, width: int, user_penalty: float) -> DataFrame:
+        """:meth:`moments` for ``width`` candidates whose effects ahead of the user's follow from no formula.
+
+        ``offsets`` has ``movie_id`` and an array of those effects for each of ``movies``. The materialised
+        result has one row per movie: ``n_held`` and the arrays ``totals``, ``held_totals`` and ``held_squares``
+        of what the mean and the user effect leave. The offsets are still in them.
+        """
+
+        def user_terms(*columns: np.ndarray) -> Iterator[np.ndarray]:
+            *ahead, is_held, centred = columns
+            yield 1 - is_held
+            yield from ((1 - is_held) * (centred - offset) for offset in ahead)
+
+        def user_effects(sums: np.ndarray) -> np.ndarray:
+            return sums[:, 1:] / np.where(sums[:, :1] > 0, sums[:, :1] + user_penalty, np.nan)
+
+        def movie_terms(*columns: np.ndarray) -> Iterator[np.ndarray]:
+            *effects, is_held, centred = columns
+            is_scored = is_held * ~np.isnan(effects[0])
+            left = [np.nan_to_num(centred - effect) for effect in effects]
+            yield is_scored
+            for weight, power in ((1 - is_held, 1), (is_scored, 1), (is_scored, 2)):
+                yield from (weight * residual**power for residual in left)
+
+        fitted = Lookup.measure(offsets.select("movie_id"), "movie_id")
+        with UserBlocks(fitted.attach(self._rows, "left_semi", self._skew), like=self._rows) as blocks:
+            sums = materialize(blocks.there_and_back(offsets, user_terms, user_effects, movie_terms, np.asarray))
+        names = enumerate(["totals", "held_totals", "held_squares"])
+        arrays = (f"slice(vector, {2 + position * width}, {width}) AS {name}" for position, name in names)
+        return sums.selectExpr("movie_id", "bigint(get(vector, 0)) AS n_held", *arrays)
+
 
 def shrunk_effect(penalty: str, over: str = "") -> str:
     """SQL for a level's effect from the moments of its training rows, as an aggregate or ``over`` a window."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from starfit.plans import accuracy, similarity
+from starfit.plans import accuracy, similarity, tuning
 from starfit.runtime import BROADCAST_BYTES
 from tests.plan_audit import recorded_plans
 from tests.support import settings
@@ -22,3 +22,8 @@ def test_singular_vectors_are_never_joined_to_the_cells(spark, awkward_dir):
 def test_a_backtest_does_not_repeat_the_ratings_per_year(spark, awkward_dir):
     plans = plans_of(accuracy.yearly_backtest, spark, awkward_dir)
     assert not any("Generate" in line and "rating#" in line for plan in plans for line in plan.splitlines())
+
+
+def test_the_offsets_of_all_orders_are_never_joined_to_the_ratings(spark, awkward_dir):
+    plans = plans_of(tuning.effect_order_comparison, spark, awkward_dir)
+    assert not any("user_id#" in line and "offset" in line for plan in plans for line in plan.splitlines())
