@@ -41,7 +41,7 @@ class Partnerships:
     def of(cls, pairs: DataFrame) -> Partnerships:
         """Store and count the pairs."""
         stored, (n_pairs,) = materialize_with_totals(pairs, ["count(1)"])
-        return cls(stored, n_pairs, Skew(_ends(stored)))
+        return cls(stored, n_pairs, Skew(stored))
 
     def among(self, levels: Lookup) -> Partnerships:
         """The pairs whose user and movie are both in ``levels``."""
@@ -49,9 +49,11 @@ class Partnerships:
 
     def count_partners(self, among: Lookup | None = None) -> DataFrame:
         """``level_id, is_movie, count``: how many partners each level has in all, or in the table ``among``."""
-        ends = _ends(self.pairs) if among is None else among.attach(_ends(self.pairs), "left_semi", self.skew)
-        partners = ends.selectExpr("IF(is_movie, user_id, movie_id) AS level_id", "NOT is_movie AS is_movie")
-        return partners.groupBy(*LEVEL).count()
+        ends = []
+        for key, partner in (PAIR, PAIR[::-1]):
+            pairs = self.pairs if among is None else _side(among, partner).attach(self.pairs, "left_semi", self.skew)
+            ends.append(pairs.selectExpr(f"{key} AS level_id", f"{key == 'movie_id'} AS is_movie"))
+        return union_all(ends).groupBy(*LEVEL).count()
 
 
 @dataclass(frozen=True)
@@ -175,15 +177,14 @@ def _peel(levels: pa.Table, pairs: pa.Table, min_partners: int) -> pa.Table:
     return levels.select(LEVEL).filter(has_left)
 
 
-def _ends(pairs: DataFrame) -> DataFrame:
-    """Each pair twice, with its user and with its movie as the level."""
-    return pairs.selectExpr(*PAIR, "stack(2, user_id, false, movie_id, true) AS (level_id, is_movie)")
-
-
 def _side(levels: Lookup, key: str, *columns: str) -> Lookup:
-    """The users or the movies among ``levels``, keyed by ``user_id`` or by ``movie_id``."""
+    """The users or the movies among ``levels``, keyed by ``user_id`` or by ``movie_id``.
+
+    One side may be small enough to broadcast when both together are not, so it is then measured on its own.
+    """
     own = levels.where(f"is_movie = {key == 'movie_id'}")
-    return replace(own, keys=("level_id",)).select(*columns).keyed_as(key)
+    side = replace(own, keys=("level_id",)).select(*columns).keyed_as(key)
+    return side if side.is_broadcast else Lookup.measure(side.rows, key)
 
 
 def _among(rows: DataFrame, levels: Lookup, skew: Skew) -> DataFrame:
