@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from starfit.collaborative.arrays import to_lists, to_matrix
 from starfit.functions.parcels import pack, positions_of, runs, scatter, stable_order, unpack
 from starfit.operators.skew import Skew, is_among, piece_of
-from starfit.runtime import BLOCK_CELLS, materialize, setting
+from starfit.runtime import BLOCK_CELLS, inline_table, materialize, setting
 
 # Fewer cells than this are not worth a task of their own.
 MIN_BLOCK_CELLS = 50_000
@@ -123,9 +123,14 @@ class UserBlocks:
         hot = self._hot_sums(movies, terms)
 
         def work(block: Block) -> pa.Table:
-            return _vector_table(block.user_ids, _user_vectors(block, terms, finish, hot))
-
-        return self.visit(movies, work, VECTORS).withColumnRenamed("id", "user_id")
+            is_whole = ~np.isin(block.user_ids, np.array(list(hot), np.int64))
+            return _vector_table(block.user_ids[is_whole], _user_vectors(block, terms, finish, {})[is_whole])
+
+        users = self.visit(movies, work, VECTORS)
+        if hot:  # they lie in many blocks, and must come out once
+            vectors = finish(np.array(list(hot.values()))).tolist()
+            users = users.union(inline_table(movies.sparkSession, zip(hot, vectors), VECTORS))
+        return users.withColumnRenamed("id", "user_id")
 
     def there_and_back(
         self, movies: DataFrame, user_terms: Terms, finish_users: Finish, movie_terms: Terms, finish_movies: Finish
