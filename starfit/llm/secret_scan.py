@@ -25,13 +25,15 @@ from starfit.runtime import materialize, union_all
 class Rule(NamedTuple):
     """A kind of secret: ``group`` of each leftmost, non-overlapping match, if that has ``min_length`` characters.
 
-    The pattern must mean the same to Python, Java and RE2.
+    The span is that of the group, unless the rule ``spans_match``. The pattern must mean the same to
+    Python, Java and RE2.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    spans_match: bool = False
 
 
 ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -41,6 +43,9 @@ RULES = (
     Rule("hex", r"[0-9a-f]{16,}"),
 )
 
+# A mask hides only the value of an assignment, whereas a report points at all of it, from the keyword on.
+REPORTING_RULES = tuple(rule._replace(spans_match=True) for rule in RULES)
+
 # The strings that the models judge. Ordinary words around a key, as in a path, can outweigh it, so they also
 # judge the long parts of a candidate on their own.
 CANDIDATE = Rule("random", r"[A-Za-z0-9+/_-]{16,}")
@@ -189,6 +194,5 @@ def _matches(texts: pa.Array, rule: Rule) -> Iterator[Match]:
     pattern = re.compile(rule.pattern, re.ASCII)
     for row in pc.indices_nonzero(pc.match_substring_regex(texts, rule.pattern)).to_pylist():
         for match in pattern.finditer(texts[row].as_py()):
-            start, end = match.span(rule.group)
-            if end - start >= rule.min_length:
-                yield row, start, end, match[rule.group]
+            if len(secret := match[rule.group] or "") >= rule.min_length:
+                yield row, *match.span(0 if rule.spans_match else rule.group), secret
