@@ -115,6 +115,24 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffles_of(frame: DataFrame) -> list[tuple[list[str], int]]:
+    """Compute a small table, and tell the columns and the number of rows of each shuffle that this took."""
+
+    def below(node) -> Iterator[tuple[list[str], int]]:
+        kind, children = node.getClass().getSimpleName(), node.children()
+        if kind == "ShuffleExchangeExec":
+            yield list(node.schema().fieldNames()), node.metrics().apply("shuffleRecordsWritten").value()
+        elif kind == "AdaptiveSparkPlanExec":
+            yield from below(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            yield from below(node.plan())
+        for number in range(children.size()):
+            yield from below(children.apply(number))
+
+    frame.collect()
+    return list(below(frame._jdf.queryExecution().executedPlan()))
+
+
 def _arrow(table: DataFrame | pa.Table) -> pa.Table:
     return table if isinstance(table, pa.Table) else table.toArrow()
 
