@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
 from starfit.functions.sql_text import array_of, double, quoted
-from starfit.operators.joins import ARRAY_HEADER_WORDS, WORD_BYTES, Lookup
+from starfit.operators.joins import ARRAY_HEADER_WORDS, WORD_BYTES, Lookup, SplitLookup
 from starfit.operators.skew import Skew
 from starfit.runtime import BROADCAST_BYTES, inline_table, materialize, setting, union_all
 
@@ -47,10 +47,11 @@ class SlimLevels:
     """The first factor's table in a form that can be broadcast when the table itself is too wide for that.
 
     ``totals`` has each level's support, ``_total`` and ``_kind``. The SQL ``effects`` gives all variants
-    from the first two, and ``kinds`` holds each combination of attributes once.
+    from the first two, and ``kinds`` holds each combination of attributes once. If even that is too
+    large, ``totals`` holds the attributes themselves, and only the levels with the most rows are broadcast.
     """
 
-    totals: Lookup
+    totals: Lookup | SplitLookup
     kinds: Lookup | None
     effects: str
 
@@ -223,7 +224,8 @@ def _fit_first_factor(
     shrunk = array_of(f"(_total - {SUPPORT} * {double(mean)}) / ({SUPPORT} + {penalty})" for penalty in penalties)
     kept = [quoted(name) for name in table.rows.columns if name not in (column, "_total")]
     levels = table.select(*kept, f"{shrunk} AS {EFFECTS}", extra_words=ARRAY_HEADER_WORDS + len(penalties))
-    return levels, None if levels.is_broadcast else _slimmed(table, _attributes(levels), shrunk), mean, n_rows
+    slim = None if levels.is_broadcast else _slimmed(table, _attributes(levels), shrunk) or _split(table, shrunk)
+    return levels, slim, mean, n_rows
 
 
 def _slimmed(totals: Lookup, attributes: Sequence[str], effects: str) -> SlimLevels | None:
@@ -241,6 +243,12 @@ def _slimmed(totals: Lookup, attributes: Sequence[str], effects: str) -> SlimLev
     return SlimLevels(slim, Lookup.measure(kinds.rows, "_kind"), effects) if fits else None
 
 
+def _split(totals: Lookup, effects: str) -> SlimLevels | None:
+    """The first factor's totals, whole or parted by support, if that spares most rows their shuffle."""
+    parts = totals if totals.is_broadcast else SplitLookup.of(totals, SUPPORT)
+    return parts and SlimLevels(parts, None, effects)
+
+
 def _join_levels(
     rows: DataFrame, wanted: Sequence[Wanted], first: Lookup, slim: SlimLevels | None, skew: Skew
 ) -> DataFrame:
@@ -250,6 +258,11 @@ def _join_levels(
         return table is first or table.is_broadcast or table.keys[0] in _attributes(first)
 
     own, added = rows.columns, {}
+    if slim and isinstance(slim.totals, SplitLookup):
+        if rows.isStreaming:  # reading a stream twice would double its state
+            slim = None
+        elif any(table is first for table, _ in wanted):
+            rows = slim.totals.attach_rare(rows, skew=skew)
     for number in sorted(range(len(wanted)), key=lambda number: can_wait(wanted[number][0])):
         (table, columns), width = wanted[number], len(rows.columns)
         rows = slim.attach(rows, columns) if slim and table is first else table.select(*columns).attach(rows, skew=skew)

@@ -16,6 +16,9 @@ from starfit.runtime import BROADCAST_BYTES, materialize, materialize_with_total
 WORD_BYTES = 8
 ARRAY_HEADER_WORDS = 3
 
+# Keys are ranked by their number of facts in this many steps for each doubling.
+STEPS_PER_DOUBLING = 8
+
 
 @dataclass(frozen=True)
 class Lookup:
@@ -92,6 +95,52 @@ class Lookup:
         return shuffle_join(facts, self.rows, self.keys, skew.hot(self.keys[0]), how, self.has_null_key, strategy)
 
 
+@dataclass(frozen=True)
+class SplitLookup:
+    """A table too large to broadcast, parted into as many ``common`` keys as fit and the ``rare`` rest.
+
+    Only facts without a common key are shuffled for it. The join takes two steps, so that any other
+    shuffles can come between them, while most facts do not yet carry the table's columns.
+    """
+
+    common: Lookup
+    rare: Lookup
+
+    @classmethod
+    def of(cls, table: Lookup, uses: str) -> SplitLookup | None:
+        """Part a table by ``uses``, each key's number of facts. None unless the keys that fit have half of those."""
+        sizes = [f"min({uses})", f"sum({uses})", *_size(table.rows, table.keys)[:2]]
+        steps = table.rows.where(f"{uses} > 0").groupBy(F.floor(STEPS_PER_DOUBLING * F.log2(uses)))
+        steps = [row[1:] for row in steps.agg(*map(F.expr, sizes)).collect()]
+        room = setting(table.rows.sparkSession, BROADCAST_BYTES) // table.n_shares
+        key_bytes = WORD_BYTES * (1 + len(table.keys))  # the keys are also broadcast alone
+        least, n_uses, n_rows, n_bytes = None, 0, 0, 0
+        for fewest, more_uses, more_rows, more_bytes in sorted(steps, reverse=True):
+            if n_bytes + more_bytes + (n_rows + more_rows) * key_bytes > room:
+                break
+            least, n_uses, n_rows, n_bytes = fewest, n_uses + more_uses, n_rows + more_rows, n_bytes + more_bytes
+        if least is None or 2 * n_uses < sum(step[1] for step in steps):
+            return None
+        common = replace(table.where(f"{uses} >= {least}"), n_rows=n_rows, n_bytes=n_bytes)
+        return cls(common, table.where(f"coalesce({uses}, 0) < {least}"))
+
+    def attach_rare(self, facts: DataFrame, how: str = "left", skew: Skew | None = None) -> DataFrame:
+        """The first step, which reads ``facts`` twice: helper columns with the values of the rare keys."""
+        rare = self.rare.select(*(f"{quoted(name)} AS {helper}" for name, helper in self._helpers.items()))
+        shuffled = rare.attach(self.common.attach(facts, "left_anti"), how, skew)
+        return self.common.attach(facts, "left_semi").unionByName(shuffled, allowMissingColumns=True)
+
+    def attach(self, facts: DataFrame) -> DataFrame:
+        """The second step, which shuffles nothing: add the table's columns to the result of :meth:`attach_rare`."""
+        values = {name: F.coalesce(quoted(name), helper) for name, helper in self._helpers.items()}
+        return self.common.attach(facts).withColumns(values)
+
+    @property
+    def _helpers(self) -> dict[str, str]:
+        names = (name for name in self.common.rows.columns if name not in self.common.keys)
+        return {name: f"_rare_{position}" for position, name in enumerate(names)}
+
+
 def enrich_few(few: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """Add a large table's columns to the rows of a top-k report, without shuffling that table.
 
