@@ -21,6 +21,7 @@ SMALL_LIMIT = {BROADCAST_BYTES: "3000", "spark.sql.autoBroadcastJoinThreshold":
 JOBS = [
     accuracy.effect_contributions,
     accuracy.model_gain_significance,
+    accuracy.holdout_model_scores,
 ]
 
 
