@@ -9,7 +9,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from starfit.operators.rating_models import fit_variants, study_variants
-from starfit.plans import accuracy
+from starfit.plans import accuracy, fitting
 from starfit.runtime import BROADCAST_BYTES, HOT_KEY_ROWS
 from starfit.sources.tables import SCHEMAS
 from tests.plan_audit import recorded_plans
@@ -22,6 +22,7 @@ JOBS = [
     accuracy.effect_contributions,
     accuracy.model_gain_significance,
     accuracy.holdout_model_scores,
+    fitting.training_residuals,
 ]
 
 
