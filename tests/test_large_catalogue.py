@@ -23,6 +23,7 @@ JOBS = [
     accuracy.model_gain_significance,
     accuracy.holdout_model_scores,
     fitting.training_residuals,
+    accuracy.holdout_error_by_support,
 ]
 
 
