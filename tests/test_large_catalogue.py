@@ -9,7 +9,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from starfit.operators.rating_models import fit_variants, study_variants
-from starfit.plans import accuracy, fitting, residuals
+from starfit.plans import accuracy, fitting, residuals, study
 from starfit.runtime import BROADCAST_BYTES, HOT_KEY_ROWS
 from starfit.sources.tables import SCHEMAS
 from tests.plan_audit import recorded_plans
@@ -25,6 +25,7 @@ JOBS = [
     fitting.training_residuals,
     accuracy.holdout_error_by_support,
     residuals.residuals_by_support,
+    study.fit_score_diagnose,
 ]
 
 
