@@ -16,9 +16,9 @@ from starfit.functions.times import utc_week_start
 from starfit.operators.effects import EffectsModel
 from starfit.operators.evaluation import error
 from starfit.operators.rating_models import fit_four_effects, predict_known
-from starfit.operators.recommend import recommend_unrated
+from starfit.operators.recommend import count_shared, recommend_unrated
 from starfit.operators.staged_effects import fit_stages
-from starfit.runtime import concurrently, inline_table, materialize, union_all
+from starfit.runtime import concurrently, inline_table, materialize, materialize_columns, union_all
 from starfit.sources.current_tables import CurrentCatalogue, CurrentRatings
 from starfit.sources.model_store import model_stage
 from starfit.sources.releases import IN_SERVICE, Release
@@ -101,13 +101,13 @@ def release_model_update(spark: SparkSession, data_dir: str, output_dir: str | N
         return _scored(Release.in_service(store), tables.holdout)
 
     def candidate() -> tuple[Release, Row]:
-        merges = merge_rating_feed, merge_movie_updates
-        merged = (materialize(merge(spark, data_dir, store.folder)) for merge in merges)
-        return _scored(_new_release(store, "candidate", *merged), tables.holdout)
+        ratings = materialize_columns(merge_rating_feed(spark, data_dir, store.folder).select(*PAIR, "rating"))
+        movies = materialize(merge_movie_updates(spark, data_dir, store.folder))
+        return _scored(_new_release(store, "candidate", ratings, movies), tables.holdout)
 
     (old, old_score), (new, new_score) = versions = concurrently(spark, [serving, candidate])
     is_better = None not in (old_score.rmse, new_score.rmse) and old_score.rmse - new_score.rmse > NEGLIGIBLE
-    chosen, n_shared = new if is_better else old, old.lists.join(new.lists, PAIR, "left_semi").count()
+    chosen, n_shared = new if is_better else old, count_shared(old.lists, new.lists)
     rows = [
         (label, release.model.n_rows, *score, release is chosen, (n := release.lists.count()), n - n_shared)
         for label, (release, score) in zip(("serving", "candidate"), versions)

@@ -8,11 +8,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starfit.operators.joins import Lookup
+from starfit.functions.sql_text import quoted
+from starfit.operators.joins import WORD_BYTES, Lookup
 from starfit.operators.ranking import first_per_group
-from starfit.runtime import union_all
+from starfit.runtime import BROADCAST_BYTES, setting, union_all
 from starfit.sources.store import Store, Version
 
+# A row of a mask has a header, a position and one word of bits. With more keys to a word, it would rule out little.
+MASK_ROW_WORDS, MAX_KEYS_PER_WORD = 3, 48
+
 
 @dataclass(frozen=True)
 class UpsertTable:
@@ -44,13 +48,31 @@ class UpsertTable:
         self.store.write(self.name, self._merged(self._winners(changes), *earlier), notes={"is_snapshot": is_snapshot})
 
     def read(self) -> DataFrame:
-        """The current row of every key. While the changed keys can be broadcast, no other row is shuffled."""
+        """The current row of every key.
+
+        While the changed keys can be broadcast, no other row is shuffled. Beyond that, a mask of them spares most.
+        """
         *changes, snapshot = map(self.store.read_version, self._live_versions() or [self.store.newest(self.name)])
         touched = Lookup.measure(union_all(changes).select(*self.keys), *self.keys) if changes else None
-        if touched is None or not touched.is_broadcast:
+        n_words = setting(self.store.spark, BROADCAST_BYTES) // (MASK_ROW_WORDS * WORD_BYTES)
+        if touched is not None and touched.is_broadcast:
+            affected, others = touched.attach(snapshot, "left_semi"), touched.attach(snapshot, "left_anti")
+        elif touched is not None and touched.n_rows <= n_words * MAX_KEYS_PER_WORD:
+            affected, others = self._part_by_mask(snapshot, touched.rows, n_words)
+        else:
             return self._merged(*changes, snapshot)
-        merged = self._merged(*changes, touched.attach(snapshot, "left_semi"))
-        return union_all([merged, touched.attach(snapshot, "left_anti")])
+        return union_all([self._merged(*changes, affected), others])
+
+    def _part_by_mask(self, rows: DataFrame, keys: DataFrame, n_words: int) -> tuple[DataFrame, DataFrame]:
+        """The rows that may have one of ``keys``, and those that surely have not, by a Bloom filter."""
+        shared = union_all([rows.select(*self.keys), keys]).schema  # a hash depends on the type
+        digest = F.xxhash64(*(F.col(quoted(field.name)).cast(field.dataType) for field in shared))
+        word, bits = F.pmod("_digest", F.lit(n_words)), "shiftleft(1L, int(shiftrightunsigned(_digest, {}) % 64))"
+        bits = F.expr(f"{bits.format(58)} | {bits.format(52)}")
+        words = keys.select(digest.alias("_digest")).groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_mask"))
+        masked = Lookup.build(words, "_word").attach(rows.withColumn("_digest", digest).withColumn("_word", word))
+        may_match = F.zeroifnull("_mask").bitwiseAND(bits) == bits
+        return tuple(masked.where(side).drop("_digest", "_word", "_mask") for side in (may_match, ~may_match))
 
     def _merged(self, *parts: DataFrame) -> DataFrame:
         """Merge parts that each hold a key at most once, so that no key has many rows."""
