@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from starfit.functions.sql_text import array_of, double
 from starfit.operators.evaluation import train_and_holdout
-from starfit.operators.joins import Lookup
+from starfit.operators.joins import Lookup, SplitLookup
 from starfit.operators.rating_models import movie_attributes
 from starfit.operators.skew import Skew, gather_for_wide_totals, gathered, shuffle_join
 from starfit.operators.user_blocks import UserBlocks
@@ -84,6 +84,9 @@ class TrainAndHoldout:
         if movies.is_broadcast:  # repeating a broadcast join after each shuffle costs less than carrying its result
             train = gather_for_wide_totals(self._rows.where("NOT is_held"), "user_id", self._hot_users)
             return reduced(movies.attach(with_user_effects(self._rows, movies.attach(train, "inner")), "inner"))
+        if parts := SplitLookup.of(movies, "n"):
+            with gathered(parts.attach_rare(self._rows, "inner", self._skew), "user_id", self._hot_users) as rows:
+                return reduced(parts.attach(with_user_effects(rows, parts.attach(rows.where("NOT is_held")))))
         with gathered(movies.attach(self._rows, "inner", self._skew), "user_id", self._hot_users) as rows:
             return reduced(with_user_effects(rows, rows.where("NOT is_held")))
 

@@ -27,6 +27,7 @@ JOBS = [
     residuals.residuals_by_support,
     study.fit_score_diagnose,
     maintenance.release_model_update,
+    study.study_report_figures,
 ]
 
 
