@@ -28,6 +28,7 @@ JOBS = [
     study.fit_score_diagnose,
     maintenance.release_model_update,
     study.study_report_figures,
+    study.tune_refit_compare,
 ]
 
 
