@@ -29,6 +29,7 @@ JOBS = [
     maintenance.release_model_update,
     study.study_report_figures,
     study.tune_refit_compare,
+    fitting.explained_predictions,
 ]
 
 
