@@ -30,6 +30,7 @@ JOBS = [
     study.study_report_figures,
     study.tune_refit_compare,
     fitting.explained_predictions,
+    accuracy.largest_holdout_errors,
 ]
 
 
