@@ -31,6 +31,7 @@ JOBS = [
     study.tune_refit_compare,
     fitting.explained_predictions,
     accuracy.largest_holdout_errors,
+    accuracy.month_effect_rmse,
 ]
 
 
