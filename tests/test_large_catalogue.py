@@ -9,7 +9,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from starfit.operators.rating_models import fit_variants, study_variants
-from starfit.plans import accuracy, fitting, maintenance, residuals, study
+from starfit.plans import accuracy, fitting, maintenance, residuals, streams, study
 from starfit.runtime import BROADCAST_BYTES, HOT_KEY_ROWS
 from starfit.sources.tables import SCHEMAS
 from tests.plan_audit import recorded_plans
@@ -32,6 +32,7 @@ JOBS = [
     fitting.explained_predictions,
     accuracy.largest_holdout_errors,
     accuracy.month_effect_rmse,
+    streams.stream_daily_rmse,
 ]
 
 
