@@ -33,6 +33,7 @@ JOBS = [
     accuracy.largest_holdout_errors,
     accuracy.month_effect_rmse,
     streams.stream_daily_rmse,
+    accuracy.cold_start_errors,
 ]
 
 
