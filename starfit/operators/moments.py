@@ -23,6 +23,9 @@ from starfit.operators.skew import Skew, gather_for_wide_totals, gathered, shuff
 from starfit.operators.user_blocks import UserBlocks
 from starfit.runtime import concurrently, materialize
 
+# The batch of the moments that are only counts, and therefore the same for all candidates.
+ALL_BATCHES = -1
+
 
 class TrainAndHoldout:
     """Training and held-out ratings, prepared for trying many models on them.
@@ -52,25 +55,31 @@ class TrainAndHoldout:
         movies: Lookup,
         offsets: Sequence[str],
         user_penalties: Sequence[str],
-        group: Sequence[str],
         n_batches: int = 1,
     ) -> DataFrame:
-        """Fit the user effect of several candidates and return what each leaves, per ``group``.
+        """Fit the user effect of several candidates and return what each leaves, per genres and per year.
 
         A candidate is two SQL expressions: its effects ahead of the user's, over ``movies``, and its
         user penalty. Both may depend on ``batch``, which takes ``n_batches`` values from 0; rows are
         repeated per batch only after their shuffle.
 
-        The materialised result has ``group``, ``batch``, ``is_held``, ``n`` and the arrays ``totals`` and
-        ``squares``. Held-out rows of a user or movie that training lacks are not in it.
+        The materialised result has ``genres``, ``year``, ``batch``, ``is_held``, ``n`` and the arrays ``totals``
+        and ``squares``. Held-out rows of a user or movie that training lacks are not in it.
+
+        Every task would send wide totals for each combination of genres and year that it meets, and those
+        multiply with the catalogue. So a combination has only its ``n``, under ``ALL_BATCHES``, while the arrays
+        have a row per genres and one per year. The flags ``of_genres`` and ``of_year`` tell which of its keys a row
+        counts for: the rows that count for a level add up to its ``n`` and ``totals``, and all rows to the ``squares``.
         """
         before = [f"centred - {offset}" for offset in offsets]
         effects = array_of(f"sum({left}) / (count(*) + {penalty})" for left, penalty in zip(before, user_penalties))
         after = [f"{left} - get(user_effects, {position})" for position, left in enumerate(before)]
+        sums = (f"sum({left}) FILTER (WHERE of_genres != of_year)" for left in after)
+        squares = (f"sum(pow({left}, 2)) FILTER (WHERE is_held AND NOT of_genres)" for left in after)
         totals = (
-            F.count("*").alias("n"),
-            F.expr(array_of(f"sum({left})" for left in after)).alias("totals"),
-            F.expr(array_of(f"sum(pow({left}, 2)) FILTER (WHERE is_held)" for left in after)).alias("squares"),
+            F.expr("count_if(of_genres AND of_year) AS n"),
+            F.expr(array_of(sums)).alias("totals"),
+            F.expr(array_of(squares)).alias("squares"),
         )
 
         def with_user_effects(rows: DataFrame, train: DataFrame) -> DataFrame:
@@ -79,7 +88,11 @@ class TrainAndHoldout:
             return shuffle_join(rows, users, ["user_id"], self._hot_users)
 
         def reduced(joined: DataFrame) -> DataFrame:
-            return materialize(joined.groupBy(*group, "batch", "is_held").agg(*totals))
+            copies = joined.selectExpr("*", "explode(IF(batch = 0, array(0, 1, 2), array(0, 1))) AS copy")
+            flagged = copies.selectExpr("*", "copy != 1 AS of_genres", "copy != 0 AS of_year")
+            keys = (F.expr(f"IF(of_{key}, {key}, NULL) AS {key}") for key in ("genres", "year"))
+            batch = F.expr(f"IF(of_genres AND of_year, {ALL_BATCHES}, batch) AS batch")
+            return materialize(flagged.groupBy(*keys, "of_genres", "of_year", batch, "is_held").agg(*totals))
 
         if movies.is_broadcast:  # repeating a broadcast join after each shuffle costs less than carrying its result
             train = gather_for_wide_totals(self._rows.where("NOT is_held"), "user_id", self._hot_users)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from starfit.functions.parsing import plain_number
 from starfit.functions.sql_text import array_of, double
 from starfit.operators.effects import check_penalties
-from starfit.operators.moments import TrainAndHoldout, holdout_rmse, shrunk_effect, subtract_effect
+from starfit.operators.moments import ALL_BATCHES, TrainAndHoldout, holdout_rmse, shrunk_effect, subtract_effect
 from starfit.operators.ranking import first_per_group
 from starfit.operators.rating_models import ALL_SHRUNK, FACTORS, PENALTY_GRID, TUNED_MODELS, StudyModel
 from starfit.runtime import BROADCAST_BYTES, concurrently, inline_table, materialize_columns, setting, union_all
@@ -55,17 +55,17 @@ class PenaltyScorer:
         parts = (_moments_per_trial(moments, pairs, trials) for pairs, moments in self._passes)
         cells = union_all(part for part in parts if part is not None)
 
-        # These windows are small: a genre combination has at most two rows per four-digit year.
-        by_genres = shrunk_effect("lam_genres", "OVER (PARTITION BY genres, trial)")
-        cells = subtract_effect(cells.selectExpr("*", f"{by_genres} AS effect"))
-        years = cells.groupBy("trial", "lam_year", "year", "is_held").agg(
+        # These windows are small: a genre combination has at most two rows per four-digit year, and two of its own.
+        by_genres = shrunk_effect("lam_genres", "OVER (PARTITION BY genres, of_genres, trial)")
+        cells = subtract_effect(cells.selectExpr("*", f"IF(of_genres, {by_genres}, 0) AS effect"))
+        years = cells.groupBy("trial", "lam_year", "year", "of_year", "is_held").agg(
             *(F.sum(name).alias(name) for name in ("n", "total", "squares"))
         )
-        by_year = shrunk_effect("lam_year", "OVER (PARTITION BY year, trial)")
-        return holdout_rmse(subtract_effect(years.selectExpr("*", f"{by_year} AS effect")), len(trials))
+        by_year = shrunk_effect("lam_year", "OVER (PARTITION BY year, of_year, trial)")
+        return holdout_rmse(subtract_effect(years.selectExpr("*", f"IF(of_year, {by_year}, 0) AS effect")), len(trials))
 
     def _reduce_ratings(self, pairs: Sequence[Penalties]) -> DataFrame:
-        """The moments per genres and year that each pair of movie and user penalties leaves.
+        """The moments per genres and per year that each pair of movie and user penalties leaves.
 
         Pair ``i`` ends up in the rows of batch ``i // BATCH_WIDTH``, at slot ``i % BATCH_WIDTH`` of their arrays.
         """
@@ -74,7 +74,7 @@ class PenaltyScorer:
             [f"get({array_of(double(pair[side]) for pair in slot)}, batch)" for slot in slots] for side in (0, 1)
         )
         offsets = [f"total / (n + {lam})" for lam in lam_movie]
-        return self._data.moments(self._data.movies, offsets, lam_user, ["genres", "year"], len(slots[0]))
+        return self._data.moments(self._data.movies, offsets, lam_user, len(slots[0]))
 
 
 def _moments_per_trial(moments: DataFrame, pairs: list[Penalties], trials: Sequence[Penalties]) -> DataFrame | None:
@@ -84,12 +84,14 @@ def _moments_per_trial(moments: DataFrame, pairs: list[Penalties], trials: Seque
         if tuple(pair) in pairs:
             batch, slot = divmod(pairs.index(tuple(pair)), BATCH_WIDTH)
             later = f"{double(lam_genres)} AS lam_genres, {double(lam_year)} AS lam_year"
-            settings[batch].append(f"struct({number} AS trial, {slot} AS slot, {later})")
+            for served in (batch, ALL_BATCHES):
+                settings[served].append(f"struct({number} AS trial, {slot} AS slot, {later})")
     if not settings:
         return None
     by_batch = " ".join(f"WHEN {batch} THEN {array_of(structs)}" for batch, structs in settings.items())
     repeated = moments.repartition("genres").selectExpr("*", f"inline(CASE batch {by_batch} END)")
-    return repeated.selectExpr("* EXCEPT (totals, squares)", "totals[slot] AS total", "squares[slot] AS squares")
+    own = ("coalesce(totals[slot], 0) AS total", "coalesce(squares[slot], 0) AS squares")
+    return repeated.selectExpr("* EXCEPT (totals, squares)", *own)
 
 
 def tuning_curves(

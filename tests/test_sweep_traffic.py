@@ -1,11 +1,16 @@
-"""A sweep over a catalogue that is too large to broadcast."""
+"""A sweep over a catalogue that is too large to broadcast, or has many combinations of genres and year."""
 
 from __future__ import annotations
 
-from starfit.operators.tuning import tuning_curves
-from starfit.runtime import BROADCAST_BYTES, HOT_KEY_ROWS
+import pytest
+
+from starfit.operators import moments
+from starfit.operators.evaluation import rmse_by_model
+from starfit.operators.rating_models import fit_variants
+from starfit.operators.tuning import PenaltyScorer, tuning_curves
+from starfit.runtime import BROADCAST_BYTES, HOT_KEY_ROWS, materialize
 from tests.plan_audit import recorded_plans
-from tests.support import assert_same_rows, settings
+from tests.support import assert_same_rows, rows_of, settings
 
 
 def test_popular_movies_meet_their_ratings_only_after_the_shuffle(spark):
@@ -20,3 +25,16 @@ def test_popular_movies_meet_their_ratings_only_after_the_shuffle(spark):
     (plan,) = [plan for plan in plans if "user_effects" in plan]
     cached = [line for line in plan.splitlines() if "InMemoryRelation" in line]
     assert cached and not any("genres#" in line for line in cached)
+
+
+def test_wide_totals_are_kept_per_genres_and_per_year_not_per_combination(spark, monkeypatch):
+    title = "concat('A (', 1980 + id DIV 30, ')') AS title"
+    movies = spark.range(900).selectExpr("id AS movie_id", title, "nullif(string(id % 30), '0') AS genres")
+    rows = spark.range(4000).selectExpr("id", "id % 301 AS user_id", "id % 910 AS movie_id", "id % 13 / 2 AS rating")
+    train, holdout, passes = rows.where("id < 3000"), rows.where("id >= 3000"), []
+    monkeypatch.setattr(moments, "materialize", lambda rows: passes.append(materialize(rows)) or passes[-1])
+    scores = rows_of(PenaltyScorer(train, holdout, movies).score([(0, 0, 0, 0), (5, 5, 5, 5)]))
+    model = fit_variants(train, movies, {"plain": (0,) * 4, "shrunk": (5,) * 4})
+    expected = rows_of(rmse_by_model(model.predict(holdout), {name: name for name in model.variants}))
+    assert [row[1:] for row in scores] == [(1000, pytest.approx(row[-1], abs=1e-12)) for row in expected]
+    assert passes[0].where("totals[0] IS NOT NULL").count() == 2 * (30 + 31)
