@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,8 +35,8 @@ EFFECTS = "variant_effects"
 # outweigh one shuffle of the rows. It is then broadcast only while it fits such a part of the limit.
 FEW_ROWS_PER_LEVEL, LONG_TABLE_SHARES = 16, 8
 
-# A row of slim levels has a header, a key, a support, a total and a kind.
-SLIM_WORDS = 5
+# Beside its values, a row of slim levels has a header, a key and a kind.
+SLIM_WORDS = 3
 
 # A table, and SQL for the columns that are wanted of it.
 Wanted = tuple[Lookup, Sequence[str]]
@@ -49,6 +49,7 @@ class SlimLevels:
     ``totals`` has each level's support, ``_total`` and ``_kind``. The SQL ``effects`` gives all variants
     from the first two, and ``kinds`` holds each combination of attributes once. If even that is too
     large, ``totals`` holds the attributes themselves, and only the levels with the most rows are broadcast.
+    A stored model has no ``_total``, so a column per variant takes its place.
     """
 
     totals: Lookup | SplitLookup
@@ -113,6 +114,17 @@ class EffectsModel:
             wanted.append((self.tables[factor], [*map(quoted, attributes), effect]))
         return _join_levels(rows, wanted, self._first, self.slim, skew)
 
+    def slimmed(self) -> EffectsModel:
+        """The same model, with a slim form of its first table if only that can be broadcast."""
+        if self.slim or self._first.is_broadcast:
+            return self
+        names = [f"_variant_{position}" for position in range(len(self.variants))]
+        effects = (f"{self._effect(variant)} AS {name}" for variant, name in zip(self.variants, names))
+        attributes = _attributes(self._first)
+        flat = self._first.select(SUPPORT, *effects, *map(quoted, attributes))
+        flat = replace(flat, n_bytes=flat.n_bytes - flat.n_rows * ARRAY_HEADER_WORDS * WORD_BYTES)
+        return replace(self, slim=_slimmed(flat, attributes, array_of(names)))
+
     def penalty(self, factor: str) -> float:
         """A factor's penalty in the first variant."""
         return next(iter(self.variants.values()))[list(self.factors).index(factor)]
@@ -235,10 +247,11 @@ def _slimmed(totals: Lookup, attributes: Sequence[str], effects: str) -> SlimLev
     rows, key, limit = totals.rows, quoted(totals.keys[0]), setting(totals.rows.sparkSession, BROADCAST_BYTES)
     types = [rows.schema[name].dataType for name in attributes]
     are_discrete = all(own == StringType() or isinstance(own, IntegralType) for own in types)
-    if not are_discrete or totals.n_rows * SLIM_WORDS * WORD_BYTES > limit:
+    values = [name for name in rows.columns if name not in (*totals.keys, *attributes)]
+    if not are_discrete or totals.n_rows * (SLIM_WORDS + len(values)) * WORD_BYTES > limit:
         return None
     kinds = Lookup.build(rows.groupBy(*map(quoted, attributes)).agg(F.min(key).alias("_kind")), *attributes)
-    slim = Lookup.build(kinds.attach(rows).select(key, SUPPORT, "_total", "_kind"), *totals.keys)
+    slim = Lookup.build(kinds.attach(rows).select(key, *values, "_kind"), *totals.keys)
     fits = slim.n_bytes + kinds.n_bytes <= limit
     return SlimLevels(slim, Lookup.measure(kinds.rows, "_kind"), effects) if fits else None
 

@@ -115,7 +115,7 @@ def train_into(store: Store, tables: Tables) -> EffectsModel:
 def score_requests(requests: DataFrame, model_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store ``predictions`` from the model in ``model_dir``; ``pred`` is null for a new user or movie."""
     spark = requests.sparkSession
-    predicted = load_model(Store(spark, model_dir), MODEL).predict(requests)
+    predicted = load_model(Store(spark, model_dir), MODEL).slimmed().predict(requests)
     return Store(spark, output_dir).write("predictions", predicted.select("request_id", "user_id", "movie_id", "pred"))
 
 

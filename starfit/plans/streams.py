@@ -106,4 +106,4 @@ def _feed(tables: Tables) -> Feed:
 
 def _stored_model(store: Store, tables: Tables) -> EffectsModel:
     """The model is trained on the first run only, so that a resumed job keeps predicting alike."""
-    return load_model(store, MODEL) if store.has(MODEL) else train_into(store, tables)
+    return (load_model(store, MODEL) if store.has(MODEL) else train_into(store, tables)).slimmed()

@@ -68,6 +68,7 @@ def _save_lookups(store: Store, name: str, tables: Mapping[str, Lookup], notes:
         part: {
             "columns": table.rows.columns,
             "keys": table.keys,
+            "n_shares": table.n_shares,
             "size": {"n_rows": table.n_rows, "n_bytes": table.n_bytes, "has_null_key": table.has_null_key},
         }
         for part, table in tables.items()
@@ -85,6 +86,7 @@ def _load_lookups(store: Store, name: str) -> tuple[dict[str, Lookup], Mapping]:
             rows.where(F.col(PART) == part).selectExpr(*map(quoted, layout["columns"])),
             tuple(layout["keys"]),
             **layout["size"],
+            n_shares=layout.get("n_shares", 1),
         )
         for part, layout in version.notes["tables"].items()
     }

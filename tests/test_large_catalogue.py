@@ -8,9 +8,11 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from starfit.operators.rating_models import fit_variants, study_variants
+from starfit.operators.rating_models import fit_movie_and_user, fit_variants, study_variants
 from starfit.plans import accuracy, fitting, maintenance, residuals, streams, study
 from starfit.runtime import BROADCAST_BYTES, HOT_KEY_ROWS
+from starfit.sources.model_store import load_model, save_model
+from starfit.sources.store import Store
 from starfit.sources.tables import SCHEMAS
 from tests.plan_audit import recorded_plans
 from tests.support import assert_same_rows, run_sql, settings, write_table
@@ -97,3 +99,20 @@ def test_a_job_shuffles_only_the_long_tail_by_movie(spark, long_tail_dir, job):
         assert_same_rows(job(spark, long_tail_dir), run_sql(long_tail_dir, DEFINITIONS[job]))
     joins = [plan for plan in plans if "ShuffledHashJoin [movie_id" in plan and "Scan parquet [user_id" in plan]
     assert any("LeftAnti" in plan for plan in joins)
+
+
+def test_a_stored_model_too_wide_to_broadcast_costs_a_stream_no_shuffle_by_movie(spark, long_tail_dir):
+    with settings(spark, {**SMALL_LIMIT, BROADCAST_BYTES: "12000"}), recorded_plans() as plans:
+        found = streams.stream_daily_rmse(spark, long_tail_dir)
+        assert_same_rows(found, run_sql(long_tail_dir, DEFINITIONS[streams.stream_daily_rmse]))
+    (plan,) = [plan for plan in plans if "StreamingDeduplicate" in plan and "StateStoreSave" in plan]
+    assert "BroadcastHashJoin [movie_id" in plan and "hashpartitioning(movie_id" not in plan
+
+
+def test_a_stored_model_keeps_a_long_table_away_from_the_driver(spark, tmp_path):
+    rows = spark.range(400).selectExpr("id DIV 2 AS user_id", "id % 5 AS movie_id", "id % 11 AS rating")
+    with settings(spark, {BROADCAST_BYTES: "20000"}):
+        save_model(Store(spark, tmp_path), "model", fit_movie_and_user(rows))
+        tables = load_model(Store(spark, tmp_path), "model").tables
+        assert tables["user"].n_bytes < 20000
+        assert tables["movie"].is_broadcast and not tables["user"].is_broadcast
